@@ -1,0 +1,247 @@
+"""Geodesic joins, as equi-joins on the cells of a cubic grid laid over the unit sphere.
+
+Paths are cut into short pieces, and a piece meets only what lies in the cells around it. The exact distance then
+decides, so the grid affects speed and never the result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyarc.functions import sphere
+from skyarc.functions.sphere import END, HERE, PATH, POINT, POLE, START, Vector
+from skyarc.operators.ordered import top_rows, window
+from skyarc.operators.relational import each_with_each, join_nulls_equal, stack, summarise
+from skyarc.plans.limits import spread
+from skyarc.plans.staging import lookup, stage
+
+# Paths touch at this distance or less.
+TOUCH_M = 0.5
+# No two places on Earth are this far apart.
+WHOLE_EARTH_M = 2.1e7
+
+# Cells of level k have sides of 4 / 2**k sphere radii, so the eight cells of level 0 hold the whole sphere.
+# Level 6 is 400 km: finer cells would cut paths into more pieces than they save in candidates.
+_FINEST_LEVEL = 6
+_EVERY_LEVEL = f"explode(sequence(0, {_FINEST_LEVEL})) AS _grid"
+_SIDE = "(4D / shiftleft(1, _grid))"
+_AXIS_BITS = 8
+_BLOCK_OFFSETS = [(i << 2 * _AXIS_BITS) + (j << _AXIS_BITS) + k for i, j, k in product((0, 1), repeat=3)]
+_TOUCH_RADIANS = 2 * TOUCH_M / sphere.MIN_METRES_PER_RADIAN
+_OTHER_PATH = {name: f"other_{name}" for name in PATH}
+_OTHER_START, _OTHER_END, _OTHER_POLE = (Vector.at(f"other_{part}_") for part in ("start", "end", "pole"))
+
+
+class PointIndex:
+    """Points filed under their cell on every level of the grid, ready for joins with any radius."""
+
+    def __init__(self, points: DataFrame):
+        on_levels = points.selectExpr("*", _EVERY_LEVEL)
+        self._cells = stage(on_levels.selectExpr(*points.columns, f"{_cell(HERE, '_grid')} AS _point_cell"))
+
+    def near_paths(self, paths: DataFrame, radius_m: str | float) -> DataFrame:
+        """Pair each path with every point strictly under ``radius_m``, a number or an SQL expression over ``paths``.
+
+        Returns the columns of both sides, with ``arc``, ``along`` and ``distance`` in place of the vectors.
+        """
+        return _join_pieces(_with_grid(paths, radius_m, reaches_per_side=4), self._cells.lookup, radius_m)
+
+    def near_points(self, places: DataFrame, radius_m: str | float) -> DataFrame:
+        """Pair each place with every point strictly under ``radius_m``; the vectors give way to ``distance``."""
+        place = Vector.at("_place_")
+        moved = places.withColumnsRenamed(dict(zip(POINT, place)))
+        offset = HERE.minus(place)
+        gridded = _with_grid(moved, radius_m, reaches_per_side=2)
+        pairs = _join_block(gridded, place, self._cells.lookup, f"{offset.dot(offset)} <= _reach * _reach")
+        measured = pairs.selectExpr(*_payload(pairs), f"{sphere.distance(HERE, place)} AS distance")
+        return sphere.fence(measured, "distance").where(f"distance < {radius_m}")
+
+
+def paths_near_points(paths: DataFrame, points: DataFrame, radius_m: str) -> DataFrame:
+    """Like :meth:`PointIndex.near_paths`, for a radius that is an SQL expression over ``points``."""
+    filed = _with_grid(points, radius_m, reaches_per_side=4)
+    cells = lookup(filed.selectExpr(*points.columns, f"{_cell(HERE, '_grid')} AS _point_cell"))
+    on_levels = paths.selectExpr("*", _EVERY_LEVEL).selectExpr("*", f"{_SIDE} / 4 AS _reach")
+    return _join_pieces(on_levels, cells, radius_m)
+
+
+def nearest(
+    seekers: DataFrame,
+    search: Callable[[DataFrame, float], DataFrame],
+    keys: Sequence[str],
+    ties: Sequence[str],
+    k: int,
+    radii_m: Sequence[float],
+) -> DataFrame:
+    """The ``k`` nearest partners of each seeker at any distance, with ``distance_m`` and ``rank``.
+
+    ``search(seekers, radius)`` gives one row with its ``distance`` per seeker and partner under the radius. Seekers
+    that find too few try the next of ``radii_m``, and at last the whole Earth. Partners are compared in rounded
+    metres, then by ``ties``.
+    """
+
+    def best(pending: DataFrame, radius: float) -> DataFrame:
+        # A partner just outside the radius may round to the same metre as one inside, so that metre is left out.
+        found = search(pending, radius).selectExpr("*", f"{sphere.rounded('distance')} AS distance_m")
+        return top_rows(found.where(f"distance_m < {math.floor(radius)}"), keys, ["distance_m", *ties], k)
+
+    settled = []
+    for radius in radii_m:
+        counted = best(seekers, radius).selectExpr("*", f"count(1) OVER ({window(keys)}) AS _found")
+        settled.append(stage(counted.where(f"_found = {k}").drop("_found")).frame)
+        seekers = join_nulls_equal(seekers, settled[-1].where("rank = 1").select(*keys), keys, "left_anti")
+    return stack([*settled, best(seekers, WHOLE_EARTH_M)]).drop("distance")
+
+
+def touching_paths(paths: DataFrame, others: DataFrame, where: str = "true") -> DataFrame:
+    """One row per pair of a path and another path that touch, with a point ``x, y, z`` where they do.
+
+    The columns of each side beyond the path identify its rows, and their names must differ between the sides.
+    ``where`` restricts the pairs before they are measured. ``others`` should be the smaller side.
+    """
+    keys, other_keys = _payload(paths), _payload(others)
+    indexed = _covered_cells(others, other_keys).withColumnsRenamed({**_OTHER_PATH, "_cell": "_other_cell"})
+    candidates = _covered_cells(paths, keys).join(
+        lookup(indexed),
+        F.expr(
+            f"_cell = _other_cell AND ({where}) AND {_reaches_circle(START, END, _OTHER_POLE)}"
+            f" AND {_reaches_circle(_OTHER_START, _OTHER_END, POLE)}"
+        ),
+    )
+    # Two paths may share many cells; a contact is measured only in the cell that holds it.
+    contacts = _contact_points(candidates, [*keys, *other_keys, "_cell"]).where(f"{_cell(HERE, _FINEST_LEVEL)} = _cell")
+    touches = sphere.with_approach(contacts).where(f"distance <= {TOUCH_M}")
+    return summarise(touches, [*keys, *other_keys], **{axis: f"min_by({axis}, _contact)" for axis in POINT})
+
+
+def path_distances(paths: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``distance`` from every path to every other path. The sides are keyed as for :func:`touching_paths`."""
+    keys = [*_payload(paths), *_payload(others)]
+    pairs = each_with_each(paths, others.withColumnsRenamed(_OTHER_PATH))
+    measured = sphere.with_approach(_contact_points(pairs, keys))
+    return summarise(measured, keys, distance="min(struct(angle, distance)).distance")
+
+
+def _cell(point: Vector, level: str | int, shift: float = 0) -> str:
+    return _cell_key([f"floor({axis} * shiftleft(1, {level}) * 0.25D + {shift}D)" for axis in point], level)
+
+
+def _cell_key(indices: Sequence[str], level: str | int) -> str:
+    key = f"bigint({level})"
+    for index in indices:
+        key = f"(shiftleft({key}, {_AXIS_BITS}) + {index})"
+    return key
+
+
+def _payload(rows: DataFrame) -> list[str]:
+    """The columns that are neither geometry nor working values."""
+    return [name for name in rows.columns if name not in PATH and name not in POINT and not name.startswith("_")]
+
+
+def _reach(radius_m: str | float) -> str:
+    """An angle that is sure to cover the radius."""
+    return f"(coalesce(({radius_m}) * {1 / sphere.MIN_METRES_PER_RADIAN}, 0) + 1e-9)"
+
+
+def _with_grid(rows: DataFrame, radius_m: str | float, reaches_per_side: int) -> DataFrame:
+    """Add the radius as ``_reach``, and ``_grid``, the finest level whose cells are wide enough for it."""
+    level = f"floor(log2(4 / ({reaches_per_side} * _reach)))"
+    return (
+        rows.where(f"{radius_m} > 0")
+        .selectExpr("*", f"{_reach(radius_m)} AS _reach")
+        .selectExpr("*", f"int(least(greatest({level}, 0), {_FINEST_LEVEL})) AS _grid")
+    )
+
+
+def _join_block(rows: DataFrame, centre: Vector, cells: DataFrame, condition: str) -> DataFrame:
+    """Join the points of the 2 x 2 x 2 cells that hold everything within half a side of ``centre``."""
+    block = rows.selectExpr("*", f"{_cell(centre, '_grid', shift=-0.5)} AS _first_cell").selectExpr(
+        "*", f"explode(array({', '.join(map(str, _BLOCK_OFFSETS))})) AS _offset"
+    )
+    return block.join(cells, F.expr(f"_first_cell + _offset = _point_cell AND {condition}"))
+
+
+def _join_pieces(paths: DataFrame, cells: DataFrame, radius_m: str | float) -> DataFrame:
+    """Join paths to points. Only the piece that holds the closest spot reports a pair, so there are no repeats."""
+    middle = Vector.at("_middle_")
+    # A piece and the reach on either side of it span at most one cell side.
+    pieces = (
+        paths.selectExpr("*", f"coalesce(int(arc / greatest({_SIDE} - 2 * _reach, {_SIDE} / 2)), 0) + 1 AS _pieces")
+        .selectExpr("*", "greatest(arc / _pieces, 1e-300) AS _step")
+        .selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _piece")
+        .selectExpr("*", *sphere.point_along("(_piece + 0.5D) * _step").named("_middle_"))
+    )
+    offset, reach = HERE.minus(middle), _reach(radius_m)
+    plausible = f"abs({HERE.dot(POLE)}) <= {reach} AND {offset.dot(offset)} <= pow({reach} + _step * 0.5D, 2)"
+    pairs = _join_block(pieces, middle, cells, plausible)
+    return (
+        sphere.with_approach(pairs)
+        .where(f"distance < {radius_m} AND _piece = least(floor(along / _step), _pieces - 1)")
+        .select(*_payload(pairs), "arc", "along", "distance")
+    )
+
+
+def _covered_cells(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per path and finest ``_cell`` that it enters or comes within touching distance of."""
+    side = 4 / 2**_FINEST_LEVEL
+    step = side / 2
+    # A piece bulges out of the box around its ends by less than step**2 / 8.
+    margin = step**2 / 8 + _TOUCH_RADIANS
+    cells = (
+        spread(paths, *keys)
+        .selectExpr("*", f"explode(sequence(0, int(arc / {step}D))) AS _piece")
+        .selectExpr(
+            "*",
+            *sphere.point_along(f"_piece * {step}D").named("_from_"),
+            *sphere.point_along(f"least((_piece + 1) * {step}D, arc)").named("_to_"),
+        )
+    )
+    for axis in POINT:
+        ends = f"_from_{axis}, _to_{axis}"
+        low, high = f"floor((least({ends}) - {margin}D) / {side}D)", f"floor((greatest({ends}) + {margin}D) / {side}D)"
+        cells = cells.selectExpr("*", f"explode(sequence({low}, {high})) AS _index_{axis}")
+    return cells.selectExpr(*paths.columns, f"{_cell_key(Vector.at('_index_'), _FINEST_LEVEL)} AS _cell").distinct()
+
+
+def _reaches_circle(start: Vector, end: Vector, pole: Vector) -> str:
+    """Whether a path's ends lie on both sides of a great circle, or one of them within touching distance of it."""
+    heights = f"{start.dot(pole)}, {end.dot(pole)}"
+    return f"least({heights}) <= {_TOUCH_RADIANS} AND greatest({heights}) >= -{_TOUCH_RADIANS}"
+
+
+def _contact_points(pairs: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Turn each pair of paths into the point-and-path pairs among which its least distance is found.
+
+    ``_contact`` 0 is the point where the paths cross. Paths that do not cross are closest at an end: 1 and 2 are
+    the first path's ends against the other path, 3 and 4 the reverse.
+    """
+    # The paths cross if each has its ends on both sides of the other's circle, on the same side of the globe.
+    sides = f"_above, _below, -{_OTHER_START.dot(POLE)}, {_OTHER_END.dot(POLE)}"
+    crossing = START.times("abs(_below)").plus(END.times("abs(_above)"))
+
+    def is_shared(end: Vector) -> str:
+        return " OR ".join(" AND ".join(map("{} = {}".format, end, other)) for other in (_OTHER_START, _OTHER_END))
+
+    contacts = f"""CASE
+        WHEN least({sides}) > {sphere.COINCIDENT} OR greatest({sides}) < -{sphere.COINCIDENT} THEN array(0)
+        WHEN {is_shared(START)} THEN array(1)
+        WHEN {is_shared(END)} THEN array(2)
+        ELSE array(1, 2, 3, 4) END"""
+    choices = zip(crossing.times("_scale"), START, END, _OTHER_START, _OTHER_END)
+    choose = "CASE _contact WHEN 0 THEN {} WHEN 1 THEN {} WHEN 2 THEN {} WHEN 3 THEN {} ELSE {} END"
+    chosen = (
+        pairs.selectExpr("*", f"{START.dot(_OTHER_POLE)} AS _above", f"-{END.dot(_OTHER_POLE)} AS _below")
+        .selectExpr("*", f"pow({crossing.dot(crossing)}, -0.5D) AS _scale", f"explode({contacts}) AS _contact")
+        .selectExpr(
+            *kept,
+            "_contact",
+            *Vector(*(choose.format(*options) for options in choices)).named(),
+            *(f"IF(_contact < 3, {other}, {name}) AS {name}" for name, other in _OTHER_PATH.items()),
+        )
+    )
+    return sphere.fence(chosen, *POINT)
