@@ -14,7 +14,7 @@ from skyarc.operators.spatial import PointIndex
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import CITY, ROUTE
-from skyarc.search.flybys import EQUALLY_CLOSE_M, latest_flybys
+from skyarc.search.flybys import EQUALLY_CLOSE_M, FlybySearch
 from skyarc.traffic.estimates import FLIGHT_SKETCH, MERGED_FLIGHTS
 
 
@@ -71,7 +71,7 @@ def latest_flights(
     names = stage(cities.select(*CITY).distinct().selectExpr("*", "monotonically_increasing_id() AS question"))
     areas = positioned(join_nulls_equal(cities, names.lookup, CITY), ["question AS area", f"{radius_km} * 1000D AS radius"])
     questions = names.frame.selectExpr("question", "question AS area", f"{n}L AS n")
-    answers = latest_flybys(questions, areas, segments, airports)
+    answers = FlybySearch.around(areas, segments, numbered_routes(segments, airports)).answer(questions)
     return answers.join(names.lookup, "question").select(*CITY, "rank", "flight_id", "takeoff_time", "mdist")
 
 

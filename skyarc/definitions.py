@@ -22,18 +22,20 @@ def has_definition(job: Callable) -> bool:
 
 def definition(job: Callable) -> str:
     """The job's definition as one self-contained statement."""
-    return _expand(_file_of(job).read_text(encoding="utf-8"))
+    return expand(_file_of(job).read_text(encoding="utf-8"))
 
 
-def _file_of(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def expand(sql: str) -> str:
+    """Replace each use of a shared subquery by its text."""
 
-
-def _expand(sql: str) -> str:
     def subquery(use: re.Match) -> str:
         text = (files("skyarc.operators") / "sql" / f"{use[1]}.sql").read_text(encoding="utf-8")
         for number, relation in enumerate((use[2] or "").split(","), start=1):
             text = text.replace(f"${number}", relation.strip())
-        return f"(\n{_expand(text)})"
+        return f"(\n{expand(text)})"
 
     return _SHARED.sub(subquery, sql)
+
+
+def _file_of(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"

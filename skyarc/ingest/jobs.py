@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from skyarc.ingest import itineraries, loading, maintenance
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.branches import concurrently
-from skyarc.plans.staging import stage
-from skyarc.sources.line_files import in_file_order
 from skyarc.sources.store import Store
 from skyarc.sources.tables import read_table, read_tables
 
@@ -80,7 +78,4 @@ def compact_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the segment table as JSON-lines files of flight requests in ``seq`` order, and list the lines."""
-    chains = stage(maintenance.flight_requests(read_table(spark, data_dir, "segments"))).frame
-    ordered = in_file_order(chains.select("seq", "first_segment_id", "line"), "seq", "first_segment_id")
-    Store.fresh(spark).lines("export").replace(ordered.selectExpr("line AS value"))
-    return chains
+    return maintenance.export_requests(read_table(spark, data_dir, "segments"), Store.fresh(spark).exports)

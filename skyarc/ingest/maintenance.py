@@ -10,6 +10,8 @@ from skyarc.operators.places import with_length
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.staging import stage
 from skyarc.schemas import CITY, LEG, LINK
+from skyarc.sources.line_files import in_file_order
+from skyarc.sources.store import Table
 
 
 def audit_tables(segments: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
@@ -89,6 +91,14 @@ def flight_requests(segments: DataFrame) -> DataFrame:
     )
 
 
+def export_requests(segments: DataFrame, files: Table) -> DataFrame:
+    """Write the :func:`flight_requests` to a table of text files in ``seq`` order, and return them."""
+    chains = stage(flight_requests(segments)).frame
+    order = ["seq", "first_segment_id"]
+    files.replace(in_file_order(chains.select(*order, "line"), *order).selectExpr("line AS value"))
+    return chains
+
+
 def _tally(table_name: str, groups: DataFrame, **bad_rows: str) -> DataFrame:
     """Add up ``groups`` of ``size`` rows each into one row per rule."""
     totals = summarise(groups, [], **{name: f"coalesce(sum({sql}), 0)" for name, sql in {"size": "size", **bad_rows}.items()})

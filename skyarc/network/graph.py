@@ -52,7 +52,7 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
         for _ in range(STEPS_PER_STAGE):
             state = step(state)
         staged = stage_step(stage_no, state, changes="count_if(changed)")
-        state = staged.frame.drop("changed")
+        state = staged.frame
         if not staged.observed["changes"]:
             break
     return state

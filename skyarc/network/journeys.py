@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.functions import times
-from skyarc.operators.ordered import window
+from skyarc.operators.ordered import Running, window, with_preceding
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.limits import spread_narrow_scan
 from skyarc.plans.staging import Staged, stage, stage_step
+from skyarc.schemas import LEG, LINK
 
 _SLOT = 14 * times.DAY
 
@@ -38,7 +38,7 @@ def earliest_arrivals_from(segments: DataFrame, origin: str | None, transfer_mic
     )
     starts = days.frame.where("starts").select("day")
     end_of_time = (days.observed["last"] + 1) * times.DAY
-    legs = spread_narrow_scan(segments.where(~is_origin(F.col("landing_location"))), "segment_id").selectExpr(
+    legs = _useful_legs(segments.where(~is_origin(F.col("landing_location")))).selectExpr(
         "takeoff_location AS airport",
         f"{times.period('takeoff_time', _SLOT)} AS slot",
         "unix_micros(takeoff_time) AS leaves",
@@ -75,6 +75,16 @@ def earliest_arrivals_from(segments: DataFrame, origin: str | None, transfer_mic
     )
 
 
+def _useful_legs(segments: DataFrame) -> DataFrame:
+    """The legs that no other between the same airports beats by leaving no earlier and landing no later.
+
+    The denser the timetable, the smaller the share of it that the search has to read again and again.
+    """
+    order = ["takeoff_time DESC", "landing_time"]
+    compared = with_preceding(segments.select(*LEG), LINK, order, best=Running("min", "landing_time"))
+    return stage(compared.where("best IS NULL OR landing_time < best").drop("best"), as_table=True).frame
+
+
 def _keep_best(step: int, labels: DataFrame, end_of_time: int) -> Staged:
     """Drop the labels that the same or a later start matches, and note ``until`` when each of the rest is the best."""
     latest_first = window(["airport"], ["day DESC", "ready", "fresh"])

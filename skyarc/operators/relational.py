@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyarc.plans.limits import parallelism
@@ -34,6 +34,11 @@ def each_with_each(probes: DataFrame, rows: DataFrame) -> DataFrame:
     return probes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block").join(dealt, "_block").drop("_block")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) WHERE false")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matching columns by name; a column that a part lacks is null there."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)

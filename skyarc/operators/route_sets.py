@@ -14,8 +14,12 @@ ROUTE_SET = "sort_array(collect_set(route))"
 
 
 def numbered_routes(segments: DataFrame, airports: DataFrame) -> Staged:
-    """The flown routes that have a path, with their totals, that path, and a number ``route`` for compact joins."""
-    return stage(with_airport_path(flown_routes(segments), airports).selectExpr("*", "monotonically_increasing_id() AS route"))
+    """The flown routes that have a path, with their totals, that path, and a number ``route`` for compact joins.
+
+    They are spread over all cores, ready for a geodesic join. The sum of their ``segments`` is observed.
+    """
+    paths = with_airport_path(spread(flown_routes(segments), *ROUTE), airports)
+    return stage(paths.selectExpr("*", "monotonically_increasing_id() AS route"), segments="coalesce(sum(segments), 0)")
 
 
 def with_route_number(segments: DataFrame, routes: Staged) -> DataFrame:

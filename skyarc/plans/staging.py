@@ -34,10 +34,19 @@ class Staged:
     bytes: int
     observed: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
+        return self.bytes <= broadcast_bytes(self.frame.sparkSession)
+
     @property
     def lookup(self) -> DataFrame:
         """The frame as a join side: broadcast if it measured small, otherwise left to a shuffle join."""
-        return F.broadcast(self.frame) if self.bytes <= broadcast_bytes(self.frame.sparkSession) else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
+    def lookup_of(self, reduced: DataFrame) -> DataFrame:
+        """Like :func:`lookup` for a filter or aggregate of this frame, which needs no measuring if this is small."""
+        return F.broadcast(reduced) if self.is_small else lookup(reduced)
 
 
 def stage(rows: DataFrame, *, as_table: bool = False, **aggregates: str) -> Staged:

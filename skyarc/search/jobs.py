@@ -79,7 +79,7 @@ def recent_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_departures_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the latest departures as the store stood when it was asked."""
-    return departures.latest_departures_as_of(*read_tables(spark, data_dir, "airport_probes", "segments"))
+    return departures.latest_departures(*read_tables(spark, data_dir, "airport_probes", "segments"), as_of=True)
 
 
 def flights_near_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def flights_near_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_near_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the latest flights near the city as the store stood when it was asked."""
     tables = read_tables(spark, data_dir, "city_probes", "segments", "airports", "cities")
-    return flybys.flights_near_cities_as_of(*tables)
+    return flybys.flights_near_cities(*tables, as_of=True)
 
 
 def _report_errors(refused: DataFrame) -> None:

@@ -136,6 +136,7 @@ class Store:
         self.cities = self.table("cities", schemas.CITIES)
         self.quarantine = self.table("quarantine", "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING")
         self.responses = self.lines("responses")
+        self.exports = self.lines("exports")
         self.outcomes = self.table("outcomes", "seq BIGINT, status STRING, items BIGINT, stored BIGINT")
 
     @classmethod

@@ -24,6 +24,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default=f"sf0.001,{AWKWARD}",
         help=f"comma-separated data sets: folders of $TEST_DATA_DIR, or '{AWKWARD}' for the one that the tests build",
     )
+    parser.addoption("--model-tables", default="sf0.01", help="the folder of $TEST_DATA_DIR to judge the models on")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -63,9 +64,15 @@ def data(request: pytest.FixtureRequest, spark: SparkSession, awkward_folder: Pa
 
 
 @pytest.fixture
-def realistic(spark: SparkSession) -> Dataset:
+def awkward(spark: SparkSession, awkward_folder: Path) -> Dataset:
+    """The awkward data set under the usual limits."""
+    return Dataset(spark, awkward_folder)
+
+
+@pytest.fixture
+def realistic(request: pytest.FixtureRequest, spark: SparkSession) -> Dataset:
     """A data set large enough to judge a model on."""
-    return Dataset(spark, _given("sf0.01"))
+    return Dataset(spark, _given(request.config.getoption("--model-tables")))
 
 
 @pytest.fixture(params=["roomy", "cramped"])

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from skyarc.catalog import Job
+from skyarc.definitions import expand
 from skyarc.plans import limits
 from skyarc.schemas import TABLES
 from skyarc.sources.tables import read_table
@@ -45,7 +46,7 @@ class Dataset:
             connection.execute("SET TimeZone = 'UTC'")
             for table in TABLES:
                 connection.read_parquet(str(self.folder / f"{table}.parquet")).create_view(table)
-            return connection.sql(statement).to_arrow_table()
+            return connection.sql(expand(statement)).to_arrow_table()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -77,7 +77,7 @@ def matches(pattern: str | None, text: str | None) -> bool:
 @cache
 def replay(data: Dataset) -> list[Outcome]:
     """The outcome of every line of the data set's log, in order."""
-    world = _World(data.rows("airports"), data.rows("cities"))
+    world = World(data.rows("airports"), data.rows("cities"))
     return [world.run(row) for row in sorted(data.rows("request_log"), key=lambda row: row["seq"])]
 
 
@@ -95,7 +95,7 @@ def _newest_first(leg: dict) -> list:
     return [datetime.max.replace(tzinfo=UTC) - leg["takeoff_time"], *_nulls_last(leg["flight_id"])]
 
 
-class _World:
+class World:
     def __init__(self, airports: list[dict], cities: list[dict]):
         self.airports = geometry.airport_points(airports)
         self.cities = [{**city, "point": geometry.point(city["latitude"], city["longitude"])} for city in cities]
