@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from skyarc.network.graph import flown_links, linked_airports, reversed_links, send, until_stable, with_stays
+from skyarc.network.graph import flown_links, linked_airports, reversed_links, until_stable, with_stays
 from skyarc.operators.components import connected_components, with_component
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.branches import concurrently
@@ -44,12 +44,8 @@ def strong_components(links: DataFrame) -> DataFrame:
         start = linked_airports(links).selectExpr("airport", "explode(array(true, false)) AS forward")
         directed = [links.selectExpr("*", "true AS forward"), reversed_links(links).selectExpr("*", "false AS forward")]
         both_ways = lookup(with_stays(stack(directed), start))
-
-        def spread_smallest(state: DataFrame, along: DataFrame = both_ways) -> DataFrame:
-            return send(state, along, ["forward"], label="min(label)", changed="min(label) != min(IF(stay, label, NULL))")
-
         learnt = summarise(
-            until_stable(start.selectExpr("*", "airport AS label"), spread_smallest),
+            until_stable(start.selectExpr("*", "airport AS label"), both_ways, ["forward"], {"label": "min(label)"}),
             ["airport"],
             label="min(IF(forward, label, NULL))",
             reaches="min(IF(forward, NULL, label))",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -42,17 +42,39 @@ def with_stays(links: DataFrame, airports: DataFrame) -> DataFrame:
 
 def send(state: DataFrame, links: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
     """Send each airport's row along its links, and aggregate what arrives per ``keys`` and ``airport``."""
-    shared = [column for column in (*keys, "airport") if column in links.columns]
-    return summarise(state.join(links, shared), [*keys, "neighbour AS airport"], **aggregates)
+    return _receive(_messages(state, links, keys), keys, aggregates)
 
 
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat ``step`` until its result has no row whose column ``changed`` is true."""
+def until_stable(
+    state: DataFrame,
+    links: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, str],
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """:func:`send` over ``links`` with stays until no value changes. Only rows that just changed are sent onwards.
+
+    ``arrange`` partitions the state ahead of each run of steps.
+    """
+    digest = f"xxhash64({', '.join(aggregates)})"
+    received = {**aggregates, "previous": "max(IF(stay, digest, NULL))"}
+    state = state.selectExpr("*", f"{digest} AS digest", "true AS changed")
     for stage_no in count():
+        state = arrange(state) if arrange else state
         for _ in range(STEPS_PER_STAGE):
-            state = step(state)
+            state = _receive(_messages(state, links, keys).where("stay OR changed"), keys, received).selectExpr(
+                "* EXCEPT (previous)", f"{digest} AS digest", f"NOT {digest} <=> previous AS changed"
+            )
         staged = stage_step(stage_no, state, changes="count_if(changed)")
         state = staged.frame
         if not staged.observed["changes"]:
             break
-    return state
+    return state.drop("digest", "changed")
+
+
+def _messages(state: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return state.join(links, [column for column in (*keys, "airport") if column in links.columns])
+
+
+def _receive(messages: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    return summarise(messages, [*keys, "neighbour AS airport"], **aggregates)

@@ -1,110 +1,99 @@
 """Shortest chains of links between all airports, and the airports that they pass through.
 
-The searches from all origins run together. Origins are bundled into *blocks*, and a state row holds one array
-element (a *lane*) per origin of its block, so that every joined and shuffled row serves many searches.
+The searches from all origins run together. Origins are bundled into *blocks*, and a state row holds one column (a
+*lane*) per origin of its block, so that every joined row serves many searches. A block stays in one partition from
+step to step. In the SQL templates below, ``#`` stands for the number of a lane.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from skyarc.network.graph import STEPS_PER_STAGE, flown_links, linked_airports, reversed_links, send, until_stable, with_stays
+from skyarc.network import graph
 from skyarc.operators.ordered import window
 from skyarc.operators.places import with_length
 from skyarc.operators.relational import summarise
-from skyarc.plans.limits import parallelism, spread
-from skyarc.plans.staging import Staged, lookup, stage
+from skyarc.plans.limits import parallelism
+from skyarc.plans.staging import Staged, lookup, stage, stage_step
 
 _LANES = 16
+_BLOCK = ["part", "block"]
+# What a lane holds until its search reaches the airport.
+_UNREACHED = "double('inf')"
+_FEWEST_LEGS = "min(legs_# + IF(stay, 0, 1))"
 
 
 def shortest_chains(segments: DataFrame, airports: DataFrame) -> DataFrame:
-    """For every origin and reachable destination, the ``fewest_legs`` and the ``shortest_km`` over links with a path."""
-    measured = with_length(flown_links(segments).frame, airports, ["airport", "neighbour"])
-    links = stage(measured.selectExpr("airport", "neighbour", "length / 1000 AS link_km")).frame.where("link_km IS NOT NULL")
-    origins = _origins(links)
-    onward = lookup(with_stays(links, origins.frame.select("airport")))
-
-    def relax(state: DataFrame) -> DataFrame:
-        improved = " OR ".join(
-            f"NOT {_FEWEST_LEGS} <=> {_own('legs')} OR {_SHORTEST_KM} < {_own('km')}".replace("#", str(lane))
-            for lane in range(_LANES)
-        )
-        return send(state, onward, ["block"], legs=_lanes(_FEWEST_LEGS), km=_lanes(_SHORTEST_KM), changed=f"({improved})")
-
-    start = origins.frame.selectExpr("block", "airport", f"{_at_origin('0')} AS legs", f"{_at_origin('0D')} AS km")
+    """For every origin and reachable destination, the ``fewest_legs`` and ``shortest_km`` over links with a path."""
+    flown = graph.flown_links(segments).frame.drop("segments")
+    origins = _origins(flown)
+    measured = graph.with_stays(with_length(flown, airports, flown.columns), origins.frame.select("airport"))
+    links = lookup(measured).where("stay OR length IS NOT NULL")
+
+    start = _start(origins, {"legs_#": ("0D", _UNREACHED), "metres_#": ("0D", _UNREACHED)})
+    step = _per_lane({"legs_#": _FEWEST_LEGS, "metres_#": "min(metres_# + coalesce(length, 0))"})
+    best = graph.until_stable(start, links, _BLOCK, step, _by_part)
+    answers = ", ".join(_lanes(f"#, int(nullif(legs_#, {_UNREACHED})), metres_# / 1000"))
     return (
-        until_stable(start, lambda state: relax(_by_block(state)))
-        .selectExpr("block", "airport AS destination", "posexplode(arrays_zip(legs, km)) AS (lane, best)")
-        .where("best.legs > 0")
-        .join(origins.lookup, ["block", "lane"])
-        .selectExpr("airport AS origin", "destination", "best.legs AS fewest_legs", "best.km AS shortest_km")
+        best.selectExpr(*_BLOCK, "airport AS destination", f"stack({_LANES}, {answers}) AS (lane, fewest_legs, shortest_km)")
+        .where("fewest_legs > 0")
+        .join(origins.lookup, [*_BLOCK, "lane"])
+        .selectExpr("airport AS origin", "destination", "fewest_legs", "shortest_km")
     )
 
 
 def betweenness(segments: DataFrame) -> DataFrame:
     """For every airport, its summed share of the chains with the fewest links between all other pairs.
 
-    This is Brandes's algorithm (2001): count the shortest chains outwards from each origin, then pass each
-    airport's dependency back, one distance at a time.
+    This is Brandes's algorithm (2001): count the shortest chains outwards from each origin, then pass what each
+    airport owes per chain back to the airports before it, one distance at a time.
     """
-    flown = flown_links(segments).frame.drop("segments")
+    flown = graph.flown_links(segments).frame.drop("segments")
     origins = _origins(flown)
-    links = stage(with_stays(flown.where("airport != neighbour"), origins.frame.select("airport")))
-
-    def count_chains(state: DataFrame) -> DataFrame:
-        # All visited neighbours of an unvisited airport are exactly one link nearer the origin.
-        reached = " OR ".join(f"NOT {_FEWEST_LEGS} <=> {_own('legs')}".replace("#", str(lane)) for lane in range(_LANES))
-        chains = _lanes(f"coalesce({_own('chains')}, sum(chains[#]))")
-        return send(_by_block(state), links.lookup, ["block"], legs=_lanes(_FEWEST_LEGS), chains=chains, changed=f"({reached})")
-
-    start = origins.frame.selectExpr("block", "airport", f"{_at_origin('0')} AS legs", f"{_at_origin('1D')} AS chains")
-    counted = until_stable(start, count_chains)
-    furthest = counted.selectExpr("coalesce(max(array_max(legs)), 0)").first()[0]
+    links = stage(graph.with_stays(flown.where("airport != neighbour"), origins.frame.select("airport")))
+
+    # All reached neighbours of an unreached airport are exactly one link nearer the origin.
+    known = "sum(IF(stay, chains_#, 0))"
+    step = _per_lane({"legs_#": _FEWEST_LEGS, "chains_#": f"IF({known} > 0, {known}, sum(chains_#))"})
+    start = _start(origins, {"legs_#": ("0D", _UNREACHED), "chains_#": ("1D", "0D")})
+    counted = graph.until_stable(start, links.lookup, _BLOCK, step, _by_part)
+    reached = ", ".join(_lanes(f"nullif(legs_#, {_UNREACHED})"))
+    furthest = counted.selectExpr(f"coalesce(int(max(greatest({reached}))), 0)").first()[0]
+
+    backward = links.lookup_of(graph.reversed_links(links.frame))
+    state = counted.selectExpr("*", f"{furthest} AS distance", "0D AS share", *_lanes("0D AS owed_#"))
+    passed_back = _per_lane({"owed_#": "sum(IF(legs_# = distance, pow(chains_#, -1) + owed_#, 0))"})
+    gained = " + ".join(_lanes("IF(legs_# = distance, chains_# * owed_#, 0)"))
+    for steps_done in range(1, furthest):
+        received = graph.send(state, backward, _BLOCK, distance="max(distance) - 1", before="sum(IF(stay, share, 0))", **passed_back)
+        state = received.join(counted.hint("shuffle_hash"), [*_BLOCK, "airport"]).selectExpr("*", f"before + {gained} AS share")
+        if steps_done % graph.STEPS_PER_STAGE == 0:
+            state = stage_step(steps_done // graph.STEPS_PER_STAGE, state).frame
+    return summarise(state, ["airport AS iatacode"], betweenness="sum(share)")
 
-    backward = lookup(reversed_links(links.frame))
-    passed_back = "coalesce(sum(IF(legs[#] = level, (1 + dependency[#]) / chains[#], NULL)), 0)"
-    state = counted.selectExpr("*", f"{furthest} AS level", f"array_repeat(0D, {_LANES}) AS dependency")
-    for step in range(1, furthest):
-        state = send(
-            _by_block(state),
-            backward,
-            ["block"],
-            level="max(level) - 1",
-            legs=_lanes(_own("legs")),
-            chains=_lanes(_own("chains")),
-            dependency=_lanes(f"IF({_own('legs')} = max(level) - 1, {_own('chains')} * {passed_back}, {_own('dependency')})"),
-        )
-        if step % STEPS_PER_STAGE == 0:
-            state = stage(state).frame
-    total = " + ".join(f"coalesce(dependency[{lane}], 0)" for lane in range(_LANES))
-    return summarise(state, ["airport AS iatacode"], betweenness=f"sum({total})")
 
-
-_FEWEST_LEGS = "min(legs[#] + IF(stay, 0, 1))"
-_SHORTEST_KM = "min(km[#] + coalesce(link_km, 0))"
-
-
-def _lanes(template: str) -> str:
-    """An array of ``template`` for every lane, whose number takes the place of ``#``."""
-    return f"array({', '.join(template.replace('#', str(lane)) for lane in range(_LANES))})"
+def _origins(links: DataFrame) -> Staged:
+    """Deal the airports evenly to the partitions (``part``), and give each a ``block`` there and a ``lane`` in it."""
+    dealt = graph.linked_airports(links).selectExpr("*", f"pmod(hash(airport), {parallelism(links.sparkSession)}) AS part")
+    placed = dealt.selectExpr("*", f"row_number() OVER ({window(['part'], ['airport'])}) - 1 AS place")
+    return stage(placed.selectExpr("airport", "part", f"place div {_LANES} AS block", f"place % {_LANES} AS lane"))
 
 
-def _own(column: str) -> str:
-    return f"max(IF(stay, {column}[#], NULL))"
+def _start(origins: Staged, values: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One state row per origin; ``values`` gives each column's value in the origin's own lane and in the others."""
+    columns = [f"IF(lane = #, {own}, {other}) AS {name}" for name, (own, other) in values.items()]
+    return origins.frame.selectExpr(*_BLOCK, "airport", *(item for column in columns for item in _lanes(column)))
 
 
-def _at_origin(value: str) -> str:
-    return _lanes(f"IF(lane = #, {value}, NULL)")
+def _by_part(state: DataFrame) -> DataFrame:
+    return state.repartitionById(parallelism(state.sparkSession), "part")
 
 
-def _by_block(state: DataFrame) -> DataFrame:
-    return spread(state, "block")
+def _lanes(template: str) -> list[str]:
+    return [template.replace("#", str(lane)) for lane in range(_LANES)]
 
 
-def _origins(links: DataFrame) -> Staged:
-    """Give every airport a ``block`` and a ``lane`` in it."""
-    hands = parallelism(links.sparkSession)
-    dealt = linked_airports(links).selectExpr("airport", f"pmod(hash(airport), {hands}) AS hand")
-    placed = dealt.selectExpr("*", f"row_number() OVER ({window(['hand'], ['airport'])}) - 1 AS place")
-    return stage(placed.selectExpr("airport", f"place div {_LANES} * {hands} + hand AS block", f"place % {_LANES} AS lane"))
+def _per_lane(templates: Mapping[str, str]) -> dict[str, str]:
+    return {name: sql for names, sqls in templates.items() for name, sql in zip(_lanes(names), _lanes(sqls))}
