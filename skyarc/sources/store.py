@@ -96,7 +96,7 @@ class KeyedTable:
     The winner is the first row by ``precedence``, then the one written last; within one upsert a removal wins.
     """
 
-    _BATCHES_PER_COMPACTION = 32
+    BATCHES_PER_COMPACTION = 32
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()):
         self._changes = Table(spark, folder, f"{schema}, version BIGINT, removed BOOLEAN")
@@ -118,7 +118,7 @@ class KeyedTable:
         """Insert or replace rows by key. Where an optional column ``removed`` is true, the key is deleted."""
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         self._changes.append(rows.withColumns({"version": F.lit(self._changes.next_number()), "removed": removed}), tag)
-        if len(self._changes.batches()) > self._BATCHES_PER_COMPACTION:
+        if len(self._changes.batches()) > self.BATCHES_PER_COMPACTION:
             self._changes.replace(self._winners(self._changes.read()))
 
     def _winners(self, changes: DataFrame) -> DataFrame:

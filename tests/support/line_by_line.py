@@ -23,6 +23,12 @@ READS = {
     "list_airport": ["iatacode", "n"],
     "list_city": ["name", "prov", "country", "n", "dist"],
 }
+WIRE_KEYS = {
+    "list_flights": ["rid", "from", "to", "takeoff_time"],
+    "list_cities": ["name", "prov", "country"],
+    "list_airport": ["id"],
+    "list_city": ["rid", "mdist"],
+}
 CITY = ("name", "province", "country")
 
 
@@ -36,6 +42,16 @@ class Outcome:
     legs: list[dict] = field(default_factory=list)
     items: list[dict] = field(default_factory=list)
 
+    @property
+    def status(self) -> str:
+        return "ERROR" if self.reason else "OK"
+
+    @property
+    def response(self) -> str:
+        items = [dict(zip(WIRE_KEYS[self.function], map(_on_the_wire, item.values()))) for item in self.items]
+        body = {"status": "ERROR"} if self.reason else {"status": "OK", "data": items}
+        return json.dumps(body, separators=(",", ":"), ensure_ascii=False)
+
 
 def decode(line: str) -> dict | None:
     def refuse(constant: str) -> None:
@@ -87,6 +103,12 @@ def _compiled(pattern: str) -> re.Pattern:
     return re.compile("".join(special.get(token) or re.escape(token[-1]) for token in re.findall(r"\\?.", pattern, re.S)), re.S)
 
 
+def _on_the_wire(value: object) -> str | None:
+    if isinstance(value, datetime):
+        return value.strftime("%Y-%m-%d %H:%M:%S.%f").rstrip("0").rstrip(".") + "+00"
+    return None if value is None else str(value)
+
+
 def _nulls_last(*values: object) -> list:
     return [(value is None, value) for value in values]
 
