@@ -10,11 +10,12 @@ from skyarc.functions.sphere import END, HERE, PATH, POINT, START
 from skyarc.operators.ordered import Running, with_preceding
 from skyarc.operators.relational import summarise
 from skyarc.operators.route_sets import numbered_routes, with_route_number
+from skyarc.plans.branches import concurrently
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import Staged, lookup, stage
 from skyarc.schemas import ROUTE
 
-_PAIR = ["route", "other_route"]
+_STRETCHES = 4
 
 
 def conflicts_at_crossings(
@@ -26,80 +27,99 @@ def conflicts_at_crossings(
     much as its traffic and not the square of it.
     """
     routes = numbered_routes(segments, airports)
-    from_a = "takeoff_location = airport_a"
-    runs = summarise(
-        with_route_number(segments, routes),
-        [
-            "route AS flown",
-            f"unix_micros(IF({from_a}, takeoff_time, landing_time)) AS at_a",
-            f"unix_micros(IF({from_a}, landing_time, takeoff_time)) AS at_b",
-        ],
-        copies="count(1)",
+    runs, crossings = concurrently(
+        segments.sparkSession,
+        lambda: stage(_runs(with_route_number(segments, routes))),
+        lambda: stage(_open_crossings(routes, clearance_km)),
     )
-    passages = stage(_passages(stage(spread(runs, "flown", "at_a")).frame, _open_crossings(routes, clearance_km), gap_micros))
+    passages = stage(_passages(runs.frame, crossings.frame, gap_micros))
 
-    # A passage on the first route opens and closes a window; those on the second are counted while it is open.
-    marks = passages.frame.selectExpr("*", "explode(IF(on_first, array(-1, 0, 1), array(0))) AS edge").selectExpr(
-        *_PAIR, "on_first", "copies", "edge", f"at + edge * {gap_micros} AS at"
+    # A passage on the quieter route opens and closes a window; those on the busier are counted while it is open.
+    marks = passages.frame.selectExpr("*", "explode(IF(quieter, array(-1, 0, 1), array(0))) AS edge").selectExpr(
+        "crossing", "quieter", "copies", "edge", f"at + edge * {gap_micros}L AS at"
     )
     swept = with_preceding(
         marks,
-        _PAIR,
+        ["crossing"],
         ["at", "edge DESC"],
         at_most=3 * passages.rows,
-        passed=Running("sum", "IF(on_first, 0, copies)"),
-        last_on_first=Running("max", "IF(on_first AND edge = 0, at, NULL)"),
-        last_on_second=Running("max", "IF(on_first, NULL, at)"),
+        passed=Running("sum", "IF(quieter, 0, copies)"),
+        last_on_quieter=Running("max", "IF(quieter AND edge = 0, at, NULL)"),
+        last_on_busier=Running("max", "IF(quieter, NULL, at)"),
     )
+    least_gap = "min(IF(edge = 0, at - IF(quieter, last_on_busier, last_on_quieter), NULL))"
     conflicts = summarise(
         swept,
-        _PAIR,
+        ["crossing"],
         conflicts="sum(edge * copies * passed)",
-        least_gap="min(IF(edge = 0, at - IF(on_first, last_on_second, last_on_first), NULL))",
-    )
-    return (
-        conflicts.where("conflicts > 0")
-        .join(routes.lookup.select("route", *ROUTE), "route")
-        .join(routes.lookup.selectExpr("route AS other_route", "airport_a AS other_a", "airport_b AS other_b"), "other_route")
-        .selectExpr(
-            *ROUTE, "other_a", "other_b", "conflicts", f"{sphere.rounded(f'least_gap / {times.SECOND}')} AS least_gap_s"
-        )
+        least_gap_s=sphere.rounded(f"{least_gap} / {times.SECOND}"),
     )
+    named = conflicts.where("conflicts > 0").join(crossings.frame, "crossing")
+    return named.select(*ROUTE, "other_a", "other_b", "conflicts", "least_gap_s")
+
+
+def _runs(segments: DataFrame) -> DataFrame:
+    """The distinct runs along each route, as the times at its two ends, with their number of ``copies``."""
+    from_a = "takeoff_location = airport_a"
+    ends = [
+        f"unix_micros(IF({from_a}, takeoff_time, landing_time)) AS at_a",
+        f"unix_micros(IF({from_a}, landing_time, takeoff_time)) AS at_b",
+    ]
+    return spread(summarise(segments, ["route", *ends], copies="count(1)"), "route", "at_a", "at_b")
 
 
 def _open_crossings(routes: Staged, clearance_km: float) -> DataFrame:
-    """The route pairs that cross away from their airports, with the share of each path that lies before the point."""
-    pairs = crossing_route_pairs(routes.frame, "route").select(*_PAIR, *POINT)
-    for route in _PAIR:
-        measured = pairs.join(routes.lookup.selectExpr(f"route AS {route}", *PATH), route).selectExpr(
+    """Number the route pairs that cross away from their airports, and find the share of each path before the point."""
+    pairs = crossing_route_pairs(routes.frame, "route", "segments")
+    for side in ("", "other_"):
+        measured = pairs.join(routes.lookup.selectExpr(f"route AS {side}route", *PATH), f"{side}route").selectExpr(
             *pairs.columns,
-            f"try_divide({sphere.angle_along(HERE)}, arc) AS {route}_share",
+            f"try_divide({sphere.angle_along(HERE)}, arc) AS {side}share",
             f"least({sphere.distance(HERE, START)}, {sphere.distance(HERE, END)}) AS clearance",
         )
         pairs = sphere.fence(measured, "clearance").where(f"clearance > {clearance_km * 1000}").drop("clearance")
-    return pairs.drop(*POINT)
+    return pairs.drop(*POINT).selectExpr("*", "monotonically_increasing_id() AS crossing")
 
 
 def _passages(runs: DataFrame, crossings: DataFrame, gap_micros: int) -> DataFrame:
-    """When each run passes each crossing of its route, leaving out those where the other route is empty of aircraft."""
+    """When each run passes each crossing of its route, except when nothing is near on the other route."""
     sides = crossings.selectExpr(
-        "stack(2, route, other_route, true, route_share, other_route, route, false, other_route_share)"
-        " AS (flown, crossed, on_first, share)"
+        "crossing",
+        """stack(2,
+            route, share, other_route, other_share, segments <= other_segments,
+            other_route, other_share, route, share, other_segments < segments
+        ) AS (route, share, crossed, crossed_share, quieter)""",
     )
-    # One bit per route and time slot: bounded by the network and the calendar, whatever the traffic.
-    slot = 2 * gap_micros
-    first = times.floor_div(f"least(at_a, at_b) - {gap_micros}", slot)
-    last = times.floor_div(f"greatest(at_a, at_b) + {gap_micros}", slot)
-    slots = runs.selectExpr("flown AS crossed", f"explode(sequence({first}, {last})) AS slot")
-    busy = summarise(slots, ["crossed", "shiftright(slot, 6) AS word"], busy="bit_or(shiftleft(1L, int(slot & 63)))")
-    return (
-        runs.join(lookup(sides), "flown")
-        .selectExpr("*", f"at_a + {sphere.rounded('share * (at_b - at_a)')} AS at")
-        .selectExpr("*", f"{times.floor_div('at', slot)} AS slot")
-        .selectExpr("*", "shiftright(slot, 6) AS word")
-        .join(lookup(busy), ["crossed", "word"])
-        .where("getbit(busy, int(slot & 63)) = 1")
-        .selectExpr(
-            "IF(on_first, flown, crossed) AS route", "IF(on_first, crossed, flown) AS other_route", "on_first", "at", "copies"
+    sides, busy = concurrently(runs.sparkSession, lambda: lookup(sides), lambda: stage(_occupancy(runs, gap_micros)))
+    passages = runs.join(sides, "route").selectExpr("*", f"{_time_at('share')} AS at")
+    if busy.is_small:
+        slots = " ".join(f"WHEN crossed_share < {(k + 1) / _STRETCHES}D THEN slots_{k}" for k in range(_STRETCHES))
+        passages = (
+            passages.selectExpr("*", f"{_slot('at', gap_micros)} AS slot")
+            .selectExpr("*", "shiftright(slot, 6) AS word")
+            .join(busy.lookup, ["crossed", "word"])
+            .where(f"getbit(CASE {slots} END, int(slot & 63)) = 1")
         )
+    return passages.select("crossing", "quieter", "at", "copies")
+
+
+def _occupancy(runs: DataFrame, gap_micros: int) -> DataFrame:
+    """One bit per route, stretch and time slot, set if an aircraft is on that stretch within the gap of that slot."""
+    enters, leaves = _time_at(f"stretch / {_STRETCHES}"), _time_at(f"(stretch + 1) / {_STRETCHES}")
+    first = _slot(f"least(enters, leaves) - {gap_micros}", gap_micros)
+    last = _slot(f"greatest(enters, leaves) + {gap_micros}", gap_micros)
+    slots = (
+        runs.selectExpr("*", f"explode(sequence(0, {_STRETCHES - 1})) AS stretch")
+        .selectExpr("*", f"{enters} AS enters", f"{leaves} AS leaves")
+        .selectExpr("route", "stretch", f"explode(sequence({first}, {last})) AS slot")
     )
+    words = {f"slots_{k}": f"bit_or(IF(stretch = {k}, shiftleft(1L, int(slot & 63)), 0))" for k in range(_STRETCHES)}
+    return summarise(slots, ["route AS crossed", "shiftright(slot, 6) AS word"], **words)
+
+
+def _time_at(share: str) -> str:
+    return f"(at_a + {sphere.rounded(f'{share} * (at_b - at_a)')})"
+
+
+def _slot(micros: str, gap_micros: int) -> str:
+    return f"shiftright({micros}, {gap_micros.bit_length()})"

@@ -62,7 +62,7 @@ def discover_corridors(
         busiest=f"min(struct(-segments AS quietness, {', '.join(ROUTE)}))",
     )
     start, end = Vector.at("start."), Vector.at("end.")
-    return (
+    corridors = (
         _extents(with_component(busy.frame, components, "stretch"))
         .join(traffic.where(f"routes >= {min_routes}"), "component")
         .selectExpr(
@@ -78,8 +78,8 @@ def discover_corridors(
             "busiest.airport_a AS busiest_airport_a",
             "busiest.airport_b AS busiest_airport_b",
         )
-        .where(f"length_km >= {min_length_km}")
     )
+    return sphere.fence(corridors, "length_km").where(f"length_km >= {min_length_km}")
 
 
 def _stretch_uses(paths: DataFrame, cell: float) -> DataFrame:

@@ -11,9 +11,9 @@ from skyarc.sources.tables import read_tables
 _TABLES = ("segments", "airports", "cities")
 
 
-def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_approach(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the table of flights and cities under 10 km apart, with the leg that came closest, and read it back."""
-    return Store.fresh(spark).publish("closest_approach", exposure.close_passes(*read_tables(spark, data_dir, *_TABLES)))
+    return Store(spark, store_dir).publish("closest_approach", exposure.close_passes(*read_tables(spark, data_dir, *_TABLES)))
 
 
 def city_overflights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,10 @@ def approx_city_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.estimated_flights(*read_tables(spark, data_dir, *_TABLES))
 
 
-def city_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_latest_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish every city's three latest flights within 100 km, ready to serve, and read them back."""
     latest = exposure.latest_flights(*read_tables(spark, data_dir, *_TABLES))
-    return Store.fresh(spark).publish("city_latest_flights", latest)
+    return Store(spark, store_dir).publish("city_latest_flights", latest)
 
 
 def flight_countries(spark: SparkSession, data_dir: str) -> DataFrame:

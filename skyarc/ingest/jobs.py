@@ -1,4 +1,4 @@
-"""Loading and maintenance jobs over a data folder. Each works in a fresh store and never changes its input."""
+"""Loading and maintenance jobs over a data folder. They write to a new store, or to the one at ``store_dir``."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from skyarc.sources.tables import read_table, read_tables
 
 def reset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a store, initialise it, and report each table's rows before and after, and its columns."""
-    store = Store.fresh(spark)
+    store = Store(spark)
     tables = {"segments": store.segments, "airports": store.airports, "cities": store.cities}
     concurrently(spark, *(lambda name=name: tables[name].replace(read_table(spark, data_dir, name)) for name in tables))
     before = {name: table.read() for name, table in tables.items()}
@@ -35,9 +35,9 @@ def reset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the itineraries into an empty store, all legs of a request or none, and read the segments back."""
-    store = Store.fresh(spark)
+def ingest_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the itineraries into the store, all legs of a request or none, and read the segments back."""
+    store = Store(spark, store_dir)
     loading.load_itineraries(store, *read_tables(spark, data_dir, "itineraries", "airports"))
     return store.segments.read().selectExpr("seq", "leg_no", "* EXCEPT (seq, leg_no)")
 
@@ -45,7 +45,7 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting itineraries into a copy of the segment table; ``old_segment_id`` marks the rows it had."""
     segments, waiting, airports = read_tables(spark, data_dir, "segments", "itineraries", "airports")
-    store = Store.fresh(spark)
+    store = Store(spark)
     store.segments.replace(segments)
     loading.load_itineraries(store, waiting, airports)
     copy, *added = store.segments.batches()
@@ -70,12 +70,12 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.audit_tables(*read_tables(spark, data_dir, "segments", "airports", "cities"))
 
 
-def compact_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rewrite the segment table without the legs that were stored twice, and read it back."""
     compacted = maintenance.without_copies(read_table(spark, data_dir, "segments"))
-    return Store.fresh(spark).publish("segments", compacted)
+    return Store(spark, store_dir).publish("segments", compacted)
 
 
-def export_flight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_flight_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Dump the segment table as JSON-lines files of flight requests in ``seq`` order, and list the lines."""
-    return maintenance.export_requests(read_table(spark, data_dir, "segments"), Store.fresh(spark).exports)
+    return maintenance.export_requests(read_table(spark, data_dir, "segments"), Store(spark, store_dir).exports)

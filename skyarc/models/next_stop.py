@@ -60,4 +60,4 @@ def predict_next_stops(segments: DataFrame, cut: date, k: int = 3) -> DataFrame:
 def _with_previous_airport(legs: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``previous``: where the leg before it in the same request took off, if that leg is among ``known``."""
     before = summarise(known, ["seq", "leg_no + 1L AS leg_no"], previous="min(takeoff_location)")
-    return legs.join(before, ["seq", "leg_no"], "left")
+    return legs.join(lookup(before), ["seq", "leg_no"], "left")

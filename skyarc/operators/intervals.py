@@ -11,7 +11,7 @@ from skyarc.operators.ordered import Running, with_preceding
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.staging import lookup, stage
 
-_SLOT = 6 * times.HOUR
+_SLOT = 3 * times.HOUR
 
 
 def range_terms(
@@ -30,36 +30,56 @@ def range_terms(
     return scanned.where("sign IS NOT NULL").selectExpr(*kept, "sign * earlier AS term")
 
 
-def overlap_totals(probes: DataFrame, intervals: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    """Per ``kept`` value, how many intervals its probes overlap (``overlaps``) and their smallest ``id``, ``first_id``.
+def overlap_totals(probes: DataFrame, intervals: DataFrame, among: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Per ``kept`` value, how many intervals its probes overlap (``overlaps``) and their smallest id (``first_id``).
 
-    Both sides have the ``keys`` and run from ``low`` to ``high`` in epoch microseconds. Overlap is two conditions,
-    which no running total can answer. So the intervals are bundled by an instant that they all contain. A probe that
-    starts by then overlaps those that start before its end, and a later probe those that end after its start. The
-    number of bundles that a probe meets depends on how long intervals are, and not on how many there are.
+    Both sides run from ``low`` to ``high`` in epoch microseconds. An interval has an ``id``, and its other columns
+    are its keys. A pair counts only if it agrees on the keys that both sides have, and matches a row of ``among``.
+
+    Overlap is two conditions, which no running total can answer. So the intervals are bundled by an instant that
+    they all contain. A probe that starts by then overlaps those that start before its end, and a later probe those
+    that end after its start. The number of bundles that a probe meets depends on the number of keys and on how long
+    intervals are, and not on how many there are.
     """
+    keys = [column for column in intervals.columns if column not in ("id", "low", "high")]
     # An interval at least 2**k long contains a multiple of 2**k.
-    grain = "shiftleft(1L, length(bin(high - low)) - 1)"
-    anchored = intervals.selectExpr(*keys, "id", "low", "high", f"low + pmod(-low, {grain}) AS anchor")
-    bundle = [*keys, "anchor"]
-    hulls = summarise(anchored, bundle, hull_low="min(low)", hull_high="max(high)")
-    readers = (
+    anchored = intervals.selectExpr("*", "low + pmod(-low, shiftleft(1L, length(bin(high - low)) - 1)) AS anchor")
+    extremes = {f"{end}_{bound}": f"{end}({bound})" for end in ("min", "max") for bound in ("low", "high")}
+    bundles = summarise(anchored, [*keys, "anchor"], size="count(1)", least_id="min(id)", **extremes)
+    bundles = stage(bundles.selectExpr("*", "monotonically_increasing_id() AS bundle"))
+
+    # A bundle that a probe overlaps in full is added up on the spot; only the others are opened.
+    in_full = "low < min_high AND max_low < high"
+    meetings = (
         probes.selectExpr("*", _slots("low", "high"))
-        .join(lookup(hulls.selectExpr("*", _slots("hull_low", "hull_high"))), [*keys, "slot"])
-        .where(f"low < hull_high AND hull_low < high AND slot = {times.floor_div('greatest(low, hull_low)', _SLOT)}")
-        .selectExpr(*dict.fromkeys([*bundle, *kept]), "low <= anchor AS by_start", "IF(low <= anchor, high, -low) AS at")
+        .join(
+            lookup(bundles.frame.selectExpr("*", _slots("min_low", "max_high"))),
+            [*(key for key in keys if key in probes.columns), "slot"],
+        )
+        .where(f"low < max_high AND min_low < high AND greatest(low, min_low) >= slot * {_SLOT}")
+        .join(among, among.columns, "left_semi")
+        .selectExpr(*kept, "size", "least_id", "low", "high", f"IF({in_full}, NULL, bundle) AS bundle", "anchor")
+    )
+    met = stage(
+        summarise(
+            meetings, [*kept, "low", "high", "bundle"], overlaps="sum(size)", first_id="min(least_id)", anchor="min(anchor)"
+        )
+    )
+    readers = met.frame.where("bundle IS NOT NULL").selectExpr(
+        *kept, "bundle", "low <= anchor AS by_start", "IF(low <= anchor, high, -low) AS at"
+    )
+    members = anchored.join(bundles.lookup, [*keys, "anchor"]).selectExpr(
+        "bundle", "id", "stack(2, true, low, false, -high) AS (by_start, at)"
     )
-    members = anchored.selectExpr(*bundle, "id", "stack(2, true, low, false, -high) AS (by_start, at)")
-    timeline = stage(stack([readers, members]))
-    scanned = with_preceding(
-        timeline.frame,
-        [*bundle, "by_start"],
+    opened = with_preceding(
+        stack([readers, members]),
+        ["bundle", "by_start"],
         ["at", "id"],
-        at_most=timeline.rows,
         overlaps=Running("sum", "IF(id IS NULL, 0L, 1L)"),
         first_id=Running("min", "id"),
     )
-    return summarise(scanned.where("id IS NULL AND overlaps > 0"), kept, overlaps="sum(overlaps)", first_id="min(first_id)")
+    parts = stack([met.frame.where("bundle IS NULL"), opened.where("id IS NULL AND overlaps > 0")])
+    return summarise(parts, kept, overlaps="sum(overlaps)", first_id="min(first_id)")
 
 
 def _slots(low: str, high: str) -> str:

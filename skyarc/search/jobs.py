@@ -1,4 +1,4 @@
-"""Jobs that answer the probe tables of a data folder."""
+"""Jobs that answer the probe tables of a data folder. Erroneous probes go to the quarantine of ``store_dir``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyarc.ingest.loading import quarantine
 from skyarc.plans.branches import concurrently
 from skyarc.plans.staging import stage
-from skyarc.search import corridors, crossings, departures, flybys, lookups
+from skyarc.search import corridors, crossings, departures, flights, flybys, lookups
 from skyarc.sources.store import Store
 from skyarc.sources.tables import read_tables
 
@@ -36,6 +36,22 @@ def cities_near_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.cities_near_flights(*read_tables(spark, data_dir, "corridor_probes", "segments", "airports", "cities"))
 
 
+def min_city_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested flight, how close it comes to each city within the radius."""
+    tables = read_tables(spark, data_dir, "corridor_probes", "segments", "airports", "cities")
+    return corridors.flight_city_distances(*tables)
+
+
+def select_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested flight, its stored segments in order of takeoff."""
+    return flights.timetables(*read_tables(spark, data_dir, "corridor_probes", "segments"))
+
+
+def visible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, how much of its flight was stored when it was asked, which shows the outdated answers."""
+    return flights.stored_so_far(*read_tables(spark, data_dir, "corridor_probes", "segments"))
+
+
 def flight_city_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested flight, when on each leg it passes each nearby city."""
     return corridors.city_timeline(*read_tables(spark, data_dir, "corridor_probes", "segments", "airports", "cities"))
@@ -66,13 +82,13 @@ def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.resolve_cities(*read_tables(spark, data_dir, "city_probes", "cities")).drop("n", "dist_km")
 
 
-def recent_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_departures(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each request, the flight ids of the latest departures from the matching airports."""
     probes, segments = read_tables(spark, data_dir, "airport_probes", "segments")
     answers, _ = concurrently(
         spark,
         lambda: departures.latest_departures(probes, segments),
-        lambda: _report_errors(departures.refused_departure_probes(probes)),
+        lambda: _report_errors(departures.refused_departure_probes(probes), Store(spark, store_dir)),
     )
     return answers.drop("takeoff_time")
 
@@ -82,13 +98,13 @@ def recent_departures_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return departures.latest_departures(*read_tables(spark, data_dir, "airport_probes", "segments"), as_of=True)
 
 
-def flights_near_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_near_city(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each request, the latest flights that passed within its radius of the city, and how close they came."""
     probes, segments, airports, cities = read_tables(spark, data_dir, "city_probes", "segments", "airports", "cities")
     answers, _ = concurrently(
         spark,
         lambda: flybys.flights_near_cities(probes, segments, airports, cities),
-        lambda: _report_errors(flybys.refused_city_probes(probes, cities)),
+        lambda: _report_errors(flybys.refused_city_probes(probes, cities), Store(spark, store_dir)),
     )
     return answers.drop("takeoff_time")
 
@@ -99,9 +115,8 @@ def flights_near_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return flybys.flights_near_cities(*tables, as_of=True)
 
 
-def _report_errors(refused: DataFrame) -> None:
+def _report_errors(refused: DataFrame, store: Store) -> None:
     errors = stage(refused)
     if errors.rows:
-        store = Store.fresh(refused.sparkSession)
         quarantine(store, errors.frame)
         log.warning("%d probes are errors; their seq and reason are in %s", errors.rows, store.quarantine.folder)

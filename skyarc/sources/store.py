@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from skyarc import schemas
 from skyarc.operators.ordered import top_rows
-from skyarc.operators.relational import join_nulls_equal
+from skyarc.operators.relational import join_nulls_equal, no_rows
 from skyarc.plans.staging import scratch_folder
 from skyarc.sources import filesystem
 
@@ -61,6 +61,8 @@ class Table:
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table's rows, or those of the given batches. A table never written is empty."""
         paths = [batch.path for batch in (self.batches() if batches is None else batches)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).load(paths, self.file_format)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -126,11 +128,14 @@ class KeyedTable:
 
 
 class Store:
-    """The segment table, the airports and cities beside it, and whatever tables the jobs keep under ``root``."""
+    """The segment table, the airports and cities beside it, and whatever tables the jobs keep under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a ``root`` the store is a new, empty one in the shared checkpoint folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = (root or scratch_folder(spark, "store")).rstrip("/")
         self.segments = self.table("segments", schemas.SEGMENTS)
         self.airports = self.table("airports", schemas.AIRPORTS)
         self.cities = self.table("cities", schemas.CITIES)
@@ -139,11 +144,6 @@ class Store:
         self.exports = self.lines("exports")
         self.outcomes = self.table("outcomes", "seq BIGINT, status STRING, items BIGINT, stored BIGINT")
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> Store:
-        """An empty store in the shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "store"))
-
     def table(self, name: str, schema: str) -> Table:
         """A Parquet table."""
         return Table(self.spark, f"{self.root}/{name}", schema)

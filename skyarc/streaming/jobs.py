@@ -76,7 +76,7 @@ def stream_stopovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(Store.fresh(spark))
+    return StreamRunner(Store(spark))
 
 
 def _backfilled(live: LiveTable, source: DataFrame) -> DataFrame:

@@ -54,10 +54,10 @@ def route_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_route_changes(read_table(spark, data_dir, "segments"))
 
 
-def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_daily_traffic(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish daily departures and arrivals per airport, with a trailing seven-day total, and read them back."""
     daily = movements.daily_counts(read_table(spark, data_dir, "segments"))
-    return Store.fresh(spark).publish("airport_daily_traffic", daily)
+    return Store(spark, store_dir).publish("airport_daily_traffic", daily)
 
 
 def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:

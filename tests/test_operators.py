@@ -73,7 +73,7 @@ def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, chance):
     found = overlap_totals(
         spark.createDataFrame(probes, ["key", "probe", "low", "high"]),
         spark.createDataFrame(intervals, ["key", "id", "low", "high"]),
-        ["key"],
+        spark.createDataFrame([("key",)], ["key"]),
         ["probe"],
     )
     met = {probe: [other[1] for other in intervals if other[2] < high and low < other[3]] for _, probe, low, high in probes}
