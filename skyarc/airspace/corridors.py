@@ -45,9 +45,9 @@ def discover_corridors(
 
     along = window(["route"], ["along"])
     ahead = ", ".join(f"lead(struct(stretch, routes), {k}) OVER ({along})" for k in range(1, _LOOKAHEAD + 1))
-    steps = busy_uses.selectExpr("*", f"array_compact(array({ahead})) AS ahead").selectExpr("*", "explode(ahead) AS next")
+    steps = busy_uses.selectExpr("*", f"array_compact(array({ahead})) AS ahead")
     ties = summarise(
-        steps,
+        steps.selectExpr("*", "explode(ahead) AS next"),
         ["least(stretch, next.stretch) AS first", "greatest(stretch, next.stretch) AS second"],
         share="count(1) / max(greatest(routes, next.routes))",
     )

@@ -82,7 +82,9 @@ def crossings_per_flight(segments: DataFrame, airports: DataFrame) -> DataFrame:
     touches = touching_paths(routes.frame.select("route", *PATH), routes.frame.select("word", "bit", *PATH))
     touched = lookup(summarise(touches, ["route", "word"], touched="bit_or(bit)"))
     planes = range(routes.observed["busiest"].bit_length())
-    traffic_planes = summarise(routes.frame, ["word"], **{f"plane_{k}": f"bit_or(bit * getbit(traffic, {k}))" for k in planes})
+    traffic_planes = summarise(
+        routes.frame, ["word"], **{f"plane_{k}": f"bit_or(bit * getbit(traffic, {k}))" for k in planes}
+    )
 
     flights = stage(
         summarise(
@@ -127,9 +129,10 @@ def daily_groups(segments: DataFrame, airports: DataFrame) -> DataFrame:
         routes.frame.join(outside, "route", "left_semi").select("route", *PATH),
     ).drop(*POINT)
     others = clusters.lookup.selectExpr("day", "route AS other_route", "cluster AS other_cluster")
-    bridges = outside.join(lookup(touches), "route").join(others, ["day", "other_route"]).select("cluster", "other_cluster")
+    bridges = outside.join(lookup(touches), "route").join(others, ["day", "other_route"])
+    merged = connected_components(bridges.select("cluster", "other_cluster").distinct())
 
-    groups = with_component(clusters.frame, connected_components(bridges.distinct()), "cluster").selectExpr(
+    groups = with_component(clusters.frame, merged, "cluster").selectExpr(
         "day", *ROUTE, "component", "sum(size) OVER (PARTITION BY component) AS group_size"
     )
     return (

@@ -37,11 +37,15 @@ def diversion_gaps(segments: DataFrame, airports: DataFrame, tolerance_km: float
         samples = (
             spread(stretches, "route")
             .selectExpr("*", f"explode(sequence({-(_SPLIT // 2)}, {_SPLIT // 2})) AS part")
-            .selectExpr("route", "ceiling", "best", f"middle + part * width / {_SPLIT} AS middle", f"width / {_SPLIT} AS width")
+            .selectExpr(
+                "route", "ceiling", "best", f"middle + part * width / {_SPLIT} AS middle", f"width / {_SPLIT} AS width"
+            )
             .join(routes.lookup.select("route", *PATH), "route")
             .selectExpr("route", "middle", "width", "ceiling", "best", *sphere.point_along("middle").named())
         )
-        gaps = summarise(index.near_points(samples, "ceiling + 1"), ["route", "middle", "width", "best"], gap="min(distance)")
+        gaps = summarise(
+            index.near_points(samples, "ceiling + 1"), ["route", "middle", "width", "best"], gap="min(distance)"
+        )
         measured = stage(
             gaps.selectExpr(
                 "route",

@@ -32,7 +32,9 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     """
     instant = "timestamp_micros(unix_micros(takeoff_time) + elapsed)"
     airborne = positions_at_ticks(with_ticks(segments, times.DAY, time_of_day), airports, times.DAY)
-    sky = stage(airborne.selectExpr(f"{times.utc_day(instant)} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)).frame
+    sky = stage(
+        airborne.selectExpr(f"{times.utc_day(instant)} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)
+    ).frame
     seekers = stage(_with_search_radius(sky), coarsest="coalesce(min(level), 0)", finest="coalesce(max(level), 0)")
 
     # Of all aircraft on one spot, only the first of each of two owners can be anyone's answer.
@@ -40,11 +42,15 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     targets = (
         top_rows(firsts, ["day", *POINT], ["other_id"], 2)
         .selectExpr("*", f"explode(sequence({seekers.observed['coarsest']}, {seekers.observed['finest']})) AS level")
-        .selectExpr(f"{_cell(map(_index, HERE))} AS cell", "day", "owner AS other_owner", "other_id", *HERE.named("other_"))
+        .selectExpr(
+            f"{_cell(map(_index, HERE))} AS cell", "day", "owner AS other_owner", "other_id", *HERE.named("other_")
+        )
     )
     pairs = _owners_in_reach(seekers.frame, targets).join(targets, ["day", "cell", "other_owner"])
     candidate = f"struct({sphere.rounded(sphere.distance(HERE, _OTHER))} AS distance_m, other_id)"
-    candidates = stack([sky.select("day", "segment_id"), pairs.selectExpr("day", "segment_id", f"{candidate} AS candidate")])
+    candidates = stack(
+        [sky.select("day", "segment_id"), pairs.selectExpr("day", "segment_id", f"{candidate} AS candidate")]
+    )
     return summarise(candidates, ["day", "segment_id"], best="min(candidate)").selectExpr(
         "day", "segment_id", "best.other_id AS nearest_segment_id", "best.distance_m"
     )

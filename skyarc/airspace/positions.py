@@ -13,7 +13,7 @@ from skyarc.schemas import LINK
 
 
 def with_ticks(segments: DataFrame, every: int, offset: int = 0) -> DataFrame:
-    """Keep the segments airborne at a tick of a clock, adding their ``micros`` in the air and ``wait`` for the first."""
+    """Keep the segments airborne at a tick of a clock, with their ``micros`` aloft and ``wait`` for the first."""
     timed = segments.selectExpr(
         "*", f"{times.FLYING_MICROS} AS micros", f"pmod({offset} - unix_micros(takeoff_time), {every}) AS wait"
     )
@@ -38,7 +38,11 @@ def density_grid(segments: DataFrame, airports: DataFrame, every: int = 15 * tim
     """
     track = [*LINK, "micros", "wait"]
     tracks = spread(summarise(with_ticks(segments, every), track, copies="count(1)"), *track)
-    latitude, longitude = (f"int(floor(rint({degrees} * 1e6) / 1e6))" for degrees in (HERE.latitude(), HERE.longitude()))
+    latitude, longitude = (
+        f"int(floor(rint({degrees} * 1e6) / 1e6))" for degrees in (HERE.latitude(), HERE.longitude())
+    )
     cell = [f"least({latitude}, 89) AS cell_latitude", f"pmod({longitude} + 180, 360) - 180 AS cell_longitude"]
     visits = summarise(positions_at_ticks(tracks, airports, every), [*track, "copies", *cell], ticks="count(1)")
-    return summarise(visits, ["cell_latitude", "cell_longitude"], positions="sum(ticks * copies)", segments="sum(copies)")
+    return summarise(
+        visits, ["cell_latitude", "cell_longitude"], positions="sum(ticks * copies)", segments="sum(copies)"
+    )

@@ -2,7 +2,8 @@ WITH routes AS @route_paths(segments),
 meetings AS (
     SELECT airport_a, airport_b, other_a, other_b, a, b, c, d,
         array_cross_product(normal, array_cross_product(c, d)) AS line,
-        sqrt(array_inner_product(line, line)) * sign(array_inner_product(line, a) + array_inner_product(line, b)) AS size,
+        sqrt(array_inner_product(line, line))
+            * sign(array_inner_product(line, a) + array_inner_product(line, b)) AS size,
         array_value(line[1] / size, line[2] / size, line[3] / size) AS p
     FROM @touches(routes, routes)
     WHERE airport_a < other_a AND airport_b NOT IN (other_a, other_b) AND metres = 0 AND abs(size) > 1e-15
@@ -22,7 +23,8 @@ meetings AS (
         IF(takeoff_location = airport_a, micros, -micros) AS micros
     FROM @routed(segments)
 ), gaps AS (
-    SELECT crossings.*, abs(first.at_a - second.at_a + share * first.micros - other_share * second.micros) / 1e6 AS gap_s
+    SELECT crossings.*,
+        abs(first.at_a - second.at_a + share * first.micros - other_share * second.micros) / 1e6 AS gap_s
     FROM crossings
     JOIN runs AS first USING (airport_a, airport_b)
     JOIN runs AS second ON second.airport_a = other_a AND second.airport_b = other_b

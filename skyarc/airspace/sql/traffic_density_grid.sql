@@ -1,5 +1,6 @@
 WITH quarters AS (
-    SELECT *, unnest(range((epoch_us(takeoff_time) // 900000000 - 1) * 900000000, epoch_us(landing_time), 900000000)) AS tick
+    SELECT *,
+        unnest(range((epoch_us(takeoff_time) // 900000000 - 1) * 900000000, epoch_us(landing_time), 900000000)) AS tick
     FROM @routed(segments)
 ), degrees AS (
     SELECT segment_id,

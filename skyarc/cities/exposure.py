@@ -42,7 +42,9 @@ def overflight_totals(segments: DataFrame, airports: DataFrame, cities: DataFram
     paths = routes.frame.select("route", "segments", "last_takeoff", *PATH)
     near = stage(cities_near(paths, index_cities(cities), radius_km * 1000))
 
-    flights = summarise(with_route_number(segments.where("flight_id IS NOT NULL"), routes), ["flight_id"], routes=ROUTE_SET)
+    flights = summarise(
+        with_route_number(segments.where("flight_id IS NOT NULL"), routes), ["flight_id"], routes=ROUTE_SET
+    )
     passing_sets = members(distinct_route_sets(flights)).join(near.lookup, "route").select("set_id", "flights", *CITY)
     return summarise(
         stack([cities.select(*CITY), near.frame, passing_sets.distinct()]),
@@ -69,7 +71,9 @@ def latest_flights(
 ) -> DataFrame:
     """For every city, the ``n`` latest flights under the radius, each dated by its closest segment."""
     names = stage(cities.select(*CITY).distinct().selectExpr("*", "monotonically_increasing_id() AS question"))
-    areas = positioned(join_nulls_equal(cities, names.lookup, CITY), ["question AS area", f"{radius_km} * 1000D AS radius"])
+    areas = positioned(
+        join_nulls_equal(cities, names.lookup, CITY), ["question AS area", f"{radius_km} * 1000D AS radius"]
+    )
     questions = names.frame.selectExpr("question", "question AS area", f"{n}L AS n")
     answers = FlybySearch.around(areas, segments, numbered_routes(segments, airports)).answer(questions)
     return answers.join(names.lookup, "question").select(*CITY, "rank", "flight_id", "takeoff_time", "mdist")
@@ -82,7 +86,9 @@ def countries_passed(segments: DataFrame, airports: DataFrame, cities: DataFrame
     index = PointIndex(positioned(cities.where("country IS NOT NULL"), ["country"]).distinct())
     passed = index.near_paths(with_airport_path(spread(routes, *ROUTE), airports), radius_km * 1000)
     stopped = routes.selectExpr("*", f"explode(array({', '.join(ROUTE)})) AS iatacode").join(airports, "iatacode")
-    countries = stack([passed.selectExpr(*ROUTE, "country AS passed"), stopped.selectExpr(*ROUTE, "country AS stopped")])
+    countries = stack(
+        [passed.selectExpr(*ROUTE, "country AS passed"), stopped.selectExpr(*ROUTE, "country AS stopped")]
+    )
     return summarise(
         flown.join(lookup(countries.distinct()), ROUTE, "left"),
         ["flight_id"],
@@ -94,7 +100,9 @@ def countries_passed(segments: DataFrame, airports: DataFrame, cities: DataFrame
 def monthly_passes(segments: DataFrame, airports: DataFrame, cities: PointIndex, radius_km: float = 25) -> DataFrame:
     """Per city and UTC month of takeoff: the segments under the radius, their least distance and last takeoff."""
     month = f"{times.utc_month('takeoff_time')} AS month"
-    traffic = stage(summarise(with_route(segments), [*ROUTE, month], passes="count(1)", last_takeoff="max(takeoff_time)"))
+    traffic = stage(
+        summarise(with_route(segments), [*ROUTE, month], passes="count(1)", last_takeoff="max(takeoff_time)")
+    )
     return summarise(
         _cities_by_route(traffic.frame, airports, cities, radius_km * 1000).join(traffic.lookup, ROUTE),
         [*CITY, "month"],

@@ -13,7 +13,8 @@ _TABLES = ("segments", "airports", "cities")
 
 def closest_approach(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the table of flights and cities under 10 km apart, with the leg that came closest, and read it back."""
-    return Store(spark, store_dir).publish("closest_approach", exposure.close_passes(*read_tables(spark, data_dir, *_TABLES)))
+    passes = exposure.close_passes(*read_tables(spark, data_dir, *_TABLES))
+    return Store(spark, store_dir).publish("closest_approach", passes)
 
 
 def city_overflights(spark: SparkSession, data_dir: str) -> DataFrame:

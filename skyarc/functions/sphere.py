@@ -136,7 +136,9 @@ def with_path(rows: DataFrame) -> DataFrame:
         .where(f"_arc < {math.pi - ANTIPODAL}D")
         .selectExpr("*", f"IF(_arc < {COINCIDENT}, 0, pow({normal.dot(normal)}, -0.5D)) AS _scale")
         .selectExpr("*", *normal.times("_scale").named("pole_"))
-        .selectExpr(*rows.columns, *POLE, *POLE.cross(START).named("heading_"), f"IF(_arc < {COINCIDENT}, 0, _arc) AS arc")
+        .selectExpr(
+            *rows.columns, *POLE, *POLE.cross(START).named("heading_"), f"IF(_arc < {COINCIDENT}, 0, _arc) AS arc"
+        )
     )
 
 

@@ -49,7 +49,8 @@ def append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     store.segments.replace(segments)
     loading.load_itineraries(store, waiting, airports)
     copy, *added = store.segments.batches()
-    merged = stack([store.segments.read([copy]).selectExpr("*", "segment_id AS old_segment_id"), store.segments.read(added)])
+    old = store.segments.read([copy]).selectExpr("*", "segment_id AS old_segment_id")
+    merged = stack([old, store.segments.read(added)])
     return merged.selectExpr("seq", "leg_no", "old_segment_id", "* EXCEPT (seq, leg_no, old_segment_id)")
 
 

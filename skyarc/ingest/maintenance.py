@@ -59,7 +59,7 @@ def audit_tables(segments: DataFrame, airports: DataFrame, cities: DataFrame) ->
 
 
 def without_copies(segments: DataFrame) -> DataFrame:
-    """The first stored of each set of segments equal in flight, airports and times, with the set's size as ``copies``."""
+    """The first stored of each set of segments equal in flight, airports and times; ``copies`` is the set's size."""
     sets = summarise(segments, ["flight_id", *LEG], kept="min(struct(seq, segment_id, leg_no))", copies="count(1)")
     return sets.select("kept.segment_id", "flight_id", *LEG, "kept.seq", "kept.leg_no", "copies")
 
@@ -86,7 +86,8 @@ def flight_requests(segments: DataFrame) -> DataFrame:
     line = f"""concat(
         '{{"function":"flight","params":{{"id":', coalesce(string(flight_id), 'null'),
         ',"airports":[', array_join(transform(airports, (airport, i) -> {stop}), ','), ']}}}}')"""
-    return chains.selectExpr("*", "concat(array(legs[0].takeoff_location), legs.landing_location) AS airports").selectExpr(
+    airports = "concat(array(legs[0].takeoff_location), legs.landing_location)"
+    return chains.selectExpr("*", f"{airports} AS airports").selectExpr(
         "legs[0].segment_id AS first_segment_id", *request, "airports", f"{line} AS line"
     )
 
@@ -101,7 +102,9 @@ def export_requests(segments: DataFrame, files: Table) -> DataFrame:
 
 def _tally(table_name: str, groups: DataFrame, **bad_rows: str) -> DataFrame:
     """Add up ``groups`` of ``size`` rows each into one row per rule."""
-    totals = summarise(groups, [], **{name: f"coalesce(sum({sql}), 0)" for name, sql in {"size": "size", **bad_rows}.items()})
+    totals = summarise(
+        groups, [], **{name: f"coalesce(sum({sql}), 0)" for name, sql in {"size": "size", **bad_rows}.items()}
+    )
     pairs = ", ".join(f"'{rule}', size, {rule}" for rule in bad_rows)
     return totals.selectExpr(
         f"'{table_name}' AS table_name", f"stack({len(bad_rows)}, {pairs}) AS (rule, total_rows, bad_rows)"

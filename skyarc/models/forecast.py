@@ -38,12 +38,14 @@ def forecast_departures(segments: DataFrame, cut: date, days: int = 28) -> DataF
         .selectExpr("*", "offset % 7 AS weekday")
         .join(lookup(_network_model(history, daily.observed["start"])), "weekday", "left")
         .join(daily.frame, ["iatacode", "offset"], "left")
-        .selectExpr("iatacode", f"{first_day} + offset AS day", "coalesce(actual, 0) AS actual", f"{predicted} AS predicted")
+        .selectExpr(
+            "iatacode", f"{first_day} + offset AS day", "coalesce(actual, 0) AS actual", f"{predicted} AS predicted"
+        )
     )
 
 
 def _network_model(history: DataFrame, start: int) -> DataFrame:
-    """Per ``weekday``: the network's trend line, ``level`` and ``slope``, and that weekday's factor on it, ``rhythm``."""
+    """Per ``weekday``: the network's trend line (``level``, ``slope``) and the weekday's factor (``rhythm``)."""
     # Whole weeks keep the weekly rhythm out of the trend, and days without a takeoff count as zeros.
     span = -start // 7 * 7 or -start
     calendar = history.sparkSession.range(-span, 0).selectExpr("int(id) AS offset", "0L AS actual")

@@ -38,7 +38,8 @@ def suggest_routes(segments: DataFrame, airports: DataFrame, cut: date, k: int =
     as_suggested = active.lookup.selectExpr("iatacode AS suggested", "size AS suggested_size", "rank")
 
     # Going this far down the ranking passes the airport itself and all its partners, and still leaves k.
-    largest = active.frame.selectExpr("iatacode", f"explode(sequence(1, degree + {k} + 1)) AS rank").join(as_suggested, "rank")
+    top_ranks = active.frame.selectExpr("iatacode", f"explode(sequence(1, degree + {k} + 1)) AS rank")
+    largest = top_ranks.join(as_suggested, "rank")
     regional = _regional_pairs(airports.join(active.lookup, "iatacode", "left_semi"))
     pairs = stage(
         summarise(

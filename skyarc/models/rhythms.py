@@ -38,6 +38,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     if staged.rows < 2:
         return staged.frame.selectExpr("*", "0 AS cluster")
     examples = staged.frame.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster") for seed in range(_STARTS)]
+    starts = [
+        KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster") for seed in range(_STARTS)
+    ]
     models = concurrently(profiles.sparkSession, *(partial(start.fit, examples) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(examples).drop("features")

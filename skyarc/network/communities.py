@@ -70,18 +70,24 @@ def _assess(members: DataFrame, ties: Staged) -> _Grouping:
         totals, inside="coalesce(sum(inside), 0)", squares="double(coalesce(sum(CAST(volume AS DECIMAL(19)) * volume), 0))"
     )
     total = ties.observed["total"]
-    return _Grouping(staged, communities, communities.observed["inside"] / total - communities.observed["squares"] / total**2)
+    return _Grouping(
+        staged, communities, communities.observed["inside"] / total - communities.observed["squares"] / total**2
+    )
 
 
 def _improve(grouping: _Grouping, ties: Staged, mover: str) -> _Grouping:
     """Move every ``mover``, an airport or a whole community, to the community where it gains most."""
-    pulls = summarise(_labelled(ties, grouping.members), [f"{mover} AS mover", "community", "target"], pull="sum(weight)")
+    pulls = summarise(
+        _labelled(ties, grouping.members), [f"{mover} AS mover", "community", "target"], pull="sum(weight)"
+    )
     per_mover = "OVER (PARTITION BY mover)"
     total = ties.observed["total"]
     gains = (
         pulls.join(grouping.communities.lookup.selectExpr("community", "volume AS home_volume"), "community")
         .join(grouping.communities.lookup.selectExpr("community AS target", "volume"), "target")
-        .selectExpr("*", f"sum(pull) {per_mover} AS own", f"sum(IF(target = community, pull, 0)) {per_mover} AS home_pull")
+        .selectExpr(
+            "*", f"sum(pull) {per_mover} AS own", f"sum(IF(target = community, pull, 0)) {per_mover} AS home_pull"
+        )
         .selectExpr("*", f"pull - home_pull - own / {total}D * (volume - home_volume + own) AS gain")
         .where("target != community AND gain > 0")
         # Of two groups that would swap names by joining each other, only the smaller moves.

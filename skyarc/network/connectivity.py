@@ -17,7 +17,9 @@ from skyarc.schemas import LEG
 def airport_groups(segments: DataFrame, airports: DataFrame) -> DataFrame:
     """For every airport, its weakly and its strongly connected group, each named by its smallest code."""
     links = flown_links(segments).frame.select("airport", "neighbour").where("airport != neighbour")
-    weak, strong = concurrently(segments.sparkSession, lambda: connected_components(links), lambda: strong_components(links))
+    weak, strong = concurrently(
+        segments.sparkSession, lambda: connected_components(links), lambda: strong_components(links)
+    )
     return (
         with_component(airports.selectExpr("iatacode AS airport"), weak, "airport")
         .join(strong, "airport", "left")

@@ -27,7 +27,7 @@ def linked_airports(links: DataFrame) -> DataFrame:
 
 def reversed_links(links: DataFrame) -> DataFrame:
     """The links with their ends swapped."""
-    return links.withColumnsRenamed({"airport": "_from", "neighbour": "airport"}).withColumnRenamed("_from", "neighbour")
+    return links.selectExpr("neighbour AS airport", "airport AS neighbour", "* EXCEPT (airport, neighbour)")
 
 
 def with_stays(links: DataFrame, airports: DataFrame) -> DataFrame:

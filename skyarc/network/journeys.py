@@ -28,7 +28,9 @@ def busiest_airport(segments: DataFrame) -> str | None:
     return busiest and busiest.takeoff_location
 
 
-def earliest_arrivals_from(segments: DataFrame, origin: str | None, transfer_micros: int = 30 * times.MINUTE) -> DataFrame:
+def earliest_arrivals_from(
+    segments: DataFrame, origin: str | None, transfer_micros: int = 30 * times.MINUTE
+) -> DataFrame:
     """For each UTC day with a takeoff at ``origin``, the earliest ``arrival`` everywhere else, starting at midnight."""
     is_origin = F.lit(origin).cast("string").eqNullSafe
     day = times.period("takeoff_time", times.DAY)

@@ -32,7 +32,9 @@ def pagerank(segments: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
         for k in range(_STEPS):
             history = {f"visits_{j}": f"max(IF(stay, visits_{j}, NULL))" for j in range(k + 1)}
             state = send(state, flows, **history, **{f"visits_{k + 1}": f"1 + coalesce(sum(share * visits_{k}), 0)"})
-        staged = stage_step(stage_no, state, total=f"sum(visits_{_STEPS})", movement=f"sum(abs({moves[-1]}))", **products)
+        staged = stage_step(
+            stage_no, state, total=f"sum(visits_{_STEPS})", movement=f"sum(abs({moves[-1]}))", **products
+        )
         total, movement = staged.observed["total"] or 1, staged.observed["movement"] or 0
         if movement <= tolerance * total:
             break

@@ -37,7 +37,9 @@ def shortest_chains(segments: DataFrame, airports: DataFrame) -> DataFrame:
     best = graph.until_stable(start, links, _BLOCK, step, _by_part)
     answers = ", ".join(_lanes(f"#, int(nullif(legs_#, {_UNREACHED})), metres_# / 1000"))
     return (
-        best.selectExpr(*_BLOCK, "airport AS destination", f"stack({_LANES}, {answers}) AS (lane, fewest_legs, shortest_km)")
+        best.selectExpr(
+            *_BLOCK, "airport AS destination", f"stack({_LANES}, {answers}) AS (lane, fewest_legs, shortest_km)"
+        )
         .where("fewest_legs > 0")
         .join(origins.lookup, [*_BLOCK, "lane"])
         .selectExpr("airport AS origin", "destination", "fewest_legs", "shortest_km")
@@ -67,8 +69,11 @@ def betweenness(segments: DataFrame) -> DataFrame:
     passed_back = _per_lane({"owed_#": "sum(IF(legs_# = distance, pow(chains_#, -1) + owed_#, 0))"})
     gained = " + ".join(_lanes("IF(legs_# = distance, chains_# * owed_#, 0)"))
     for steps_done in range(1, furthest):
-        received = graph.send(state, backward, _BLOCK, distance="max(distance) - 1", before="sum(IF(stay, share, 0))", **passed_back)
-        state = received.join(counted.hint("shuffle_hash"), [*_BLOCK, "airport"]).selectExpr("*", f"before + {gained} AS share")
+        received = graph.send(
+            state, backward, _BLOCK, distance="max(distance) - 1", before="sum(IF(stay, share, 0))", **passed_back
+        )
+        placed = received.join(counted.hint("shuffle_hash"), [*_BLOCK, "airport"])
+        state = placed.selectExpr("*", f"before + {gained} AS share")
         if steps_done % graph.STEPS_PER_STAGE == 0:
             state = stage_step(steps_done // graph.STEPS_PER_STAGE, state).frame
     return summarise(state, ["airport AS iatacode"], betweenness="sum(share)")
@@ -76,7 +81,8 @@ def betweenness(segments: DataFrame) -> DataFrame:
 
 def _origins(links: DataFrame) -> Staged:
     """Deal the airports evenly to the partitions (``part``), and give each a ``block`` there and a ``lane`` in it."""
-    dealt = graph.linked_airports(links).selectExpr("*", f"pmod(hash(airport), {parallelism(links.sparkSession)}) AS part")
+    parts = parallelism(links.sparkSession)
+    dealt = graph.linked_airports(links).selectExpr("*", f"pmod(hash(airport), {parts}) AS part")
     placed = dealt.selectExpr("*", f"row_number() OVER ({window(['part'], ['airport'])}) - 1 AS place")
     return stage(placed.selectExpr("airport", "part", f"place div {_LANES} AS block", f"place % {_LANES} AS lane"))
 

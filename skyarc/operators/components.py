@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> Staged:
     for step in count():
         stars = stage_step(step, _contract_partitions(pointers))
         if _is_settled(stars.frame):
-            return stars
+            break
         pointers = _shortcut(stars.frame).repartition("node")
-    raise AssertionError("unreachable")
+    return stars
 
 
 def with_component(rows: DataFrame, components: Staged, node: str) -> DataFrame:
@@ -52,7 +52,8 @@ def _shortcut(pointers: DataFrame) -> DataFrame:
 def _is_settled(pointers: DataFrame) -> bool:
     """Whether every node has at most one pointer, and none both points and is pointed to."""
     roles = pointers.selectExpr("inline(array(struct(node, 1 AS points), struct(component AS node, 0 AS points)))")
-    return summarise(roles, ["node"], roles="count(1)", points="max(points)").where("points = 1 AND roles > 1").isEmpty()
+    nodes = summarise(roles, ["node"], roles="count(1)", points="max(points)")
+    return nodes.where("points = 1 AND roles > 1").isEmpty()
 
 
 def _contract_partitions(pointers: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def range_terms(
         *dict.fromkeys([*keys, *kept]), "inline(array(struct(low AS at, -1 AS sign), struct(high AS at, 1 AS sign)))"
     )
     timeline = stack([bounds, events.select(*keys, "at", "weight")])
-    scanned = with_preceding(timeline, keys, ["at", "sign NULLS LAST"], at_most=at_most, earlier=Running("sum", "weight"))
+    scanned = with_preceding(
+        timeline, keys, ["at", "sign NULLS LAST"], at_most=at_most, earlier=Running("sum", "weight")
+    )
     return scanned.where("sign IS NOT NULL").selectExpr(*kept, "sign * earlier AS term")
 
 

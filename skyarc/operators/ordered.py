@@ -40,7 +40,9 @@ class Running(NamedTuple):
 
     def combine(self, earlier: str, later: str) -> str:
         """SQL that joins the aggregates of two consecutive runs of rows."""
-        forms = {"sum": "{0} + {1}", "min": "least({0}, {1})", "max": "greatest({0}, {1})", "last": "coalesce({1}, {0})"}
+        forms = {
+            "sum": "{0} + {1}", "min": "least({0}, {1})", "max": "greatest({0}, {1})", "last": "coalesce({1}, {0})"
+        }
         return forms[self.function].format(earlier, later)
 
 

@@ -45,7 +45,8 @@ def with_airport_path(rows: DataFrame, airports: DataFrame, ends: Sequence[str]
 
 def with_length(rows: DataFrame, airports: DataFrame, ends: Sequence[str] = ROUTE) -> DataFrame:
     """Add the ``length`` in metres of the path between the ``ends``; null for rows that have none."""
-    return _with_ends(rows, airports, ends, "left").selectExpr(*rows.columns, f"{sphere.path_length(START, END)} AS length")
+    located = _with_ends(rows, airports, ends, "left")
+    return located.selectExpr(*rows.columns, f"{sphere.path_length(START, END)} AS length")
 
 
 def planned_paths(probes: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -33,7 +33,8 @@ def segment_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cities_near_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested flight, the cities closer to its path than the radius, by name."""
-    return corridors.cities_near_flights(*read_tables(spark, data_dir, "corridor_probes", "segments", "airports", "cities"))
+    tables = read_tables(spark, data_dir, "corridor_probes", "segments", "airports", "cities")
+    return corridors.cities_near_flights(*tables)
 
 
 def min_city_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ own AS (
     WHERE flight_id IS DISTINCT FROM own_id
 )
 SELECT seq,
-    row_number() OVER (PARTITION BY seq ORDER BY takeoff_time DESC, flight_id, takeoff_location, landing_location) AS rank,
+    row_number() OVER (PARTITION BY seq ORDER BY takeoff_time DESC, flight_id, takeoff_location, landing_location)
+        AS rank,
     * EXCLUDE (seq)
 FROM legs

@@ -100,7 +100,9 @@ class KeyedTable:
 
     BATCHES_PER_COMPACTION = 32
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()
+    ):
         self._changes = Table(spark, folder, f"{schema}, version BIGINT, removed BOOLEAN")
         self._keys = list(keys)
         self._order = [*precedence, "version DESC", "removed DESC"]
@@ -139,7 +141,9 @@ class Store:
         self.segments = self.table("segments", schemas.SEGMENTS)
         self.airports = self.table("airports", schemas.AIRPORTS)
         self.cities = self.table("cities", schemas.CITIES)
-        self.quarantine = self.table("quarantine", "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING")
+        self.quarantine = self.table(
+            "quarantine", "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING"
+        )
         self.responses = self.lines("responses")
         self.exports = self.lines("exports")
         self.outcomes = self.table("outcomes", "seq BIGINT, status STRING, items BIGINT, stored BIGINT")

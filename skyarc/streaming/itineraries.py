@@ -46,7 +46,8 @@ class DistinctLegs:
     """
 
     _SCHEMA = (
-        "flight_id BIGINT, takeoff_location STRING, takeoff_time TIMESTAMP, landing_location STRING, landing_time TIMESTAMP"
+        "flight_id BIGINT, takeoff_location STRING, takeoff_time TIMESTAMP, "
+        "landing_location STRING, landing_time TIMESTAMP"
     )
 
     def __init__(self, runner: StreamRunner, airports: DataFrame):

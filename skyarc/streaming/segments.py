@@ -35,7 +35,8 @@ class DepartureBoard:
     """Every airport's latest departures. The board is its own state, and never grows beyond ``size`` per airport."""
 
     _SCHEMA = (
-        "iatacode STRING, rank BIGINT, segment_id BIGINT, flight_id BIGINT, takeoff_time TIMESTAMP, landing_location STRING"
+        "iatacode STRING, rank BIGINT, "
+        "segment_id BIGINT, flight_id BIGINT, takeoff_time TIMESTAMP, landing_location STRING"
     )
 
     def __init__(self, runner: StreamRunner, size: int = 10):
@@ -59,7 +60,8 @@ class CityOverflights:
 
     _KEY = [*CITY, "month"]
     _SCHEMA = (
-        "name STRING, province STRING, country STRING, month DATE, passes BIGINT, closest_m BIGINT, last_takeoff TIMESTAMP"
+        "name STRING, province STRING, country STRING, month DATE, "
+        "passes BIGINT, closest_m BIGINT, last_takeoff TIMESTAMP"
     )
 
     def __init__(self, runner: StreamRunner, airports: DataFrame, cities: DataFrame, radius_km: float = 25):
@@ -74,7 +76,9 @@ class CityOverflights:
     def _write(self, batch: DataFrame, tag: str) -> None:
         added = stage(monthly_passes(batch, self._airports, self._cities, self._radius_km))
         both = added.frame.unionByName(self.table.read(among=added.lookup.select(*self._KEY)))
-        totals = summarise(both, self._KEY, passes="sum(passes)", closest_m="min(closest_m)", last_takeoff="max(last_takeoff)")
+        totals = summarise(
+            both, self._KEY, passes="sum(passes)", closest_m="min(closest_m)", last_takeoff="max(last_takeoff)"
+        )
         self.table.upsert(totals, tag)
 
 
@@ -105,7 +109,9 @@ class FlightTrips:
         paused = with_preceding(pieces.frame, flight, order, at_most=pieces.rows, landed=Running("max", "trip_end"))
         opens = f"IF({times.micros_between('landed', 'trip_start')} <= {self._pause_micros}, NULL, trip_start)"
         opening = paused.selectExpr("*", f"{opens} AS opens")
-        scanned = with_preceding(opening, flight, [*order, "opens NULLS LAST"], at_most=pieces.rows, opened=Running("max", "opens"))
+        scanned = with_preceding(
+            opening, flight, [*order, "opens NULLS LAST"], at_most=pieces.rows, opened=Running("max", "opens")
+        )
         placed = stage(scanned.selectExpr("*", "coalesce(opens, opened) AS merged_start")).frame
 
         trips = summarise(
@@ -127,7 +133,9 @@ class Stopovers:
     and that row is removed when a takeoff turns up.
     """
 
-    _SCHEMA = "segment_id BIGINT, next_segment_id BIGINT, iatacode STRING, landing_time TIMESTAMP, next_takeoff TIMESTAMP"
+    _SCHEMA = (
+        "segment_id BIGINT, next_segment_id BIGINT, iatacode STRING, landing_time TIMESTAMP, next_takeoff TIMESTAMP"
+    )
 
     def __init__(self, runner: StreamRunner, longest_micros: int = 6 * times.HOUR):
         self._runner, self._longest_micros = runner, longest_micros
@@ -145,8 +153,8 @@ class Stopovers:
             "segment_id AS next_segment_id",
             "takeoff_time AS next_takeoff",
         )
-        on_ground = F.expr(times.micros_between("landing_time", "next_takeoff"))
-        matches = landings.join(takeoffs, ["seq", "next_leg", "iatacode"]).where(on_ground.between(0, self._longest_micros))
+        in_time = F.expr(times.micros_between("landing_time", "next_takeoff")).between(0, self._longest_micros)
+        matches = landings.join(takeoffs, ["seq", "next_leg", "iatacode"]).where(in_time)
         return self._runner.start("stopovers", stack([matches, landings]).drop("seq", "next_leg"), self._write)
 
     def _write(self, batch: DataFrame, tag: str) -> None:

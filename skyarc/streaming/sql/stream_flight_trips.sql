@@ -5,7 +5,8 @@ WITH paused AS (
     FROM segments
     WHERE flight_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 6 * 3600e6) OVER (PARTITION BY flight_id ORDER BY takeoff_time, segment_id) AS trip
+    SELECT *,
+        count(*) FILTER (pause > 6 * 3600e6) OVER (PARTITION BY flight_id ORDER BY takeoff_time, segment_id) AS trip
     FROM paused
 )
 SELECT flight_id, min(takeoff_time) AS trip_start, max(landing_time) AS trip_end, count(*) AS legs

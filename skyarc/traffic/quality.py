@@ -31,7 +31,9 @@ def continuity_breaks(segments: DataFrame) -> DataFrame:
 def duration_outliers(segments: DataFrame, factor: int = 3) -> DataFrame:
     """Segments more than ``factor`` times shorter or longer than the median between the same airports, that way."""
     timed = segments.selectExpr("segment_id", *LINK, f"{times.FLYING_MICROS} AS micros")
-    verdict = f"CASE WHEN {factor}D * micros < median THEN 'too_short' WHEN micros > {factor} * median THEN 'too_long' END"
+    verdict = f"""CASE
+        WHEN {factor}D * micros < median THEN 'too_short'
+        WHEN micros > {factor} * median THEN 'too_long' END"""
     return (
         timed.join(lookup(medians(timed, LINK, "micros")), LINK)
         .selectExpr(

@@ -53,7 +53,11 @@ AIRPORTS = [
     ("IDL", "JJ", 30.0, -40.0),
 ]
 MAINLAND = ["HUB"] * 6 + ["TWN", "NOR", "SOU", "WES", "EAS", "MID", "FAR", "NUL", "NAN", "A%B", "PLA", "UPP"]
-SET_PIECES = "EQC-EQD EQE-EQD TCH-UPP MIS-UPP UPP-LOW EQA-ANT DLW-DLE DLN-DLS PLA-PLB EQC-EQC ISA-ISB ISB-ISA ISB-ONE ONE-TWO TWO-ONE"
+# Legs along the equator, over the antimeridian and the pole, and among islands joined by a one-way link.
+SET_PIECES = """
+    EQC-EQD EQE-EQD TCH-UPP MIS-UPP UPP-LOW EQA-ANT DLW-DLE DLN-DLS PLA-PLB EQC-EQC
+    ISA-ISB ISB-ISA ISB-ONE ONE-TWO TWO-ONE
+"""
 
 CITIES = [
     ("Hubton", "North", "AA", 48.31, 11.72),
@@ -78,7 +82,8 @@ CITIES = [
     ("Endless", "Ocean", "ZZ", math.inf, 1.0),
 ]
 
-AIRPORT_PATTERNS = ["HUB"] * 6 + ["%", "_O_", "E%", "%A", "hub", "HUB ", "", None, "A\\%B", "A%B", "\\HUB", "HU\\", "%%U%%", "...", "NOR"]
+AIRPORT_PATTERNS = ["HUB"] * 6 + ["%", "_O_", "E%", "%A", "hub", "HUB ", "", None]
+AIRPORT_PATTERNS += ["A\\%B", "A%B", "\\HUB", "HU\\", "%%U%%", "...", "NOR"]
 CITY_PATTERNS = [("Hubton", "North", "AA")] * 4 + [
     ("Hubton_", "%", "%"),
     ("Twice", "North", "AA"),
@@ -98,7 +103,9 @@ CITY_PATTERNS = [("Hubton", "North", "AA")] * 4 + [
 LIMITS = [1, 1, 2, 3, 5, 40, 0, -1, None, 2**31 - 1]
 RADII = [5, 50, 50, 100, 250, 600, 2500, 75_000_000, 0, -50, None]
 
-_GOOD_STOPS = '{"airport":"HUB","takeoff_time":"2024-04-30 08:00:00"},{"airport":"NOR","landing_time":"2024-04-30 09:00:00"}'
+_GOOD_STOPS = (
+    '{"airport":"HUB","takeoff_time":"2024-04-30 08:00:00"},{"airport":"NOR","landing_time":"2024-04-30 09:00:00"}'
+)
 ODD_LINES = [
     "",
     "  ",
@@ -176,7 +183,16 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     seqs = sorted(chance.sample(range(-50, 5000), len(flights)))
     ids = iter(chance.sample(range(-100, 9000), 2000))
     segments = [
-        (next(ids), flight_id, here["airport"], here["takeoff_time"], there["airport"], there["landing_time"], seq, leg_no)
+        (
+            next(ids),
+            flight_id,
+            here["airport"],
+            here["takeoff_time"],
+            there["airport"],
+            there["landing_time"],
+            seq,
+            leg_no,
+        )
         for seq, (flight_id, stops) in zip(seqs, flights)
         for leg_no, (here, there) in enumerate(pairwise(stops))
         if flight_id != LONG_FLIGHT or leg_no % 17
@@ -192,14 +208,22 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     spots = [(row[3], row[2]) for row in AIRPORTS] + [(371.7, 48.3), (30.0, 60.0)]
     plans = [(*chance.choice(spots), *chance.choice(spots), chance.choice(RADII)) for _ in range(60)]
     tables = {
-        "airports": ("iatacode name country latitude longitude", [(code, code.title(), *rest) for code, *rest in AIRPORTS]),
+        "airports": (
+            "iatacode name country latitude longitude", [(code, code.title(), *rest) for code, *rest in AIRPORTS]
+        ),
         "cities": ("name province country latitude longitude", CITIES),
-        "segments": ("segment_id flight_id takeoff_location takeoff_time landing_location landing_time seq leg_no", segments),
+        "segments": (
+            "segment_id flight_id takeoff_location takeoff_time landing_location landing_time seq leg_no", segments
+        ),
         "itineraries": ("seq flight_id stops", _itineraries(chance, seqs)),
         "request_log": ("seq file_name line", _request_log(chance, probed)),
         "crossing_probes": probes("flight_id", [(flight_id,) for flight_id in probed]),
-        "segment_probes": probes("segment_id", [(None,), (-999,), *((row[0],) for row in segments if row[1] in (10, 105, 109, 120))]),
-        "corridor_probes": probes("flight_id dist_km", [(chance.choice(probed), chance.choice(RADII)) for _ in range(70)]),
+        "segment_probes": probes(
+            "segment_id", [(None,), (-999,), *((row[0],) for row in segments if row[1] in (10, 105, 109, 120))]
+        ),
+        "corridor_probes": probes(
+            "flight_id dist_km", [(chance.choice(probed), chance.choice(RADII)) for _ in range(70)]
+        ),
         "airport_probes": probes("iatacode n", [(pattern, chance.choice(LIMITS)) for pattern in AIRPORT_PATTERNS * 12]),
         "city_probes": probes(
             "name province country n dist_km",
@@ -223,7 +247,9 @@ def _stops(chance: random.Random, codes: list[str]) -> list[dict]:
         landing = clock
         clock += timedelta(minutes=chance.choice([0, 30, 45, 45, 240, 360, 375, -15]))
         stops.append({"airport": code, "takeoff_time": clock, "landing_time": landing})
-        clock += timedelta(minutes=chance.choice([1, 60, 60, 60, 75, 90, 180, 1500]), microseconds=chance.choice([0, 0, 0, 250]))
+        clock += timedelta(
+            minutes=chance.choice([1, 60, 60, 60, 75, 90, 180, 1500]), microseconds=chance.choice([0, 0, 0, 250])
+        )
     return stops
 
 
@@ -248,7 +274,9 @@ def _flights(chance: random.Random) -> list[tuple[int | None, list[dict]]]:
 
 def _itineraries(chance: random.Random, stored_seqs: list[int]) -> list[tuple]:
     requests = _flights(chance) + [(1, None), (2, []), (3, _stops(chance, ["???"]))]
-    spoilers = [None, {"airport": None}, {"airport": "hub"}, {"airport": ""}, {"landing_time": None}, {"takeoff_time": None}]
+    spoilers = [
+        None, {"airport": None}, {"airport": "hub"}, {"airport": ""}, {"landing_time": None}, {"takeoff_time": None}
+    ]
     for spoiler in [*spoilers, {"landing_time": datetime(2020, 1, 1, tzinfo=UTC)}] * 3:
         stops = _stops(chance, chance.choices(MAINLAND, k=3))
         place = chance.randrange(3)
@@ -265,7 +293,9 @@ def _request_log(chance: random.Random, probed: list[int | None]) -> list[tuple]
         return local.isoformat(chance.choice(" T")).replace("+00:00", chance.choice(["", "Z"])).replace("+01:00", "+01")
 
     def call(function: str, **params: object) -> str:
-        quoted = {key: str(value) if type(value) is int and chance.random() < 0.5 else value for key, value in params.items()}
+        quoted = {
+            key: str(value) if type(value) is int and chance.random() < 0.5 else value for key, value in params.items()
+        }
         return json.dumps({"function": function, "params": quoted}, default=written, ensure_ascii=chance.random() < 0.5)
 
     lines = [call("flight", id=flight_id, airports=stops) for flight_id, stops in _flights(chance)]

@@ -59,7 +59,9 @@ def paths_touch(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> n
 def along(a: np.ndarray, b: np.ndarray, samples: int) -> np.ndarray:
     """Evenly spaced points of a path, its ends included."""
     arc, shares = angle(a, b), np.linspace(0, 1, samples)[:, None]
-    return np.tile(a, (samples, 1)) if arc < 1e-12 else (np.sin((1 - shares) * arc) * a + np.sin(shares * arc) * b) / np.sin(arc)
+    if arc < 1e-12:
+        return np.tile(a, (samples, 1))
+    return (np.sin((1 - shares) * arc) * a + np.sin(shares * arc) * b) / np.sin(arc)
 
 
 def _dot(u: np.ndarray, v: np.ndarray) -> np.ndarray:

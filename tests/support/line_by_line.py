@@ -100,7 +100,9 @@ def replay(data: Dataset) -> list[Outcome]:
 @cache
 def _compiled(pattern: str) -> re.Pattern:
     special = {"%": ".*", "_": ".", "\\": "(?!)"}
-    return re.compile("".join(special.get(token) or re.escape(token[-1]) for token in re.findall(r"\\?.", pattern, re.S)), re.S)
+    return re.compile(
+        "".join(special.get(token) or re.escape(token[-1]) for token in re.findall(r"\\?.", pattern, re.S)), re.S
+    )
 
 
 def _on_the_wire(value: object) -> str | None:
@@ -140,7 +142,10 @@ class World:
         function, params = take(request, "function", as_text, True), take(request, "params", lambda value: value, True)
         if function is None:
             faults.add("bad_value")
-        values = [take(params, key, as_integer if key in ("id", "n", "dist") else as_text, True) for key in READS.get(function, [])]
+        values = [
+            take(params, key, as_integer if key in ("id", "n", "dist") else as_text, True)
+            for key in READS.get(function, [])
+        ]
         if function == "list_city" and len(self._cities_like(*values[:3])) > 1:
             faults.add("ambiguous_city")
 
@@ -184,8 +189,14 @@ class World:
         if flight_id is None or dist is None:
             return []
         placed = [city for city in self.cities if city["point"] is not None]
-        distances = geometry.point_to_path(np.array([city["point"] for city in placed])[:, None], *self._paths(flight_id)[1:])
-        near = {tuple(city[key] for key in CITY) for city, hit in zip(placed, (distances < dist * 1000.0).any(axis=1)) if hit}
+        distances = geometry.point_to_path(
+            np.array([city["point"] for city in placed])[:, None], *self._paths(flight_id)[1:]
+        )
+        near = {
+            tuple(city[key] for key in CITY)
+            for city, hit in zip(placed, (distances < dist * 1000.0).any(axis=1))
+            if hit
+        }
         return [dict(zip(CITY, key)) for key in sorted(near, key=lambda key: _nulls_last(*key))]
 
     def list_airport(self, pattern: str | None, n: int | None) -> list[dict]:
@@ -208,10 +219,14 @@ class World:
             date = min(takeoff for metres, takeoff in own if metres <= least + 0.001)
             if least < dist * 1000:
                 flights.append({"flight_id": flight_id, "takeoff_time": date, "mdist": round(least / 1000)})
-        return [{key: flight[key] for key in ("flight_id", "mdist")} for flight in sorted(flights, key=_newest_first)[:n]]
+        return [
+            {key: flight[key] for key in ("flight_id", "mdist")} for flight in sorted(flights, key=_newest_first)[:n]
+        ]
 
     def _cities_like(self, *patterns: str | None) -> list[dict]:
-        return [city for city in self.cities if all(matches(pattern, city[key]) for pattern, key in zip(patterns, CITY))]
+        return [
+            city for city in self.cities if all(matches(pattern, city[key]) for pattern, key in zip(patterns, CITY))
+        ]
 
     def _paths(self, flight_id: int | None = None) -> tuple[list, np.ndarray, np.ndarray]:
         """The links with a path, of one flight or of all, and their two ends."""

@@ -69,7 +69,9 @@ def test_corridors_are_found_where_routes_run_together_and_not_where_they_cross(
     for k in range(8):
         places |= {f"W{k}": (0.4 + k / 50, -20.0), f"E{k}": (0.4 + k / 50, 20.0)}
         places |= {f"S{k}": (-10.0, 0.2 + k / 50), f"N{k}": (10.0, 0.2 + k / 50)}
-    routes = [("LONE", "SOLO"), ("W0", "N0"), *((f"{a}{k}", f"{b}{k}") for k in range(8) for a, b in ("WE", "EW", "SN"))]
+    routes = [
+        ("LONE", "SOLO"), ("W0", "N0"), *((f"{a}{k}", f"{b}{k}") for k in range(8) for a, b in ("WE", "EW", "SN"))
+    ]
     airports = spark.createDataFrame([(code, None, None, *at) for code, at in places.items()], schemas.AIRPORTS)
     segments = spark.createDataFrame(routes, schemas.LINK).selectExpr("*", "timestamp_seconds(0) AS takeoff_time")
 

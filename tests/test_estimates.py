@@ -19,7 +19,8 @@ def test_flights_per_airport(data):
     exact = data.sql("""
         SELECT iatacode, month, count(DISTINCT flight_id) AS flights
         FROM (
-            SELECT *, unnest([takeoff_location, landing_location]) AS iatacode, date_trunc('month', takeoff_time)::DATE AS month
+            SELECT *, unnest([takeoff_location, landing_location]) AS iatacode,
+                date_trunc('month', takeoff_time)::DATE AS month
             FROM segments WHERE flight_id IS NOT NULL
         )
         GROUP BY iatacode, ROLLUP (month)""")
@@ -44,9 +45,10 @@ def test_duration_quantiles(data):
     for row in data.rows("segments"):
         seconds[row["takeoff_location"]].append((row["landing_time"] - row["takeoff_time"]) // timedelta(seconds=1))
     found = data.run(jobs.approx_duration_quantiles)
-    assert sorted((row["iatacode"], row["segments"]) for row in found) == sorted((k, len(v)) for k, v in seconds.items())
+    assert sorted(row["iatacode"] for row in found) == sorted(seconds)
     for row in found:
         durations = seconds[row["iatacode"]]
+        assert row["segments"] == len(durations)
         for share, estimate in ((0.5, row["p50_s"]), (0.9, row["p90_s"]), (0.99, row["p99_s"])):
             assert estimate in durations
             assert sum(duration <= estimate for duration in durations) >= (share - 0.005) * len(durations)
@@ -54,7 +56,9 @@ def test_duration_quantiles(data):
 
 
 def test_frequent_itineraries(data):
-    requests = {row["seq"]: [stop and stop["airport"] for stop in row["stops"] or []] for row in data.rows("itineraries")}
+    requests = {
+        row["seq"]: [stop and stop["airport"] for stop in row["stops"] or []] for row in data.rows("itineraries")
+    }
     counts = Counter(tuple(codes) for codes in requests.values() if len(codes) > 1 and None not in codes)
     found = {tuple(row["airports"]): row["requests"] for row in data.run(jobs.approx_frequent_itineraries)}
     slack = 0.001 * counts.total()

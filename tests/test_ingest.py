@@ -35,7 +35,9 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(awkward, stor
     loading.load_itineraries(store, itineraries, airports)
     segments, quarantined = rows_of(store.segments.read()), rows_of(store.quarantine.read())
     assert_same_rows(without(segments, "segment_id"), awkward.sql("SELECT * FROM @accepted_legs").to_pylist())
-    invalid = "SELECT seq FROM @checked_legs WHERE reason IS NOT NULL UNION SELECT seq FROM itineraries WHERE stops IS NULL"
+    invalid = """
+        SELECT seq FROM @checked_legs WHERE reason IS NOT NULL
+        UNION SELECT seq FROM itineraries WHERE stops IS NULL"""
     assert sorted(row["seq"] for row in quarantined) == sorted(awkward.sql(invalid)["seq"].to_pylist())
     assert {row["reason"] for row in quarantined} == {"missing_field", "unknown_airport", "time_order"}
 
@@ -55,7 +57,8 @@ def test_exported_lines_load_back_to_the_same_segments(data):
     world, legs = World(data.rows("airports"), []), []
     for chain in chains:
         outcome = world.run(chain)
-        assert [outcome.legs[0]["takeoff_location"], *(leg["landing_location"] for leg in outcome.legs)] == chain["airports"]
+        landings = [leg["landing_location"] for leg in outcome.legs]
+        assert [outcome.legs[0]["takeoff_location"], *landings] == chain["airports"]
         legs += [{**leg, "seq": chain["seq"]} for leg in outcome.legs]
     assert_same_rows(without(legs, "leg_no"), without(data.rows("segments"), "segment_id", "leg_no"))
 

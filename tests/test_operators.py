@@ -51,7 +51,9 @@ def test_latest_as_of_in_any_relation_of_log_order_to_time(spark, chance, time_o
     items = spark.range(900).selectExpr("id AS seq", "id % 3 AS key", "id AS flight_id")
     items = items.selectExpr("*", f"timestamp_seconds(({time_of}) div 2 * 7200) AS takeoff_time")
     questions = [(chance.randrange(400, 950), chance.choice([1, 2, 9, 70])) for _ in range(200)] + [(600, UNLIMITED)]
-    keys = {number: [2] if depth == UNLIMITED else chance.sample(range(3), 2) for number, (_, depth) in enumerate(questions)}
+    keys = {
+        number: [2] if depth == UNLIMITED else chance.sample(range(3), 2) for number, (_, depth) in enumerate(questions)
+    }
     wanted = [(number, seq, depth, key) for number, (seq, depth) in enumerate(questions) for key in keys[number]]
 
     asked = spark.createDataFrame(wanted, ["question", "seq", "depth", "key"])
@@ -67,7 +69,10 @@ def test_latest_as_of_in_any_relation_of_log_order_to_time(spark, chance, time_o
 def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, chance):
     def spans(count: int) -> list[tuple]:
         starts = (chance.randrange(-20, 20) * 2**32 + chance.randrange(3) for _ in range(count))
-        return [("key", number, low, low + chance.choice([1, 2, 2**32, 2**32 + 1, 10**11])) for number, low in enumerate(starts)]
+        return [
+            ("key", number, low, low + chance.choice([1, 2, 2**32, 2**32 + 1, 10**11]))
+            for number, low in enumerate(starts)
+        ]
 
     probes, intervals = spans(150), spans(100)
     found = overlap_totals(
@@ -76,13 +81,17 @@ def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, chance):
         spark.createDataFrame([("key",)], ["key"]),
         ["probe"],
     )
-    met = {probe: [other[1] for other in intervals if other[2] < high and low < other[3]] for _, probe, low, high in probes}
+    met = {
+        probe: [other[1] for other in intervals if other[2] < high and low < other[3]] for _, probe, low, high in probes
+    }
     assert sorted(found.collect()) == [(probe, len(ids), min(ids)) for probe, ids in met.items() if ids]
 
 
 def test_components_of_long_chains_and_hubs_spread_over_partitions(spark, chance):
     nodes = chance.sample(range(-500, 1500), 1500)
-    edges = [*pairwise(nodes[:700]), *pairwise(nodes[700:1000]), *((10**6, node) for node in nodes[1000:]), (-999, -999)]
+    edges = [
+        *pairwise(nodes[:700]), *pairwise(nodes[700:1000]), *((10**6, node) for node in nodes[1000:]), (-999, -999)
+    ]
     chance.shuffle(edges)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connected_components(spark.createDataFrame(edges, ["first", "second"])).frame.collect()

@@ -24,7 +24,9 @@ LIVE_TABLES = {
     segments.Stopovers: (jobs.stream_stopovers, "segments", []),
     itineraries.LatestItineraries: (jobs.stream_latest_itinerary, "itineraries", ["airports"]),
     itineraries.DistinctLegs: (jobs.stream_distinct_legs, "itineraries", ["airports"]),
-    itineraries.CrossingAlerts: (jobs.stream_crossing_alerts, "itineraries", ["crossing_probes", "segments", "airports"]),
+    itineraries.CrossingAlerts: (
+        jobs.stream_crossing_alerts, "itineraries", ["crossing_probes", "segments", "airports"]
+    ),
 }
 
 
@@ -68,7 +70,9 @@ def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path
     runner, places = CrashingRunner(store), [awkward.frame("airports"), awkward.frame("cities")]
 
     halves = ["seq < 800", "seq >= 800"]
-    deliver(awkward.frame("request_log"), halves, tmp_path / "inbox", lambda lines: serve_requests(runner, lines, *places))
+    deliver(
+        awkward.frame("request_log"), halves, tmp_path / "inbox", lambda lines: serve_requests(runner, lines, *places)
+    )
 
     outcomes = replay(awkward)
     files = (read_lines(store.spark, batch.path).orderBy("request_no") for batch in store.responses.batches())
