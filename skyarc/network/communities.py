@@ -67,7 +67,9 @@ def _assess(members: DataFrame, ties: Staged) -> _Grouping:
     )
     # Whole numbers add up the same in any order, so the same input always gives the same groups.
     communities = stage(
-        totals, inside="coalesce(sum(inside), 0)", squares="double(coalesce(sum(CAST(volume AS DECIMAL(19)) * volume), 0))"
+        totals,
+        inside="coalesce(sum(inside), 0)",
+        squares="double(coalesce(sum(CAST(volume AS DECIMAL(19)) * volume), 0))",
     )
     total = ties.observed["total"]
     return _Grouping(

@@ -62,11 +62,8 @@ def overlap_totals(probes: DataFrame, intervals: DataFrame, among: DataFrame, ke
         .join(among, among.columns, "left_semi")
         .selectExpr(*kept, "size", "least_id", "low", "high", f"IF({in_full}, NULL, bundle) AS bundle", "anchor")
     )
-    met = stage(
-        summarise(
-            meetings, [*kept, "low", "high", "bundle"], overlaps="sum(size)", first_id="min(least_id)", anchor="min(anchor)"
-        )
-    )
+    totals = {"overlaps": "sum(size)", "first_id": "min(least_id)", "anchor": "min(anchor)"}
+    met = stage(summarise(meetings, [*kept, "low", "high", "bundle"], **totals))
     readers = met.frame.where("bundle IS NOT NULL").selectExpr(
         *kept, "bundle", "low <= anchor AS by_start", "IF(low <= anchor, high, -low) AS at"
     )
