@@ -15,9 +15,9 @@ from skyarc.airspace.positions import positions_at_ticks, with_ticks
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import HERE, POINT, Vector
 from skyarc.operators.ordered import top_rows, window
-from skyarc.operators.relational import stack, summarise
+from skyarc.operators.relational import summarise
 from skyarc.plans.limits import parallelism
-from skyarc.plans.staging import stage
+from skyarc.plans.staging import Staged, stage
 
 # Aircraft of one owner ignore each other. A segment without a flight id is an owner of its own.
 _OWNER = "struct(flight_id IS NULL AS anonymous, coalesce(flight_id, segment_id) AS id)"
@@ -30,32 +30,39 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
 
     Distances are compared in rounded metres, and ties go to the smallest ``segment_id``.
     """
-    instant = "timestamp_micros(unix_micros(takeoff_time) + elapsed)"
+    day = times.utc_day("timestamp_micros(unix_micros(takeoff_time) + elapsed)")
     airborne = positions_at_ticks(with_ticks(segments, times.DAY, time_of_day), airports, times.DAY)
-    sky = stage(
-        airborne.selectExpr(f"{times.utc_day(instant)} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)
-    ).frame
-    seekers = stage(_with_search_radius(sky), coarsest="coalesce(min(level), 0)", finest="coalesce(max(level), 0)")
-
-    # Of all aircraft on one spot, only the first of each of two owners can be anyone's answer.
-    firsts = summarise(sky, ["day", *POINT, "owner"], other_id="min(segment_id)")
-    targets = (
-        top_rows(firsts, ["day", *POINT], ["other_id"], 2)
-        .selectExpr("*", f"explode(sequence({seekers.observed['coarsest']}, {seekers.observed['finest']})) AS level")
-        .selectExpr(
-            f"{_cell(map(_index, HERE))} AS cell", "day", "owner AS other_owner", "other_id", *HERE.named("other_")
-        )
-    )
+    sky = stage(airborne.selectExpr(f"{day} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)).frame
+
+    # Aircraft of one owner on one spot share their answer, and only the first of them can be anyone else's.
+    alike = ["day", "owner", *POINT]
+    firsts = summarise(sky, alike, segment_id="min(segment_id)")
+    seekers = stage(_with_search_radius(firsts), coarsest="coalesce(min(level), 0)", finest="coalesce(max(level), 0)")
+    targets = _targets(seekers)
     pairs = _owners_in_reach(seekers.frame, targets).join(targets, ["day", "cell", "other_owner"])
-    candidate = f"struct({sphere.rounded(sphere.distance(HERE, _OTHER))} AS distance_m, other_id)"
-    candidates = stack(
-        [sky.select("day", "segment_id"), pairs.selectExpr("day", "segment_id", f"{candidate} AS candidate")]
-    )
-    return summarise(candidates, ["day", "segment_id"], best="min(candidate)").selectExpr(
+    distance_m = sphere.rounded(sphere.distance(HERE, _OTHER))
+    answers = summarise(pairs, alike, best=f"min(struct({distance_m} AS distance_m, other_id))")
+    return sky.join(seekers.lookup_of(answers), alike, "left").selectExpr(
         "day", "segment_id", "best.other_id AS nearest_segment_id", "best.distance_m"
     )
 
 
+def _targets(seekers: Staged) -> DataFrame:
+    """File the aircraft under their cell on every level in use. Two owners per spot leave one for any seeker."""
+    levels = f"sequence({seekers.observed['coarsest']}, {seekers.observed['finest']})"
+    return (
+        top_rows(seekers.frame.drop("level"), ["day", *POINT], ["segment_id"], 2)
+        .selectExpr("*", f"explode({levels}) AS level")
+        .selectExpr(
+            "day",
+            f"{_cell(map(_index, HERE))} AS cell",
+            "owner AS other_owner",
+            "segment_id AS other_id",
+            *HERE.named("other_"),
+        )
+    )
+
+
 def _with_search_radius(sky: DataFrame) -> DataFrame:
     """Add ``reach``, a chord within which the nearest neighbour must lie, and the grid ``level`` that suits it.
 
@@ -99,7 +106,7 @@ def _owners_in_reach(seekers: DataFrame, targets: DataFrame) -> DataFrame:
         cells.selectExpr("*", f"{_cell(Vector.at('index_'))} AS cell")
         .join(boxes, ["day", "cell"])
         .where(f"owner != other_owner AND {gap.dot(gap)} <= reach * reach")
-        .select("day", "cell", "other_owner", "segment_id", *POINT)
+        .select("day", "cell", "other_owner", "owner", *POINT)
     )
 
 

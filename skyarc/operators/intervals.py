@@ -14,9 +14,7 @@ from skyarc.plans.staging import lookup, stage
 _SLOT = 3 * times.HOUR
 
 
-def range_terms(
-    events: DataFrame, ranges: DataFrame, keys: Sequence[str], kept: Sequence[str], at_most: int | None = None
-) -> DataFrame:
+def range_terms(events: DataFrame, ranges: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """Two rows per range, whose ``term`` values add up to the weight of the events of its key inside it.
 
     ``events`` has the integer columns ``at`` and ``weight``. ``ranges`` has ``low`` (included), ``high`` (excluded)
@@ -26,9 +24,7 @@ def range_terms(
         *dict.fromkeys([*keys, *kept]), "inline(array(struct(low AS at, -1 AS sign), struct(high AS at, 1 AS sign)))"
     )
     timeline = stack([bounds, events.select(*keys, "at", "weight")])
-    scanned = with_preceding(
-        timeline, keys, ["at", "sign NULLS LAST"], at_most=at_most, earlier=Running("sum", "weight")
-    )
+    scanned = with_preceding(timeline, keys, ["at", "sign NULLS LAST"], earlier=Running("sum", "weight"))
     return scanned.where("sign IS NOT NULL").selectExpr(*kept, "sign * earlier AS term")
 
 

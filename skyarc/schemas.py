@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and the column groups that jobs share."""
+"""Declared schemas of the input and stored tables, and the column groups that jobs share."""
 
 SEGMENTS = (
     "segment_id BIGINT, flight_id BIGINT, takeoff_location STRING, takeoff_time TIMESTAMP, "
@@ -12,6 +12,15 @@ ITINERARIES = (
 )
 REQUEST_LOG = "seq BIGINT, file_name STRING, line STRING"
 
+QUARANTINE = "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING"
+OUTCOMES = "seq BIGINT, status STRING, items BIGINT, stored BIGINT"
+ANSWER_ITEMS = (
+    "seq BIGINT, rank BIGINT, function_name STRING, "
+    "flight_id BIGINT, takeoff_location STRING, landing_location STRING, takeoff_time TIMESTAMP, "
+    "name STRING, province STRING, country STRING, mdist BIGINT"
+)
+
+# The tables of a data folder.
 TABLES = {
     "segments": SEGMENTS,
     "airports": AIRPORTS,

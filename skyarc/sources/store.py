@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from skyarc import schemas
 from skyarc.operators.ordered import top_rows
-from skyarc.operators.relational import join_nulls_equal, no_rows
+from skyarc.operators.relational import join_nulls_equal, no_rows, stack
 from skyarc.plans.staging import scratch_folder
 from skyarc.sources import filesystem
 
@@ -107,10 +107,6 @@ class KeyedTable:
         self._keys = list(keys)
         self._order = [*precedence, "version DESC", "removed DESC"]
 
-    def has(self, tag: str) -> bool:
-        """Whether an upsert with this tag has finished."""
-        return self._changes.has(tag)
-
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those whose key columns match a row of ``among``, if that is given."""
         changes = self._changes.read()
@@ -121,9 +117,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace rows by key. Where an optional column ``removed`` is true, the key is deleted."""
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        self._changes.append(rows.withColumns({"version": F.lit(self._changes.next_number()), "removed": removed}), tag)
-        if len(self._changes.batches()) > self.BATCHES_PER_COMPACTION:
-            self._changes.replace(self._winners(self._changes.read()))
+        changes = rows.withColumns({"version": F.lit(self._changes.next_number()), "removed": removed})
+        if len(self._changes.batches()) < self.BATCHES_PER_COMPACTION:
+            self._changes.append(changes, tag)
+        else:
+            self._changes.replace(self._winners(stack([self._changes.read(), changes])), tag)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         return top_rows(changes, self._keys, self._order, 1).where("NOT removed").drop("rank")
@@ -141,12 +139,11 @@ class Store:
         self.segments = self.table("segments", schemas.SEGMENTS)
         self.airports = self.table("airports", schemas.AIRPORTS)
         self.cities = self.table("cities", schemas.CITIES)
-        self.quarantine = self.table(
-            "quarantine", "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING"
-        )
+        self.quarantine = self.table("quarantine", schemas.QUARANTINE)
+        self.outcomes = self.table("outcomes", schemas.OUTCOMES)
+        self.long_answers = self.table("long_answers", schemas.ANSWER_ITEMS)
         self.responses = self.lines("responses")
         self.exports = self.lines("exports")
-        self.outcomes = self.table("outcomes", "seq BIGINT, status STRING, items BIGINT, stored BIGINT")
 
     def table(self, name: str, schema: str) -> Table:
         """A Parquet table."""

@@ -64,7 +64,7 @@ class DistinctLegs:
     def _hand_over(self, batch: DataFrame, _tag: str) -> None:
         # A replayed batch is handed over twice, and the second stream drops its legs like any other copies.
         legs = accepted_legs(distinct_requests(batch), self._airports)
-        legs.select("flight_id", *LEG).write.mode("append").parquet(self._valid_legs)
+        legs.select("flight_id", *LEG).distinct().write.mode("append").parquet(self._valid_legs)
 
 
 class CrossingAlerts:

@@ -1,21 +1,28 @@
-"""One Spark session for all tests, and the data sets that every job is checked on."""
+"""One Spark application for all tests, and the data sets that every job is checked on.
+
+On small tables a job spends its time planning rather than computing. Tests therefore name their job in a ``job``
+mark and take its ``result`` as a fixture, which lets the marked jobs run side by side in the background.
+"""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from skyarc.catalog import Job
 from skyarc.session import build_session
 from skyarc.sources.store import Store
 from tests.support.awkward import write_awkward_tables
 from tests.support.data import CRAMPED, Dataset, settings
 
 AWKWARD = "awkward"
+JOBS_AT_ONCE = 4
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -48,31 +55,59 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    folder = tmp_path_factory.mktemp(AWKWARD)
-    write_awkward_tables(folder)
-    return folder
+def dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], Dataset]:
+    """Finds a data set by its name."""
+    built = tmp_path_factory.mktemp(AWKWARD)
+    write_awkward_tables(built)
+    return lambda name: Dataset(spark, built if name == AWKWARD else Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture
-def data(request: pytest.FixtureRequest, spark: SparkSession, awkward_folder: Path) -> Iterator[Dataset]:
-    """Each chosen data set in turn. The awkward one runs under limits so tight that every fallback plan is taken."""
-    with ExitStack() as scope:
-        if request.param == AWKWARD:
-            scope.enter_context(settings(spark, CRAMPED))
-        yield Dataset(spark, awkward_folder if request.param == AWKWARD else _given(request.param))
+def data(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Dataset:
+    """Each chosen data set in turn."""
+    return dataset(request.param)
 
 
 @pytest.fixture
-def awkward(spark: SparkSession, awkward_folder: Path) -> Dataset:
-    """The awkward data set under the usual limits."""
-    return Dataset(spark, awkward_folder)
+def awkward(dataset: Callable[[str], Dataset]) -> Dataset:
+    return dataset(AWKWARD)
 
 
 @pytest.fixture
-def realistic(request: pytest.FixtureRequest, spark: SparkSession) -> Dataset:
+def realistic(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Dataset:
     """A data set large enough to judge a model on."""
-    return Dataset(spark, _given(request.config.getoption("--model-tables")))
+    return dataset(request.config.getoption("--model-tables"))
+
+
+@pytest.fixture(scope="session")
+def running_jobs(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Iterator[dict[str, Future]]:
+    """Starts the job of every marked test. On the awkward data, limits are so tight that every fallback is taken."""
+
+    def run(job: Job, tables: str) -> pa.Table:
+        data = dataset(tables)
+        session = data.spark.newSession()
+        with settings(session, CRAMPED if tables == AWKWARD else {}):
+            return job(session, str(data.folder)).toArrow()
+
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        test.nodeid: pool.submit(run, mark.kwargs["run"], test.callspec.params["data"])
+        for test in request.session.items
+        if (mark := test.get_closest_marker("job"))
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, running_jobs: dict[str, Future]) -> pa.Table:
+    """What the test's job returned for its data set."""
+    return running_jobs.pop(request.node.nodeid).result()
+
+
+@pytest.fixture
+def found(result: pa.Table) -> list[dict]:
+    """The same as rows."""
+    return result.to_pylist()
 
 
 @pytest.fixture(params=["roomy", "cramped"])
@@ -85,7 +120,3 @@ def any_limits(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
-
-
-def _given(name: str) -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / name

@@ -13,8 +13,8 @@ from tests.support.compare import assert_same_rows, without
 from tests.support.graphs import smallest_connected
 
 
-def test_route_crossings(data):
-    found = data.run(jobs.route_crossings)
+@pytest.mark.job(run=jobs.route_crossings)
+def test_route_crossings(data, found):
     expected = data.sql("""
         WITH routes AS @route_paths(segments)
         SELECT airport_a, airport_b, other_a, other_b, segments, other_segments FROM @touches(routes, routes)
@@ -28,7 +28,8 @@ def test_route_crossings(data):
         assert geometry.point_to_path(spots, *ends).max() <= 1
 
 
-def test_daily_crossing_groups(data):
+@pytest.mark.job(run=jobs.daily_crossing_groups)
+def test_daily_crossing_groups(data, found):
     days = {row["segment_id"]: row["takeoff_time"].date() for row in data.rows("segments")}
     links = data.sql("""
         WITH routes AS @route_paths(segments)
@@ -43,11 +44,11 @@ def test_daily_crossing_groups(data):
         {"segment_id": segment, "day": days[segment], "group_id": group, "group_size": sizes[group]}
         for segment, group in groups.items()
     ]
-    assert_same_rows(data.run(jobs.daily_crossing_groups), expected)
+    assert_same_rows(found, expected)
 
 
-def test_diversion_gaps_match_dense_sampling(data):
-    found = data.run(jobs.route_diversion_gaps)
+@pytest.mark.job(run=jobs.route_diversion_gaps)
+def test_diversion_gaps_match_dense_sampling(data, found):
     routes = data.sql("SELECT airport_a, airport_b, segments FROM @route_paths(segments)")
     assert_same_rows(without(found, "gap_km"), routes.to_pylist())
 

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from skyarc.cities.jobs import approx_city_flights
 from skyarc.traffic import jobs
 
@@ -15,7 +17,8 @@ def assert_close_counts(estimated: list[dict], exact: list[dict]) -> None:
     assert sum(error <= max(0.05 * count, 1) for error, count in errors) >= 0.95 * len(errors)
 
 
-def test_flights_per_airport(data):
+@pytest.mark.job(run=jobs.approx_airport_flights)
+def test_flights_per_airport(data, found):
     exact = data.sql("""
         SELECT iatacode, month, count(DISTINCT flight_id) AS flights
         FROM (
@@ -24,10 +27,11 @@ def test_flights_per_airport(data):
             FROM segments WHERE flight_id IS NOT NULL
         )
         GROUP BY iatacode, ROLLUP (month)""")
-    assert_close_counts(data.run(jobs.approx_airport_flights), exact.to_pylist())
+    assert_close_counts(found, exact.to_pylist())
 
 
-def test_flights_per_city(data):
+@pytest.mark.job(run=approx_city_flights)
+def test_flights_per_city(data, found):
     exact = data.sql("""
         WITH routes AS (SELECT *, 500e3 AS radius FROM @route_paths(segments))
         SELECT name, province, country, count(DISTINCT flight_id) AS flights
@@ -37,14 +41,14 @@ def test_flights_per_city(data):
             UNION ALL SELECT name, province, country, NULL FROM cities
         )
         GROUP BY ALL""")
-    assert_close_counts(data.run(approx_city_flights), exact.to_pylist())
+    assert_close_counts(found, exact.to_pylist())
 
 
-def test_duration_quantiles(data):
+@pytest.mark.job(run=jobs.approx_duration_quantiles)
+def test_duration_quantiles(data, found):
     seconds = defaultdict(list)
     for row in data.rows("segments"):
         seconds[row["takeoff_location"]].append((row["landing_time"] - row["takeoff_time"]) // timedelta(seconds=1))
-    found = data.run(jobs.approx_duration_quantiles)
     assert sorted(row["iatacode"] for row in found) == sorted(seconds)
     for row in found:
         durations = seconds[row["iatacode"]]
@@ -55,12 +59,13 @@ def test_duration_quantiles(data):
             assert sum(duration < estimate for duration in durations) <= (share + 0.005) * len(durations)
 
 
-def test_frequent_itineraries(data):
+@pytest.mark.job(run=jobs.approx_frequent_itineraries)
+def test_frequent_itineraries(data, found):
     requests = {
         row["seq"]: [stop and stop["airport"] for stop in row["stops"] or []] for row in data.rows("itineraries")
     }
     counts = Counter(tuple(codes) for codes in requests.values() if len(codes) > 1 and None not in codes)
-    found = {tuple(row["airports"]): row["requests"] for row in data.run(jobs.approx_frequent_itineraries)}
+    found = {tuple(row["airports"]): row["requests"] for row in found}
     slack = 0.001 * counts.total()
     assert {codes for codes, count in counts.items() if count >= 2 * slack} <= found.keys()
     assert all(counts[codes] >= slack and abs(estimate - counts[codes]) <= slack for codes, estimate in found.items())

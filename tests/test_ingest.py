@@ -9,19 +9,19 @@ from tests.support.data import rows_of
 from tests.support.line_by_line import World
 
 
-def test_ingest_flights(data):
-    stored = data.run(jobs.ingest_flights)
-    assert len({row["segment_id"] for row in stored} - {None}) == len(stored)
-    assert_same_rows(without(stored, "segment_id"), data.sql("SELECT * FROM @accepted_legs").to_pylist())
+@pytest.mark.job(run=jobs.ingest_flights)
+def test_ingest_flights(data, found):
+    assert len({row["segment_id"] for row in found} - {None}) == len(found)
+    assert_same_rows(without(found, "segment_id"), data.sql("SELECT * FROM @accepted_legs").to_pylist())
 
 
-def test_append_segments(data):
-    stored = data.run(jobs.append_segments)
-    assert len({row["segment_id"] for row in stored} - {None}) == len(stored)
+@pytest.mark.job(run=jobs.append_segments)
+def test_append_segments(data, found):
+    assert len({row["segment_id"] for row in found} - {None}) == len(found)
 
-    old = [row for row in stored if row["old_segment_id"] is not None]
+    old = [row for row in found if row["old_segment_id"] is not None]
     assert_same_rows(old, data.sql("SELECT *, segment_id AS old_segment_id FROM segments").to_pylist())
-    new = without((row for row in stored if row["old_segment_id"] is None), "segment_id", "old_segment_id")
+    new = without((row for row in found if row["old_segment_id"] is None), "segment_id", "old_segment_id")
     assert_same_rows(new, data.sql("SELECT * FROM @accepted_legs ANTI JOIN segments USING (seq)").to_pylist())
 
 
@@ -52,10 +52,10 @@ def test_initialise_needs_no_table_and_can_be_repeated(store):
     assert store.segments.read().columns[:2] == ["segment_id", "flight_id"]
 
 
-def test_exported_lines_load_back_to_the_same_segments(data):
-    chains = data.run(jobs.export_flight_requests)
+@pytest.mark.job(run=jobs.export_flight_requests)
+def test_exported_lines_load_back_to_the_same_segments(data, found):
     world, legs = World(data.rows("airports"), []), []
-    for chain in chains:
+    for chain in found:
         outcome = world.run(chain)
         landings = [leg["landing_location"] for leg in outcome.legs]
         assert [outcome.legs[0]["takeoff_location"], *landings] == chain["airports"]
@@ -66,7 +66,7 @@ def test_exported_lines_load_back_to_the_same_segments(data):
         SELECT segment_id AS first_segment_id, seq, flight_id FROM segments
         QUALIFY takeoff_location IS DISTINCT FROM
             lag(landing_location) OVER (PARTITION BY seq, flight_id ORDER BY leg_no, segment_id)"""
-    assert_same_rows(without(chains, "airports", "line"), data.sql(starts).to_pylist())
+    assert_same_rows(without(found, "airports", "line"), data.sql(starts).to_pylist())
 
 
 def test_exported_files_are_in_request_order(awkward, store):
