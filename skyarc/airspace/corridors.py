@@ -42,16 +42,7 @@ def discover_corridors(
     centre = {axis: f"sum({axis}) / {Vector(*(f'sum({a})' for a in POINT)).length()}" for axis in POINT}
     busy = stage(summarise(uses, ["stretch"], routes="count(1)", **centre).where(f"routes >= {min_routes}"))
     busy_uses = uses.select("route", "stretch", "along").join(busy.lookup.select("stretch", "routes"), "stretch")
-
-    along = window(["route"], ["along"])
-    ahead = ", ".join(f"lead(struct(stretch, routes), {k}) OVER ({along})" for k in range(1, _LOOKAHEAD + 1))
-    steps = busy_uses.selectExpr("*", f"array_compact(array({ahead})) AS ahead")
-    ties = summarise(
-        steps.selectExpr("*", "explode(ahead) AS next"),
-        ["least(stretch, next.stretch) AS first", "greatest(stretch, next.stretch) AS second"],
-        share="count(1) / max(greatest(routes, next.routes))",
-    )
-    components = connected_components(ties.where(f"share >= {_SHARED_SHARE}").drop("share"))
+    components = connected_components(_ties(busy_uses))
 
     followers = summarise(with_component(busy_uses, components, "stretch"), ["component", "route"], used="count(1)")
     traffic = summarise(
@@ -100,6 +91,19 @@ def _stretch_uses(paths: DataFrame, cell: float) -> DataFrame:
     return summarise(samples, ["route", stretch], along="min(along)", **{axis: f"avg({axis})" for axis in POINT})
 
 
+def _ties(uses: DataFrame) -> DataFrame:
+    """The pairs of stretches that follow closely on most of the routes of each."""
+    along = window(["route"], ["along"])
+    ahead = ", ".join(f"lead(struct(stretch, routes), {k}) OVER ({along})" for k in range(1, _LOOKAHEAD + 1))
+    steps = uses.selectExpr("*", f"array_compact(array({ahead})) AS ahead").selectExpr("*", "explode(ahead) AS next")
+    pairs = summarise(
+        steps,
+        ["least(stretch, next.stretch) AS first", "greatest(stretch, next.stretch) AS second"],
+        share="count(1) / max(greatest(routes, next.routes))",
+    )
+    return pairs.where(f"share >= {_SHARED_SHARE}").drop("share")
+
+
 def _extents(stretches: DataFrame) -> DataFrame:
     """Per component, its ``start`` (the stretch furthest from its first) and ``end`` (the one furthest from that)."""
     here, whole = f"struct({', '.join(POINT)})", "OVER (PARTITION BY component)"

@@ -15,8 +15,8 @@ from skyarc.operators.ordered import top_rows, window
 from skyarc.operators.places import planned_paths, with_airport_path, with_route
 from skyarc.operators.relational import stack, summarise
 from skyarc.operators.route_sets import ROUTE_SET, distinct_route_sets, members, numbered_routes, with_route_number
-from skyarc.operators.spatial import touching_paths
-from skyarc.plans.staging import lookup, stage
+from skyarc.operators.touch_join import PathIndex
+from skyarc.plans.staging import Staged, lookup, stage
 from skyarc.schemas import ROUTE
 
 _NO_SHARED_AIRPORT = "airport_a NOT IN (other_a, other_b) AND airport_b NOT IN (other_a, other_b)"
@@ -29,7 +29,7 @@ def crossing_route_pairs(routes: DataFrame, *carried: str) -> DataFrame:
     """
     first = routes.select(*ROUTE, *carried, *PATH)
     names = {"airport_a": "other_a", "airport_b": "other_b", **{name: f"other_{name}" for name in carried}}
-    return touching_paths(first, first.withColumnsRenamed(names), f"airport_a < other_a AND {_NO_SHARED_AIRPORT}")
+    return PathIndex(first.withColumnsRenamed(names)).touching(first, f"airport_a < other_a AND {_NO_SHARED_AIRPORT}")
 
 
 def crossing_map(segments: DataFrame, airports: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def traffic_crossed(probes: DataFrame, segments: DataFrame, airports: DataFrame)
     contributions = [
         probes.select("seq"),
         paths.selectExpr("seq", "0L AS routes", "0L AS segments"),
-        touching_paths(paths, routes).selectExpr("seq", "1L AS routes", "segments", "last_takeoff"),
+        PathIndex(routes).touching(paths).selectExpr("seq", "1L AS routes", "segments", "last_takeoff"),
     ]
     return summarise(
         stack(contributions), ["seq"], routes="sum(routes)", segments="sum(segments)", last_takeoff="max(last_takeoff)"
@@ -79,13 +79,6 @@ def crossings_per_flight(segments: DataFrame, airports: DataFrame) -> DataFrame:
         _with_bitmap_place(with_airport_path(summarise(visits, ROUTE, traffic="sum(traffic)"), airports)),
         busiest="coalesce(max(traffic), 1)",
     )
-    touches = touching_paths(routes.frame.select("route", *PATH), routes.frame.select("word", "bit", *PATH))
-    touched = lookup(summarise(touches, ["route", "word"], touched="bit_or(bit)"))
-    planes = range(routes.observed["busiest"].bit_length())
-    traffic_planes = summarise(
-        routes.frame, ["word"], **{f"plane_{k}": f"bit_or(bit * getbit(traffic, {k}))" for k in planes}
-    )
-
     flights = stage(
         summarise(
             visits.where("flight_id IS NOT NULL").join(routes.lookup.select(*ROUTE, "route"), ROUTE, "left"),
@@ -96,10 +89,8 @@ def crossings_per_flight(segments: DataFrame, airports: DataFrame) -> DataFrame:
         )
     ).frame
     route_sets = stage(distinct_route_sets(flights).drop("flights")).frame
-    unions = summarise(members(route_sets).join(touched, "route"), ["set_id", "word"], touched="bit_or(touched)")
-    under_word = " + ".join(f"{2**k}L * bit_count(touched & plane_{k})" for k in planes)
-    reached = summarise(unions.join(lookup(traffic_planes), "word"), ["set_id"], reached=f"sum({under_word})")
-    return flights.join(lookup(route_sets.join(reached, "set_id")), "routes", "left").selectExpr(
+    reached = route_sets.join(_traffic_reached(route_sets, routes), "set_id")
+    return flights.join(lookup(reached), "routes", "left").selectExpr(
         "flight_id", "legs", "coalesce(reached, 0) - own AS crossings"
     )
 
@@ -120,18 +111,7 @@ def daily_groups(segments: DataFrame, airports: DataFrame) -> DataFrame:
     shared = at_airports.selectExpr("node", f"min(node) OVER ({window(['day', 'airport'])}) AS first")
     clustered = with_component(nodes, connected_components(shared), "node")
     clusters = stage(clustered.selectExpr("day", "route", *ROUTE, "size", "component AS cluster"))
-
-    sizes = summarise(clusters.frame, ["day", "cluster"], nodes="count(1)")
-    outside = clusters.frame.join(top_rows(sizes, ["day"], ["nodes DESC", "cluster"], 1), "cluster", "left_anti")
-    outside = stage(outside.select("day", "route", "cluster")).frame
-    touches = touching_paths(
-        routes.frame.selectExpr("route AS other_route", *PATH),
-        routes.frame.join(outside, "route", "left_semi").select("route", *PATH),
-    ).drop(*POINT)
-    others = clusters.lookup.selectExpr("day", "route AS other_route", "cluster AS other_cluster")
-    bridges = outside.join(lookup(touches), "route").join(others, ["day", "other_route"])
-    merged = connected_components(bridges.select("cluster", "other_cluster").distinct())
-
+    merged = connected_components(_bridges(clusters, routes))
     groups = with_component(clusters.frame, merged, "cluster").selectExpr(
         "day", *ROUTE, "component", "sum(size) OVER (PARTITION BY component) AS group_size"
     )
@@ -144,6 +124,32 @@ def daily_groups(segments: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def _bridges(clusters: Staged, routes: Staged) -> DataFrame:
+    """The pairs of clusters that have touching routes on the same day."""
+    sizes = summarise(clusters.frame, ["day", "cluster"], nodes="count(1)")
+    largest = top_rows(sizes, ["day"], ["nodes DESC", "cluster"], 1)
+    outside = stage(clusters.frame.join(largest, "cluster", "left_anti").select("day", "route", "cluster")).frame
+
+    index = PathIndex(routes.frame.join(outside, "route", "left_semi").select("route", *PATH))
+    touches = lookup(index.touching(routes.frame.selectExpr("route AS other_route", *PATH)).drop(*POINT))
+    others = clusters.lookup.selectExpr("day", "route AS other_route", "cluster AS other_cluster")
+    pairs = outside.join(touches, "route").join(others, ["day", "other_route"])
+    return pairs.select("cluster", "other_cluster").distinct()
+
+
+def _traffic_reached(route_sets: DataFrame, routes: Staged) -> DataFrame:
+    """Per ``set_id``, the traffic ``reached`` on all routes that any route of the set touches."""
+    touches = PathIndex(routes.frame.select("word", "bit", *PATH)).touching(routes.frame.select("route", *PATH))
+    bitmaps = lookup(summarise(touches, ["route", "word"], touched="bit_or(bit)"))
+    unions = summarise(members(route_sets).join(bitmaps, "route"), ["set_id", "word"], touched="bit_or(touched)")
+
+    # Plane k of a word marks the routes whose traffic has bit k set.
+    digits = range(routes.observed["busiest"].bit_length())
+    planes = summarise(routes.frame, ["word"], **{f"plane_{k}": f"bit_or(bit * getbit(traffic, {k}))" for k in digits})
+    under_word = " + ".join(f"{2**k}L * bit_count(touched & plane_{k})" for k in digits)
+    return summarise(unions.join(routes.lookup_of(planes), "word"), ["set_id"], reached=f"sum({under_word})")
+
+
 def _with_bitmap_place(routes: DataFrame) -> DataFrame:
     """Number the routes, and give each a ``word`` and ``bit``. Neighbours share words, which keeps bitmaps short."""
     octants = [f"int({end}_{axis} > 0)" for end in ("start", "end") for axis in POINT]

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from skyarc.functions import sphere
 from skyarc.functions.sphere import MAX_METRES_PER_RADIAN, PATH
+from skyarc.operators.distance_join import PointIndex
 from skyarc.operators.places import positioned
 from skyarc.operators.relational import stack, summarise
 from skyarc.operators.route_sets import numbered_routes
-from skyarc.operators.spatial import PointIndex
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import stage
 from skyarc.schemas import ROUTE

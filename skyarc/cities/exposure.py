@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import PATH
+from skyarc.operators.distance_join import PointIndex
 from skyarc.operators.ordered import window
 from skyarc.operators.places import cities_near, index_cities, positioned, with_airport_path, with_route
 from skyarc.operators.relational import join_nulls_equal, stack, summarise
 from skyarc.operators.route_sets import ROUTE_SET, distinct_route_sets, members, numbered_routes, with_route_number
-from skyarc.operators.spatial import PointIndex
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import CITY, ROUTE

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyarc.operators.distance_join import PointIndex, nearest
 from skyarc.operators.places import flown_routes, positioned, with_airport_path
 from skyarc.operators.relational import join_nulls_equal, summarise
-from skyarc.operators.spatial import PointIndex, nearest
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import stage
 from skyarc.schemas import CITY, ROUTE

@@ -123,6 +123,11 @@ def angle_along(point: Vector) -> str:
     return f"atan2({point.dot(HEADING)}, {point.dot(START)})"
 
 
+def payload(rows: DataFrame) -> list[str]:
+    """The columns that are neither geometry nor working values, whose names start with an underscore."""
+    return [name for name in rows.columns if name not in PATH and name not in POINT and not name.startswith("_")]
+
+
 def with_path(rows: DataFrame) -> DataFrame:
     """Complete the path between the ``start`` and ``end`` vectors, dropping rows whose ends are antipodal.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyarc.ingest import itineraries, loading, maintenance
-from skyarc.operators.relational import stack, summarise
+from skyarc.operators.relational import stack
 from skyarc.plans.branches import concurrently
-from skyarc.sources.store import Store
+from skyarc.sources.store import Store, Table
 from skyarc.sources.tables import read_table, read_tables
 
 
@@ -16,23 +18,10 @@ def reset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a store, initialise it, and report each table's rows before and after, and its columns."""
     store = Store(spark)
     tables = {"segments": store.segments, "airports": store.airports, "cities": store.cities}
-    concurrently(spark, *(lambda name=name: tables[name].replace(read_table(spark, data_dir, name)) for name in tables))
+    concurrently(spark, *(partial(table.replace, read_table(spark, data_dir, name)) for name, table in tables.items()))
     before = {name: table.read() for name, table in tables.items()}
     loading.initialise(store)
-
-    counts = []
-    for name, table in tables.items():
-        after = spark.read.parquet(*(batch.path for batch in table.batches()))
-        label = F.lit(name).alias("table_name")
-        counts.append(before[name].select(label, F.count("*").alias("rows_before")))
-        counts.append(after.select(label, F.count("*").alias("rows_after"), F.lit(after.columns).alias("column_names")))
-    return summarise(
-        stack(counts),
-        ["table_name"],
-        rows_before="max(rows_before)",
-        rows_after="max(rows_after)",
-        column_names="max(column_names)",
-    )
+    return stack(_census(name, before[name], table) for name, table in tables.items())
 
 
 def ingest_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -80,3 +69,14 @@ def compact_segments(spark: SparkSession, data_dir: str, store_dir: str | None =
 def export_flight_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Dump the segment table as JSON-lines files of flight requests in ``seq`` order, and list the lines."""
     return maintenance.export_requests(read_table(spark, data_dir, "segments"), Store(spark, store_dir).exports)
+
+
+def _census(name: str, before: DataFrame, table: Table) -> DataFrame:
+    # Without a declared schema, the columns reported are those that the files really have.
+    after = table.spark.read.parquet(*(batch.path for batch in table.batches()))
+    return stack([before.selectExpr("true AS is_old"), after.selectExpr("false AS is_old")]).select(
+        F.lit(name).alias("table_name"),
+        F.expr("count_if(is_old) AS rows_before"),
+        F.expr("count_if(NOT is_old) AS rows_after"),
+        F.lit(after.columns).alias("column_names"),
+    )

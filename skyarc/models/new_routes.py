@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.models.holdout import split_at
+from skyarc.operators.distance_join import PointIndex
 from skyarc.operators.ordered import top_rows, with_rank
 from skyarc.operators.places import positioned
 from skyarc.operators.relational import stack, summarise
-from skyarc.operators.spatial import PointIndex
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import lookup, stage
 

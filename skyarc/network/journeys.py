@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyarc.functions import times
 from skyarc.operators.ordered import Running, window, with_preceding
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.staging import Staged, stage, stage_step
+from skyarc.plans.staging import Staged, lookup, stage, stage_step
 from skyarc.schemas import LEG, LINK
 
 _SLOT = 14 * times.DAY
@@ -32,49 +32,56 @@ def earliest_arrivals_from(
     segments: DataFrame, origin: str | None, transfer_micros: int = 30 * times.MINUTE
 ) -> DataFrame:
     """For each UTC day with a takeoff at ``origin``, the earliest ``arrival`` everywhere else, starting at midnight."""
-    is_origin = F.lit(origin).cast("string").eqNullSafe
-    day = times.period("takeoff_time", times.DAY)
+    home = F.lit(origin).cast("string")
+    day = F.expr(times.period("takeoff_time", times.DAY))
     days = stage(
-        segments.select(F.expr(f"{day} AS day"), is_origin(F.col("takeoff_location")).alias("starts")).distinct(),
+        segments.select(day.alias("day"), (F.col("takeoff_location") == home).alias("starts")).distinct(),
+        first="coalesce(min(IF(starts, day, NULL)), 0)",
         last="coalesce(max(day), 0)",
     )
     starts = days.frame.where("starts").select("day")
-    end_of_time = (days.observed["last"] + 1) * times.DAY
-    legs = _useful_legs(segments.where(~is_origin(F.col("landing_location")))).selectExpr(
+    labels = _search(
+        starts.select(home.alias("airport"), "day", F.expr(f"day * {times.DAY} AS ready")),
+        _useful_legs(segments.where(F.col("landing_location") != home)),
+        transfer_micros,
+        end_of_time=(days.observed["last"] + 1) * times.DAY,
+    )
+    # A label serves its own day and the earlier ones back to the previous label.
+    first_served = f"coalesce(lag(day) OVER ({window(['airport'], ['day'])}) + 1, {days.observed['first']})"
+    return (
+        labels.where(F.col("airport") != home)
+        .selectExpr("*", f"{first_served} AS first_served")
+        .selectExpr("airport", "ready", "explode(sequence(first_served, day)) AS day")
+        .join(days.lookup_of(starts), "day", "left_semi")
+        .select(
+            F.expr("date_from_unix_date(int(day)) AS day"),
+            F.col("airport").alias("destination"),
+            home.alias("origin"),
+            F.expr(f"timestamp_micros(ready - {transfer_micros}) AS arrival"),
+        )
+    )
+
+
+def _search(starts: DataFrame, legs: DataFrame, transfer_micros: int, end_of_time: int) -> DataFrame:
+    """Extend the labels ``airport, day, ready`` leg by leg, until no new one is any good."""
+    timetable = legs.selectExpr(
         "takeoff_location AS airport",
         f"{times.period('takeoff_time', _SLOT)} AS slot",
         "unix_micros(takeoff_time) AS leaves",
         "landing_location",
         f"unix_micros(landing_time) + {transfer_micros} AS ready_there",
     )
-
-    offers = starts.select(F.lit(origin).cast("string").alias("airport"), "day", F.expr(f"day * {times.DAY} AS ready"))
-    labels = _keep_best(0, offers.selectExpr("*", "true AS fresh"), end_of_time)
+    slots = f"sequence({times.floor_div('ready', _SLOT)}, {times.floor_div('until', _SLOT)})"
+    labels = _keep_best(0, starts.selectExpr("*", "true AS fresh"), end_of_time)
     for step in count(1):
-        spans = labels.lookup.where("fresh AND ready < until").selectExpr(
-            "*", f"explode(sequence({times.floor_div('ready', _SLOT)}, {times.floor_div('until', _SLOT)})) AS slot"
-        )
-        caught = legs.join(spans, ["airport", "slot"]).where("ready <= leaves AND leaves < until")
+        spans = labels.frame.where("fresh AND ready < until").selectExpr("*", f"explode({slots}) AS slot")
+        caught = timetable.join(lookup(spans), ["airport", "slot"]).where("ready <= leaves AND leaves < until")
         offers = summarise(caught, ["landing_location AS airport", "day"], ready="min(ready_there)", fresh="true")
         known = labels.frame.selectExpr("airport", "day", "ready", "false AS fresh")
         labels = _keep_best(step, stack([known, offers]), end_of_time)
         if not labels.observed["fresh"]:
             break
-
-    served = labels.frame.where(~is_origin(F.col("airport"))).selectExpr(
-        "*", f"lag(day) OVER ({window(['airport'], ['day'])}) AS served_until"
-    )
-    first_day = starts.selectExpr("coalesce(min(day), 0)").first()[0]
-    return (
-        served.selectExpr("airport", "ready", f"explode(sequence(coalesce(served_until + 1, {first_day}), day)) AS day")
-        .join(starts, "day", "left_semi")
-        .select(
-            F.expr("date_from_unix_date(int(day)) AS day"),
-            F.col("airport").alias("destination"),
-            F.lit(origin).cast("string").alias("origin"),
-            F.expr(f"timestamp_micros(ready - {transfer_micros}) AS arrival"),
-        )
-    )
+    return labels.frame
 
 
 def _useful_legs(segments: DataFrame) -> DataFrame:

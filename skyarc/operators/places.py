@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from skyarc.functions import sphere
 from skyarc.functions.sphere import END, PATH, START
+from skyarc.operators.distance_join import PointIndex
 from skyarc.operators.relational import summarise
-from skyarc.operators.spatial import PointIndex
 from skyarc.plans.limits import spread
 from skyarc.schemas import CITY, ROUTE
 

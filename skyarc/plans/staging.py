@@ -22,6 +22,7 @@ from skyarc.plans.limits import broadcast_bytes, is_local
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STEPS_PER_TABLE = 4
+_OBSERVATION_TIMEOUT_S = 60
 _setup_lock = threading.Lock()
 
 
@@ -58,15 +59,16 @@ def stage(rows: DataFrame, *, as_table: bool = False, **aggregates: str) -> Stag
     spark = rows.sparkSession
     _checkpoint_folder(spark)
     measures = {"_rows": "count(1)", "_bytes": f"sum({_size_of(rows.schema, '')})", **aggregates}
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
     observation = Observation()
-    watched = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    watched = rows.observe(observation, *columns)
     if as_table:
         folder = scratch_folder(spark, "stage")
         watched.write.parquet(folder)
         frame = spark.read.schema(rows.schema).parquet(folder)
     else:
         frame = watched.checkpoint()
-    observed = observation.get
+    observed = _delivered(observation) or frame.agg(*columns).first().asDict()
     return Staged(frame, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
 
 
@@ -89,6 +91,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _delivered(observation: Observation) -> dict[str, Any]:
+    """The observed values; none if they fail to arrive, as when an overloaded application drops listener events."""
+    values: dict[str, Any] = {}
+    waiter = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_TIMEOUT_S)
+    return values
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyarc.ingest.itineraries import accepted_legs, distinct_requests, rejections
 from skyarc.operators.ordered import top_rows
-from skyarc.operators.places import with_route
+from skyarc.operators.places import with_airport_path, with_route
 from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import LEG, ROUTE
-from skyarc.search.crossings import own_routes, touched_routes
+from skyarc.search.crossings import index_flights
 from skyarc.streaming.runner import StreamRunner
 
 
@@ -77,7 +77,7 @@ class CrossingAlerts:
 
     def __init__(self, runner: StreamRunner, watched: DataFrame, segments: DataFrame, airports: DataFrame):
         self._runner, self._airports = runner, airports
-        self._watched_routes = own_routes(watched, segments)
+        self._watched = index_flights(watched, segments, airports)
         self.table = runner.store.table("crossing_alerts", self._SCHEMA)
 
     def start(self, itineraries: DataFrame) -> StreamingQuery:
@@ -86,6 +86,6 @@ class CrossingAlerts:
 
     def _write(self, batch: DataFrame, tag: str) -> None:
         legs = stage(with_route(accepted_legs(batch, self._airports))).frame
-        touched = touched_routes(self._watched_routes, legs, self._airports)
+        touched = self._watched.touching(with_airport_path(legs.select(*ROUTE).distinct(), self._airports))
         watchers = lookup(touched.selectExpr("own_flight AS watched_flight_id", *ROUTE).distinct())
         self.table.append(legs.join(watchers, ROUTE).where("NOT flight_id <=> watched_flight_id"), tag)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,16 +106,7 @@ class FlightTrips:
 
     def _write(self, batch: DataFrame, tag: str) -> None:
         stored = self.table.read(among=lookup(batch.select("flight_id").distinct()))
-        pieces = stage(stack([batch, stored.selectExpr("*", "true AS stored")]))
-        flight, order = ["flight_id"], ["trip_start"]
-        paused = with_preceding(pieces.frame, flight, order, at_most=pieces.rows, landed=Running("max", "trip_end"))
-        opens = f"IF({times.micros_between('landed', 'trip_start')} <= {self._pause_micros}, NULL, trip_start)"
-        opening = paused.selectExpr("*", f"{opens} AS opens")
-        scanned = with_preceding(
-            opening, flight, [*order, "opens NULLS LAST"], at_most=pieces.rows, opened=Running("max", "opens")
-        )
-        placed = stage(scanned.selectExpr("*", "coalesce(opens, opened) AS merged_start")).frame
-
+        placed = self._with_merged_start(stack([batch, stored.selectExpr("*", "true AS stored")]))
         trips = summarise(
             placed,
             ["flight_id", "merged_start AS trip_start"],
@@ -125,6 +118,17 @@ class FlightTrips:
         absorbed = placed.where("stored AND trip_start != merged_start").selectExpr(*self._KEY, "true AS removed")
         self.table.upsert(stack([trips.where("changed"), absorbed]), tag)
 
+    def _with_merged_start(self, trips: DataFrame) -> DataFrame:
+        """Add the start of the trip that each one merges into: that of the last one to follow a long pause."""
+        pieces = stage(trips)
+        scan = partial(with_preceding, keys=["flight_id"], at_most=pieces.rows)
+        pause = times.micros_between("landed", "trip_start")
+        opening = scan(pieces.frame, order=["trip_start"], landed=Running("max", "trip_end")).selectExpr(
+            "*", f"IF({pause} <= {self._pause_micros}, NULL, trip_start) AS opens"
+        )
+        opened = scan(opening, order=["trip_start", "opens NULLS LAST"], opened=Running("max", "opens"))
+        return stage(opened.selectExpr(*trips.columns, "coalesce(opens, opened) AS merged_start")).frame
+
 
 class Stopovers:
     """Every landing with the takeoffs that continue it, from a join of a stream of each.

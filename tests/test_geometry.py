@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from skyarc.operators.distance_join import WHOLE_EARTH_M, PointIndex, paths_near_points
 from skyarc.operators.places import planned_paths, positioned
-from skyarc.operators.spatial import WHOLE_EARTH_M, PointIndex, paths_near_points, touching_paths
+from skyarc.operators.touch_join import PathIndex
 from tests.support import geometry
 
 PATH_COLUMNS = "takeoff_latitude DOUBLE, takeoff_longitude DOUBLE, landing_latitude DOUBLE, landing_longitude DOUBLE"
@@ -66,7 +67,7 @@ def test_worked_distances(spark):
 
 def test_worked_touches(spark):
     paths, others, expected = zip(*TOUCHES.values())
-    pairs = touching_paths(paths_of(spark, "path", paths + others), paths_of(spark, "other", others + paths))
+    pairs = PathIndex(paths_of(spark, "other", others + paths)).touching(paths_of(spark, "path", paths + others))
     found = {row.path for row in pairs.where("path = other").collect()}
     assert [number in found for number in range(2 * len(TOUCHES))] == [*expected, *expected]
 
@@ -87,7 +88,7 @@ def test_grid_finds_each_pair_under_any_radius_exactly_once(spark, scattered, si
 
 def test_grid_finds_each_touching_pair_exactly_once(spark, scattered):
     ends, _ = scattered
-    found = touching_paths(paths_of(spark, "path", ends), paths_of(spark, "other", ends)).orderBy("path", "other")
+    found = PathIndex(paths_of(spark, "other", ends)).touching(paths_of(spark, "path", ends)).orderBy("path", "other")
     a, b = vectors(ends[:, :2]), vectors(ends[:, 2:])
     expected = np.argwhere(geometry.paths_touch(a[:, None], b[:, None], a, b))
     np.testing.assert_array_equal(found.toPandas()[["path", "other"]], expected)

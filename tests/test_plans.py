@@ -1,5 +1,6 @@
 """The plans have the shapes that large inputs need."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skyarc.plans import limits
@@ -27,6 +28,12 @@ def test_staging_measures_an_empty_frame(spark):
     assert (staged.rows, staged.bytes, staged.observed) == (0, 0, {"highest": None})
 
 
+def test_staging_measures_again_if_the_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {})
+    staged = stage(spark.range(5), highest="max(id)")
+    assert (staged.rows, staged.observed) == (5, {"highest": 4})
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "example")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
