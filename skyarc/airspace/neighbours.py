@@ -35,11 +35,11 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     sky = stage(airborne.selectExpr(f"{day} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)).frame
 
     # Aircraft of one owner on one spot share their answer, and only the first of them can be anyone else's.
-    alike = ["day", "owner", *POINT]
+    alike = [*POINT, "day", "owner"]
     firsts = summarise(sky, alike, segment_id="min(segment_id)")
     seekers = stage(_with_search_radius(firsts), coarsest="coalesce(min(level), 0)", finest="coalesce(max(level), 0)")
     targets = _targets(seekers)
-    pairs = _owners_in_reach(seekers.frame, targets).join(targets, ["day", "cell", "other_owner"])
+    pairs = _owners_in_reach(seekers.frame, targets).join(targets, ["cell", "day", "other_owner"])
     distance_m = sphere.rounded(sphere.distance(HERE, _OTHER))
     answers = summarise(pairs, alike, best=f"min(struct({distance_m} AS distance_m, other_id))")
     return sky.join(seekers.lookup_of(answers), alike, "left").selectExpr(
@@ -51,7 +51,7 @@ def _targets(seekers: Staged) -> DataFrame:
     """File the aircraft under their cell on every level in use. Two owners per spot leave one for any seeker."""
     levels = f"sequence({seekers.observed['coarsest']}, {seekers.observed['finest']})"
     return (
-        top_rows(seekers.frame.drop("level"), ["day", *POINT], ["segment_id"], 2)
+        top_rows(seekers.frame.drop("level"), [*POINT, "day"], ["segment_id"], 2)
         .selectExpr("*", f"explode({levels}) AS level")
         .selectExpr(
             "day",
@@ -96,7 +96,7 @@ def _owners_in_reach(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     Meeting an owner as one bounding box lets a seeker pass over any number of its own flight's aircraft at once.
     """
     corners = {f"{end}_{axis}": f"{end}(other_{axis})" for end in ("min", "max") for axis in POINT}
-    boxes = summarise(targets, ["day", "cell", "other_owner"], **corners)
+    boxes = summarise(targets, ["cell", "day", "other_owner"], **corners)
     cells = seekers
     for axis in POINT:
         span = f"sequence({_index(f'{axis} - reach')}, {_index(f'{axis} + reach')})"
@@ -104,7 +104,7 @@ def _owners_in_reach(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     gap = Vector(*(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in POINT))
     return (
         cells.selectExpr("*", f"{_cell(Vector.at('index_'))} AS cell")
-        .join(boxes, ["day", "cell"])
+        .join(boxes, ["cell", "day"])
         .where(f"owner != other_owner AND {gap.dot(gap)} <= reach * reach")
         .select("day", "cell", "other_owner", "owner", *POINT)
     )

@@ -7,7 +7,7 @@ ranges are carried in. All other groups take a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,31 +61,25 @@ def with_preceding(
     the other aggregates are null. ``at_most`` is a known bound on the size of any group. Without a small one,
     ``rows`` is computed more than once, so stage it first if it is costly.
     """
-
-    def in_one_task(part: DataFrame) -> DataFrame:
-        return part.selectExpr("*", *(f"{agg.before(window(keys, order))} AS {name}" for name, agg in columns.items()))
-
-    if not keys:
-        return _in_ranges(rows, keys, order, columns)
-    limit = task_rows(rows.sparkSession)
-    if at_most is not None and at_most <= limit:
-        return in_one_task(rows)
-
-    # Two groups with one hash are treated alike, which is harmless: either way gives the same result.
-    group = F.xxhash64(*keys)
-    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("_hot")).count()
-    hot = stage(sizes.where(F.col("count") > limit * fraction).select("_hot"))
-    if hot.rows == 0:
-        return in_one_task(rows)
-    ordinary, heavy = (rows.join(hot.lookup, group == F.col("_hot"), how) for how in ("left_anti", "left_semi"))
-    return in_one_task(ordinary).unionByName(_in_ranges(heavy, keys, order, columns))
+    added = [f"{agg.before(window(keys, order))} AS {name}" for name, agg in columns.items()]
+    return _by_group_size(
+        rows,
+        keys,
+        at_most,
+        ordinary=lambda part: part.selectExpr("*", *added),
+        hot=lambda part: _scan_ranges(_cut_into_ranges(part, keys, order), keys, columns),
+    )
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_most: int | None = None) -> DataFrame:
     """Number each group's rows from 1 in the column ``rank``. The arguments are those of :func:`with_preceding`."""
-    counted = with_preceding(rows, keys, order, at_most=at_most, rank=Running("sum", "1L"))
-    return counted.withColumn("rank", F.expr("rank + 1"))
+    return _by_group_size(
+        rows,
+        keys,
+        at_most,
+        ordinary=lambda part: part.selectExpr("*", f"bigint(row_number() OVER ({window(keys, order)})) AS rank"),
+        hot=lambda part: _rank_ranges(_cut_into_ranges(part, keys, order), keys),
+    )
 
 
 def stage_unless_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -111,29 +105,68 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return summarise(middle, keys, median="(min(value) + max(value)) / 2")
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at_most: int | None,
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``hot`` to the groups that are too large for one task, and ``ordinary`` to the rest."""
+    limit = task_rows(rows.sparkSession)
+    if not keys:
+        return hot(rows)
+    if at_most is not None and at_most <= limit:
+        return ordinary(rows)
+
+    # Two groups with one hash are treated alike, which is harmless: either way gives the same result.
+    group = F.xxhash64(*keys)
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / limit)
+    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("_large")).count()
+    large = stage(sizes.where(F.col("count") > limit * fraction).select("_large"))
+    if large.rows == 0:
+        return ordinary(rows)
+    light, heavy = (rows.join(large.lookup, group == F.col("_large"), how) for how in ("left_anti", "left_semi"))
+    return ordinary(light).unionByName(hot(heavy))
+
+
+def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort the rows across the cluster, adding each one's ``_range`` and its consecutive ``_position`` in it."""
     sort = [_sort_column(term) for term in (*keys, *order)]
     # The last sort key lets a long run of equal rows be cut as well. Neither it nor the sampled cuts would come out
     # the same on a retry, so both are staged before anything depends on them.
     numbered = stage(rows.withColumn("_tie", F.monotonically_increasing_id())).frame
-    ranges = stage(
+    return stage(
         numbered.repartitionByRange(parallelism(rows.sparkSession), *sort, F.col("_tie"))
         .sortWithinPartitions(*sort)
         .selectExpr(*rows.columns, "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
     ).frame
+
+
+def _scan_ranges(ranges: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     part = [*keys, "_range"]
-    totals = summarise(ranges, part, **{f"_{name}": agg.total("_position") for name, agg in columns.items()})
+    across, within = window(keys, ["_range"]), window(part, ["_position"])
+    totals = summarise(ranges, part, **{name: agg.total("_position") for name, agg in columns.items()})
     carried = totals.selectExpr(
-        *part,
-        *(
-            f"{Running(agg.function, f'_{name}').before(window(keys, ['_range']))} AS _carried_{name}"
-            for name, agg in columns.items()
-        ),
+        *part, *(f"{Running(agg.function, name).before(across)} AS _carried_{name}" for name, agg in columns.items())
+    )
+    scanned = ranges.repartitionById(parallelism(ranges.sparkSession), "_range").selectExpr(
+        "*", *(f"{agg.before(within)} AS {name}" for name, agg in columns.items())
+    )
+    return join_nulls_equal(scanned, lookup(carried), part).selectExpr(
+        *ranges.drop("_range", "_position").columns,
+        *(f"{agg.combine(f'_carried_{name}', name)} AS {name}" for name, agg in columns.items()),
     )
-    within = window(part, ["_position"])
-    return join_nulls_equal(ranges, lookup(carried), part).selectExpr(
-        *rows.columns,
-        *(f"{agg.combine(f'_carried_{name}', agg.before(within))} AS {name}" for name, agg in columns.items()),
+
+
+def _rank_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A rank is a position plus an offset, which spares the second shuffle of :func:`_scan_ranges`."""
+    part = [*keys, "_range"]
+    earlier = Running("sum", "_size").before(window(keys, ["_range"]))
+    sizes = summarise(ranges, part, _size="count(1)", _first="min(_position)")
+    offsets = lookup(sizes.selectExpr(*part, f"{earlier} + 1 - _first AS _offset"))
+    return join_nulls_equal(ranges, offsets, part).selectExpr(
+        "* EXCEPT (_range, _position, _offset)", "_position + _offset AS rank"
     )
 
 

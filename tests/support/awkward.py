@@ -160,6 +160,8 @@ ODD_LINES = [
             ("08:00:00", "08:00"),
             ("08:00:00", "08:00:60"),
             ("08:00:00", "08:00:00 +01"),
+            ("08:00:00", "08:00:00+01Z"),
+            ("08:00:00", "08:00:00ZZ"),
             ("08:00:00", "09:00:00"),
             ("08:00:00", "08:59:59.999999"),
             ("08:00:00", "05:00:00.25-03:30"),
