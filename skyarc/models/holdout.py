@@ -1,4 +1,4 @@
-"""The split between what a model may learn from and what it is judged on."""
+"""The split between what a model may learn from and what it is scored on."""
 
 from __future__ import annotations
 

@@ -60,7 +60,7 @@ def _contract_partitions(pointers: DataFrame) -> DataFrame:
     """Replace the edges of each partition by stars that connect the same nodes."""
 
     # Nested, so that it travels with the task and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -77,4 +77,4 @@ def _contract_partitions(pointers: DataFrame) -> DataFrame:
         moved = root != np.arange(len(nodes))
         yield from pa.table([nodes[moved], nodes[root[moved]]], schema=table.schema).to_batches()
 
-    return pointers.mapInArrow(contract, pointers.schema)
+    return pointers.mapInArrow(to_stars, pointers.schema)

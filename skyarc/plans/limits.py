@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.skyarc.broadcastBytes"
 TASK_ROWS = "spark.skyarc.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -28,7 +29,7 @@ def parallelism(spark: SparkSession) -> int:
     """How many partitions keep the whole cluster busy."""
     cores = spark.sparkContext.defaultParallelism
     # A cluster with dynamic allocation reports only the cores it holds at the moment.
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -41,7 +41,7 @@ class LatestItineraries:
 class DistinctLegs:
     """Every valid leg once, however often and however late it is filed again.
 
-    Two streams are chained through a folder. The first judges whole requests, which takes an aggregation that an
+    Two streams are chained through a folder. The first checks whole requests, which takes an aggregation that an
     append-only stream cannot hold. The second remembers the legs it has seen in Spark's state store.
     """
 

@@ -31,7 +31,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default=f"sf0.001,{AWKWARD}",
         help=f"comma-separated data sets: folders of $TEST_DATA_DIR, or '{AWKWARD}' for the one that the tests build",
     )
-    parser.addoption("--model-tables", default="sf0.01", help="the folder of $TEST_DATA_DIR to judge the models on")
+    parser.addoption("--model-tables", default="sf0.01", help="the folder of $TEST_DATA_DIR to score the models on")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -75,7 +75,7 @@ def awkward(dataset: Callable[[str], Dataset]) -> Dataset:
 
 @pytest.fixture
 def realistic(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Dataset:
-    """A data set large enough to judge a model on."""
+    """A data set large enough to score a model on."""
     return dataset(request.config.getoption("--model-tables"))
 
 
