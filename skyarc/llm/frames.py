@@ -18,6 +18,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as the output of a generator, so that the optimizer does not copy it into later filters."""
+    return F.explode(F.array(value))
+
+
 def row_key(identifier: str = "doc_id", content: str = "text") -> Column:
     """A short join key, ``row``, that is never null and tells apart different contents under one identifier."""
     return F.struct(F.col(identifier).alias("id"), F.xxhash64(content).alias("content")).alias("row")

@@ -1,4 +1,8 @@
-"""Ready-made corpus jobs over a folder with ``documents``, ``embeddings`` and ``pages`` as ``<table>.parquet``."""
+"""Ready-made corpus jobs.
+
+Most read a folder with ``documents``, ``embeddings`` and ``pages`` as ``<table>.parquet``. The two reports need
+labelled examples as well, and so take DataFrames.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +16,14 @@ from pyspark.sql import functions as F
 
 from skyarc.llm import bpe
 from skyarc.llm.batches import offsets, sliced_udf
+from skyarc.llm.credentials import scan_for_secrets, train_secret_model
 from skyarc.llm.exact_copies import find_copies
 from skyarc.llm.impact_search import to_fixed_point, top_matches
 from skyarc.llm.language import identify_languages, train_language_model
+from skyarc.llm.licenses import find_licenses, license_templates
 from skyarc.llm.mixing import balanced_mixture, mix_sources
 from skyarc.llm.near_copies import Likeness, find_near_copies
+from skyarc.llm.personal_data import BASE_PATTERNS, find_personal_data, train_span_model
 from skyarc.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_rules, train_url_model
 
 URL_RULES = (
@@ -68,6 +75,24 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Learn from ``labelled`` passages, then count and list the personal data of every document.
+
+    The counts and ``base_sha256`` cover the spans of the fixed patterns, and ``spans`` lists the model's as well.
+    """
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> span.kind || ':' || span.start || ':' || span.end), ',')"
+
+    found = find_personal_data(documents.select("doc_id", "text"), train_span_model(labelled))
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_PATTERNS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out of training to measure accuracy on."""
     documents = read_documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
@@ -86,6 +111,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_documents(spark, data_dir), Likeness(shingle_words=4))
 
 
+def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Learn from labelled ``findings``, then locate every secret without repeating it. The source is the path."""
+    secrets = scan_for_secrets(documents, train_secret_model(findings), path="source")
+    return secrets.select("doc_id", "start", "end", "kind", "probability")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licences that each document quotes or names."""
+    return find_licenses(read_documents(spark, data_dir), license_templates(spark))
+
+
 def _id_digests(lists: pa.Array) -> pa.Array:
     """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
     ids = lists.flatten().to_numpy().astype("<u4")
