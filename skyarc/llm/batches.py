@@ -6,11 +6,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark send Python two slices at a time rather than thirty."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE - SLICE_SIZE // 8)
+
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to bounded slices of a text or list column."""
@@ -19,6 +27,7 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callab
         for batch in batches:
             yield from map(function, slices(batch))
 
+    limit_batches(SparkSession.active())
     # The result is deterministic. The mark keeps the optimizer from repeating the call for every use of it.
     return F.arrow_udf(apply, returns).asNondeterministic()
 

@@ -1,185 +1,250 @@
 """Byte-pair encoding by forced-boundary splitting, and decoding.
 
 No merge can join two bytes that are adjacent in no token of the vocabulary, so such a pair is a certain cut. Words
-are cut there, each fragment is merged on its own, and the fragments' ids are concatenated. Fragments repeat, so a
-task merges each of them once. Encoding and decoding are narrow maps, without a shuffle.
+are cut there into fragments. Being independent, all fragments of a batch are merged side by side, and their ids are
+then concatenated. Encoding and decoding are narrow maps, without a shuffle.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from skyarc.llm.batches import joined_bytes, offsets, sliced_udf
 from skyarc.llm.frames import text_of
 
-_REMEMBERED = 1 << 18
-_SPACE = ord(" ")
+_ID = np.dtype("<i4")
+_NO_MERGE, _STALE = np.iinfo(np.int32).max, -1
+_REMEMBERED_BYTES = 1 << 24
 
-# Vocabulary files spell a printable byte as itself, and the other bytes as the characters from U+0100 on.
+# Vocabulary files spell a printable byte as itself, and the other bytes as the characters from U+0100 on. Here the
+# special tokens are spelled as one character each, after those.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))
 }
+_FIRST_SPECIAL = ord(max(_BYTE_OF)) + 1
+
+# The byte pairs between which a word surely ends: anything visible and a space, or a letter and a stop.
+_ENDS_SPAN = np.zeros((256, 256), bool)
+_ENDS_SPAN[ord(" ") + 1 :, ord(" ")] = True
+_ENDS_SPAN[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
-def encode(documents: DataFrame, tokenizer_file: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer_file: str, *, text: str = "text", ids: str = "ids", packed: bool = False
+) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``, without added special tokens, truncation or padding.
 
-    ``tokenizer_file`` is a byte-level BPE in the JSON format of the ``tokenizers`` library, whose words end where a
-    space begins. It is read where this function is called. Special tokens spelled out in a text get their own ids.
+    The ids are an array, or if ``packed`` a binary of little-endian 32-bit integers. ``tokenizer_file`` is a
+    byte-level BPE in the JSON format of the ``tokenizers`` library, whose words end at spaces and stops. It is read
+    where this function is called. Special tokens spelled out in a text get their own ids.
 
     A null or empty text has no tokens. Every row is encoded on its own, repeated or not. Other columns pass
     through, except that one named like the output is replaced. An empty table stays empty.
     """
-    return documents.withColumn(ids, sliced_udf(Encoder(tokenizer_file), "array<int>")(text_of(text)))
+    encoder = Encoder(tokenizer_file)
+    to_ids = sliced_udf(encoder.packed, "binary") if packed else sliced_udf(encoder, "array<int>")
+    return documents.withColumn(ids, to_ids(text_of(text)))
 
 
 def decode(documents: DataFrame, tokenizer_file: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the ``text`` that the ``ids`` spell, special tokens included.
+    """Add the ``text`` that the ``ids``, packed or not, spell. Special tokens are included.
 
     Without a decoder in the file, tokens are joined by spaces as they are spelled there. Null and unknown ids are
     skipped, and a null list gives the empty text. Rows and other columns are treated as in :func:`encode`.
     """
-    return documents.withColumn(text, sliced_udf(Decoder(tokenizer_file), "string")(F.coalesce(ids, F.array())))
+    nothing = F.lit(b"") if isinstance(documents.schema[ids].dataType, BinaryType) else F.array()
+    return documents.withColumn(text, sliced_udf(Decoder(tokenizer_file), "string")(F.coalesce(ids, nothing)))
 
 
 class Encoder:
-    """Turns an Arrow column of texts into lists of ids. Only normalising and finding words is left to the library."""
+    """Turns an Arrow column of texts into ids. Only normalising and finding words is left to the library.
+
+    Texts are first divided into *spans* of about one word. Spans repeat, so only the unfamiliar ones are encoded.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         definition = _read_definition(tokenizer_file)
-        model = definition["model"]
         library = Tokenizer.from_file(tokenizer_file)
         self._normalizer, self._word_finder = library.normalizer, library.pre_tokenizer
-        self._ids: dict[str, int] = model["vocab"]
-        self._word_end: str = model["end_of_word_suffix"] or ""
-        self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        self._joinable = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._word_end))}
+
+        specials = sorted(definition["added_tokens"], key=lambda token: -len(token["content"]))
+        self._specials = {token["content"]: chr(code) for code, token in enumerate(specials, _FIRST_SPECIAL)}
+        self._special = re.compile(f"({'|'.join(map(re.escape, self._specials)) or '(?!)'})")
+
+        ids, word_end = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"] or ""
+        self._inner_ids, self._final_ids = (
+            np.array([ids.get(chr(code) + end, 0) for code in range(_FIRST_SPECIAL)] + [s["id"] for s in specials], _ID)
+            for end in ("", word_end)
+        )
+        spelled = _codes("\0".join(token.removesuffix(word_end) for token in ids if token not in self._specials))
+        self._joinable = np.zeros((len(self._inner_ids),) * 2, bool)
+        self._joinable[spelled[:-1], spelled[1:]] = True
+        self._merges = _Merges(definition["model"])
+        self._known_spans = self._known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        packed = self.packed(texts)
+        return pa.ListArray.from_arrays(offsets(packed) // _ID.itemsize, joined_bytes(packed).view(_ID))
+
+    def packed(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary."""
         data, text_bounds = joined_bytes(texts), offsets(texts)
         bounds = _span_bounds(data, text_bounds)
-        spans = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        spans = spans.dictionary_encode()
-        distinct = map(self._span_ids, spans.dictionary.to_numpy(zero_copy_only=False))
-        packed = pa.array(distinct, pa.large_binary()).take(spans.indices)
-        ids = joined_bytes(packed).view(np.int32)
-        return pa.ListArray.from_arrays(offsets(packed)[np.searchsorted(bounds, text_bounds)] // ids.itemsize, ids)
-
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word, spelled as in the vocabulary, between all bytes that no token holds side by side."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [word]
-        cuts = [place for place, pair in enumerate(pairwise(word), start=1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    @cached_property
-    def _span_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED)(lambda span: b"".join(self._encode_span(span)))
-
-    @cached_property
-    def _fragment_ids(self) -> Callable[[str, str], bytes]:
-        return lru_cache(_REMEMBERED)(self._merge)
-
-    def _encode_span(self, span: str) -> Iterator[bytes]:
+        spans = _pieces(data, bounds).dictionary_encode()
+        ids = self._recall(spans.dictionary).take(spans.indices)
+        return _pieces(joined_bytes(ids), offsets(ids)[np.searchsorted(bounds, text_bounds)]).cast(pa.binary())
+
+    def forced_boundaries(self, codes: np.ndarray) -> np.ndarray:
+        """Whether no token holds each byte, given as the code of its spelling, together with the next."""
+        return ~self._joinable[codes, np.roll(codes, -1)]
+
+    def _recall(self, spans: pa.Array) -> pa.Array:
+        places = pc.index_in(spans, self._known_spans).fill_null(-1).to_numpy()
+        new = spans.filter(places < 0)
+        ids = pa.concat_arrays([self._known_ids, self._encode_spans(new)])
+        places = np.where(places < 0, len(self._known_ids) + np.cumsum(places < 0) - 1, places)
+        if ids.nbytes + self._known_spans.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_spans, self._known_ids = pa.concat_arrays([self._known_spans, new]), ids
+        return ids.take(places)
+
+    def _encode_spans(self, spans: pa.Array) -> pa.Array:
+        words: list[str] = []
+        span_bounds = [0]
+        for span in spans.to_numpy(zero_copy_only=False):
+            words += self._words(span.decode())
+            span_bounds.append(len(words))
+        codes, word_bounds = _codes("".join(words)), np.cumsum([0, *map(len, words)])
+        finals = word_bounds[1:] - 1
+
+        symbols, ends_fragment = self._inner_ids[codes], self.forced_boundaries(codes)
+        symbols[finals], ends_fragment[finals] = self._final_ids[codes[finals]], True
+        ids = self._merges.apply(symbols, ends_fragment)
+        last_bytes = np.flatnonzero(ids >= 0)
+        return _pieces(ids[last_bytes], _ID.itemsize * np.searchsorted(last_bytes, word_bounds[span_bounds]))
+
+    def _words(self, span: str) -> Iterator[str]:
         for part in self._special.split(span):
-            if part in self._special_ids:
-                yield array("i", [self._special_ids[part]]).tobytes()
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._word_finder.pre_tokenize_str(normal):
-                *inner, last = self.fragments(word)
-                for fragment in inner:
-                    yield self._fragment_ids(fragment, "")
-                yield self._fragment_ids(last, self._word_end)
-
-    def _merge(self, fragment: str, word_end: str) -> bytes:
-        """Apply merges by rank, leftmost first, in time n log n. Returns the packed ids."""
-        merges = self._merges
-        symbols = [None, *map(self._ids.get, fragment[:-1]), self._ids[fragment[-1] + word_end], None]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        queue = [(merges[pair], place) for place, pair in enumerate(pairwise(symbols)) if pair in merges]
-        heapify(queue)
-        while queue:
-            merge, place = heappop(queue)
-            absorbed = after[place]
-            if merges.get((symbols[place], symbols[absorbed])) is not merge:
-                continue
-            symbols[place], symbols[absorbed] = merge[1], None
-            after[place] = after[absorbed]
-            before[after[place]] = place
-            for left in (before[place], place):
-                if found := merges.get((symbols[left], symbols[after[left]])):
-                    heappush(queue, (found, left))
-        return array("i", [symbol for symbol in symbols if symbol is not None]).tobytes()
+            if part in self._specials:
+                yield self._specials[part]
+            else:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                yield from (word for word, _ in self._word_finder.pre_tokenize_str(normal))
+
+
+class _Merges:
+    """The ranked merges of a vocabulary."""
+
+    def __init__(self, model: dict) -> None:
+        ids = model["vocab"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
+        ranks, made_at = np.arange(len(left)), np.full(max(ids.values()) + 1, -1)
+        made_at[self._merged] = ranks
+        if (np.maximum(made_at[left], made_at[right]) > ranks).any():
+            raise ValueError("A merge is ranked before one that makes its parts.")
+        self._pairs, self._ranks = np.unique(left << 32 | right, return_index=True)
+
+    def apply(self, symbols: np.ndarray, ends_fragment: np.ndarray) -> np.ndarray:
+        """The id of the token that ends at each symbol, or -1. In a pass, every fragment takes its own best merge."""
+        tokens = np.full(len(symbols), -1, _ID)
+        places, ranks = np.arange(len(symbols)), np.full(len(symbols), _STALE, np.int32)
+        while len(symbols):
+            stale = np.flatnonzero((ranks == _STALE) | (np.roll(ranks, -1) == _STALE))
+            found = self._rank_of(symbols[stale], symbols.take(stale + 1, mode="clip"))
+            ranks[stale] = np.where(ends_fragment[stale], _NO_MERGE, found)
+
+            starts = np.flatnonzero(np.roll(ends_fragment, 1))
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ranks)))
+            active = best != _NO_MERGE
+            tokens[places[~active]] = symbols[~active]
+
+            # Overlapping pairs, as in a run of one letter, merge from the left.
+            left = np.flatnonzero(active & (ranks == best))
+            run_start = np.maximum.accumulate(np.where(np.diff(left, prepend=-2) > 1, left, 0))
+            left = left[(left - run_start) % 2 == 0]
+            symbols[left + 1], ranks[left + 1], active[left] = self._merged[ranks[left]], _STALE, False
+            symbols, ranks, places, ends_fragment = (part[active] for part in (symbols, ranks, places, ends_fragment))
+        return tokens
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        place = np.searchsorted(self._pairs[:-1], pairs)
+        return np.where(self._pairs[place] == pairs, self._ranks[place], _NO_MERGE)
 
 
 class Decoder:
-    """Turns an Arrow column of id lists into texts."""
+    """Turns an Arrow column of ids, as lists or packed, into texts."""
 
     def __init__(self, tokenizer_file: str) -> None:
         definition = _read_definition(tokenizer_file)
         to_bytes = definition["decoder"] is not None
-        spellings = {
+        spellings = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        spellings |= {
             number: bytes(map(_BYTE_OF.get, token)) if to_bytes else token.encode()
             for token, number in definition["model"]["vocab"].items()
-        } | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+            if number not in spellings
+        }
         self._separator = pa.scalar(b"" if to_bytes else b" ")
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
-    def __call__(self, lists: pa.Array) -> pa.Array:
+    def __call__(self, values: pa.Array) -> pa.Array:
         unknown = len(self._spellings) - 1
-        ids = lists.flatten().fill_null(unknown).to_numpy()
+        if pa.types.is_nested(values.type):
+            ids, bounds = values.flatten().fill_null(unknown).to_numpy(), offsets(values)
+        else:
+            ids, bounds = joined_bytes(values).view(_ID), offsets(values) // _ID.itemsize
         tokens = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        known = np.append(0, np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False)))
-        joined = pc.binary_join(pa.ListArray.from_arrays(known[offsets(lists)], tokens.drop_null()), self._separator)
+        bounds -= np.searchsorted(np.flatnonzero(tokens.is_null()), bounds)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def _read_definition(tokenizer_file: str) -> dict:
     """The file's content, refused if it asks for anything that would be encoded or decoded wrongly here."""
     definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    model = definition["model"]
+    model, word_finder = definition["model"], json.dumps(definition["pre_tokenizer"])
     token_options = ("single_word", "lstrip", "rstrip", *(["normalized"] if definition["normalizer"] else []))
+    specials = (np.frombuffer(token["content"].encode(), np.uint8) for token in definition["added_tokens"])
     if (
         model["type"] != "BPE"
-        or '"ByteLevel"' not in json.dumps(definition["pre_tokenizer"])
+        or '"type": "ByteLevel", "add_prefix_space": false' not in word_finder
         or (definition["decoder"] or {}).get("type") not in (None, "ByteLevel")
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        or not model["vocab"].keys() >= _BYTE_OF.keys()
         or any(token[option] for token in definition["added_tokens"] for option in token_options)
-        or any(" " in token["content"] for token in definition["added_tokens"])
+        or any(_ENDS_SPAN[content[:-1], content[1:]].any() for content in specials)
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
     return definition
 
 
 def _span_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where texts start or end, and where a space follows something other than white space."""
-    spaces = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] > _SPACE)) + 1
-    preceding = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
+    cuts = np.flatnonzero(_ENDS_SPAN.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
+    preceding = data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1]
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces[~np.isin(preceding, _WIDE_SPACE_ENDS)]] = is_bound[text_bounds] = True
+    is_bound[cuts[~np.isin(preceding, _WIDE_SPACE_ENDS)]] = is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
+
+
+def _pieces(data: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(byte_bounds) - 1, buffers)
+
+
+def _codes(spelling: str) -> np.ndarray:
+    return np.frombuffer(spelling.encode("utf-16-le"), "<u2")

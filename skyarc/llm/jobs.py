@@ -6,16 +6,12 @@ labelled examples as well, and so take DataFrames.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyarc.llm import bpe
-from skyarc.llm.batches import offsets, sliced_udf
 from skyarc.llm.credentials import scan_for_secrets, train_secret_model
 from skyarc.llm.exact_copies import find_copies
 from skyarc.llm.impact_search import to_fixed_point, top_matches
@@ -48,12 +44,12 @@ def default_tokenizer_file() -> str:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and fingerprint both outcomes so that two runs can be compared."""
     tokenizer_file = tokenizer_file or default_tokenizer_file()
-    round_trip = bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer_file), tokenizer_file)
-    return round_trip.select(
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer_file, packed=True)
+    return bpe.decode(encoded, tokenizer_file).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -120,9 +116,3 @@ def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common licences that each document quotes or names."""
     return find_licenses(read_documents(spark, data_dir), license_templates(spark))
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets(lists))])
