@@ -1,7 +1,9 @@
-"""Listing paths on whichever file system Spark is configured for. Nothing here changes or removes a file."""
+"""Paths on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths at any depth under ``folder`` whose last name matches a glob ``pattern``."""
+    level, found = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder), []
+    while len(_matching(spark, f"{level}/*")):
+        found += (status.getPath().toString() for status in _matching(spark, f"{level}/{pattern}"))
+        level += "/*"
+    return found
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root to the folder at ``path``, or to the one that holds the file there."""
+    filesystem, location = _resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getPath().depth() - status.isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a working file or folder. Only for one that the caller has itself created in this run."""
+    filesystem, location = _resolve(spark, own_path)
+    filesystem.delete(location, True)
+
+
+def _matching(spark: SparkSession, pattern: str):
+    filesystem, location = _resolve(spark, pattern)
+    return filesystem.globStatus(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,11 @@ from skyarc.operators.ordered import Running, window, with_preceding
 from skyarc.operators.relational import summarise
 from skyarc.plans.limits import parallelism
 from skyarc.plans.staging import lookup, stage
+from skyarc.sources import filesystem
+from skyarc.sources.tables import MissingInputError
+
+_PART = r"\A(|.*/)file_name=([^/]+)/[^/]+\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -27,10 +32,14 @@ def write_request_files(log: DataFrame, folder: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or a folder of files, blank ones included, as ``file_name, line_no, request_no, line``.
 
-    ``line_no`` counts from 1 in each file, and ``request_no`` across the files in name order. A large file is read
-    in many splits. Each split numbers its own lines and is then offset by the sizes of those before it, so the
-    lines themselves are never sorted.
+    ``file_name`` is the path below the folder. ``line_no`` counts from 1 in each file, and ``request_no`` across the
+    files in name order. A large file is read in many splits. Each split numbers its own lines and is then offset by
+    the sizes of those before it, so the lines themselves are never sorted.
+
+    A byte order mark is dropped at the start of a plain file and nowhere else. Spark cannot read a name that starts
+    with ``_`` or ``.``, so any but its own success marker is refused rather than passed over.
     """
+    _check_readable(spark, path)
     split = ["path", "offset"]
     lines = stage(
         spark.read.option("recursiveFileLookup", "true")
@@ -39,14 +48,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS offset",
+            "_metadata.file_size",
             "monotonically_increasing_id() AS position",
         )
     ).frame
 
-    name = _unescaped("substring_index(path, '/', -1)")
-    folder = _unescaped(_unescaped(r"nullif(regexp_extract(path, r'/file_name=([^/]+)/[^/]+\z'), '')"))
-    splits = summarise(lines, split, first="min(position)", lines="count(1)").selectExpr(
-        "*", f"coalesce({folder}, {name}) AS file_name", "length(path) AS path_length"
+    above = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{filesystem.folder_depth(spark, path)}}}/"
+    folder, name = (_unescaped(f"regexp_extract(relative, r'{_PART}', {group})") for group in (1, 2))
+    # Spark drops a mark at the start of every part too. There it belongs to a line, and its bytes are found missing.
+    unread_bytes = f"file_size - sum(bytes) OVER ({window(['path'])})"
+    totals = {"first": "min(position)", "lines": "count(1)", "bytes": "sum(octet_length(line) + 1)"}
+    splits = (
+        summarise(lines, [*split, "file_size"], **totals)
+        .selectExpr("*", f"regexp_replace(path, r'{above}', '') AS relative")
+        .selectExpr("*", f"relative RLIKE r'{_PART}' AS is_part")
+        .selectExpr(
+            *split,
+            *totals,
+            f"IF(is_part, {folder} || {_unescaped(name)}, {_unescaped('relative')}) AS file_name",
+            f"is_part AND offset = 0 AND {unread_bytes} = {len(_BYTE_ORDER_MARK.encode())} AS lost_mark",
+            "length(path) AS path_length",
+        )
     )
     # Part numbers outgrow their padding, so a longer name is a later part.
     order = ["file_name", "path_length", *split]
@@ -57,9 +79,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         "position - first + earlier - in_earlier_files + 1 AS line_no",
         "position - first + earlier + 1 AS request_no",
-        "line",
+        f"IF(lost_mark AND position = first, '{_BYTE_ORDER_MARK}' || line, line) AS line",
     )
 
 
+def _check_readable(spark: SparkSession, path: str) -> None:
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"There is no file or folder at {path}.")
+    names = (found.rpartition("/")[2] for found in [path, *filesystem.find_names(spark, path, "[_.]*")])
+    hidden = sorted({name for name in names if name.startswith(("_", "."))} - {"_SUCCESS", ".", ".."})
+    if hidden:
+        raise MissingInputError(f"Spark cannot read these names in {path}, so rename them: {', '.join(hidden)}")
+
+
 def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"

@@ -132,6 +132,11 @@ ODD_LINES = [
     '{"function":"list_airport","params":{"iatacode":"HUB","n":-0.5}}',
     '{"function":"list_airport","params":{"iatacode":"HUB","n":3e0}}',
     '{"function":"list_airport","params":{"iatacode":"HUB","n":1e300}}',
+    '{"function":"list_airport","params":{"iatacode":"HUB","n":1e-999999}}',
+    '{"function":"list_airport","params":{"iatacode":"NOR","n":0.49999999999999999999e0}}',
+    '{"function":"list_airport","params":{"iatacode":"NOR","n":7e0,"n": 9.223372036854775807e18 }}',
+    '{"params":{"id":1e0},"function":"list_flights","é":"🙂","params":{"id":1234567890123456789e0}}',
+    *['\ufeff{"function":"ping","params":{}}'] * 40,
     '{"function":"list_airport","params":{"iatacode":"HUB","n":9223372036854775807}}',
     '{"function":"list_airport","params":{"iatacode":"HUB","n":9223372036854775808}}',
     '{"function":"list_airport","params":{"iatacode":"HUB","n":"2.0"}}',

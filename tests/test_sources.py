@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from skyarc.sources.line_files import read_lines
+from skyarc.sources.line_files import read_lines, write_request_files
 from skyarc.sources.store import KeyedTable
 from skyarc.sources.tables import MissingInputError, read_table
 from tests.support.data import settings
@@ -32,6 +32,33 @@ def test_lines_are_numbered_across_the_splits_of_plain_files(spark, tmp_path):
     assert [row.request_no for row in found] == list(range(1, 3004))
 
 
+@pytest.mark.parametrize("name", ["_x.jsonl", ".x.jsonl", "deep/er/_x.jsonl", "_folder/x.jsonl"])
+def test_a_file_that_spark_would_pass_over_is_refused(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    for file in (name, "plain.jsonl"):
+        (tmp_path / file).write_text("{}", encoding="utf-8")
+    with pytest.raises(MissingInputError, match="rename them: [_.]"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
+    for folder in "ab":
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "same.jsonl").write_text(folder, encoding="utf-8-sig")
+    expected = [("a/same.jsonl", 1, 1, "a"), ("b/same.jsonl", 1, 2, "b")]
+    assert sorted(read_lines(spark, str(tmp_path)).collect()) == expected
+    assert read_lines(spark, str(tmp_path / "b" / "same.jsonl")).collect() == [("same.jsonl", 1, 1, "b")]
+
+
+@pytest.mark.parametrize("lines_per_part", ["1", "3"])
+def test_lines_keep_their_byte_order_marks_however_a_file_is_cut(spark, tmp_path, lines_per_part):
+    lines = ["\ufeff{}"] * 20 + ["{}", "\ufeff", "", "\ufeff\ufeff"]
+    log = spark.createDataFrame([(seq, "log", line) for seq, line in enumerate(lines)], ["seq", "file_name", "line"])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": lines_per_part}):
+        write_request_files(log, str(tmp_path / "files"))
+    assert [row.line for row in read_lines(spark, str(tmp_path / "files")).orderBy("line_no").collect()] == lines
+
+
 def test_a_failed_write_leaves_no_rows_and_may_be_repeated_once(spark, store):
     table = store.table("numbers", "id BIGINT")
     table.append(spark.range(2), "first")
