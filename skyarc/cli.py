@@ -31,16 +31,20 @@ def init(args: argparse.Namespace) -> None:
 def ingest(args: argparse.Namespace) -> None:
     """Store the flights of request files, without answering their reads."""
     store, airports, _ = _open(args.store)
-    loading.load_requests(store, check_requests(replay.read_request_files(store, args.requests), airports), args.tag)
+    replay.load_request_files(store, args.requests, airports, args.tag)
 
 
 def answer(args: argparse.Namespace) -> None:
     """Run request files against the store, and print the folder of their response lines."""
     store, airports, cities = _open(args.store)
-    requests = check_requests(replay.read_request_files(store, args.requests), airports, cities)
-    run_all = replay.run_files_strictly if args.stop_on_error else replay.run_requests
-    run_all(store, requests, airports, cities)
-    print(store.responses.batches()[-1].path)
+    if not store.segments.find(args.tag):
+        requests = check_requests(replay.read_request_files(store, args.requests, args.tag), airports, cities)
+        run_all = replay.run_files_strictly if args.stop_on_error else replay.run_requests
+        run_all(store, requests, airports, cities, args.tag)
+    written = store.responses.find(args.tag) if args.tag else store.responses.batches()[-1]
+    if not written:
+        raise MissingInputError(f"The tag {args.tag} belongs to a load, which has no responses.")
+    print(written.path)
 
 
 def serve(args: argparse.Namespace) -> None:
@@ -71,7 +75,9 @@ def jobs(_args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder, and write its result to a new folder as Parquet."""
-    catalog.jobs()[args.job](build_session(), args.data).write.parquet(args.output)
+    job = catalog.jobs()[args.job]
+    options = {"store_dir": args.store} if "store_dir" in inspect.signature(job).parameters else {}
+    job(build_session(), args.data, **options).write.parquet(args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -106,9 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     store, requests = "the store's folder", "a JSON-lines file, or a folder of them that is taken in name order"
     add(init, store=store).add_argument("--places", help="a folder with airports.parquet and cities.parquet")
     add(ingest, store=store, requests=requests).add_argument("--tag", help="a name under which a repeat loads nothing")
-    add(answer, store=store, requests=requests).add_argument(
-        "--stop-on-error", action="store_true", help="stop each file at its first faulty line"
-    )
+    answering = add(answer, store=store, requests=requests)
+    answering.add_argument("--stop-on-error", action="store_true", help="stop each file at its first faulty line")
+    answering.add_argument("--tag", help="a name under which a repeat writes only what an earlier try did not")
     add(serve, store=store, inbox="the folder to watch").add_argument(
         "--interval", help="keep running and look this often, such as '1 minute'; by default stop when done"
     )
@@ -119,4 +125,5 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from the 'jobs' command")
     runner.add_argument("data", help="the folder of input tables")
     runner.add_argument("output", help="the folder to create")
+    runner.add_argument("--store", help="the store for a job that keeps tables; by default a throwaway one")
     return parser

@@ -14,9 +14,9 @@ from skyarc.sources.store import Store, Table
 from skyarc.sources.tables import read_table, read_tables
 
 
-def reset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill a store, initialise it, and report each table's rows before and after, and its columns."""
-    store = Store(spark)
+    store = Store(spark, store_dir)
     tables = {"segments": store.segments, "airports": store.airports, "cities": store.cities}
     concurrently(spark, *(partial(table.replace, read_table(spark, data_dir, name)) for name, table in tables.items()))
     before = {name: table.read() for name, table in tables.items()}
@@ -31,11 +31,15 @@ def ingest_flights(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return store.segments.read().selectExpr("seq", "leg_no", "* EXCEPT (seq, leg_no)")
 
 
-def append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the waiting itineraries into a copy of the segment table; ``old_segment_id`` marks the rows it had."""
+def append_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the waiting itineraries into the store, which if empty starts as a copy of the segment table.
+
+    ``old_segment_id`` marks the rows that the store started with.
+    """
     segments, waiting, airports = read_tables(spark, data_dir, "segments", "itineraries", "airports")
-    store = Store(spark)
-    store.segments.replace(segments)
+    store = Store(spark, store_dir)
+    if all(batch.kind == "empty" for batch in store.segments.batches()):
+        store.segments.replace(segments)
     loading.load_itineraries(store, waiting, airports)
     copy, *added = store.segments.batches()
     old = store.segments.read([copy]).selectExpr("*", "segment_id AS old_segment_id")
@@ -43,6 +47,11 @@ def append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr("seq", "leg_no", "old_segment_id", "* EXCEPT (seq, leg_no, old_segment_id)")
 
 
+def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a load: show which itineraries are stored whole, in part or differently, and which are still to load."""
+    return maintenance.reconcile(*read_tables(spark, data_dir, "itineraries", "segments", "airports"))
+
+
 def validate_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every leg of the itineraries what is wrong with it, and whether its request would be stored."""
     waiting, airports = read_tables(spark, data_dir, "itineraries", "airports")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyarc.functions import json_values, sphere, times
-from skyarc.operators.ordered import Running, with_preceding
+from skyarc.ingest.itineraries import distinct_requests, rejections, split_legs
+from skyarc.operators.latest import NEWEST_FIRST
+from skyarc.operators.ordered import Running, top_rows, with_preceding
 from skyarc.operators.places import with_length
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.staging import stage
@@ -58,6 +61,56 @@ def audit_tables(segments: DataFrame, airports: DataFrame, cities: DataFrame) ->
     )
 
 
+def airport_census(segments: DataFrame, airports: DataFrame) -> DataFrame:
+    """Every airport's ``departures`` and ``arrivals``, and its ``last_takeoff`` with that ``last_flight_id``."""
+    ends = summarise(segments, LINK, size="count(1)").selectExpr(
+        "stack(2, takeoff_location, size, 0L, landing_location, 0L, size) AS (iatacode, departures, arrivals)"
+    )
+    totals = summarise(ends, ["iatacode"], departures="sum(departures)", arrivals="sum(arrivals)")
+    takeoffs = segments.selectExpr("takeoff_location AS iatacode", "takeoff_time", "flight_id")
+    return (
+        airports.join(totals, "iatacode", "left")
+        .join(top_rows(takeoffs, ["iatacode"], NEWEST_FIRST, 1), "iatacode", "left")
+        .selectExpr(
+            "iatacode",
+            "coalesce(departures, 0) AS departures",
+            "coalesce(arrivals, 0) AS arrivals",
+            "takeoff_time AS last_takeoff",
+            "flight_id AS last_flight_id",
+        )
+    )
+
+
+def reconcile(itineraries: DataFrame, segments: DataFrame, airports: DataFrame) -> DataFrame:
+    """Compare each request with the segments stored under its ``seq``. Only a valid request has legs due.
+
+    Counts the due legs that are stored and missing, and the surplus segments, second copies included. The ``status``
+    is the first that applies of ``conflict``, ``partial``, ``stored``, ``pending``, ``rejected`` and ``empty``.
+    """
+    requests = stage(distinct_requests(itineraries), first="min(seq)", last="max(seq)")
+    rejected = stage(rejections(requests.frame, airports))
+    checked = requests.frame.join(rejected.lookup, "seq", "left")
+    # The range lets the scan skip the row groups of older requests.
+    stored = segments.where(F.col("seq").between(requests.observed["first"], requests.observed["last"]))
+    stored = stored.join(requests.lookup_of(requests.frame.select("seq")), "seq", "left_semi")
+
+    both = stack([split_legs(checked.where("reason IS NULL")).selectExpr("*", "true AS due"), stored])
+    legs = summarise(both, ["seq", "leg_no", "flight_id", *LEG], due="count(due)", copies="count_if(due IS NULL)")
+    counts = {
+        "matched_legs": "sum(least(due, copies))",
+        "missing_legs": "sum(greatest(due - copies, 0))",
+        "surplus_segments": "sum(greatest(copies - due, 0))",
+    }
+    status = """CASE
+        WHEN surplus_segments > 0 THEN 'conflict'
+        WHEN matched_legs > 0 THEN IF(missing_legs > 0, 'partial', 'stored')
+        WHEN missing_legs > 0 THEN 'pending'
+        ELSE IF(reason IS NULL, 'empty', 'rejected') END"""
+    return checked.join(summarise(legs, ["seq"], **counts), "seq", "left").selectExpr(
+        "seq", "flight_id", f"{status} AS status", *(f"coalesce({name}, 0) AS {name}" for name in counts)
+    )
+
+
 def without_copies(segments: DataFrame) -> DataFrame:
     """The first stored of each set of segments equal in flight, airports and times; ``copies`` is the set's size."""
     sets = summarise(segments, ["flight_id", *LEG], kept="min(struct(seq, segment_id, leg_no))", copies="count(1)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyarc.operators.relational import join_nulls_equal, summarise
 from skyarc.plans.limits import parallelism, task_rows
-from skyarc.plans.staging import lookup, stage
+from skyarc.plans.staging import Staged, lookup, stage
 
 _SAMPLES_PER_HOT_GROUP = 100
 
@@ -78,10 +78,19 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_
         keys,
         at_most,
         ordinary=lambda part: part.selectExpr("*", f"bigint(row_number() OVER ({window(keys, order)})) AS rank"),
-        hot=lambda part: _rank_ranges(_cut_into_ranges(part, keys, order), keys),
+        hot=lambda part: _rank_ranges(_cut_into_ranges(part, keys, order).frame, keys),
     )
 
 
+def numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``number`` from 0 without gaps, in no particular order and with no shuffle, and their count."""
+    placed = stage(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"))
+    sizes = summarise(placed.frame, ["_range"], _size="count(1)", _first="min(_position)").coalesce(1)
+    earlier = Running("sum", "_size").before(window(["_size > 0"], ["_range"]))
+    offsets = placed.lookup_of(sizes.selectExpr("_range", f"{earlier} - _first AS _offset"))
+    return placed.frame.join(offsets, "_range").selectExpr(*rows.columns, "_position + _offset AS number"), placed.rows
+
+
 def stage_unless_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Stage costly ``rows`` ahead of an ordered scan, if ``at_most`` is too weak a bound to spare it the sampling."""
     return rows if at_most <= task_rows(rows.sparkSession) else stage(rows).frame
@@ -130,27 +139,33 @@ def _by_group_size(
     return ordinary(light).unionByName(hot(heavy))
 
 
-def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Staged:
     """Sort the rows across the cluster, adding each one's ``_range`` and its consecutive ``_position`` in it."""
     sort = [_sort_column(term) for term in (*keys, *order)]
     # The last sort key lets a long run of equal rows be cut as well. Neither it nor the sampled cuts would come out
     # the same on a retry, so both are staged before anything depends on them.
-    numbered = stage(rows.withColumn("_tie", F.monotonically_increasing_id())).frame
+    tied = stage(rows.withColumn("_tie", F.monotonically_increasing_id()))
     return stage(
-        numbered.repartitionByRange(parallelism(rows.sparkSession), *sort, F.col("_tie"))
+        tied.frame.repartitionByRange(_range_count(tied), *sort, F.col("_tie"))
         .sortWithinPartitions(*sort)
         .selectExpr(*rows.columns, "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
-    ).frame
+    )
+
+
+def _range_count(rows: Staged) -> int:
+    spark = rows.frame.sparkSession
+    return max(parallelism(spark), -(-rows.rows // task_rows(spark)))
 
 
-def _scan_ranges(ranges: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+def _scan_ranges(cut: Staged, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    ranges = cut.frame
     part = [*keys, "_range"]
     across, within = window(keys, ["_range"]), window(part, ["_position"])
     totals = summarise(ranges, part, **{name: agg.total("_position") for name, agg in columns.items()})
     carried = totals.selectExpr(
         *part, *(f"{Running(agg.function, name).before(across)} AS _carried_{name}" for name, agg in columns.items())
     )
-    scanned = ranges.repartitionById(parallelism(ranges.sparkSession), "_range").selectExpr(
+    scanned = ranges.repartitionById(_range_count(cut), "_range").selectExpr(
         "*", *(f"{agg.before(within)} AS {name}" for name, agg in columns.items())
     )
     return join_nulls_equal(scanned, lookup(carried), part).selectExpr(

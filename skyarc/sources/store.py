@@ -1,8 +1,9 @@
 """Output tables as folders of write-once batches, and the store that groups them.
 
-Every write goes to a new folder, ``<number>.<full|added>.<tag>``, and counts only once Spark has left its success
-marker there. A stopped job therefore never shows half a batch, and nothing is overwritten or deleted. The tag names
-the piece of work, so that repeating it writes nothing. A table takes one writer at a time.
+Every write goes to a new folder, ``<number>.<added|full|empty>.<tag>``, and counts only once Spark has left its
+success marker there. A stopped job therefore never shows half a batch, and nothing is overwritten or deleted. The tag
+names the piece of work, so that repeating it writes nothing, until the table is emptied. A table takes one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,39 +25,44 @@ from skyarc.operators.relational import join_nulls_equal, no_rows, stack
 from skyarc.plans.staging import scratch_folder
 from skyarc.sources import filesystem
 
-_BATCH_NAME = re.compile(r"(\d{10})\.(full|added)\.(.+)")
+_BATCH_NAME = re.compile(r"(\d{10})\.(added|full|empty)\.(.+)")
 
 
 class Batch(NamedTuple):
-    """One write to a table. A full batch supersedes all before it."""
+    """One write to a table. Unless its ``kind`` is ``added``, it supersedes all before it."""
 
     path: str
     number: int
-    is_full: bool
+    kind: str
     tag: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of Parquet rows or text lines."""
+    """A table of Parquet rows or text lines. Its tags lapse when it is emptied, or the table that it ``follows``."""
 
     spark: SparkSession
     folder: str
     schema: str
     file_format: str = "parquet"
+    follows: Table | None = None
+    _finished: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def batches(self) -> list[Batch]:
-        """The finished batches that make up the table now, oldest first. Other folders may be cleared away."""
+        """The finished batches that make up the table now, oldest first. The others' data may be cleared away."""
         live = []
         for batch in filter(self._is_finished, reversed(self._attempts())):
             live.append(batch)
-            if batch.is_full:
+            if batch.kind != "added":
                 break
         return live[::-1]
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has ever finished."""
-        return any(batch.tag == _folder_safe(tag) and self._is_finished(batch) for batch in self._attempts())
+    def find(self, tag: str | None) -> Batch | None:
+        """The finished write with this tag, unless there is none or the tag has lapsed."""
+        if tag is None:
+            return None
+        name = self._tag_name(tag)
+        return next((batch for batch in self._attempts() if batch.tag == name and self._is_finished(batch)), None)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table's rows, or those of the given batches. A table never written is empty."""
@@ -65,31 +71,44 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).load(paths, self.file_format)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, all or none, unless a write with this tag has already finished."""
-        self._write(rows, "added", tag)
+    def append(self, rows: DataFrame, tag: str | None = None, **options: str) -> None:
+        """Add rows, all or none, unless a write with this tag has already finished. The writer takes ``options``."""
+        self._write(rows, "added", tag, **options)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, "full", tag)
 
+    def clear(self) -> None:
+        """Empty the table, so that any earlier piece of work can be done again."""
+        self._write(self.read(batches=[]), "empty", None)
+
     def next_number(self) -> int:
         """The number that the next write will take."""
         return max((batch.number for batch in self._attempts()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        if tag is not None and self.has(tag):
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, **options: str) -> None:
+        if self.find(tag):
             return
-        path = f"{self.folder}/{self.next_number():010d}.{kind}.{_folder_safe(tag or uuid.uuid4().hex)}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, self.file_format)
+        path = f"{self.folder}/{self.next_number():010d}.{kind}.{self._tag_name(tag) if tag else uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)))
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, self.file_format, **options)
+
+    def _tag_name(self, tag: str) -> str:
+        """A tag as it stands in folder names: escaped, and marked with the last time that the table was emptied."""
+        table = self.follows or self
+        emptied = [batch.number for batch in table._attempts() if batch.kind == "empty" and table._is_finished(batch)]
+        return quote(tag, safe="").replace("%", "+") + (f"@{emptied[-1]}" if emptied else "")
 
     def _attempts(self) -> list[Batch]:
         names = filter(None, map(_BATCH_NAME.fullmatch, filesystem.list_names(self.spark, self.folder)))
-        return [Batch(f"{self.folder}/{name[0]}", int(name[1]), name[2] == "full", name[3]) for name in names]
+        return [Batch(f"{self.folder}/{name[0]}", int(name[1]), name[2], name[3]) for name in names]
 
     def _is_finished(self, batch: Batch) -> bool:
-        return filesystem.exists(self.spark, f"{batch.path}/_SUCCESS")
+        if batch.path not in self._finished and filesystem.exists(self.spark, f"{batch.path}/_SUCCESS"):
+            self._finished.add(batch.path)
+        return batch.path in self._finished
 
 
 class KeyedTable:
@@ -107,9 +126,12 @@ class KeyedTable:
         self._keys = list(keys)
         self._order = [*precedence, "version DESC", "removed DESC"]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose key columns match a row of ``among``, if that is given."""
-        changes = self._changes.read()
+    def read(self, among: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows; only those whose key columns match a row of ``among``, if that is given.
+
+        ``where`` reaches the scan. Once it holds for a row of some key, it must hold for all later ones of that key.
+        """
+        changes = self._changes.read().where(where)
         if among is not None:
             changes = join_nulls_equal(changes, among, among.columns, "left_semi")
         return self._winners(changes).drop("version", "removed")
@@ -139,10 +161,9 @@ class Store:
         self.segments = self.table("segments", schemas.SEGMENTS)
         self.airports = self.table("airports", schemas.AIRPORTS)
         self.cities = self.table("cities", schemas.CITIES)
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE)
-        self.outcomes = self.table("outcomes", schemas.OUTCOMES)
-        self.long_answers = self.table("long_answers", schemas.ANSWER_ITEMS)
-        self.responses = self.lines("responses")
+        self.quarantine = Table(spark, f"{self.root}/quarantine", schemas.QUARANTINE, follows=self.segments)
+        self.outcomes = Table(spark, f"{self.root}/outcomes", schemas.OUTCOMES, follows=self.segments)
+        self.responses = Table(spark, f"{self.root}/responses", "value STRING", "text", follows=self.segments)
         self.exports = self.lines("exports")
 
     def table(self, name: str, schema: str) -> Table:
@@ -162,7 +183,3 @@ class Store:
         table = self.table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
         table.replace(rows)
         return table.read()
-
-
-def _folder_safe(tag: str) -> str:
-    return quote(tag, safe="").replace("%", "+")

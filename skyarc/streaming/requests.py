@@ -24,7 +24,7 @@ def serve_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame,
     """Store flights and answer reads as lines arrive, which they must do in ``seq`` order from batch to batch."""
 
     def write(batch: DataFrame, tag: str) -> None:
-        if not runner.store.segments.has(tag):
+        if not runner.store.segments.find(tag):
             run_requests(runner.store, check_requests(batch, airports, cities), airports, cities, tag)
 
     return runner.start("serve", lines, write)

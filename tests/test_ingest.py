@@ -29,7 +29,7 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(awkward, stor
     itineraries, airports = awkward.frame("itineraries"), awkward.frame("airports")
     loading.load_itineraries(store, itineraries.where("seq < 6100"), airports)
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(loading, "store_flights", None)
+        patch.setattr(loading, "store_legs", None)
         loading.load_itineraries(store, itineraries, airports)
 
     loading.load_itineraries(store, itineraries, airports)
@@ -46,6 +46,38 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(awkward, stor
     assert_same_rows(rows_of(store.quarantine.read()), quarantined)
 
 
+@pytest.mark.parametrize("taken", [[7], [2**63 - 1, -(2**63), -(2**63) + 2, 0], [2**63 - 5], [-3]])
+def test_new_ids_are_dense_and_unused_wherever_the_stored_ones_lie(awkward, store, taken):
+    ids = ", ".join(f"{value}L" for value in taken)
+    leg = awkward.frame("segments").limit(1).drop("segment_id")
+    store.segments.replace(leg.selectExpr("*", f"explode(array({ids})) AS segment_id"))
+    for _ in range(2):
+        loading.store_legs(store, awkward.frame("segments").drop("segment_id").limit(4).repartition(3))
+    stored = sorted(row.segment_id for row in store.segments.read().collect())
+    assert len(set(stored)) == len(stored) == len(taken) + 8
+    assert taken != [7] or stored == list(range(7, 16))
+
+
+def test_a_second_merge_into_a_named_store_changes_nothing(awkward, store):
+    first, second = (rows_of(jobs.append_segments(store.spark, str(awkward.folder), store.root)) for _ in range(2))
+    assert_same_rows(second, first)
+    assert store.segments.read().count() == len(first)
+
+
+def test_reconciling_finds_each_kind_of_damage(awkward, store):
+    itineraries, airports = awkward.frame("itineraries"), awkward.frame("airports")
+    loading.load_itineraries(store, itineraries, airports)
+    loaded = store.segments.read()
+    lost, cut, doubled = (row.seq for row in loaded.where("flight_id = 7 AND leg_no = 1").take(3))
+    damaged = loaded.where(f"seq != {lost} AND (seq != {cut} OR leg_no = 0)").union(loaded.where(f"seq = {doubled}"))
+
+    report = {row.seq: row[2:] for row in maintenance.reconcile(itineraries, damaged, airports).collect()}
+
+    expected = [("pending", 0, 2, 0), ("partial", 1, 1, 0), ("conflict", 2, 0, 2)]
+    assert [report.pop(seq) for seq in (lost, cut, doubled)] == expected
+    assert {status for status, *_ in report.values()} == {"stored", "rejected", "empty"}
+
+
 def test_initialise_needs_no_table_and_can_be_repeated(store):
     assert [loading.initialise(store), loading.initialise(store)] == ['{"status":"OK"}'] * 2
     assert store.segments.read().isEmpty()
