@@ -8,7 +8,7 @@ compared: the other candidates, and whatever a crowded part of the forest may ha
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from skyarc.llm.shingles import shingle_set, sketch
 from skyarc.operators.components import connected_components, with_component
 from skyarc.operators.relational import summarise
 from skyarc.plans.limits import spread
-from skyarc.plans.staging import Staged, lookup, stage
+from skyarc.plans.staging import Staged, stage
 
 _TILE_DOCUMENTS = 256
 
@@ -83,27 +83,33 @@ def _components(documents: DataFrame, sketches: DataFrame, likeness: Likeness) -
 
     forest = grow_forest(distinct, likeness.region_size)
     texts = documents.select("doc_id", "text").join(forest.involved, "doc_id", "left_semi")
-    sets = stage(texts.select("doc_id", shingle_set(text_of(), likeness.shingle_words).alias("shingles")))
+    sets = stage(texts.select("doc_id", shingle_set(text_of(), likeness.shingle_words).alias("shingles"))).frame
 
     components = connected_components(copies.union(_confirmed(forest.candidates.where("best"), sets, likeness)))
 
-    undecided = stage(_across(forest.candidates.where("NOT best"), components))
-    links = _confirmed(undecided.frame, sets, likeness)
+    others = _with_components(forest.candidates.where("NOT best"), components, "partner")
+    links = _confirmed(others.where("component != other_component"), sets, likeness)
     links = stage(links.union(_links_within_crowds(forest.crowds, sets, components, likeness)))
     return connected_components(components.frame.union(links.frame)) if links.rows else components
 
 
-def _confirmed(pairs: DataFrame, sets: Staged, likeness: Likeness) -> DataFrame:
-    """The pairs (``doc_id, partner``) whose full sets are alike. Any number of them may have one partner."""
-    partners = replace(sets, frame=sets.frame.toDF("partner", "other_shingles"))
-    both = join_salted(pairs.select("doc_id", "partner"), partners, "partner").join(sets.lookup, "doc_id")
+def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs (``doc_id, partner``) whose full sets are alike.
+
+    The pairs of one partner are dealt into tiles, and only the sets that a tile needs are sent to it, once each.
+    """
+    pairs = stage(pairs.select("doc_id", "partner"))
+    tilings = pairs.lookup_of(summarise(pairs.frame, ["partner"], tiles=_tiles_for("count(1)")))
+    tiled = pairs.frame.join(tilings, "partner").selectExpr("doc_id", "partner", "pmod(xxhash64(doc_id), tiles) AS tile")
+    own = sets.join(pairs.lookup_of(tiled), "doc_id")
+    theirs = sets.toDF("partner", "other_shingles").join(pairs.lookup_of(tiled.drop("doc_id").distinct()), "partner")
+    both = own.join(theirs, ["partner", "tile"])
     sized = both.selectExpr("*", "size(shingles) AS size", "size(other_shingles) AS other_size")
     return sized.where(likeness.holds("size(array_intersect(shingles, other_shingles))")).select("doc_id", "partner")
 
 
-def _across(pairs: DataFrame, components: Staged) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    return _with_components(pairs, components, "partner").where("component != other_component")
+def _tiles_for(documents: str) -> str:
+    return f"ceil({documents} / {_TILE_DOCUMENTS})"
 
 
 def _with_components(rows: DataFrame, components: Staged, other: str) -> DataFrame:
@@ -112,32 +118,34 @@ def _with_components(rows: DataFrame, components: Staged, other: str) -> DataFra
     return with_component(rows, components, "doc_id")
 
 
-def _links_within_crowds(crowds: DataFrame, sets: Staged, components: Staged, likeness: Likeness) -> DataFrame:
+def _links_within_crowds(crowds: DataFrame, sets: DataFrame, components: Staged, likeness: Likeness) -> DataFrame:
     """Every pair of components that a link between two members of one crowd joins. This step is exact.
 
     Such a link has an end outside the pivot's component, a *stray*. Strays that could still reach the threshold are
-    compared with their crowd, one tile of it at a time.
+    compared with their crowd, in tiles that are bounded on both sides.
     """
     placed = _with_components(crowds, components, "pivot")
-    placed = stage(placed.selectExpr("pivot", "doc_id", "component", "component != other_component AS stray")).frame
-    divided = placed.join(lookup(placed.where("stray").select("pivot").distinct()), "pivot")
-    contenders = _contenders(sets.frame.join(divided.select("doc_id", "component").distinct(), "doc_id"), likeness)
-    members = stage(divided.select("pivot", "doc_id", "stray").join(contenders, "doc_id")).frame
-
-    tilings = summarise(members, ["pivot"], tiles=f"ceil(count(1) / {_TILE_DOCUMENTS})", strays="count_if(stray)")
-    members = members.join(lookup(tilings.where("strays > 0")), "pivot")
+    placed = stage(placed.selectExpr("pivot", "doc_id", "component", "component != other_component AS stray"))
+    divided = placed.frame.join(placed.lookup_of(placed.frame.where("stray").select("pivot").distinct()), "pivot")
+    unsettled = sets.join(placed.lookup_of(divided.select("doc_id", "component").distinct()), "doc_id")
+    members = stage(_contenders(unsettled, likeness).join(placed.lookup_of(divided.drop("component")), "doc_id")).frame
+
+    tilings = summarise(members, ["pivot"], rows=_tiles_for("count_if(stray)"), columns=_tiles_for("count(1)"))
+    members = members.join(placed.lookup_of(tilings.where("rows > 0")), "pivot")
+    tile, compared = ["pivot", "row", "column"], ["component", "size", "shingles"]
     strays = members.where("stray").selectExpr(
-        "pivot", "explode(sequence(0, tiles - 1)) AS tile", "component", "size", "shingles"
+        "pivot", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column", *compared
     )
-    tiles = members.selectExpr(
+    everyone = members.selectExpr(
         "pivot",
-        "pmod(xxhash64(doc_id), tiles) AS tile",
+        "explode(sequence(0, rows - 1)) AS row",
+        "pmod(xxhash64(doc_id), columns) AS column",
         "stray",
-        *(f"{name} AS other_{name}" for name in ("component", "size", "shingles")),
+        *(f"{name} AS other_{name}" for name in compared),
     )
     linked = (
-        spread(strays, "pivot", "tile")
-        .join(spread(tiles, "pivot", "tile"), ["pivot", "tile"])
+        spread(strays, *tile)
+        .join(spread(everyone, *tile), tile)
         .where("NOT stray OR component < other_component")
         .where(likeness.holds("least(size(shingles), size(other_shingles))"))
         .where(likeness.holds("size(array_intersect(shingles, other_shingles))"))
