@@ -16,7 +16,7 @@ from skyarc.session import build_session
 from skyarc.sources.store import Store
 from skyarc.sources.tables import MissingInputError, read_table
 from skyarc.streaming.requests import serve_requests
-from skyarc.streaming.runner import StreamRunner
+from skyarc.streaming.runner import StreamRunner, arriving
 
 
 def init(args: argparse.Namespace) -> None:
@@ -48,9 +48,9 @@ def answer(args: argparse.Namespace) -> None:
 
 
 def serve(args: argparse.Namespace) -> None:
-    """Answer the request log that arrives in a folder as Parquet files."""
+    """Answer the request log that arrives in a folder as Parquet files, one after another in seq order."""
     store, airports, cities = _open(args.store)
-    lines = store.spark.readStream.schema(schemas.REQUEST_LOG).parquet(args.inbox)
+    lines = arriving(store.spark, schemas.REQUEST_LOG, args.inbox)
     serve_requests(StreamRunner(store, args.interval), lines, airports, cities).awaitTermination()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,5 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:
     """Call every branch on its own thread, so that their Spark jobs overlap, and return the results in order."""
     with ThreadPoolExecutor(len(branches)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(branch)) for branch in branches]
         return [future.result() for future in futures]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.skyarc.broadcastBytes"
 TASK_ROWS = "spark.skyarc.taskRows"
+BATCH_BYTES = "spark.skyarc.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -19,6 +20,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes in one batch; the rest waits for the next."""
+    return int(spark.conf.get(BATCH_BYTES, str(parallelism(spark) * (128 << 20))))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in this machine's own JVM."""
     master = spark.sparkContext.master

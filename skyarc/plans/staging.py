@@ -11,6 +11,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyarc.plans.limits import broadcast_bytes, is_local
+from skyarc.sources import filesystem
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STEPS_PER_TABLE = 4
 _OBSERVATION_TIMEOUT_S = 60
 _setup_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,7 @@ def stage(rows: DataFrame, *, as_table: bool = False, **aggregates: str) -> Stag
         frame = spark.read.schema(rows.schema).parquet(folder)
     else:
         frame = watched.checkpoint()
+        _remember(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
     observed = _delivered(observation) or frame.agg(*columns).first().asDict()
     return Staged(frame, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
 
@@ -88,7 +94,25 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared checkpoint folder, which every executor can read and write."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _remember(f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the staged frames and scratch folders made in this block when it ends. They must not outlive it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            filesystem.discard(spark, path)
+
+
+def _remember(path: str) -> str:
+    _made_in_scope.get([]).append(path)
+    return path
 
 
 def _delivered(observation: Observation) -> dict[str, Any]:

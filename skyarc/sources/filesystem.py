@@ -37,12 +37,6 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return status.getPath().depth() - status.isFile()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def discard(spark: SparkSession, own_path: str) -> None:
     """Remove a working file or folder. Only for one that the caller has itself created in this run."""
     filesystem, location = _resolve(spark, own_path)

@@ -11,7 +11,7 @@ from skyarc.operators.places import with_airport_path, with_route
 from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import LEG, ROUTE
 from skyarc.search.crossings import index_flights
-from skyarc.streaming.runner import StreamRunner
+from skyarc.streaming.runner import StreamRunner, arriving
 
 
 class LatestItineraries:
@@ -58,7 +58,7 @@ class DistinctLegs:
     def start(self, itineraries: DataFrame) -> list[StreamingQuery]:
         """Start or resume both streams."""
         validation = self._runner.start("valid_legs", itineraries, self._hand_over)
-        legs = itineraries.sparkSession.readStream.schema(self._SCHEMA).parquet(f"{self._valid_legs}/*.parquet")
+        legs = arriving(itineraries.sparkSession, self._SCHEMA, f"{self._valid_legs}/*.parquet")
         return [validation, self._runner.start("distinct_legs", legs.dropDuplicates(), self.table.append)]
 
     def _hand_over(self, batch: DataFrame, _tag: str) -> None:

@@ -1,13 +1,17 @@
-"""Backfill each stream from a table of a data folder into a fresh store, and read the table that it keeps.
+"""Backfill each stream from a table of a data folder into a store, and read the table that it keeps.
 
-The input arrives in several deliveries, and the stream is stopped and resumed between them.
+The input arrives in several deliveries, and the stream is stopped and resumed between them. The store is a new one
+or that at ``store_dir``, where a job that has run before takes up only the rows with a later ``seq``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyarc.sources.store import Store
+from skyarc.schemas import TABLES
+from skyarc.sources.store import Store, Table
 from skyarc.sources.tables import read_table, read_tables
 from skyarc.streaming.itineraries import CrossingAlerts, DistinctLegs, LatestItineraries
 from skyarc.streaming.requests import ingest_requests, serve_requests
@@ -15,70 +19,70 @@ from skyarc.streaming.runner import LiveTable, StreamRunner, backfill
 from skyarc.streaming.segments import CityOverflights, DepartureBoard, FlightTrips, HourlyMovements, Stopovers
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply flight requests to the segment table as they arrive."""
     log, airports = read_tables(spark, data_dir, "request_log", "airports")
-    runner = _fresh_runner(spark)
-    backfill(log, lambda lines: ingest_requests(runner, lines, airports))
+    runner = StreamRunner(Store(spark, store_dir))
+    backfill(log, _inbox(runner, "ingest", "request_log"), lambda lines: ingest_requests(runner, lines, airports))
     return runner.store.segments.read().selectExpr("seq", "leg_no", "* EXCEPT (seq, leg_no)")
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answer_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Serve the request log live, and list each line's status, answer size and stored segments."""
     log, airports, cities = read_tables(spark, data_dir, "request_log", "airports", "cities")
-    runner = _fresh_runner(spark)
-    backfill(log, lambda lines: serve_requests(runner, lines, airports, cities))
+    runner = StreamRunner(Store(spark, store_dir))
+    backfill(log, _inbox(runner, "serve", "request_log"), lambda lines: serve_requests(runner, lines, airports, cities))
     return runner.store.outcomes.read()
 
 
-def stream_latest_itinerary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_itinerary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each flight's most recently filed valid itinerary."""
-    itineraries, airports = read_tables(spark, data_dir, "itineraries", "airports")
-    return _backfilled(LatestItineraries(_fresh_runner(spark), airports), itineraries)
+    return _backfilled(LatestItineraries, Store(spark, store_dir), data_dir, "itineraries", "airports")
 
 
-def stream_distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_legs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pass each valid leg on once, although requests are delivered again and flights are sent twice."""
-    itineraries, airports = read_tables(spark, data_dir, "itineraries", "airports")
-    return _backfilled(DistinctLegs(_fresh_runner(spark), airports), itineraries)
+    return _backfilled(DistinctLegs, Store(spark, store_dir), data_dir, "itineraries", "airports")
 
 
-def stream_crossing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crossing_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a newly filed leg touches the path of a watched flight."""
-    itineraries, *watch = read_tables(spark, data_dir, "itineraries", "crossing_probes", "segments", "airports")
-    return _backfilled(CrossingAlerts(_fresh_runner(spark), *watch), itineraries)
+    watch = ["crossing_probes", "segments", "airports"]
+    return _backfilled(CrossingAlerts, Store(spark, store_dir), data_dir, "itineraries", *watch)
 
 
-def stream_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_movements(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep hourly takeoff and landing counts per airport, late segments included."""
-    return _backfilled(HourlyMovements(_fresh_runner(spark)), read_table(spark, data_dir, "segments"))
+    return _backfilled(HourlyMovements, Store(spark, store_dir), data_dir, "segments")
 
 
-def stream_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_departure_board(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep every airport's ten latest departures."""
-    return _backfilled(DepartureBoard(_fresh_runner(spark)), read_table(spark, data_dir, "segments"))
+    return _backfilled(DepartureBoard, Store(spark, store_dir), data_dir, "segments")
 
 
-def stream_city_overflights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_overflights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep monthly counts of the passes within 25 km of each city."""
-    segments, airports, cities = read_tables(spark, data_dir, "segments", "airports", "cities")
-    return _backfilled(CityOverflights(_fresh_runner(spark), airports, cities), segments)
+    return _backfilled(CityOverflights, Store(spark, store_dir), data_dir, "segments", "airports", "cities")
 
 
-def stream_flight_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flight_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split the legs under each flight id into trips that lie more than six hours apart."""
-    return _backfilled(FlightTrips(_fresh_runner(spark)), read_table(spark, data_dir, "segments"))
+    return _backfilled(FlightTrips, Store(spark, store_dir), data_dir, "segments")
 
 
-def stream_stopovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stopovers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Match landings with takeoffs, to see which aircraft flew on within six hours."""
-    return _backfilled(Stopovers(_fresh_runner(spark)), read_table(spark, data_dir, "segments"))
+    return _backfilled(Stopovers, Store(spark, store_dir), data_dir, "segments")
 
 
-def _fresh_runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(Store(spark))
+def _backfilled(kind: Callable[..., LiveTable], store: Store, data_dir: str, source: str, *still: str) -> DataFrame:
+    """Feed the table ``source`` to a live table that is built from the ``still`` ones."""
+    runner = StreamRunner(store)
+    live = kind(runner, *read_tables(store.spark, data_dir, *still))
+    backfill(read_table(store.spark, data_dir, source), _inbox(runner, kind.__name__, source), live.start)
+    return live.table.read()
 
 
-def _backfilled(live: LiveTable, source: DataFrame) -> DataFrame:
-    backfill(source, live.start)
-    return live.table.read()
+def _inbox(runner: StreamRunner, stream: str, source: str) -> Table:
+    return runner.store.table(f"deliveries/{stream}", TABLES[source])

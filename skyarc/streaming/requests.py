@@ -17,7 +17,7 @@ def ingest_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame)
     def write(batch: DataFrame, tag: str) -> None:
         load_requests(runner.store, check_requests(batch, airports), tag)
 
-    return runner.start("ingest", lines, write)
+    return runner.start("ingest", lines, write, staged=False)
 
 
 def serve_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame, cities: DataFrame) -> StreamingQuery:
@@ -27,4 +27,4 @@ def serve_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame,
         if not runner.store.segments.find(tag):
             run_requests(runner.store, check_requests(batch, airports, cities), airports, cities, tag)
 
-    return runner.start("serve", lines, write)
+    return runner.start("serve", lines, write, staged=False)

@@ -6,14 +6,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyarc.plans.staging import scratch_folder, stage
+from skyarc.plans.limits import batch_bytes
+from skyarc.plans.staging import stage, staging_scope
+from skyarc.sources import filesystem
+from skyarc.sources.line_files import in_file_order
 from skyarc.sources.store import KeyedTable, Store, Table
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# Streams accept rows however late, so their state outgrows the heap. A session's own choices come first.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable(Protocol):
@@ -37,18 +47,27 @@ class StreamRunner:
     interval: str | None = None
 
     def start(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], output_mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        write: Callable[[DataFrame, str], None],
+        output_mode: str = "append",
+        staged: bool = True,
     ) -> StreamingQuery:
         """Start the stream called ``name``, or resume it from its saved progress.
 
         ``write(batch, tag)`` must pass the tag to every table it writes. A batch replayed after a failure has the
-        same tag, so the tables that already hold it skip it.
+        same tag, so the tables that already hold it skip it. Whatever a batch stages is removed when it ends. A batch
+        need not be ``staged`` if the stream has no state and ``write`` reads it once.
         """
+        for setting, value in _STATE_SETTINGS.items():
+            rows.sparkSession.conf.set(setting, rows.sparkSession.conf.get(setting, value))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            # Staging runs the batch exactly once, as stateful operators need, however often it is read or skipped.
-            write(stage(batch).frame, f"{query_id}-{batch_id}")
+            with staging_scope(batch.sparkSession):
+                # Staging runs the batch exactly once, as stateful operators need, however often it is read or skipped.
+                write(stage(batch).frame if staged else batch, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
@@ -63,17 +82,43 @@ class StreamRunner:
         return query
 
 
-def backfill(table: DataFrame, consume: Callable[[DataFrame], object], deliveries: int = 3) -> None:
-    """Send a whole table through a stream, in ``deliveries`` consecutive ranges of ``seq``.
+def arriving(spark: SparkSession, schema: str, folder: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, oldest first, as a stream of batches of bounded size."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
+
+
+def backfill(table: DataFrame, inbox: Table, consume: Callable[[DataFrame], object], deliveries: int = 3) -> None:
+    """Send a whole table through a stream, in consecutive ranges of ``seq``: ``deliveries``, or more to bound each.
 
     ``consume`` is called with the stream after each delivery. It should work off what has arrived and return, so
-    that every delivery after the first resumes from saved progress.
+    that every delivery after the first resumes from saved progress. The ``inbox`` keeps a record of each delivery
+    but not its rows, and a later call sends only the rows beyond the last one.
     """
     spark = table.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    shares = [F.lit(k / deliveries) for k in range(1, deliveries + 1)]
-    ends = table.select(F.percentile_approx("seq", F.array(*shares))).first()[0] or []
-    for end in ends:
-        table.where(F.col("seq") <= end).write.mode("append").parquet(inbox)
-        consume(spark.readStream.schema(table.schema).parquet(inbox))
-        table = table.where(F.col("seq") > end)
+    stream = spark.readStream.schema(inbox.schema).parquet(f"{inbox.folder}/*/*.parquet")
+    if earlier := inbox.batches():
+        consume(stream)
+        table = table.where(F.col("seq") > int(earlier[-1].tag))
+
+    with staging_scope(spark):
+        needed = -(-_estimated_bytes(table) // batch_bytes(spark))
+        if needed > deliveries:
+            # In seq order, each of many deliveries reads only its own row groups.
+            table = stage(in_file_order(table, "seq"), as_table=True).frame
+        for first, last in _seq_ranges(table, max(deliveries, needed)):
+            inbox.append(table.where(F.col("seq").between(first, last)), tag=str(last))
+            consume(stream)
+            for written in filesystem.find_names(spark, inbox.find(str(last)).path, "*.parquet"):
+                filesystem.discard(spark, written)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _seq_ranges(table: DataFrame, count: int) -> list[tuple[int, int]]:
+    """Up to ``count`` adjacent ranges with about equally many rows, which together hold every row."""
+    shares = F.array(*(F.lit(k / count) for k in range(1, count + 1)))
+    ends, first = table.select(F.percentile_approx("seq", shares, max(10_000, 10 * count)), F.min("seq")).first()
+    ends = sorted(set(ends or []))
+    return list(zip([first, *(end + 1 for end in ends)], ends))

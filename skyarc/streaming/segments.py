@@ -14,7 +14,7 @@ from skyarc.operators.latest import NEWEST_FIRST
 from skyarc.operators.ordered import Running, top_rows, with_preceding
 from skyarc.operators.places import index_cities
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.staging import lookup, stage
+from skyarc.plans.staging import stage
 from skyarc.schemas import CITY
 from skyarc.streaming.runner import StreamRunner
 from skyarc.traffic.movements import hourly_counts
@@ -105,8 +105,7 @@ class FlightTrips:
         return self._runner.start("flight_trips", legs, self._write)
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        stored = self.table.read(among=lookup(batch.select("flight_id").distinct()))
-        placed = self._with_merged_start(stack([batch, stored.selectExpr("*", "true AS stored")]))
+        placed = self._with_merged_start(stack([batch, self._within_reach(batch).selectExpr("*", "true AS stored")]))
         trips = summarise(
             placed,
             ["flight_id", "merged_start AS trip_start"],
@@ -118,6 +117,22 @@ class FlightTrips:
         absorbed = placed.where("stored AND trip_start != merged_start").selectExpr(*self._KEY, "true AS removed")
         self.table.upsert(stack([trips.where("changed"), absorbed]), tag)
 
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored trips that new legs may join. The scan skips the files of other times and flight ids."""
+        pause = f"INTERVAL {self._pause_micros} MICROSECONDS"
+        spans = stage(
+            summarise(batch, ["flight_id"], since=f"min(trip_start) - {pause}", until=f"max(trip_end) + {pause}"),
+            first_id="min(flight_id)",
+            last_id="max(flight_id)",
+            earliest="coalesce(unix_micros(min(since)), 0)",
+        )
+        # A trip's end only ever moves later, until the trip is removed by a row without one.
+        recent = F.col("trip_end") >= F.timestamp_micros(F.lit(spans.observed["earliest"]))
+        ids = F.col("flight_id").between(spans.observed["first_id"], spans.observed["last_id"])
+        trips = self.table.read(spans.lookup.select("flight_id"), where=ids & (recent | F.col("removed")))
+        near = trips.join(spans.lookup, "flight_id").where("trip_end >= since AND trip_start <= until")
+        return near.select(batch.columns)
+
     def _with_merged_start(self, trips: DataFrame) -> DataFrame:
         """Add the start of the trip that each one merges into: that of the last one to follow a long pause."""
         pieces = stage(trips)

@@ -1,18 +1,24 @@
 """Streams give the same tables when rows come out of order and a batch is replayed after a crash."""
 
+from concurrent.futures import wait
 from contextlib import suppress
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyarc import schemas
 from skyarc.definitions import definition
+from skyarc.plans import limits
+from skyarc.plans.staging import scratch_folder
+from skyarc.sources import filesystem
 from skyarc.sources.line_files import read_lines
 from skyarc.streaming import itineraries, jobs, segments
-from skyarc.streaming.requests import serve_requests
-from skyarc.streaming.runner import StreamRunner
-from tests.support.compare import assert_same_rows
-from tests.support.data import rows_of
+from skyarc.streaming.requests import ingest_requests, serve_requests
+from skyarc.streaming.runner import StreamRunner, arriving, backfill
+from tests.support.compare import assert_same_rows, without
+from tests.support.data import rows_of, settings
 from tests.support.line_by_line import replay
 
 # The job that defines each table, its source, and the tables that stand still.
@@ -36,7 +42,7 @@ class CrashingRunner(StreamRunner):
 
     crashed: set = field(default_factory=set)
 
-    def start(self, name, rows, write, output_mode="append"):
+    def start(self, name, rows, write, *mode, **options):
         def write_and_crash(batch, tag):
             write(batch, tag)
             self.crashed.add(name)
@@ -44,8 +50,8 @@ class CrashingRunner(StreamRunner):
 
         if name not in self.crashed:
             with suppress(StreamingQueryException):
-                super().start(name, rows, write_and_crash, output_mode)
-        return super().start(name, rows, write, output_mode)
+                super().start(name, rows, write_and_crash, *mode, **options)
+        return super().start(name, rows, write, *mode, **options)
 
 
 def deliver(table, conditions, inbox, consume) -> None:
@@ -81,6 +87,59 @@ def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path
     assert store.quarantine.read().count() == sum(outcome.reason is not None for outcome in outcomes)
 
 
+def test_ingested_requests_are_stored_or_quarantined_once(awkward, store, tmp_path):
+    runner, airports = CrashingRunner(store), awkward.frame("airports")
+
+    halves = ["seq >= 800", "seq < 800"]
+    deliver(
+        awkward.frame("request_log"), halves, tmp_path / "inbox", lambda lines: ingest_requests(runner, lines, airports)
+    )
+
+    outcomes = replay(awkward)
+    legs = [{"seq": outcome.row["seq"], **leg} for outcome in outcomes for leg in outcome.legs]
+    # A load has no city table, so it cannot find a read ambiguous.
+    faulty = [{**each.row, "reason": each.reason} for each in outcomes if each.reason not in (None, "ambiguous_city")]
+    assert runner.crashed
+    assert_same_rows(without(rows_of(store.segments.read()), "segment_id"), legs)
+    assert_same_rows(without(rows_of(store.quarantine.read()), "line_no"), faulty)
+
+
+def test_many_bounded_batches_bring_every_row_and_leave_no_scratch(awkward, store, running_jobs):
+    wait(running_jobs.values())
+    spark, source = store.spark, awkward.frame("segments")
+    live, inbox = segments.FlightTrips(StreamRunner(store)), store.table("inbox", schemas.SEGMENTS)
+    scratch = scratch_folder(spark, "unused").rpartition("/")[0]
+    before, left_over = set(filesystem.list_names(spark, scratch)), []
+
+    def consume(stream):
+        live.start(stream)
+        left_over.append(len(set(filesystem.list_names(spark, scratch)) - before))
+
+    with settings(spark, {limits.BATCH_BYTES: str((awkward.folder / "segments.parquet").stat().st_size // 23)}):
+        backfill(source, inbox, consume)
+
+    # The one folder is the sorted copy of the table, which goes when the last delivery is done.
+    assert len(left_over) >= 20 and set(left_over) == {1}
+    assert set(filesystem.list_names(spark, scratch)) <= before and not list(Path(inbox.folder).rglob("*.parquet"))
+    assert_same_rows(rows_of(live.table.read()), awkward.sql(definition(jobs.stream_flight_trips)).to_pylist())
+
+
+def test_waiting_files_are_taken_in_bounded_batches_with_state_on_disk(awkward, store, tmp_path):
+    awkward.frame("segments").repartition(3).write.parquet(str(tmp_path / "inbox"))
+    with settings(store.spark, {limits.BATCH_BYTES: "1"}):
+        stream = arriving(store.spark, schemas.SEGMENTS, str(tmp_path / "inbox"))
+    batches = segments.HourlyMovements(StreamRunner(store)).start(stream).recentProgress
+    assert len(batches) == 3 and sum(batch.numInputRows for batch in batches) == awkward.frame("segments").count()
+    assert any(metric.startswith("rocksdb") for metric in batches[0].stateOperators[0].customMetrics)
+
+
+def test_a_second_run_on_a_named_store_takes_up_only_the_later_rows(awkward, store, tmp_path):
+    awkward.frame("segments").where("seq < 2000").write.parquet(str(tmp_path / "segments.parquet"))
+    for folder in (tmp_path, awkward.folder, awkward.folder):
+        result = jobs.stream_hourly_movements(store.spark, str(folder), store.root)
+    assert_same_rows(rows_of(result), awkward.sql(definition(jobs.stream_hourly_movements)).to_pylist())
+
+
 def test_a_stream_with_an_interval_keeps_running(awkward, store, tmp_path):
     source, inbox = awkward.frame("segments"), str(tmp_path / "inbox")
     live = segments.HourlyMovements(StreamRunner(store, interval="100 milliseconds"))
