@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from skyarc.functions import times
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.staging import lookup, stage
+from skyarc.plans.staging import stage
 
 # An airport's share of the traffic follows its past with this half-life.
 _HALF_LIFE_DAYS = 180
-# A shorter history cannot tell a trend from noise.
-_MIN_DAYS_FOR_TREND = 28
+# The network has enough departures to be judged by its last few weeks.
+_NETWORK_HALF_LIFE_DAYS = 14
+# The ridge penalty on the trend, in squared days. It halves a trend seen over four weeks, and damps shorter ones more.
+_TREND_PENALTY = 900
 
 
 def forecast_departures(segments: DataFrame, cut: date, days: int = 28) -> DataFrame:
@@ -25,18 +27,18 @@ def forecast_departures(segments: DataFrame, cut: date, days: int = 28) -> DataF
     first_day = f"DATE '{cut.isoformat()}'"
     offset = f"datediff({times.utc_day('takeoff_time')}, {first_day}) AS offset"
     daily = stage(
-        summarise(segments, ["takeoff_location AS iatacode", offset], actual="count(1)"), start="least(min(offset), -1)"
+        summarise(segments, ["takeoff_location AS iatacode", offset], actual="count(1)"), start="least(min(offset), -7)"
     )
     history = daily.frame.where("offset < 0")
     shares = stage(
         summarise(history, ["iatacode"], weight=f"sum(actual * pow(2, offset / {_HALF_LIFE_DAYS}))"),
         total="coalesce(nullif(sum(weight), 0), 1)",
     )
-    predicted = f"coalesce(weight / {shares.observed['total']:.17e} * greatest(level + slope * offset, 0) * rhythm, 0)"
+    predicted = f"weight / {shares.observed['total']:.17e} * greatest(level + slope * offset, 0)"
     return (
         shares.frame.selectExpr("*", f"explode(sequence(0, {days - 1})) AS offset")
         .selectExpr("*", "offset % 7 AS weekday")
-        .join(lookup(_network_model(history, daily.observed["start"])), "weekday", "left")
+        .join(_network_model(history, daily.observed["start"]), "weekday")
         .join(daily.frame, ["iatacode", "offset"], "left")
         .selectExpr(
             "iatacode", f"{first_day} + offset AS day", "coalesce(actual, 0) AS actual", f"{predicted} AS predicted"
@@ -45,16 +47,22 @@ def forecast_departures(segments: DataFrame, cut: date, days: int = 28) -> DataF
 
 
 def _network_model(history: DataFrame, start: int) -> DataFrame:
-    """Per ``weekday``: the network's trend line (``level``, ``slope``) and the weekday's factor (``rhythm``)."""
-    # Whole weeks keep the weekly rhythm out of the trend, and days without a takeoff count as zeros.
-    span = -start // 7 * 7 or -start
-    calendar = history.sparkSession.range(-span, 0).selectExpr("int(id) AS offset", "0L AS actual")
-    slope = "regr_slope(total, offset)" if span >= _MIN_DAYS_FOR_TREND else "0D"
-    totals = stage(
-        summarise(stack([calendar, history.where(f"offset >= {-span}")]), ["offset"], total="sum(actual)"),
-        slope=slope,
-        level=f"avg(total) - {slope} * avg(offset)",
+    """The ``level`` of each ``weekday`` and their common ``slope``, by ridge regression over all days.
+
+    Days without a takeoff count as zeros. Weights halve with age, so a stray date long ago has no pull.
+    """
+    calendar = history.sparkSession.range(start, 0).selectExpr("int(id) AS offset", "0L AS actual")
+    totals = summarise(stack([calendar, history]), ["offset"], total="sum(actual)").selectExpr(
+        "*", f"pow(2, offset / {_NETWORK_HALF_LIFE_DAYS}) AS weight"
+    )
+    weekdays = summarise(
+        totals,
+        ["pmod(offset, 7) AS weekday"],
+        mean_offset="sum(weight * offset) / sum(weight)",
+        mean_total="sum(weight * total) / sum(weight)",
+        squares="sum(weight * offset * offset) - pow(sum(weight * offset), 2) / sum(weight)",
+        products="sum(weight * offset * total) - sum(weight * offset) * sum(weight * total) / sum(weight)",
     )
-    trend = {name: f"{value:.17e}" for name, value in totals.observed.items()}
-    rhythm = f"try_divide(sum(total), sum(greatest({trend['level']} + {trend['slope']} * offset, 0)))"
-    return summarise(totals.frame, ["pmod(offset, 7) AS weekday"], rhythm=rhythm, **trend)
+    fitted = stage(weekdays, slope=f"sum(products) / (sum(squares) + {_TREND_PENALTY})")
+    slope = f"{fitted.observed['slope']:.17e}"
+    return fitted.lookup.selectExpr("weekday", f"mean_total - {slope} * mean_offset AS level", f"{slope} AS slope")

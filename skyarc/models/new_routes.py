@@ -20,16 +20,18 @@ from skyarc.plans.staging import lookup, stage
 _PAIR = ["iatacode", "suggested"]
 _FEATURES = ["ln(size)", "ln(suggested_size)", "closeness", "domestic"]
 # Closeness falls to zero at the edge of the region, and stops rising inside a short hop.
-_REGION_M = 3000e3
 _SHORT_HOP_M = 200e3
 
 
-def suggest_routes(segments: DataFrame, airports: DataFrame, cut: date, k: int = 10) -> DataFrame:
+def suggest_routes(
+    segments: DataFrame, airports: DataFrame, cut: date, k: int = 10, region_km: float = 3000
+) -> DataFrame:
     """For every airport active before ``cut``, the ``k`` likeliest new partners, and whether each was ``flown_later``.
 
     A gravity model, fitted by logistic regression, scores a pair by both airports' traffic and, within a region, by
     their closeness and a shared country. Beyond the region only traffic counts. So an airport's best partners among
-    all airports lie in its region or at the top of the traffic ranking, and no other pair has to be scored.
+    all airports lie in its region or at the top of the traffic ranking, and no other pair has to be scored. The
+    region reaches ``region_km``, and the pairs within it are the examples that the model is fitted on.
     """
     earlier, later = split_at(segments, cut)
     partners = stage(_partners(earlier)).frame
@@ -40,7 +42,7 @@ def suggest_routes(segments: DataFrame, airports: DataFrame, cut: date, k: int =
     # Going this far down the ranking passes the airport itself and all its partners, and still leaves k.
     top_ranks = active.frame.selectExpr("iatacode", f"explode(sequence(1, degree + {k} + 1)) AS rank")
     largest = top_ranks.join(as_suggested, "rank")
-    regional = _regional_pairs(airports.join(active.lookup, "iatacode", "left_semi"))
+    regional = _regional_pairs(airports.join(active.lookup, "iatacode", "left_semi"), region_km * 1000)
     pairs = stage(
         summarise(
             stack([largest.select(*_PAIR), regional, partners]).where("iatacode != suggested"),
@@ -72,11 +74,11 @@ def _partners(segments: DataFrame) -> DataFrame:
     return summarise(ends, _PAIR, segments="count(1)")
 
 
-def _regional_pairs(airports: DataFrame) -> DataFrame:
+def _regional_pairs(airports: DataFrame, region_m: float) -> DataFrame:
     index = PointIndex(positioned(airports, ["iatacode AS suggested", "country AS suggested_country"]))
-    return index.near_points(spread(positioned(airports, ["iatacode", "country"]), "iatacode"), _REGION_M).selectExpr(
+    return index.near_points(spread(positioned(airports, ["iatacode", "country"]), "iatacode"), region_m).selectExpr(
         *_PAIR,
-        f"ln({_REGION_M + _SHORT_HOP_M}D / (distance + {_SHORT_HOP_M}D)) AS closeness",
+        f"ln({region_m + _SHORT_HOP_M}D / (distance + {_SHORT_HOP_M}D)) AS closeness",
         "double(country = suggested_country) AS domestic",
     )
 

@@ -15,7 +15,8 @@ from skyarc.plans.staging import stage
 
 _HOURS = range(24)
 _STARTS = 3
-_MAX_ITERATIONS = 200
+# Every iteration lowers the cost, so k-means ends by converging long before this.
+_MAX_ITERATIONS = 2**31 - 1
 
 
 def departure_profiles(segments: DataFrame, airports: DataFrame, min_departures: int = 20) -> DataFrame:
