@@ -91,16 +91,30 @@ def _passages(runs: DataFrame, crossings: DataFrame, gap_micros: int) -> DataFra
         ) AS (route, share, crossed, crossed_share, quieter)""",
     )
     sides, busy = concurrently(runs.sparkSession, lambda: lookup(sides), lambda: stage(_occupancy(runs, gap_micros)))
-    passages = runs.join(sides, "route").selectExpr("*", f"{_time_at('share')} AS at")
+    slot = _slot(_time_at("share"), gap_micros)
     if busy.is_small:
-        slots = " ".join(f"WHEN crossed_share < {(k + 1) / _STRETCHES}D THEN slots_{k}" for k in range(_STRETCHES))
         passages = (
-            passages.selectExpr("*", f"{_slot('at', gap_micros)} AS slot")
-            .selectExpr("*", "shiftright(slot, 6) AS word")
+            runs.join(sides, "route")
+            .selectExpr("*", f"{_word(slot)} AS word")
             .join(busy.lookup, ["crossed", "word"])
-            .where(f"getbit(CASE {slots} END, int(slot & 63)) = 1")
+            .selectExpr("*", f"{_slots_at('crossed_share')} AS slots")
         )
-    return passages.select("crossing", "quieter", "at", "copies")
+    else:
+        first, last = (_word(_slot(f"{end}(at_a, at_b)", gap_micros)) for end in ("least", "greatest"))
+        passages = runs.selectExpr("*", f"explode(sequence({first}, {last})) AS word")
+        passages = passages.join(_shared_slots(sides, busy.frame), ["route", "word"]).where(f"word = {_word(slot)}")
+    near = passages.where(f"getbit(slots, int({slot} & 63)) = 1")
+    return near.selectExpr("crossing", "quieter", f"{_time_at('share')} AS at", "copies")
+
+
+def _shared_slots(sides: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each side of a crossing with the ``slots`` of each ``word`` in which both routes are occupied there.
+
+    These rows are bounded by the network and the calendar, so runs can be pruned without shuffling their passages.
+    """
+    crossed = sides.join(busy, "crossed").selectExpr(*sides.columns, "word", f"{_slots_at('crossed_share')} AS slots")
+    both = crossed.join(busy.withColumnRenamed("crossed", "route"), ["route", "word"])
+    return both.selectExpr(*sides.columns, "word", f"slots & {_slots_at('share')} AS slots").where("slots != 0")
 
 
 def _occupancy(runs: DataFrame, gap_micros: int) -> DataFrame:
@@ -114,7 +128,15 @@ def _occupancy(runs: DataFrame, gap_micros: int) -> DataFrame:
         .selectExpr("route", "stretch", f"explode(sequence({first}, {last})) AS slot")
     )
     words = {f"slots_{k}": f"bit_or(IF(stretch = {k}, shiftleft(1L, int(slot & 63)), 0))" for k in range(_STRETCHES)}
-    return summarise(slots, ["route AS crossed", "shiftright(slot, 6) AS word"], **words)
+    return summarise(slots, ["route AS crossed", f"{_word('slot')} AS word"], **words)
+
+
+def _slots_at(share: str) -> str:
+    return f"CASE {' '.join(f'WHEN {share} < {(k + 1) / _STRETCHES}D THEN slots_{k}' for k in range(_STRETCHES))} END"
+
+
+def _word(slot: str) -> str:
+    return f"shiftright({slot}, 6)"
 
 
 def _time_at(share: str) -> str:

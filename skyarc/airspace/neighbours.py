@@ -1,7 +1,9 @@
 """Each aircraft's nearest neighbour in a daily picture of the sky.
 
 The sky gets denser as traffic grows, so no fixed search radius stays cheap. Each aircraft first takes a radius of
-its own from its neighbours along a space-filling curve, and then searches a grid whose cells have that size.
+its own from its neighbours along a space-filling curve, and looks at the grid cells of that size around it. While those
+hold too many aircraft it descends level by level: one aircraft of each cell tightens its best distance so far, and a
+cell is dropped if it holds only the seeker's own flight or if its bounding box lies beyond that distance.
 """
 
 from __future__ import annotations
@@ -15,14 +17,20 @@ from skyarc.airspace.positions import positions_at_ticks, with_ticks
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import HERE, POINT, Vector
 from skyarc.operators.ordered import top_rows, window
-from skyarc.operators.relational import summarise
-from skyarc.plans.limits import parallelism
-from skyarc.plans.staging import Staged, stage
+from skyarc.operators.relational import stack, summarise
+from skyarc.plans.limits import parallelism, spread, task_rows
+from skyarc.plans.staging import Staged, lookup, stage
 
 # Aircraft of one owner ignore each other. A segment without a flight id is an owner of its own.
 _OWNER = "struct(flight_id IS NULL AS anonymous, coalesce(flight_id, segment_id) AS id)"
 _CURVE_BITS = 21
-_OTHER = Vector.at("other_")
+# Each level cuts a cell's side in four. The cells of the last are a fraction of a micrometre wide.
+_LAST_LEVEL = 24
+# A cell is opened once it holds this few aircraft, and all are once seekers face this many on average.
+_SMALL_CELL = 32
+_CANDIDATES_PER_SEEKER = 128
+_OTHER, _INDEX = Vector.at("other_"), Vector.at("index_")
+_SEEKER = ["seeker", "owner", *POINT, "best"]
 
 
 def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: int = 12 * times.HOUR) -> DataFrame:
@@ -37,30 +45,99 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     # Aircraft of one owner on one spot share their answer, and only the first of them can be anyone else's.
     alike = [*POINT, "day", "owner"]
     firsts = summarise(sky, alike, segment_id="min(segment_id)")
-    seekers = stage(_with_search_radius(firsts), coarsest="coalesce(min(level), 0)", finest="coalesce(max(level), 0)")
-    targets = _targets(seekers)
-    pairs = _owners_in_reach(seekers.frame, targets).join(targets, ["cell", "day", "other_owner"])
-    distance_m = sphere.rounded(sphere.distance(HERE, _OTHER))
-    answers = summarise(pairs, alike, best=f"min(struct({distance_m} AS distance_m, other_id))")
-    return sky.join(seekers.lookup_of(answers), alike, "left").selectExpr(
+    aircraft = _with_search_radius(firsts).selectExpr("*", "monotonically_increasing_id() AS seeker")
+    aircraft = stage(aircraft, levels="collect_set(level)")
+    answers = aircraft.frame.join(aircraft.lookup_of(_search(aircraft)), "seeker").select(*alike, "best")
+    return sky.join(aircraft.lookup_of(answers), alike, "left").selectExpr(
         "day", "segment_id", "best.other_id AS nearest_segment_id", "best.distance_m"
     )
 
 
-def _targets(seekers: Staged) -> DataFrame:
-    """File the aircraft under their cell on every level in use. Two owners per spot leave one for any seeker."""
-    levels = f"sequence({seekers.observed['coarsest']}, {seekers.observed['finest']})"
-    return (
-        top_rows(seekers.frame.drop("level"), [*POINT, "day"], ["segment_id"], 2)
-        .selectExpr("*", f"explode({levels}) AS level")
-        .selectExpr(
-            "day",
-            f"{_cell(map(_index, HERE))} AS cell",
-            "owner AS other_owner",
-            "segment_id AS other_id",
-            *HERE.named("other_"),
+def _search(aircraft: Staged) -> DataFrame:
+    """The ``best`` distance and neighbour of every ``seeker`` that has one."""
+    # Two owners per spot leave one for any seeker.
+    targets = top_rows(aircraft.frame, [*POINT, "day"], ["segment_id"], 2).selectExpr(
+        "day", "owner AS other_owner", "segment_id AS other_id", *HERE.named("other_")
+    )
+    within_reach = f"bigint(2 * asin(least(reach / 2, 1)) * {sphere.MAX_METRES_PER_RADIAN}D) + 1"
+    seekers = aircraft.frame.selectExpr("*", f"struct({within_reach} AS distance_m, bigint(NULL) AS other_id) AS best")
+    filed = _filed(targets, aircraft.observed["levels"])
+    visits = _cells_in_reach(seekers).join(_boxes(filed), "cell")
+
+    budget = _CANDIDATES_PER_SEEKER * max(aircraft.rows, task_rows(seekers.sparkSession))
+    found = []
+    while True:
+        visited = stage(
+            _bounded(visits), work="sum(IF(large, size, 0))", next="collect_set(IF(large, level + 1, NULL))"
         )
+        tightened = summarise(visited.frame, ["seeker"], best="min(best)")
+        seekers = stage(aircraft.frame.join(aircraft.lookup_of(tightened), "seeker").select(_SEEKER))
+        live = visited.frame.drop("best").join(seekers.lookup, "seeker").where("at_best < best")
+        settled = (visited.observed["work"] or 0) <= budget
+        found += [seekers.frame.select("seeker", "best"), _opened(live if settled else live.where("NOT large"), filed)]
+        if settled:
+            return summarise(stack(found).where("best.other_id IS NOT NULL"), ["seeker"], best="min(best)")
+        filed = _filed(targets, visited.observed["next"])
+        descending = live.where("large").selectExpr(*_SEEKER, "cell AS parent")
+        visits = spread(descending, "seeker").join(lookup(_boxes(filed)), "parent")
+
+
+def _filed(targets: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """The targets under their ``cell`` on each of the ``levels``, with the cell's ``parent`` on the level above."""
+    return targets.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>"))).selectExpr(
+        "*",
+        f"{_cell(_index(axis) for axis in _OTHER)} AS cell",
+        f"{_cell((f'shiftright({_index(axis)}, 2)' for axis in _OTHER), 'level - 1')} AS parent",
+    )
+
+
+def _boxes(filed: DataFrame) -> DataFrame:
+    """Each cell's ``size``, the ``centre`` and ``radius`` of a cap around its aircraft, and three of those.
+
+    ``first`` has the smallest id. If the cell has several owners, ``lowest`` and ``highest`` belong to different ones.
+    """
+    sample = f"struct(other_id, other_owner, {', '.join(_OTHER)})"
+    middle, half = Vector.at("middle_"), Vector(*(f"((max({axis}) - min({axis})) / 2)" for axis in _OTHER))
+    boxes = summarise(
+        filed,
+        ["parent", "cell", "level"],
+        size="count(1)",
+        first=f"min({sample})",
+        lowest=f"min_by({sample}, other_owner)",
+        highest=f"max_by({sample}, other_owner)",
+        half_diagonal=half.length(),
+        **{name: f"(min({axis}) + max({axis})) / 2 + 1e-100" for name, axis in zip(middle, _OTHER)},
+    )
+    chord = f"half_diagonal + abs(1 - {middle.length()})"
+    centre = middle.times(f"1 / {middle.length()}").named("centre_")
+    return boxes.selectExpr("*", *centre, f"2 * asin(least(({chord}) / 2, 1)) + 1e-14 AS radius")
+
+
+def _bounded(visits: DataFrame) -> DataFrame:
+    """For seekers paired with boxes: what a cell could give ``at_best``, and the ``best`` after one try in it."""
+    nearest_m = sphere.rounded(sphere.least_distance_to_cap(HERE, Vector.at("centre_"), "radius"))
+    hopeful = visits.where("lowest.other_owner != owner OR highest.other_owner != owner").selectExpr(
+        "*", f"struct({nearest_m} AS distance_m, first.other_id) AS at_best"
     )
+    foreign = " ".join(f"WHEN {name}.other_owner != owner THEN {name}" for name in ("first", "lowest", "highest"))
+    large = f"size > {_SMALL_CELL} AND level < {_LAST_LEVEL} AS large"
+    return (
+        sphere.fence(hopeful, "at_best")
+        .where("at_best < best")
+        .selectExpr("*", f"inline(array(CASE {foreign} END))")
+        .selectExpr("seeker", "cell", "level", "size", large, "at_best", f"least(best, {_candidate()}) AS best")
+    )
+
+
+def _opened(visits: DataFrame, filed: DataFrame) -> DataFrame:
+    """The aircraft in the visited cells that beat their seeker's best so far."""
+    pairs = visits.select(*_SEEKER, "cell").join(filed, "cell").where("owner != other_owner")
+    measured = sphere.fence(pairs.selectExpr("seeker", "best", f"{_candidate()} AS candidate"), "candidate")
+    return measured.where("candidate < best").selectExpr("seeker", "candidate AS best")
+
+
+def _candidate() -> str:
+    return f"struct({sphere.rounded(sphere.distance(HERE, _OTHER))} AS distance_m, other_id)"
 
 
 def _with_search_radius(sky: DataFrame) -> DataFrame:
@@ -90,30 +167,17 @@ def _with_search_radius(sky: DataFrame) -> DataFrame:
     return rows.selectExpr(*sky.columns, f"{reach} AS reach").selectExpr("*", "int(floor(-log(4, reach))) AS level")
 
 
-def _owners_in_reach(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pair each seeker with the cells and other owners that have aircraft in its reach.
-
-    Meeting an owner as one bounding box lets a seeker pass over any number of its own flight's aircraft at once.
-    """
-    corners = {f"{end}_{axis}": f"{end}(other_{axis})" for end in ("min", "max") for axis in POINT}
-    boxes = summarise(targets, ["cell", "day", "other_owner"], **corners)
-    cells = seekers
-    for axis in POINT:
+def _cells_in_reach(seekers: DataFrame) -> DataFrame:
+    for axis, index in zip(POINT, _INDEX):
         span = f"sequence({_index(f'{axis} - reach')}, {_index(f'{axis} + reach')})"
-        cells = cells.withColumn(f"index_{axis}", F.explode(F.expr(span)))
-    gap = Vector(*(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in POINT))
-    return (
-        cells.selectExpr("*", f"{_cell(Vector.at('index_'))} AS cell")
-        .join(boxes, ["cell", "day"])
-        .where(f"owner != other_owner AND {gap.dot(gap)} <= reach * reach")
-        .select("day", "cell", "other_owner", "owner", *POINT)
-    )
+        seekers = seekers.withColumn(index, F.explode(F.expr(span)))
+    return seekers.selectExpr(*_SEEKER, f"{_cell(_INDEX)} AS cell")
 
 
 def _index(coordinate: str) -> str:
     return f"floor(({coordinate}) * pow(4, level))"
 
 
-def _cell(indices: Iterable[str]) -> str:
-    """A cell's join key. Cells that share one only add candidates, which the distance then rules out."""
-    return f"xxhash64(level, {', '.join(indices)})"
+def _cell(indices: Iterable[str], level: str = "level") -> str:
+    """A cell's join key. Cells of a day that share one only add candidates, which the distance then rules out."""
+    return f"struct(day, xxhash64({level}, {', '.join(indices)}) AS place)"

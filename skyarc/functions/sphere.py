@@ -103,6 +103,18 @@ def distance(p: Vector, q: Vector) -> str:
     return metres(p.angle_to(q), p.z, q.z)
 
 
+def least_distance_to_cap(p: Vector, centre: Vector, radius: str) -> str:
+    """Metres that no point within ``radius`` radians of ``centre`` comes nearer to ``p`` than.
+
+    As a point moves, Andoyer's correction changes at a bounded rate except near the antipode, and never by 70 km.
+    """
+    angle = p.angle_to(centre)
+    cosine = f"cos(least({angle} + {radius}, pi()) / 2)"
+    rate = f"{EQUATORIAL_RADIUS_M / INVERSE_FLATTENING / 2}D * (12 + pi() / {cosine})"
+    slack = f"{EQUATORIAL_RADIUS_M} * {radius} + least({rate} * {radius}, 70000)"
+    return f"greatest({metres(angle, p.z, centre.z)} - ({slack}), 0)"
+
+
 def path_length(p: Vector, q: Vector) -> str:
     """Metres along the path between two points; null if they are antipodal, since no single path joins them."""
     return f"({distance(p, q)} + IF({p.angle_to(q)} < {math.pi - ANTIPODAL}D, 0, NULL))"

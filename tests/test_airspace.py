@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from skyarc import schemas
-from skyarc.airspace import jobs
+from skyarc.airspace import conflicts, jobs, neighbours
 from skyarc.airspace.corridors import discover_corridors
 from tests.support import geometry
 from tests.support.compare import assert_same_rows, without
+from tests.support.data import CRAMPED, settings
 from tests.support.graphs import smallest_connected
 
 
@@ -64,6 +65,49 @@ def test_diversion_gaps_match_dense_sampling(data, found):
         assert sampled_km - 8 <= row["gap_km"] <= sampled_km + 2
 
 
+def test_neighbours_in_distant_clusters_of_one_flight_each(spark, monkeypatch):
+    # Aircraft stand on spots of their own: two far clusters, two antipodal ones, and many flights within a metre.
+    random = np.random.default_rng(0)
+    clusters = [(0, 1, 10, 20, 1), (0, 2, 50, 90, 1), (1, 1, 5, 0, 0.1), (1, 2, -5, 180, 0.1), (2, None, 40, 40, 1e-5)]
+    aircraft = [
+        (day, flight_id, *map(float, random.uniform(-width, width, 2) + (latitude, longitude)))
+        for day, flight_id, latitude, longitude, width in clusters * 300
+    ]
+    airports = [(str(number), None, None, *row[2:]) for number, row in enumerate(aircraft)]
+    segments = spark.createDataFrame([(number, *row[:2]) for number, row in enumerate(aircraft)]).selectExpr(
+        "_1 AS segment_id",
+        "_3 AS flight_id",
+        *(f"string(_1) AS {end}" for end in schemas.LINK),
+        "timestamp_seconds(_2 * 86400) AS takeoff_time",
+        "timestamp_seconds(_2 * 86400 + 50000) AS landing_time",
+    )
+    monkeypatch.setattr(neighbours, "_CANDIDATES_PER_SEEKER", 0)
+    with settings(spark, CRAMPED):
+        found = neighbours.nearest_neighbours(segments, spark.createDataFrame(airports, schemas.AIRPORTS)).collect()
+
+    points = np.array([geometry.point(*row[2:]) for row in aircraft])
+    days, owners = np.array([(day, flight_id or -number) for number, (day, flight_id, *_) in enumerate(aircraft)]).T
+    allowed = (days[:, None] == days) & (owners[:, None] != owners)
+    metres = np.where(allowed, np.rint(geometry.metres(points[:, None], points)), np.inf)
+    assert sorted(row[1:] for row in found) == list(zip(range(len(aircraft)), metres.argmin(1), metres.min(1)))
+
+
+def test_conflicts_are_pruned_alike_with_and_without_broadcasts(awkward, monkeypatch):
+    passages, counts = conflicts._passages, []
+
+    def counted(runs, crossings, gap_micros):
+        kept = passages(runs, crossings, gap_micros)
+        every = crossings.selectExpr("explode(array(route, other_route)) AS route").join(runs, "route")
+        counts.append((kept.count(), every.count()))
+        return kept
+
+    monkeypatch.setattr(conflicts, "_passages", counted)
+    for limits in ({}, CRAMPED):
+        with settings(awkward.spark, limits):
+            jobs.crossing_conflicts(awkward.spark, str(awkward.folder))
+    assert counts[0] == counts[1] and 0 < counts[0][0] < counts[0][1] / 2
+
+
 def test_corridors_are_found_where_routes_run_together_and_not_where_they_cross(spark):
     # Eight routes run west to east near the equator, eight south to north across them, and two go their own way.
     places = {"LONE": (40.0, 100.0), "SOLO": (45.0, 140.0)}
