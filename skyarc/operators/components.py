@@ -1,8 +1,8 @@
 """Connected components of a graph of any size and shape.
 
 The method alternates the large-star step of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014)
-with contracting whatever edges share a partition, which includes their small-star step. The number of passes grows
-with the logarithm of the longest chain, and no task ever holds all edges of a hub.
+with contracting bounded runs of the edges that share a partition, which includes their small-star step. The number of
+passes grows with the logarithm of the longest chain, and no task ever holds all edges of a hub.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyarc.operators.relational import summarise
+from skyarc.plans.limits import task_rows
 from skyarc.plans.staging import Staged, stage_step
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> Staged:
     """Give each node its ``component``, the smallest node connected to it.
 
     ``edges`` has two non-null columns of one orderable type. The result, ``node, component``, leaves out the nodes
-    that are their own component. Edges partitioned so that no component spans two partitions take a single pass.
+    that are their own component. Small partitions that no component reaches beyond take a single pass.
     """
     first, second = edges.columns
     pointers = edges.selectExpr(f"greatest({first}, {second}) AS node", f"least({first}, {second}) AS component")
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> Staged:
         stars = stage_step(step, _contract_partitions(pointers))
         if _is_settled(stars.frame):
             break
-        pointers = _shortcut(stars.frame).repartition("node")
+        pointers = _shortcut(stars.frame).repartition("node").sortWithinPartitions("node")
     return stars
 
 
@@ -57,14 +58,23 @@ def _is_settled(pointers: DataFrame) -> bool:
 
 
 def _contract_partitions(pointers: DataFrame) -> DataFrame:
-    """Replace the edges of each partition by stars that connect the same nodes."""
+    """Replace each bounded run of a partition's edges by stars that connect the same nodes."""
+    limit = task_rows(pointers.sparkSession)
 
-    # Nested, so that it travels with the task and executors need not have this package installed.
+    # Nested, so that they travel with the task and executors need not have this package installed.
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                stars = contract(pa.Table.from_batches(held))
+                # In sorted edges the last node may have more to come, so its pointer goes into the next run.
+                yield stars[:-1]
+                held = [stars[-1:]]
+        if held:
+            yield contract(pa.Table.from_batches(held))
+
+    def contract(table: pa.Table) -> pa.RecordBatch:
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in table.columns]), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
@@ -75,6 +85,6 @@ def _contract_partitions(pointers: DataFrame) -> DataFrame:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         moved = root != np.arange(len(nodes))
-        yield from pa.table([nodes[moved], nodes[root[moved]]], schema=table.schema).to_batches()
+        return pa.record_batch([nodes[moved], nodes[root[moved]]], schema=table.schema)
 
     return pointers.mapInArrow(to_stars, pointers.schema)

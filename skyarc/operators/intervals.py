@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyarc.functions import times
 from skyarc.operators.ordered import Running, with_preceding
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.staging import lookup, stage
+from skyarc.plans.staging import stage
 
 _SLOT = 3 * times.HOUR
 
@@ -32,7 +32,8 @@ def overlap_totals(probes: DataFrame, intervals: DataFrame, among: DataFrame, ke
     """Per ``kept`` value, how many intervals its probes overlap (``overlaps``) and their smallest id (``first_id``).
 
     Both sides run from ``low`` to ``high`` in epoch microseconds. An interval has an ``id``, and its other columns
-    are its keys. A pair counts only if it agrees on the keys that both sides have, and matches a row of ``among``.
+    are its keys. A pair counts only if it agrees on the keys that both sides have, and matches one of the distinct
+    rows of ``among``.
 
     Overlap is two conditions, which no running total can answer. So the intervals are bundled by an instant that
     they all contain. A probe that starts by then overlaps those that start before its end, and a later probe those
@@ -46,17 +47,21 @@ def overlap_totals(probes: DataFrame, intervals: DataFrame, among: DataFrame, ke
     bundles = summarise(anchored, [*keys, "anchor"], size="count(1)", least_id="min(id)", **extremes)
     bundles = stage(bundles.selectExpr("*", "monotonically_increasing_id() AS bundle"))
 
+    slotted = stage(bundles.frame.selectExpr("*", _slots("min_low", "max_high")))
+    asking = probes.selectExpr("*", _slots("low", "high"))
+    on = [*(key for key in keys if key in probes.columns), "slot"]
+    if slotted.is_small:
+        pairs = asking.join(slotted.lookup, on).join(among, among.columns, "left_semi")
+    else:
+        # Many bundles are first filed under all that they may meet, so that the join key is a probe's whole key.
+        filed = slotted.frame.join(among, [column for column in among.columns if column in keys])
+        pairs = asking.join(filed, [*on, *(column for column in among.columns if column not in keys)])
+
     # A bundle that a probe overlaps in full is added up on the spot; only the others are opened.
     in_full = "low < min_high AND max_low < high"
-    meetings = (
-        probes.selectExpr("*", _slots("low", "high"))
-        .join(
-            lookup(bundles.frame.selectExpr("*", _slots("min_low", "max_high"))),
-            [*(key for key in keys if key in probes.columns), "slot"],
-        )
-        .where(f"low < max_high AND min_low < high AND greatest(low, min_low) >= slot * {_SLOT}")
-        .join(among, among.columns, "left_semi")
-        .selectExpr(*kept, "size", "least_id", "low", "high", f"IF({in_full}, NULL, bundle) AS bundle", "anchor")
+    first_met = f"low < max_high AND min_low < high AND greatest(low, min_low) >= slot * {_SLOT}"
+    meetings = pairs.where(first_met).selectExpr(
+        *kept, "size", "least_id", "low", "high", f"IF({in_full}, NULL, bundle) AS bundle", "anchor"
     )
     totals = {"overlaps": "sum(size)", "first_id": "min(least_id)", "anchor": "min(anchor)"}
     met = stage(summarise(meetings, [*kept, "low", "high", "bundle"], **totals))

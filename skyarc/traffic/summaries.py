@@ -9,7 +9,7 @@ from skyarc.functions import sphere, times
 from skyarc.operators.ordered import medians, top_rows
 from skyarc.operators.places import ROUTE_OF_SEGMENT, with_length, with_route
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import stage
+from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import LINK, ROUTE
 
 
@@ -33,7 +33,7 @@ def route_totals(segments: DataFrame, airports: DataFrame) -> DataFrame:
 def flight_totals(segments: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight id, with its ends, legs, time in the air and distance; no distance if a leg has no path."""
     return summarise(
-        with_length(segments.where("flight_id IS NOT NULL"), airports, LINK),
+        _with_link_length(segments, airports).where("flight_id IS NOT NULL"),
         ["flight_id"],
         origin="min_by(takeoff_location, struct(takeoff_time, segment_id))",
         destination="max_by(landing_location, struct(takeoff_time, segment_id))",
@@ -57,7 +57,7 @@ def busiest_destinations(segments: DataFrame, k: int = 5) -> DataFrame:
 
 def flows_between_countries(segments: DataFrame, airports: DataFrame) -> DataFrame:
     """Traffic per ``pair`` of countries, per country of ``origin``, and in ``total``."""
-    flows = with_length(segments, airports, LINK)
+    flows = _with_link_length(segments, airports)
     for end, country in zip(LINK, ("from_country", "to_country")):
         flows = flows.join(airports.selectExpr(f"iatacode AS {end}", f"country AS {country}"), end, "left")
     totals = flows.rollup("from_country", "to_country").agg(
@@ -86,3 +86,8 @@ def monthly_route_changes(segments: DataFrame) -> DataFrame:
         previous_segments="sum(before)",
         status="CASE WHEN sum(before) = 0 THEN 'opened' WHEN sum(now) = 0 THEN 'closed' ELSE 'continued' END",
     )
+
+
+def _with_link_length(segments: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add each segment's ``length``, measured once per link."""
+    return segments.join(lookup(with_length(segments.select(LINK).distinct(), airports, LINK)), LINK, "left")

@@ -66,7 +66,7 @@ def test_latest_as_of_in_any_relation_of_log_order_to_time(spark, chance, time_o
     assert [(row.question, row.rank, row.flight_id) for row in found] == expected
 
 
-def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, chance):
+def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, any_limits, chance):
     def spans(count: int) -> list[tuple]:
         starts = (chance.randrange(-20, 20) * 2**32 + chance.randrange(3) for _ in range(count))
         return [
@@ -87,13 +87,14 @@ def test_overlap_totals_with_lengths_from_a_microsecond_to_days(spark, chance):
     assert sorted(found.collect()) == [(probe, len(ids), min(ids)) for probe, ids in met.items() if ids]
 
 
-def test_components_of_long_chains_and_hubs_spread_over_partitions(spark, chance):
+def test_components_of_long_chains_and_hubs_spread_over_partitions(spark, any_limits, chance):
     nodes = chance.sample(range(-500, 1500), 1500)
     edges = [
         *pairwise(nodes[:700]), *pairwise(nodes[700:1000]), *((10**6, node) for node in nodes[1000:]), (-999, -999)
     ]
     chance.shuffle(edges)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", **small_batches}):
         found = connected_components(spark.createDataFrame(edges, ["first", "second"])).frame.collect()
     expected = smallest_connected([*nodes, 10**6], edges)
     assert sorted(found) == sorted((node, component) for node, component in expected.items() if node != component)
