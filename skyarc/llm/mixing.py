@@ -32,20 +32,23 @@ _RANGES_PER_PARTITION = 8
 class Mixture:
     """A mix of ``slots`` blocks of ``block_size``, shared by the sources in proportion to whole-number ``weights``.
 
-    The null source is the key ``None``. In lowest terms the weights may add up to ``MAX_PERIOD``.
+    The null source is the key ``None``. In lowest terms the weights may add up to ``MAX_PERIOD``. A source that has
+    been gone through ``max_epochs`` times leaves its remaining slots empty.
     """
 
     weights: Mapping[str | None, int]
     slots: int
     block_size: int = 1
+    max_epochs: int | None = None
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture, *, size: Column | None = None, seed: int = 0) -> DataFrame:
     """Schedule documents (``doc_id, source``), adding where each one goes in the mix.
 
-    The added columns are ``epoch``, ``block``, its ``release``, ``deadline`` and ``slot``, the document's ``position``
-    in the mix, and whether it is ``selected``. A source with more than its share keeps its surplus rows, unselected
-    and scheduled beyond the end. A source with less is gone through again, with one row per document and ``epoch``.
+    The added columns are the source's ``target_share``, the ``epoch``, the ``block`` with its ``release``, ``deadline``
+    and ``slot``, the document's ``position`` in the mix, and whether it is ``selected``. A source with more than its
+    share keeps its surplus rows, unselected and scheduled beyond the end. A source with less is gone through again,
+    with one row per document and epoch.
 
     Blocks and positions count documents, or the units of ``size`` (such as tokens). A document is never cut: it
     belongs to the block in which it starts. A null size or one below 1 counts as 1.
@@ -73,6 +76,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture, *, size: Column | None =
     # The timetable holds MAX_PERIOD slots at most.
     queued = join_nulls_equal(_queued(documents, size, seed), F.broadcast(timetable), ["source"], "left")
     last_epoch = f"greatest(0, (blocks * {block_size} - 1 - offset) DIV total)"
+    if mixture.max_epochs:
+        last_epoch = f"least({last_epoch}, {mixture.max_epochs - 1})"
     scheduled = (
         queued.selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
         .withColumn("offset", F.expr("offset + epoch * total"))
@@ -86,10 +91,11 @@ def mix_sources(documents: DataFrame, mixture: Mixture, *, size: Column | None =
         .selectExpr(
             "*",
             f"slot * {block_size} + offset % {block_size} AS position",
+            f"coalesce(weight / {period}, 0) AS target_share",
             "coalesce(block < blocks, false) AS selected",
         )
     )
-    return unpacked(scheduled, "epoch", "block", "release", "deadline", "slot", "position", "selected")
+    return unpacked(scheduled, "target_share", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture, *, size: Column | None = None, seed: int = 0) -> DataFrame:
@@ -103,7 +109,7 @@ def balanced_mixture(documents: DataFrame, *, fraction: float = 0.8, resolution:
     """The most even mix of about ``fraction`` of the documents that needs no document twice.
 
     Small sources give all they have and the others give equal numbers (Chung et al., "UniMax", 2023). Shares are
-    rounded down to about ``1 / resolution``; only a source smaller than that is repeated, to reach it.
+    rounded down to about ``1 / resolution``; a source smaller than that gets this share and runs out early.
     """
     sizes = documents.groupBy("source").count().orderBy("count", "source").take(MAX_PERIOD + 1)
     if len(sizes) > MAX_PERIOD:
@@ -115,7 +121,7 @@ def balanced_mixture(documents: DataFrame, *, fraction: float = 0.8, resolution:
         quota = min(count, budget // (len(sizes) - place))
         weights[source] = max(1, quota // unit)
         budget -= quota
-    return Mixture(weights, slots=unit * sum(weights.values()))
+    return Mixture(weights, slots=unit * sum(weights.values()), max_epochs=1)
 
 
 def _queued(documents: DataFrame, size: Column | None, seed: int) -> DataFrame:

@@ -68,10 +68,15 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(documents):
 
 
 def test_a_balanced_mix_takes_small_sources_whole(documents):
-    expected = Mixture({"code": 3, "spam": 10, None: 25, "books": 55, "web": 56}, slots=149)
+    expected = Mixture({"code": 3, "spam": 10, None: 25, "books": 55, "web": 56}, slots=149, max_epochs=1)
     assert balanced_mixture(documents, fraction=0.3) == expected
 
 
+def test_a_source_below_the_resolution_is_neither_lost_nor_repeated(documents):
+    mix = mixed_documents(documents, balanced_mixture(documents, resolution=20)).collect()
+    assert len({row.doc_id for row in mix}) == len(mix) and sum(row.source == "code" for row in mix) == SIZES["code"]
+
+
 def test_null_and_repeated_ids_and_a_missing_source(spark):
     rows = table(spark, [(None, "a"), (None, "a"), (1, "a"), (1, "a")], "doc_id bigint, source string")
     scheduled = mix_sources(rows, Mixture({"a": 1, "absent": 1}, slots=8))
