@@ -1,7 +1,11 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with their own columns.
+documents with their own columns, extra ones of any name included, and an empty table stays empty.
+
+Texts of any length count whole. A null or empty text is dropped by the first stage; given to a later one, it is the
+empty text, which resembles nothing and has no tokens. A null language is predicted, a null source is a source of its
+own, and a null id loses against any other. Of repeated rows, or of equal texts under one id, deduplication keeps one.
 """
 
 from __future__ import annotations
@@ -33,7 +37,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as four fifths of the documents allow, and drop the surplus."""
+    """Interleave the sources as evenly as four fifths of the documents allow, and drop the surplus.
+
+    Every file written from the result is a stretch of the mix, and so has the target shares by itself.
+    """
     return mixed_documents(docs, balanced_mixture(docs))
 
 
