@@ -42,7 +42,7 @@ def to_fixed_point(vector: Column, scale: int) -> Column:
 def top_matches(
     queries: DataFrame, vectors: DataFrame, k: int = 10, *, shard_rows: int = 8192, block_rows: int = 1024
 ) -> DataFrame:
-    """For each query, the ``k`` vectors of another id with the highest inner product: ``query_id, rank, vec_id, score``.
+    """Each query's ``k`` highest inner products with vectors of other ids, as ``query_id, rank, vec_id, score``.
 
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers. Ranks count from 1 and ties go to the smaller
     id. ``shard_rows`` and ``block_rows`` bound a task's memory and do not change the result.

@@ -1,5 +1,6 @@
 """The search returns what scoring every vector returns."""
 
+from operator import mul
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def exhaustive(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(found)
 
@@ -28,8 +29,9 @@ def test_results_are_exact_with_ties_and_odd_vectors(spark, tiling):
     usable = list(enumerate(vectors))
     unusable = [(900, None), (901, [1, None]), (None, [900] * 8), (902, [2**40])]
     queries = usable[:-6:15] + usable[-6:]
-    frames = (table(spark, rows + rows[:2] + unusable, VECTORS).withColumn("score", F.lit(1)) for rows in (queries, usable))
-    assert sorted(top_matches(*frames, k=5, **tiling).collect()) == exhaustive(queries, usable, 5)
+    asked, stored = (table(spark, rows + rows[:2] + unusable, VECTORS) for rows in (queries, usable))
+    found = top_matches(asked, stored.withColumn("score", F.lit("clash")), k=5, **tiling)
+    assert sorted(found.collect()) == exhaustive(queries, usable, 5)
 
 
 def test_fewer_candidates_than_k_and_none(spark):

@@ -74,7 +74,8 @@ def test_held_out_texts_are_recognised(spark, model):
 
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 3 … 🙂", "日本語", "thing and thouing", "thing and thouing"]
-    documents = table(spark, [(None, text, "old", "clash", "clash") for text in texts], f"{LABELLED}, score string, guess string")
+    rows = [(None, text, "old", "clash", "clash") for text in texts]
+    documents = table(spark, rows, f"{LABELLED}, score string, guess string")
     found = identify_languages(documents, model).collect()
     assert [(row.lang_pred, row.score, row.guess) for row in found[:3]] == [("und", 0, "clash")] * 3
     assert found[3].lang_pred in SYLLABLES

@@ -46,7 +46,8 @@ def test_every_built_in_wording_is_told_from_its_relatives(spark):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", "two words", prose(Random(2), 50_000) + " // Use as\n// you please", "use as you please, twin text here"]
+    long = prose(Random(2), 50_000) + " // Use as\n// you please"
+    texts = [None, "", "two words", long, "use as you please, twin text here"]
     rows = [(number, text, "clash") for number, text in [*enumerate(texts), (4, texts[4]), (None, "use as you please")]]
     wordings = {"free": ["Use as you please."] * 2, "a": ["twin text here"], "b": ["Twin text here", "two words", None]}
     found = find_licenses(table(spark, rows, f"{TEXTS}, words string"), license_templates(spark, wordings))

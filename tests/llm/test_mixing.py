@@ -19,7 +19,7 @@ WEIGHTS = {"web": 22, "books": 14, None: 6, "code": 2, "spam": 0}
 def documents(spark):
     sources = [source for source, size in SIZES.items() for _ in range(size)]
     texts = {0: None, 1: "", 2: "long " * 100_000}
-    rows = [(number, source, texts.get(number, "text"), "clash", number % 9 or None) for number, source in enumerate(sources)]
+    rows = [(key, source, texts.get(key, "text"), "clash", key % 9 or None) for key, source in enumerate(sources)]
     return table(spark, rows, SCHEMA)
 
 

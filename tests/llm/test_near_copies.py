@@ -26,8 +26,9 @@ def all_pairs(rows: list[tuple], width: int = 5) -> list[dict]:
         if None not in (one, other) and own and 100 * len(own & theirs) >= 80 * len(own | theirs):
             merged = group[one] | group[other]
             group.update(dict.fromkeys(merged, merged))
+    first = {doc_id: min(members) for doc_id, members in group.items()}
     return [
-        {"doc_id": doc_id, "n_shingles": len(own), "component_id": (first := min(group[doc_id])), "kept": doc_id == first}
+        {"doc_id": doc_id, "n_shingles": len(own), "component_id": first[doc_id], "kept": doc_id == first[doc_id]}
         for doc_id, own in sets
     ]
 
@@ -100,7 +101,7 @@ def test_a_large_group_takes_few_comparisons_per_document(spark):
     random = Random(3)
     base = words(random, 200)
     documents = table(spark, [(number, " ".join(edited(random, base, 1))) for number in range(1500)])
-    signatures = documents.select("doc_id", sketch(text_of(), width=5, words=32, seed=0)["signature"].alias("signature"))
+    signatures = documents.withColumn("signature", sketch(text_of(), width=5, words=32, seed=0)["signature"])
     candidates = grow_forest(signatures, region_size=8).candidates
     assert 1450 < candidates.where("best").count() < 1500 and candidates.count() < 10 * 1500
 
