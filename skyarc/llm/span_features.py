@@ -66,6 +66,10 @@ def find_candidates(text: str) -> Candidates:
     def form(token: np.ndarray) -> np.ndarray:
         return outline(starts[token], ends[token])
 
+    def holds(character: str) -> np.ndarray:
+        places = np.flatnonzero(shape == ord(character))
+        return np.searchsorted(places, start) < np.searchsorted(places, end)
+
     digits, passes_luhn = _digit_checks(codes, digit, start, end)
     whole, before, earlier = outline(start, end), word(first - 1), word(first - 2)
     runs = np.cumsum(changes)
@@ -75,6 +79,8 @@ def find_candidates(text: str) -> Candidates:
         [np.minimum(runs[end] - runs[start], 12), first == last],
         [whole],
         [layout(start, end)],
+        [shape[start], shape[start + 1], shape[start + 2]],
+        [holds("@"), holds("."), holds("-")],
         [digits, passes_luhn & (digits >= 12)],
         [word(first)],
         [word(last)],
