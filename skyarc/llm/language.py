@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyarc.llm.batches import SLICE_SIZE, joined_bytes, sliced_udf, slices
+from skyarc.llm.batches import SLICE_SIZE, joined_bytes, limit_batches, sliced_udf, slices
 from skyarc.llm.frames import keyed_rows, text_of, unpacked
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import stage
+from skyarc.plans.staging import lookup, stage
 
 UNDETERMINED = "und"
 
@@ -127,6 +127,7 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, max_nodes: int
                 counts = _count_grams(batch["text"].filter(pc.equal(batch["lang"], language)), order)
                 yield from counts.append_column("lang", pa.repeat(language, len(counts))).to_batches()
 
+    limit_batches(labelled.sparkSession)
     texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_of().alias("text"))
     grams = summarise(texts.mapInArrow(count_grams, "gram long, n long, lang string"), ["lang", "gram"], n="sum(n)")
     markers = [1 << 8 * length for length in range(1, order + 2)]
@@ -173,7 +174,7 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
     spectrum = summarise(counted, ["lang", "n"], nodes="count(1)")
     fitting = spectrum.selectExpr("*", "sum(nodes) OVER (PARTITION BY lang ORDER BY n DESC) AS size")
     cutoffs = summarise(fitting.where(F.col("size") <= share), ["lang"], cutoff="min(n)")
-    return counted.join(cutoffs, "lang").where("n >= cutoff").drop("cutoff")
+    return counted.join(lookup(cutoffs), "lang").where("n >= cutoff").drop("cutoff")
 
 
 def _count_grams(texts: pa.Array, order: int) -> pa.Table:
