@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyarc.ingest.itineraries import accepted_legs, distinct_requests, rejections
@@ -68,7 +69,10 @@ class DistinctLegs:
 
 
 class CrossingAlerts:
-    """An alert for every valid new leg that touches the stored path of a watched flight other than its own."""
+    """An alert for every valid new leg that touches the stored path of a watched flight other than its own.
+
+    The stream has no state. Copies of a request are merged within a batch, and a later one is known by its alerts.
+    """
 
     _SCHEMA = (
         "watched_flight_id BIGINT, seq BIGINT, leg_no INT, flight_id BIGINT, "
@@ -82,10 +86,14 @@ class CrossingAlerts:
 
     def start(self, itineraries: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
-        return self._runner.start("crossing_alerts", distinct_requests(itineraries), self._write)
+        return self._runner.start("crossing_alerts", itineraries, self._write, staged=False)
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        legs = stage(with_route(accepted_legs(batch, self._airports))).frame
-        touched = self._watched.touching(with_airport_path(legs.select(*ROUTE).distinct(), self._airports))
+        valid = accepted_legs(distinct_requests(batch), self._airports)
+        legs = stage(with_route(valid), first="min(seq)", last="max(seq)")
+        touched = self._watched.touching(with_airport_path(legs.frame.select(*ROUTE).distinct(), self._airports))
         watchers = lookup(touched.selectExpr("own_flight AS watched_flight_id", *ROUTE).distinct())
-        self.table.append(legs.join(watchers, ROUTE).where("NOT flight_id <=> watched_flight_id"), tag)
+        # The range lets the scan skip the row groups of older requests.
+        alerted = self.table.read().where(F.col("seq").between(legs.observed["first"], legs.observed["last"]))
+        new = legs.frame.join(alerted.select("seq").distinct(), "seq", "left_anti")
+        self.table.append(new.join(watchers, ROUTE).where("NOT flight_id <=> watched_flight_id"), tag)

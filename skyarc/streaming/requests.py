@@ -10,6 +10,9 @@ from skyarc.requests.parsing import check_requests
 from skyarc.requests.replay import run_requests
 from skyarc.streaming.runner import StreamRunner
 
+# Every served batch scans the segments, so merging them this rarely adds little and keeps their files few.
+BATCHES_PER_MERGE = 64
+
 
 def ingest_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame) -> StreamingQuery:
     """Store the flights of arriving lines and quarantine the faulty ones. Reads are passed over."""
@@ -26,5 +29,7 @@ def serve_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame,
     def write(batch: DataFrame, tag: str) -> None:
         if not runner.store.segments.find(tag):
             run_requests(runner.store, check_requests(batch, airports, cities), airports, cities, tag)
+        if len(runner.store.segments.batches()) > BATCHES_PER_MERGE:
+            runner.store.segments.replace(runner.store.segments.read())
 
     return runner.start("serve", lines, write, staged=False)

@@ -72,7 +72,8 @@ def test_order_of_arrival_and_a_replayed_batch_change_nothing(awkward, store, tm
     assert_same_rows(rows_of(live.table.read()), awkward.sql(definition(job)).to_pylist())
 
 
-def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path):
+def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyarc.streaming.requests.BATCHES_PER_MERGE", 0)
     runner, places = CrashingRunner(store), [awkward.frame("airports"), awkward.frame("cities")]
 
     halves = ["seq < 800", "seq >= 800"]
@@ -83,6 +84,7 @@ def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path
     outcomes = replay(awkward)
     files = (read_lines(store.spark, batch.path).orderBy("request_no") for batch in store.responses.batches())
     assert [row.line for lines in files for row in lines.collect()] == [outcome.response for outcome in outcomes]
+    assert len(store.segments.batches()) == 1
     assert store.segments.read().count() == sum(len(outcome.legs) for outcome in outcomes)
     assert store.quarantine.read().count() == sum(outcome.reason is not None for outcome in outcomes)
 
