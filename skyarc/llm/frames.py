@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def join_salted(rows: DataFrame, values: Staged, key: str, how: str = "inner") -
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def derived(source: Staged, smaller: DataFrame) -> Staged:
+    """A filter or aggregate of a staged frame. It is staged and measured itself only if that frame is large."""
+    return replace(source, frame=smaller) if source.is_small else stage(smaller)
+
+
 def one_document_per_group(documents: DataFrame, winners: DataFrame) -> DataFrame:
     """The documents that ``winners`` (``group, row``) name; of several named for one group, exactly one."""
     named = summarise(winners, ["group"], row="min(row)", tied="count(1) > 1").drop("group")

@@ -8,12 +8,12 @@ compared: the other candidates, and whatever a crowded part of the forest may ha
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyarc.llm.frames import join_salted, one_document_per_group, row_key, text_of
+from skyarc.llm.frames import derived, join_salted, one_document_per_group, row_key, text_of
 from skyarc.llm.lsh_forest import grow_forest
 from skyarc.llm.shingles import shingle_set, sketch
 from skyarc.operators.components import connected_components, with_component
@@ -99,8 +99,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     The pairs of one partner are dealt into tiles, and only the sets that a tile needs are sent to it, once each.
     """
     pairs = stage(pairs.select("doc_id", "partner"))
-    tilings = pairs.lookup_of(summarise(pairs.frame, ["partner"], tiles=_tiles_for("count(1)")))
-    tiled = pairs.frame.join(tilings, "partner").selectExpr("doc_id", "partner", "pmod(xxhash64(doc_id), tiles) AS tile")
+    tilings = derived(pairs, summarise(pairs.frame, ["partner"], tiles=_tiles_for("count(1)")))
+    tiled = join_salted(pairs.frame, tilings, "partner").selectExpr(
+        "doc_id", "partner", "pmod(xxhash64(doc_id), tiles) AS tile"
+    )
     own = sets.join(pairs.lookup_of(tiled), "doc_id")
     theirs = sets.toDF("partner", "other_shingles").join(pairs.lookup_of(tiled.drop("doc_id").distinct()), "partner")
     both = own.join(theirs, ["partner", "tile"])
@@ -114,7 +116,8 @@ def _tiles_for(documents: str) -> str:
 
 def _with_components(rows: DataFrame, components: Staged, other: str) -> DataFrame:
     """Add the ``component`` of ``doc_id`` and the ``other_component`` of the column ``other``."""
-    rows = with_component(rows, components, other).withColumnRenamed("component", "other_component")
+    labels = replace(components, frame=components.frame.toDF(other, "other_component"))
+    rows = join_salted(rows, labels, other, "left").withColumn("other_component", F.coalesce("other_component", other))
     return with_component(rows, components, "doc_id")
 
 
@@ -126,12 +129,21 @@ def _links_within_crowds(crowds: DataFrame, sets: DataFrame, components: Staged,
     """
     placed = _with_components(crowds, components, "pivot")
     placed = stage(placed.selectExpr("pivot", "doc_id", "component", "component != other_component AS stray"))
-    divided = placed.frame.join(placed.lookup_of(placed.frame.where("stray").select("pivot").distinct()), "pivot")
+    with_strays = derived(placed, placed.frame.where("stray").select("pivot").distinct())
+    divided = join_salted(placed.frame, with_strays, "pivot")
     unsettled = sets.join(placed.lookup_of(divided.select("doc_id", "component").distinct()), "doc_id")
-    members = stage(_contenders(unsettled, likeness).join(placed.lookup_of(divided.drop("component")), "doc_id")).frame
+    members = stage(_bridging_sets(unsettled).join(placed.lookup_of(divided.drop("component")), "doc_id")).frame
+
+    # At best, all bridging shingles of a member are in the smallest set of its crowd.
+    smallest = derived(placed, summarise(members, ["pivot"], smallest="min(size)"))
+    members = (
+        join_salted(members, smallest, "pivot")
+        .selectExpr("*", "greatest(smallest, size(shingles)) AS other_size")
+        .where(likeness.holds("size(shingles)"))
+    )
 
     tilings = summarise(members, ["pivot"], rows=_tiles_for("count_if(stray)"), columns=_tiles_for("count(1)"))
-    members = members.join(placed.lookup_of(tilings.where("rows > 0")), "pivot")
+    members = join_salted(members, derived(placed, tilings.where("rows > 0")), "pivot")
     tile, compared = ["pivot", "row", "column"], ["component", "size", "shingles"]
     strays = members.where("stray").selectExpr(
         "pivot", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column", *compared
@@ -153,10 +165,10 @@ def _links_within_crowds(crowds: DataFrame, sets: DataFrame, components: Staged,
     return linked.select("component", "other_component").distinct()
 
 
-def _contenders(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Reduce each set to the shingles that another component has too, and drop it if they are too few for a link.
+def _bridging_sets(sets: DataFrame) -> DataFrame:
+    """Reduce each set to the shingles that another component has too, keeping its full ``size``.
 
-    This settles, in linear time, the many documents that merely share a passage.
+    Too few of these settle, in linear time, the many documents that merely share a passage or are edited too much.
     """
     tokens = sets.selectExpr(
         "doc_id", "component", "size(shingles) AS size", "xxhash64(shingles) AS version", "shingles"
@@ -165,4 +177,4 @@ def _contenders(sets: DataFrame, likeness: Likeness) -> DataFrame:
     owners = summarise(tokens, ["shingle"], bridging="min(component) != max(component)")
     bridging = join_salted(tokens, stage(owners.where("bridging").select("shingle")), "shingle")
     reduced = summarise(bridging, ["doc_id", "version", "component", "size"], shingles="collect_list(shingle)")
-    return reduced.where(f"100L * size(shingles) >= {likeness.percent}L * size").drop("version")
+    return reduced.drop("version")
