@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +39,10 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("data", metafunc.config.getoption("--tables").split(","), indirect=True)
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda test: "undisturbed" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
@@ -98,6 +102,18 @@ def running_jobs(request: pytest.FixtureRequest, dataset: Callable[[str], Datase
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def undisturbed(running_jobs: dict[str, Future]) -> None:
+    """Lets the background jobs finish first. Tests that need this run last."""
+    wait(running_jobs.values())
+
+
+@pytest.fixture
+def monkeypatch(undisturbed: None, monkeypatch: pytest.MonkeyPatch) -> pytest.MonkeyPatch:
+    """A patched module would reach the background jobs too."""
+    return monkeypatch
+
+
 @pytest.fixture
 def result(request: pytest.FixtureRequest, running_jobs: dict[str, Future]) -> pa.Table:
     """What the test's job returned for its data set."""

@@ -1,6 +1,5 @@
 """Streams give the same tables when rows come out of order and a batch is replayed after a crash."""
 
-from concurrent.futures import wait
 from contextlib import suppress
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -106,8 +105,7 @@ def test_ingested_requests_are_stored_or_quarantined_once(awkward, store, tmp_pa
     assert_same_rows(without(rows_of(store.quarantine.read()), "line_no"), faulty)
 
 
-def test_many_bounded_batches_bring_every_row_and_leave_no_scratch(awkward, store, running_jobs):
-    wait(running_jobs.values())
+def test_many_bounded_batches_bring_every_row_and_leave_no_scratch(awkward, store, undisturbed):
     spark, source = store.spark, awkward.frame("segments")
     live, inbox = segments.FlightTrips(StreamRunner(store)), store.table("inbox", schemas.SEGMENTS)
     scratch = scratch_folder(spark, "unused").rpartition("/")[0]
