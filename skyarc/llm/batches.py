@@ -26,6 +26,8 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callab
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+        # The worker is kept for later tasks, and should not sit on this one's buffers meanwhile.
+        pa.default_memory_pool().release_unused()
 
     limit_batches(SparkSession.active())
     # The result is deterministic. The mark keeps the optimizer from repeating the call for every use of it.

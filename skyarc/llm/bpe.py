@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from skyarc.llm.batches import joined_bytes, offsets, sliced_udf
-from skyarc.llm.frames import text_of
+from skyarc.llm.frames import keyed_rows, text_of, unpacked
 
 _ID = np.dtype("<i4")
 _NO_MERGE, _STALE = np.iinfo(np.int32).max, -1
@@ -71,6 +71,18 @@ def decode(documents: DataFrame, tokenizer_file: str, *, ids: str = "ids", text:
     return documents.withColumn(text, sliced_udf(Decoder(tokenizer_file), "string")(F.coalesce(ids, nothing)))
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add ``ids`` and ``decoded`` like :func:`encode` and then :func:`decode`, with one Python worker and not two."""
+    encoder, decoder = Encoder(tokenizer_file), Decoder(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    both = sliced_udf(there_and_back, "ids array<int>, decoded string")(text_of())
+    return unpacked(keyed_rows(documents, both.alias("both")).select("original", "both.*"), "ids", "decoded")
+
+
 class Encoder:
     """Turns an Arrow column of texts into ids. Only normalising and finding words is left to the library.
 

@@ -42,8 +42,8 @@ def find_copies(documents: DataFrame, *, salts: int = 256, digest: Digest = sha2
 
 def drop_copies(documents: DataFrame, *, salts: int = 256) -> DataFrame:
     """Exactly one row of each group of :func:`find_copies`, with all its columns unchanged."""
-    winners = _verdicts(documents, salts, sha256).where("kept")
-    return one_document_per_group(documents, winners.selectExpr("struct(digest, keep_id) AS group", "row"))
+    verdicts = _verdicts(documents, salts, sha256)
+    return one_document_per_group(documents, verdicts.selectExpr("row", "struct(digest, keep_id) AS group", "kept"))
 
 
 def _verdicts(documents: DataFrame, salts: int, digest: Digest) -> DataFrame:

@@ -9,9 +9,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyarc.operators.relational import summarise
+from skyarc.operators.relational import stack, summarise
 from skyarc.plans.limits import parallelism
-from skyarc.plans.staging import Staged, stage
+from skyarc.plans.staging import Staged, lookup, stage
 
 
 def text_of(column: str = "text") -> Column:
@@ -65,11 +65,13 @@ def derived(source: Staged, smaller: DataFrame) -> Staged:
     return replace(source, frame=smaller) if source.is_small else stage(smaller)
 
 
-def one_document_per_group(documents: DataFrame, winners: DataFrame) -> DataFrame:
-    """The documents that ``winners`` (``group, row``) name; of several named for one group, exactly one."""
-    named = summarise(winners, ["group"], row="min(row)", tied="count(1) > 1").drop("group")
-    chosen = stage(named, ties="count_if(tied)")
-    rows = keyed_rows(documents, row_key()).join(chosen.lookup, "row")
-    if chosen.observed["ties"]:
-        rows = rows.where("NOT tied").unionByName(rows.where("tied").dropDuplicates(["row"]))
+def one_document_per_group(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that ``verdicts`` (``row, group, kept``) keep; of several kept in one group, exactly one."""
+    dropped = lookup(verdicts.where("NOT kept").select("row"))
+    rows = keyed_rows(documents, row_key()).join(dropped, "row", "left_anti")
+    winners = verdicts.where("kept").drop("kept")
+    ties = stage(summarise(winners, ["group"], tied="count(1) > 1").where("tied"))
+    if ties.rows:
+        tied = lookup(winners.distinct().join(ties.lookup, "group"))
+        rows = stack([rows.join(tied, "row", "left_anti"), rows.join(tied, "row").dropDuplicates(["group"])])
     return rows.select("original.*")

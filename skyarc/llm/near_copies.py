@@ -59,9 +59,8 @@ def find_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each component of :func:`find_near_copies`, with all its columns unchanged."""
-    winners = _verdicts(documents, likeness).where("kept")
     group = "struct(component_id, IF(doc_id IS NULL, row, NULL)) AS group"
-    return one_document_per_group(documents, winners.selectExpr(group, "row"))
+    return one_document_per_group(documents, _verdicts(documents, likeness).selectExpr("row", group, "kept"))
 
 
 def _verdicts(documents: DataFrame, likeness: Likeness) -> DataFrame:
