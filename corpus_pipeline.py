@@ -46,8 +46,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and the text that they decode to."""
-    tokenizer_file = default_tokenizer_file()
-    round_trip = bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file)
+    round_trip = bpe.round_trip(docs, default_tokenizer_file())
     return round_trip.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "decoded")
 
 
