@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.llm.batches import sliced_udf
+from skyarc.llm.bounds import bounded_sample
 from skyarc.llm.frames import text_of
 from skyarc.llm.semi_markov import Span, SpanModel, fit_span_model
 from skyarc.llm.span_features import SEPARATOR
@@ -92,11 +93,11 @@ def train_span_model(
     """Fit the model to passages (``text``) whose ``spans`` (``kind, start, end``) are all labelled.
 
     It is fitted on a random sample of at most ``max_examples`` passages of at most ``max_length`` characters. Rows
-    with a null anywhere are ignored. Without usable examples the model finds nothing.
+    with a null anywhere are ignored, and repeated ones count once. Without usable examples the model finds nothing.
     """
     complete = "forall(spans, span -> span.kind IS NOT NULL AND span.start < span.end)"
     usable = labelled.select("text", "spans").where(F.length("text") <= max_length).where(complete)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).take(max_examples)
+    sample = bounded_sample(usable, max_examples, seed).take(max_examples)
     passages = [(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample]
     return fit_span_model(passages, epochs, seed)
 
