@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyarc.llm.bounds import bounded_sample
 from skyarc.llm.frames import computed_once, row_key, text_of
 from skyarc.plans.staging import stage
 
@@ -125,9 +126,8 @@ def train_secret_model(
     It is fitted on a random sample of at most ``max_examples`` of them. Rows without a label or value are ignored.
     Without any example, the model takes every candidate for a secret.
     """
-    described = ["path", "value", "before", "after", "is_secret"]
-    labelled = findings.select(*described).where("is_secret IS NOT NULL AND value != ''")
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), *described)).limit(max_examples)
+    labelled = findings.where("is_secret IS NOT NULL AND value != ''")
+    sample = bounded_sample(labelled.select("path", "value", "before", "after", "is_secret"), max_examples, seed)
     features = _features(dictionary)
     examples = stage(sample.withColumns(features).select(*features, F.col("is_secret").cast("double").alias("label")))
     if not examples.rows:
