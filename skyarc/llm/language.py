@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.llm.batches import SLICE_SIZE, joined_bytes, limit_batches, sliced_udf, slices
+from skyarc.llm.bounds import most_frequent
 from skyarc.llm.frames import keyed_rows, text_of, unpacked
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import lookup, stage
+from skyarc.plans.staging import stage
 
 UNDETERMINED = "und"
 
@@ -133,7 +134,10 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, max_nodes: int
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = ", ".join(f"gram & {marker - 1}L | {marker}L" for marker in markers)
     nodes = grams.selectExpr("lang", "n", f"explode(array({suffixes})) AS node")
-    table = _most_frequent(summarise(nodes, ["lang", "node"], n="sum(n)"), max_nodes).toArrow().sort_by("node")
+    counts = stage(summarise(nodes, ["lang", "node"], n="sum(n)")).frame
+    share = max_nodes // max(1, counts.select("lang").distinct().count())
+    # A suffix is at least as frequent as its node, so pruning by count leaves whole trees.
+    table = most_frequent(counts, "lang", share).toArrow().sort_by("node")
 
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
@@ -167,16 +171,6 @@ def _guesses(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return keyed_rows(documents, guess.alias("guess")).select("original", "guess.*")
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each language at a count. A suffix is at least as frequent as its node, so the tree stays whole."""
-    counted = stage(nodes).frame
-    share = max_nodes // max(1, counted.select("lang").distinct().count())
-    spectrum = summarise(counted, ["lang", "n"], nodes="count(1)")
-    fitting = spectrum.selectExpr("*", "sum(nodes) OVER (PARTITION BY lang ORDER BY n DESC) AS size")
-    cutoffs = summarise(fitting.where(F.col("size") <= share), ["lang"], cutoff="min(n)")
-    return counted.join(lookup(cutoffs), "lang").where("n >= cutoff").drop("cutoff")
-
-
 def _count_grams(texts: pa.Array, order: int) -> pa.Table:
     counts = [
         pc.value_counts(grams[grams & 0xFF != _START])

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyarc.llm.bounds import most_frequent
 from skyarc.llm.frames import keyed_rows, row_key, text_of, unpacked
 from skyarc.operators.relational import summarise
 from skyarc.plans.staging import Staged, stage
@@ -80,9 +81,10 @@ def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def train_url_model(examples: DataFrame, *, order: int = 4, max_grams: int = 500_000) -> UrlModel:
     """Learn from every distinct ``url`` with the ``verdict`` allow or block, holding out a fifth for calibration.
 
-    Contexts have up to ``order`` characters. ``max_grams`` bounds the model: the most frequent grams stay, and a
-    rarer one is predicted from a shorter context. Rows with a null URL or another verdict are ignored. Unless both
-    verdicts are learned, every acceptance is one half; unless both are held out too, the ratio is the log-odds.
+    Contexts have up to ``order`` characters. ``max_grams`` bounds the model: the most frequent grams of each length
+    stay, and a rarer one is predicted from a shorter context. Rows with a null URL or another verdict are ignored.
+    Unless both verdicts are learned, every acceptance is one half; unless both are held out too, the ratio is the
+    log-odds.
     """
     known = examples.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     known = stage(known.distinct().withColumn("example", F.xxhash64("url"))).frame
@@ -96,8 +98,8 @@ def train_url_model(examples: DataFrame, *, order: int = 4, max_grams: int = 500
     suffixes = F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2)))
     sums = {verdict: f"sum({verdict})" for verdict in (ALLOW, BLOCK)}
     counts = summarise(longest.withColumn("gram", F.explode(suffixes)), ["gram"], **sums)
-    frequent = counts.orderBy((F.col(ALLOW) + F.col(BLOCK)).desc(), F.length("gram"), "gram").limit(max_grams)
-    grams = stage(frequent, **sums)
+    counts = stage(counts.selectExpr("*", f"{ALLOW} + {BLOCK} AS n", "length(gram) AS length")).frame
+    grams = stage(most_frequent(counts, "length", max_grams // (order + 1)).select("gram", *sums), **sums)
     contexts = summarise(
         grams.frame,
         ["left(gram, length(gram) - 1) AS context"],
