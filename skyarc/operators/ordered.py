@@ -85,6 +85,9 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_
 def numbered(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows with a ``number`` from 0 without gaps, in no particular order and with no shuffle, and their count."""
     placed = stage(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"))
+    if placed.rows <= task_rows(rows.sparkSession):
+        together = placed.frame.select(rows.columns).coalesce(1)
+        return together.withColumn("number", F.monotonically_increasing_id()), placed.rows
     sizes = summarise(placed.frame, ["_range"], _size="count(1)", _first="min(_position)").coalesce(1)
     earlier = Running("sum", "_size").before(window(["_size > 0"], ["_range"]))
     offsets = placed.lookup_of(sizes.selectExpr("_range", f"{earlier} - _first AS _offset"))

@@ -26,6 +26,7 @@ from skyarc.sources import filesystem
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STEPS_PER_TABLE = 4
+_TINY_BYTES = 1 << 20
 _OBSERVATION_TIMEOUT_S = 60
 _setup_lock = threading.Lock()
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -50,6 +51,11 @@ class Staged:
         """The frame as a join side: broadcast if it measured small, otherwise left to a shuffle join."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    @property
+    def compact(self) -> DataFrame:
+        """The frame in one partition if it measured tiny, where grouping it needs no shuffle."""
+        return self.frame.coalesce(1) if self.is_small and self.bytes <= _TINY_BYTES else self.frame
+
     def lookup_of(self, reduced: DataFrame) -> DataFrame:
         """Like :func:`lookup` for a filter or aggregate of this frame, which needs no measuring if this is small."""
         return F.broadcast(reduced) if self.is_small else lookup(reduced)

@@ -46,16 +46,16 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(awkward, stor
     assert_same_rows(rows_of(store.quarantine.read()), quarantined)
 
 
-@pytest.mark.parametrize("taken", [[7], [2**63 - 1, -(2**63), -(2**63) + 2, 0], [2**63 - 5], [-3]])
-def test_new_ids_are_dense_and_unused_wherever_the_stored_ones_lie(awkward, store, taken):
+@pytest.mark.parametrize("taken", [[7], [2**63 - 1, -(2**63), -(2**63) + 2, 0], [2**63 - 31], [-3]])
+def test_new_ids_are_dense_and_unused_wherever_the_stored_ones_lie(awkward, store, any_limits, taken):
     ids = ", ".join(f"{value}L" for value in taken)
     leg = awkward.frame("segments").limit(1).drop("segment_id")
     store.segments.replace(leg.selectExpr("*", f"explode(array({ids})) AS segment_id"))
     for _ in range(2):
-        loading.store_legs(store, awkward.frame("segments").drop("segment_id").limit(4).repartition(3))
+        loading.store_legs(store, awkward.frame("segments").drop("segment_id").limit(30).repartition(3))
     stored = sorted(row.segment_id for row in store.segments.read().collect())
-    assert len(set(stored)) == len(stored) == len(taken) + 8
-    assert taken != [7] or stored == list(range(7, 16))
+    assert len(set(stored)) == len(stored) == len(taken) + 60
+    assert taken != [7] or stored == list(range(7, 68))
 
 
 def test_a_second_merge_into_a_named_store_changes_nothing(awkward, store):
