@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heappop, heappush
 from pathlib import Path
 from string import ascii_letters
 
@@ -27,6 +30,8 @@ from skyarc.llm.frames import keyed_rows, text_of, unpacked
 _ID = np.dtype("<i4")
 _NO_MERGE, _STALE = np.iinfo(np.int32).max, -1
 _REMEMBERED_BYTES = 1 << 24
+# Merging side by side takes a pass per merge, so a fragment of more bytes is merged alone, with the same result.
+_LONG_FRAGMENT = 256
 
 # Vocabulary files spell a printable byte as itself, and the other bytes as the characters from U+0100 on. Here the
 # special tokens are spelled as one character each, after those.
@@ -172,7 +177,19 @@ class _Merges:
         self._pairs, self._ranks = np.unique(left << 32 | right, return_index=True)
 
     def apply(self, symbols: np.ndarray, ends_fragment: np.ndarray) -> np.ndarray:
-        """The id of the token that ends at each symbol, or -1. In a pass, every fragment takes its own best merge."""
+        """The id of the token that ends at each symbol, or -1."""
+        ends = np.flatnonzero(ends_fragment) + 1
+        lengths = np.diff(ends, prepend=0)
+        is_long = lengths > _LONG_FRAGMENT
+        in_short = np.repeat(~is_long, lengths)
+        tokens = np.empty(len(symbols), _ID)
+        tokens[in_short] = self._merge_side_by_side(symbols[in_short], ends_fragment[in_short])
+        for start, end in zip((ends - lengths)[is_long], ends[is_long]):
+            tokens[start:end] = self._merge_alone(symbols[start:end])
+        return tokens
+
+    def _merge_side_by_side(self, symbols: np.ndarray, ends_fragment: np.ndarray) -> np.ndarray:
+        """In each pass over all the fragments, every one takes its own best merge."""
         tokens = np.full(len(symbols), -1, _ID)
         places, ranks = np.arange(len(symbols)), np.full(len(symbols), _STALE, np.int32)
         while len(symbols):
@@ -193,6 +210,37 @@ class _Merges:
             symbols, ranks, places, ends_fragment = (part[active] for part in (symbols, ranks, places, ends_fragment))
         return tokens
 
+    def _merge_alone(self, symbols: np.ndarray) -> array:
+        """The tokens of one fragment form a linked list, and its pairs wait in a heap by rank and then by place."""
+        size, ranks = len(symbols), self._rank_by_pair
+        # One last entry serves as the neighbour of both ends.
+        tokens = array("i", np.append(symbols, -1))
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 2))
+        waiting: list[int] = []
+
+        def rank_at(left: int) -> int | None:
+            return ranks.get(tokens[left] << 32 | tokens[after[left]])
+
+        def offer(left: int) -> None:
+            if (rank := rank_at(left)) is not None:
+                heappush(waiting, rank * size + left)
+
+        for place in range(size):
+            offer(place)
+        while waiting:
+            rank, left = divmod(heappop(waiting), size)
+            if rank_at(left) == rank:
+                previous, right = before[left], after[left]
+                tokens[left], tokens[right] = -1, self._merged[rank]
+                after[previous], before[right] = right, previous
+                offer(previous)
+                offer(right)
+        return tokens[:size]
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
         place = np.searchsorted(self._pairs[:-1], pairs)
