@@ -76,15 +76,15 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redacted(text: str = "text", spans: str = "spans") -> Column:
-    """The text with each span replaced by its kind, such as ``<EMAIL>``. Overlapping spans become one mark."""
-    return F.expr(f"""aggregate(
-        {spans},
-        struct('' AS done, 0 AS at),
-        (copy, span) -> struct(
-            IF(span.start < copy.at, copy.done, concat(
-                copy.done, substr({text}, copy.at + 1, span.start - copy.at), '<', upper(span.kind), '>')) AS done,
-            greatest(copy.at, span.end) AS at),
-        copy -> concat(copy.done, substr({text}, copy.at + 1)))""")
+    """The text with each span replaced by its kind, such as ``<EMAIL>``, in one pass however many spans there are.
+
+    Overlapping spans become one mark. The result is null if the text or the list of spans is.
+    """
+
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, texts.to_pylist(), found.to_pylist()), pa.string())
+
+    return F.arrow_udf(mask, "string")(F.make_valid_utf8(text), spans)
 
 
 def train_span_model(
@@ -128,3 +128,14 @@ def _merged(base: list[Span], modelled: list[Span]) -> list[tuple]:
     reach = list(accumulate((span.end for span in base), max, initial=0))
     added = [(*span, False) for span in modelled if reach[bisect_left(starts, span.end)] <= span.start]
     return sorted([(*span, True) for span in base] + added, key=lambda span: span[1])
+
+
+def _masked(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or spans is None:
+        return None
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += text[done : span["start"]], f"<{span['kind'].upper()}>"
+        done = max(done, span["end"])
+    return "".join([*pieces, text[done:]])

@@ -125,5 +125,11 @@ def test_redaction(spark, model):
     assert [text for (text,) in found] == ["é <EMAIL> and <IP>!", "clean", None]
 
 
+def test_a_long_text_full_of_spans_is_redacted(spark):
+    spans = [{"kind": "ip", "start": start, "end": start + 8} for start in range(2, 11 * 100_000, 11)]
+    found = table(spark, [("é 10.0.0.1 " * 100_000, spans), ("unscanned", None)], LABELLED).select(redacted())
+    assert [text for (text,) in found.collect()] == ["é <IP> " * 100_000, None]
+
+
 def test_an_empty_table_stays_empty(spark, model):
     assert find_personal_data(table(spark, []), model).collect() == []
