@@ -5,16 +5,17 @@ Each source is shuffled and cut into blocks. Block ``j`` (from 0) of a source wi
 deadline, so after any ``t`` slots each source has had ``w * t`` of them, give or take less than one (Baruah et al.,
 "Proportionate Progress", 1996).
 
-With whole-number weights the order repeats after ``sum(weights)`` slots. One such period is worked out from the
-weights alone, and every document finds its slot from it by arithmetic, without a global sort.
+With the weights as whole numbers, the order repeats after ``sum(weights)`` slots. One such period is worked out from
+the weights alone, and every document finds its slot from it by arithmetic, without a global sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 from heapq import heappop, heappush
-from math import gcd
+from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,14 @@ _RANGES_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of ``slots`` blocks of ``block_size``, shared by the sources in proportion to whole-number ``weights``.
+    """A mix of ``slots`` blocks of ``block_size``, shared by the sources in proportion to their ``weights``.
 
-    The null source is the key ``None``. In lowest terms the weights may add up to ``MAX_PERIOD``. A source that has
-    been gone through ``max_epochs`` times leaves its remaining slots empty.
+    The null source is the key ``None``. Weights are met exactly, a float as the decimal that it prints as. As whole
+    numbers in lowest terms they may add up to ``MAX_PERIOD``, which allows shares with five decimal places. A source
+    that has been gone through ``max_epochs`` times leaves its remaining slots empty.
     """
 
-    weights: Mapping[str | None, int]
+    weights: Mapping[str | None, float | Fraction]
     slots: int
     block_size: int = 1
     max_epochs: int | None = None
@@ -155,13 +157,13 @@ def _units(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("bigint").alias("units")
 
 
-def _lowest_terms(weights: Mapping[str | None, int]) -> dict[str | None, int]:
-    positive = {source: weight for source, weight in weights.items() if weight > 0}
-    divisor = gcd(*positive.values())
-    reduced = {source: weight // divisor for source, weight in positive.items()}
-    if sum(reduced.values()) > MAX_PERIOD:
-        raise ValueError(f"In lowest terms the weights must add up to {MAX_PERIOD} at most.")
-    return reduced
+def _lowest_terms(weights: Mapping[str | None, float | Fraction]) -> dict[str | None, int]:
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
+    total = sum(exact.values())
+    period = lcm(*((weight / total).denominator for weight in exact.values()))
+    if period > MAX_PERIOD:
+        raise ValueError(f"In lowest terms the weights must add up to {MAX_PERIOD} at most. Round them.")
+    return {source: int(weight / total * period) for source, weight in exact.items()}
 
 
 def _one_period(weights: list[int]) -> list[list[int]]:

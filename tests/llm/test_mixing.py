@@ -50,6 +50,12 @@ def test_the_mix_is_the_pfair_schedule(documents, block_size, any_limits, capsys
     assert_runs_no_python(scheduled, capsys)
 
 
+@pytest.mark.parametrize("unit", [100, Fraction(44)])
+def test_decimal_and_fractional_weights_give_the_same_mix(documents, unit):
+    shares = {source: weight / unit for source, weight in WEIGHTS.items()}
+    assert [row.source for row in mixed_documents(documents, Mixture(shares, slots=60)).collect()] == slot_by_slot(60)
+
+
 def test_sizes_are_mixed_to_within_a_document(documents):
     mixture = Mixture({"web": 1, "books": 3}, slots=40, block_size=20)
     mix = mix_sources(documents, mixture, size=F.col("units")).where("selected")
