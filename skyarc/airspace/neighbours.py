@@ -45,8 +45,8 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     # Aircraft of one owner on one spot share their answer, and only the first of them can be anyone else's.
     alike = [*POINT, "day", "owner"]
     firsts = summarise(sky, alike, segment_id="min(segment_id)")
-    aircraft = _with_search_radius(firsts).selectExpr("*", "monotonically_increasing_id() AS seeker")
-    aircraft = stage(aircraft, levels="collect_set(level)")
+    aircraft = spread(_with_search_radius(firsts), "segment_id")
+    aircraft = stage(aircraft.selectExpr("*", "monotonically_increasing_id() AS seeker"), levels="collect_set(level)")
     answers = aircraft.frame.join(aircraft.lookup_of(_search(aircraft)), "seeker").select(*alike, "best")
     return sky.join(aircraft.lookup_of(answers), alike, "left").selectExpr(
         "day", "segment_id", "best.other_id AS nearest_segment_id", "best.distance_m"
@@ -59,10 +59,16 @@ def _search(aircraft: Staged) -> DataFrame:
     targets = top_rows(aircraft.frame, [*POINT, "day"], ["segment_id"], 2).selectExpr(
         "day", "owner AS other_owner", "segment_id AS other_id", *HERE.named("other_")
     )
+    targets = stage(spread(targets, "other_id")).frame
     within_reach = f"bigint(2 * asin(least(reach / 2, 1)) * {sphere.MAX_METRES_PER_RADIAN}D) + 1"
     seekers = aircraft.frame.selectExpr("*", f"struct({within_reach} AS distance_m, bigint(NULL) AS other_id) AS best")
+    reached = _cells_in_reach(seekers)
     filed = _filed(targets, aircraft.observed["levels"])
-    visits = _cells_in_reach(seekers).join(_boxes(filed), "cell")
+    # Most cells are in nobody's reach. If dropping them here would take a shuffle, the next join does it instead.
+    wanted = stage(reached.select("cell").distinct())
+    if wanted.is_small:
+        filed = filed.join(wanted.lookup, "cell", "left_semi")
+    visits = reached.join(_boxes(filed), "cell")
 
     budget = _CANDIDATES_PER_SEEKER * max(aircraft.rows, task_rows(seekers.sparkSession))
     found = []
