@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyarc.ingest.loading import quarantine
+from skyarc.operators.route_sets import numbered_routes
 from skyarc.plans.branches import concurrently
 from skyarc.plans.staging import stage
 from skyarc.search import corridors, crossings, departures, flights, flybys, lookups
@@ -102,10 +103,13 @@ def recent_departures_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_near_city(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each request, the latest flights that passed within its radius of the city, and how close they came."""
     probes, segments, airports, cities = read_tables(spark, data_dir, "city_probes", "segments", "airports", "cities")
+    resolved, routes = concurrently(
+        spark, lambda: lookups.resolve_cities(probes, cities), lambda: numbered_routes(segments, airports)
+    )
     answers, _ = concurrently(
         spark,
-        lambda: flybys.flights_near_cities(probes, segments, airports, cities),
-        lambda: _report_errors(flybys.refused_city_probes(probes, cities), Store(spark, store_dir)),
+        lambda: flybys.flights_near_positions(resolved, segments, routes),
+        lambda: _report_errors(flybys.refused_city_probes(resolved), Store(spark, store_dir)),
     )
     return answers.drop("takeoff_time")
 
