@@ -150,7 +150,7 @@ def _size_of(kind: DataType, value: str) -> str:
     """SQL for about how many bytes ``value`` takes in a row; an empty ``value`` is the row itself."""
     if isinstance(kind, StructType):
         prefix = f"{value}." if value else ""
-        parts = [_size_of(field.dataType, f"{prefix}`{field.name}`") for field in kind.fields]
+        parts = [_size_of(field.dataType, f"{prefix}`{field.name.replace('`', '``')}`") for field in kind.fields]
         return " + ".join([f"{8 * len(parts) + 8}L", *filter(None, parts)])
     if isinstance(kind, (StringType, BinaryType)):
         return f"coalesce(octet_length({value}) + 8, 0)"

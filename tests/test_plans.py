@@ -28,6 +28,11 @@ def test_staging_measures_an_empty_frame(spark):
     assert (staged.rows, staged.bytes, staged.observed) == (0, 0, {"highest": None})
 
 
+def test_staging_takes_any_column_names(spark):
+    rows = spark.range(1).select(*(F.lit("text").alias(name) for name in ("a.b", "a b", "a`b", "_rows")))
+    assert stage(rows, as_table=True).frame.collect() == rows.collect()
+
+
 def test_staging_measures_again_if_the_observation_is_lost(spark, monkeypatch):
     monkeypatch.setattr(Observation, "get", {})
     staged = stage(spark.range(5), highest="max(id)")
