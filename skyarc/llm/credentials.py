@@ -1,8 +1,8 @@
 """Scan texts for secrets, with a random forest that removes false positives. The scan is built-in functions only.
 
-A loose pattern proposes every long opaque token and every assigned value as a *candidate*. The forest judges each by
-its length, character transitions, dictionary coverage, its document's path and the neighbouring words. It is
-trained by Spark ML from labelled candidates and then applied as a SQL expression.
+A loose pattern proposes every long opaque token, assigned value, password in a URL and private key block as a
+*candidate*. The forest judges each by its length, character transitions, dictionary coverage, its document's path and
+the neighbouring words. It is trained by Spark ML from labelled candidates and then applied as a SQL expression.
 """
 
 from __future__ import annotations
@@ -40,14 +40,20 @@ KNOWN_FORMATS = {
     "slack_token": r"xox[abprs]-",
     "stripe_key": r"[rs]k_live_",
     "json_web_token": r"eyJ[\w-]+\.",
+    "private_key": r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----",
 }
 
-_LEAD = r"""[=:] {0,2}["']?"""
+_LEAD = r"""(?>=>|:=|[=:])[ \t]{0,8}["']?"""
+_URL_USER = r"://[^\s/:@]*+:"
+_IN_URL = rf"""{_URL_USER}[^\s/@"]++(?=@)"""
+# A block runs to its closing line. One that is cut off ends with its last encoded line.
+_KEY_BODY = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:(?:\s|\\[rn])++[\w+/=]{20,}+)++"
+_KEY_BLOCK = f"(?:{_LEAD})?{KNOWN_FORMATS['private_key']}(?:{_KEY_BODY})"
 _ASSIGNED = rf"""{_LEAD}[^\s"'=:,;&/][^\s"',;&]{{5,}}+"""
 _NO_PLAIN_WORD = r"(?![A-Z]?[a-z]++(?![\w+/-]))"
 _PADDING = r"""(?:={1,2}+(?!["']?[\w+/]))?"""
 _OPAQUE = rf"(?<![\w+/-])(?=[\w+/-]{{20}}){_NO_PLAIN_WORD}[\w+/-]++(?:\.[\w-]{{8,}}+)*+{_PADDING}"
-_CANDIDATE = f"{_ASSIGNED}|{_OPAQUE}"
+_CANDIDATE = f"(?=[=:-])(?:{_KEY_BLOCK}|{_IN_URL}|{_ASSIGNED})|{_OPAQUE}"
 _NEIGHBOURHOOD = 48
 
 _SECRET_WORDS = "secret|passw|pwd|token|key|credential|bearer|auth"
@@ -95,7 +101,7 @@ def find_candidates(documents: DataFrame, *, path: str = "path") -> DataFrame:
     )
     matches = (
         pieces.selectExpr("*", "posexplode_outer(matches) AS (place, match)")
-        .withColumn("lead", F.regexp_extract("match", f"^{_LEAD}", 0))
+        .withColumn("lead", F.regexp_extract("match", f"^(?:{_URL_USER}|{_LEAD})", 0))
         .selectExpr(
             "row",
             "path",
@@ -165,6 +171,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "assigned": before.rlike(rf"{_LEAD}\z"),
+        "follows_url_user": before.rlike(rf"{_URL_USER}\z"),
         "named_secret": named_by(_SECRET_WORDS),
         "named_harmless": named_by(_HARMLESS_WORDS),
         "secret_nearby": F.concat_ws(" ", before, after).rlike(_SECRET_WORDS),
