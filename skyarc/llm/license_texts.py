@@ -1,6 +1,7 @@
 """The wording by which common licences are recognised: their short notices and their standard opening paragraphs.
 
-Licences are named by their SPDX identifiers. Case and punctuation do not matter.
+Licences are named by their SPDX identifiers, and recognised by the tag that gives one as well. Case and
+punctuation do not matter.
 """
 
 _GNU_GRANT = (
@@ -32,7 +33,7 @@ _BSD_GRANT = (
     "materials provided with the distribution."
 )
 
-TEMPLATES = {
+_NOTICES = {
     "Apache-2.0": [
         "Apache License, Version 2.0",
         "Apache License 2.0",
@@ -53,7 +54,6 @@ TEMPLATES = {
     ],
     "MIT": [
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
@@ -71,3 +71,5 @@ TEMPLATES = {
         for terms, title in _CREATIVE_COMMONS.items()
     },
 }
+
+TEMPLATES = {name: [*notices, f"SPDX-License-Identifier: {name}"] for name, notices in _NOTICES.items()}

@@ -64,3 +64,10 @@ def test_bands_follow_from_the_promised_probability():
 def test_empty_tables_give_no_rows(spark):
     assert find_licenses(table(spark, []), license_templates(spark)).collect() == []
     assert find_licenses(table(spark, [(1, "all rights reserved")]), license_templates(spark, {})).collect() == []
+
+
+def test_a_tag_names_its_own_licence_and_no_similar_one(spark):
+    names = sorted(TEMPLATES)
+    tagged = [f"// SPDX-License-Identifier: {name}\nint main();" for name in [*names, "LGPL-2.0", "BSD-4-Clause"]]
+    found = find_licenses(table(spark, enumerate(tagged)), license_templates(spark))
+    assert sorted(found.select("doc_id", "license").collect()) == list(enumerate(names))
