@@ -78,10 +78,15 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_
         keys,
         at_most,
         ordinary=lambda part: part.selectExpr("*", f"bigint(row_number() OVER ({window(keys, order)})) AS rank"),
-        hot=lambda part: _rank_ranges(_cut_into_ranges(part, keys, order).frame, keys),
+        hot=lambda part: with_rank_by_ranges(part, keys, order),
     )
 
 
+def with_rank_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`with_rank` where a few groups are expected to hold most rows. ``rows`` is computed once."""
+    return _rank_ranges(_cut_into_ranges(rows, keys, order).frame, keys)
+
+
 def numbered(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows with a ``number`` from 0 without gaps, in no particular order and with no shuffle, and their count."""
     placed = stage(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"))
