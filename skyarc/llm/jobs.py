@@ -1,6 +1,6 @@
 """Ready-made corpus jobs.
 
-Most read a folder with ``documents``, ``embeddings`` and ``pages`` as ``<table>.parquet``. The two reports need
+Most read a folder with ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. The two reports need
 labelled examples as well, and so take DataFrames.
 """
 
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from skyarc.llm import bpe
 from skyarc.llm.credentials import scan_for_secrets, train_secret_model
 from skyarc.llm.exact_copies import find_copies
+from skyarc.llm.filter_audit import QUALITY_FILTERS, audit_filters, quality_failures
 from skyarc.llm.impact_search import to_fixed_point, top_matches
 from skyarc.llm.language import identify_languages, train_language_model
 from skyarc.llm.licenses import find_licenses, license_templates
+from skyarc.llm.manifest import siblings, verify_copy
 from skyarc.llm.mixing import balanced_mixture, mix_sources
 from skyarc.llm.near_copies import Likeness, find_near_copies
 from skyarc.llm.personal_data import BASE_PATTERNS, find_personal_data, train_span_model
+from skyarc.llm.toxicity import score_toxicity, train_toxicity_model
 from skyarc.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_rules, train_url_model
+from skyarc.operators.relational import summarise
 
 URL_RULES = (
     Rule(ALLOW, "org"),
@@ -36,6 +40,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def default_tokenizer_file() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -116,3 +125,24 @@ def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common licences that each document quotes or names."""
     return find_licenses(read_documents(spark, data_dir), license_templates(spark))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source in every order, and which labelled documents go."""
+    marks = summarise(read_labels(spark, data_dir), ["doc_id"], good="bool_or(quality = 1)", toxic="bool_or(toxic = 1)")
+    outcomes = quality_failures(read_documents(spark, data_dir)).join(marks, "doc_id", "left")
+    return audit_filters(outcomes, QUALITY_FILTERS, good_lost=F.col("good"), toxic_lost=F.col("toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of them held out of training to measure accuracy on."""
+    documents, held_out = read_documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    model = train_toxicity_model(documents, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def integrity_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check every document's row in a ``copy`` of the corpus against the original's root, and fingerprint its proof."""
+    proof_sha256 = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
+    checked = verify_copy(documents, copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")

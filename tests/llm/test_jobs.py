@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -20,10 +21,12 @@ def documents() -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{data_folder()}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("job", [jobs.exact_duplicates, jobs.near_duplicates, jobs.nearest_embeddings])
+@pytest.mark.parametrize(
+    "job", [jobs.exact_duplicates, jobs.near_duplicates, jobs.nearest_embeddings, jobs.filter_interactions]
+)
 def test_job_matches_its_definition(spark, job):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{data_folder()}/{name}.parquet").create_view(name)
         expected = connection.sql(definition(job)).to_arrow_table()
     found = job(spark, data_folder()).toArrow()
@@ -48,6 +51,17 @@ def test_held_out_languages_are_predicted(spark, documents):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
+    folder = data_folder("sf0.1")
+    found = {row.doc_id: row for row in jobs.toxicity_scores(spark, folder).collect()}
+    assert len(found) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
+    assert all(row.held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in found.items())
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found.values())
+    labels = [row for row in pq.read_table(f"{folder}/labels.parquet").to_pylist() if found[row["doc_id"]].held_out]
+    outcomes = Counter((row["toxic"], found[row["doc_id"]].predicted) for row in labels)
+    assert outcomes[1, 1] > 5 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
+
+
 def test_the_url_model_agrees_with_the_rules_that_taught_it(spark):
     ruled = jobs.url_verdicts(spark, data_folder("sf0.1")).where("rule IS NOT NULL").collect()
     assert sum((row.acceptance >= 0.5) == (row.verdict == "allow") for row in ruled) >= 0.9 * len(ruled)
