@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_BYTES = "spark.skyarc.broadcastBytes"
 TASK_ROWS = "spark.skyarc.taskRows"
 BATCH_BYTES = "spark.skyarc.batchBytes"
+ROW_GROUP_ROWS = "spark.skyarc.rowGroupRows"
+PUSHED_KEYS = "spark.skyarc.pushedKeys"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -25,6 +27,16 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(parallelism(spark) * (128 << 20))))
 
 
+def row_group_rows(spark: SparkSession) -> int:
+    """The most rows in a row group of a clustered table, which is the unit that a scan can skip."""
+    return int(spark.conf.get(ROW_GROUP_ROWS, "500000"))
+
+
+def pushed_keys(spark: SparkSession) -> int:
+    """The most keys of a join that are also handed to the scan of its other side."""
+    return int(spark.conf.get(PUSHED_KEYS, "256"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in this machine's own JVM."""
     master = spark.sparkContext.master

@@ -12,6 +12,8 @@ ITINERARIES = (
 )
 REQUEST_LOG = "seq BIGINT, file_name STRING, line STRING"
 
+ROUTES = "airport_a STRING, airport_b STRING, segments BIGINT, first_seq BIGINT, first_batch BIGINT"
+TOUCHES = "airport_a STRING, airport_b STRING, other_a STRING, other_b STRING"
 QUARANTINE = "seq BIGINT, file_name STRING, line_no BIGINT, reason STRING, line STRING"
 OUTCOMES = "seq BIGINT, status STRING, items BIGINT, stored BIGINT"
 ANSWER_ITEMS = (

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +25,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths at any depth under ``folder`` whose last name matches a glob ``pattern``."""
-    level, found = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder), []
+    level, found = _literally(folder), []
     while len(_matching(spark, f"{level}/*")):
         found += (status.getPath().toString() for status in _matching(spark, f"{level}/{pattern}"))
         level += "/*"
     return found
 
 
+def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files with any content whose path below ``folder`` matches a glob ``pattern``."""
+    found = _matching(spark, f"{_literally(folder)}/{pattern}")
+    return [status.getPath().toString() for status in found if status.isFile() and status.getLen()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root to the folder at ``path``, or to the one that holds the file there."""
     filesystem, location = _resolve(spark, path)
@@ -37,12 +51,37 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return status.getPath().depth() - status.isFile()
 
 
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file that does not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def extend(spark: SparkSession, own_file: str, content: bytes) -> bool:
+    """Add a few bytes to a file that the caller has just written. False if the file system cannot append."""
+    filesystem, location = _resolve(spark, own_file)
+    if is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # The checksums that were written beside the file would no longer fit it.
+        checksums, filesystem = filesystem.getChecksumFile(location), filesystem.getRawFileSystem()
+        filesystem.delete(checksums, False)
+    if not filesystem.hasPathCapability(location, "fs.capability.paths.append"):
+        return False
+    with closing(filesystem.append(location)) as stream:
+        stream.write(content)
+    return True
+
+
 def discard(spark: SparkSession, own_path: str) -> None:
     """Remove a working file or folder. Only for one that the caller has itself created in this run."""
     filesystem, location = _resolve(spark, own_path)
     filesystem.delete(location, True)
 
 
+def _literally(folder: str) -> str:
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+
+
 def _matching(spark: SparkSession, pattern: str):
     filesystem, location = _resolve(spark, pattern)
     return filesystem.globStatus(location)

@@ -1,18 +1,19 @@
 """Output tables as folders of write-once batches, and the store that groups them.
 
-Every write goes to a new folder, ``<number>.<added|full|empty>.<tag>``, and counts only once Spark has left its
-success marker there. A stopped job therefore never shows half a batch, and nothing is overwritten or deleted. The tag
-names the piece of work, so that repeating it writes nothing, until the table is emptied. A table takes one writer at
-a time.
+Every write goes to a new folder, ``<number>.<added|merged|full|empty>.<tag>``, and counts only once its success marker
+is there. A stopped job therefore never shows half a batch, and nothing is overwritten. The tag names the piece of
+work, so that repeating it writes nothing, until the table is emptied. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,40 +22,81 @@ from pyspark.sql.types import StructType
 
 from skyarc import schemas
 from skyarc.operators.ordered import top_rows
-from skyarc.operators.relational import join_nulls_equal, no_rows, stack
+from skyarc.operators.relational import join_nulls_equal, no_rows
 from skyarc.plans.staging import scratch_folder
-from skyarc.sources import filesystem
+from skyarc.sources import filesystem, parquet
 
-_BATCH_NAME = re.compile(r"(\d{10})\.(added|full|empty)\.(.+)")
+# Batches are merged this many at a time or more.
+MERGE_FACTOR = 4
+
+_BATCH_NAME = re.compile(r"(\d{10})\.(added|merged|full|empty)\.(.+)")
+_written_in_scope: ContextVar[dict[Batch, Table]] = ContextVar("written_in_scope")
 
 
 class Batch(NamedTuple):
-    """One write to a table. Unless its ``kind`` is ``added``, it supersedes all before it."""
+    """One write to a table, which supersedes those from the number ``first`` on."""
 
     path: str
     number: int
     kind: str
     tag: str
 
+    @property
+    def first(self) -> int:
+        """An added batch supersedes nothing, a merged one its sources, and any other all before it."""
+        if self.kind == "merged":
+            return int(self.tag.partition("-")[0])
+        return self.number if self.kind == "added" else 0
+
+    @property
+    def last(self) -> int:
+        """The number of the newest write that changed the rows. Merging changes none."""
+        return int(self.tag.partition("-")[2]) if self.kind == "merged" else self.number
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[Batch, Table]]:
+    """The batches that this block finishes, with their tables."""
+    written: dict[Batch, Table] = {}
+    token = _written_in_scope.set(written)
+    try:
+        yield written
+    finally:
+        _written_in_scope.reset(token)
+
+
+def worth_merging(sizes: Sequence[int]) -> int:
+    """How many of the newest batches to merge, given all sizes from the oldest on.
+
+    A batch is merged once the later ones outweigh it several times over. Sizes then fall geometrically, so both the
+    number of batches and the number of times that a row is rewritten grow with the logarithm of the table.
+    """
+    counts = range(len(sizes), MERGE_FACTOR - 1, -1)
+    return next((count for count in counts if MERGE_FACTOR * sizes[-count] <= sum(sizes[-count:])), 0)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of Parquet rows or text lines. Its tags lapse when it is emptied, or the table that it ``follows``."""
+    """A table of Parquet rows or text lines. Its tags lapse when it is emptied, or the table that it ``follows``.
+
+    ``condense`` may shorten the rows of batches that are being merged. It is told whether they are the whole table.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     file_format: str = "parquet"
     follows: Table | None = None
+    layout: parquet.Layout = parquet.Layout()
+    condense: Callable[[DataFrame, bool], DataFrame] | None = None
     _finished: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def batches(self) -> list[Batch]:
         """The finished batches that make up the table now, oldest first. The others' data may be cleared away."""
-        live = []
-        for batch in filter(self._is_finished, reversed(self._attempts())):
-            live.append(batch)
-            if batch.kind != "added":
-                break
+        live: list[Batch] = []
+        for batch in reversed(self._attempts()):
+            if (not live or batch.number < live[-1].first) and self._is_finished(batch):
+                live.append(batch)
         return live[::-1]
 
     def find(self, tag: str | None) -> Batch | None:
@@ -62,7 +104,17 @@ class Table:
         if tag is None:
             return None
         name = self._tag_name(tag)
-        return next((batch for batch in self._attempts() if batch.tag == name and self._is_finished(batch)), None)
+        return self._newest(lambda batch: batch.tag == name and batch.kind != "merged")
+
+    def last_tag(self) -> str | None:
+        """The tag of the newest write, as its folder spells it; none if there is no write since it was emptied."""
+        newest = self._newest(lambda batch: batch.kind != "merged")
+        return newest.tag.partition("@")[0] if newest and newest.kind != "empty" else None
+
+    def generation(self) -> int:
+        """The number of the write that last emptied the table, or 0."""
+        emptied = self._newest(lambda batch: batch.kind == "empty")
+        return emptied.number if emptied else 0
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table's rows, or those of the given batches. A table never written is empty."""
@@ -71,35 +123,65 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).load(paths, self.file_format)
 
-    def append(self, rows: DataFrame, tag: str | None = None, **options: str) -> None:
-        """Add rows, all or none, unless a write with this tag has already finished. The writer takes ``options``."""
-        self._write(rows, "added", tag, **options)
+    def highest(self, column: str, batches: Sequence[Batch]) -> int | None:
+        """The greatest value in some batches of an integer column that is never null. No rows are read."""
+        paths = [batch.path for batch in batches]
+        return parquet.highest(self.spark, paths, self.schema, column) if paths else None
+
+    def append(
+        self, rows: DataFrame, tag: str | None = None, finish: Callable[[str], None] | None = None, **options: str
+    ) -> None:
+        """Add rows, all or none, unless a write with this tag has already finished.
+
+        The writer takes ``options``. ``finish`` is called with the written folder before the batch counts.
+        """
+        if not self.find(tag):
+            self._write(rows, "added", self._tag_name(tag), finish, **options)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, "full", tag)
+        if not self.find(tag):
+            self._write(rows, "full", self._tag_name(tag))
 
     def clear(self) -> None:
         """Empty the table, so that any earlier piece of work can be done again."""
-        self._write(self.read(batches=[]), "empty", None)
+        self._write(self.read(batches=[]), "empty", self._tag_name(None))
+
+    def merge(self) -> None:
+        """Rewrite the newest batches as one, if that is :func:`worth_merging`. Their tags still count."""
+        live = self.batches()
+        sizes = [filesystem.size(self.spark, batch.path) for batch in live] if len(live) >= MERGE_FACTOR else []
+        if count := worth_merging(sizes):
+            rows = self.read(live[-count:])
+            merged = self.condense(rows, count == len(live)) if self.condense else rows
+            self._write(merged, "merged", f"{live[-count].first}-{live[-1].last}")
 
     def next_number(self) -> int:
         """The number that the next write will take."""
         return max((batch.number for batch in self._attempts()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, **options: str) -> None:
-        if self.find(tag):
-            return
-        path = f"{self.folder}/{self.next_number():010d}.{kind}.{self._tag_name(tag) if tag else uuid.uuid4().hex}"
+    def _write(
+        self, rows: DataFrame, kind: str, name: str, finish: Callable[[str], None] | None = None, **options: str
+    ) -> None:
+        number = self.next_number()
+        batch = Batch(f"{self.folder}/{number:010d}.{kind}.{name}", number, kind, name)
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.file_format, **options)
-
-    def _tag_name(self, tag: str) -> str:
+        writer = self.layout.writer(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not finish)
+        writer.save(batch.path, self.file_format, **options)
+        if finish:
+            finish(batch.path)
+            filesystem.create(self.spark, f"{batch.path}/_SUCCESS")
+        _written_in_scope.get({})[batch] = self
+
+    def _tag_name(self, tag: str | None) -> str:
         """A tag as it stands in folder names: escaped, and marked with the last time that the table was emptied."""
-        table = self.follows or self
-        emptied = [batch.number for batch in table._attempts() if batch.kind == "empty" and table._is_finished(batch)]
-        return quote(tag, safe="").replace("%", "+") + (f"@{emptied[-1]}" if emptied else "")
+        if not tag:
+            return uuid.uuid4().hex
+        generation = (self.follows or self).generation()
+        return quote(tag, safe="").replace("%", "+") + (f"@{generation}" if generation else "")
+
+    def _newest(self, wanted: Callable[[Batch], bool]) -> Batch | None:
+        return next(filter(self._is_finished, filter(wanted, reversed(self._attempts()))), None)
 
     def _attempts(self) -> list[Batch]:
         names = filter(None, map(_BATCH_NAME.fullmatch, filesystem.list_names(self.spark, self.folder)))
@@ -115,14 +197,13 @@ class KeyedTable:
     """A table with one row per key. An upsert appends only the changed rows, and reading picks each key's winner.
 
     The winner is the first row by ``precedence``, then the one written last; within one upsert a removal wins.
+    Merging batches of ``changes`` drops the losers.
     """
 
-    BATCHES_PER_COMPACTION = 32
-
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()
     ):
-        self._changes = Table(spark, folder, f"{schema}, version BIGINT, removed BOOLEAN")
+        self.changes = Table(spark, folder, f"{schema}, version BIGINT, removed BOOLEAN", condense=self._winners)
         self._keys = list(keys)
         self._order = [*precedence, "version DESC", "removed DESC"]
 
@@ -131,48 +212,51 @@ class KeyedTable:
 
         ``where`` reaches the scan. Once it holds for a row of some key, it must hold for all later ones of that key.
         """
-        changes = self._changes.read().where(where)
+        changes = self.changes.read().where(where)
         if among is not None:
             changes = join_nulls_equal(changes, among, among.columns, "left_semi")
-        return self._winners(changes).drop("version", "removed")
+        return self._winners(changes, complete=True).drop("version", "removed")
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace rows by key. Where an optional column ``removed`` is true, the key is deleted."""
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        changes = rows.withColumns({"version": F.lit(self._changes.next_number()), "removed": removed})
-        if len(self._changes.batches()) < self.BATCHES_PER_COMPACTION:
-            self._changes.append(changes, tag)
-        else:
-            self._changes.replace(self._winners(stack([self._changes.read(), changes])), tag)
+        self.changes.append(rows.withColumns({"version": F.lit(self.changes.next_number()), "removed": removed}), tag)
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return top_rows(changes, self._keys, self._order, 1).where("NOT removed").drop("rank")
+    def _winners(self, changes: DataFrame, complete: bool) -> DataFrame:
+        """Unless the changes are ``complete``, a removal must stay to hide the older rows of its key."""
+        winners = top_rows(changes, self._keys, self._order, 1).drop("rank")
+        return winners.where("NOT removed") if complete else winners
 
 
 class Store:
     """The segment table, the airports and cities beside it, and whatever tables the jobs keep under ``root``.
 
-    Without a ``root`` the store is a new, empty one in the shared checkpoint folder.
+    Without a ``root`` the store is a new, empty one in the shared checkpoint folder. Segments are laid out so that a
+    search for a few airports' departures, or for a few flights, skips most of the files' row groups.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
-        self.segments = self.table("segments", schemas.SEGMENTS)
+        searchable = parquet.Layout(clustered_by=("takeoff_location", "takeoff_time"), bloom_filters=("flight_id",))
+        self.segments = self.table("segments", schemas.SEGMENTS, layout=searchable)
         self.airports = self.table("airports", schemas.AIRPORTS)
         self.cities = self.table("cities", schemas.CITIES)
-        self.quarantine = Table(spark, f"{self.root}/quarantine", schemas.QUARANTINE, follows=self.segments)
-        self.outcomes = Table(spark, f"{self.root}/outcomes", schemas.OUTCOMES, follows=self.segments)
-        self.responses = Table(spark, f"{self.root}/responses", "value STRING", "text", follows=self.segments)
+        self.routes = self.table("routes", schemas.ROUTES)
+        self.touches = self.table("touches", schemas.TOUCHES)
+        self.quarantine = self.table("quarantine", schemas.QUARANTINE, follows=self.segments)
+        self.outcomes = self.table("outcomes", schemas.OUTCOMES, follows=self.segments)
+        self.responses = self.lines("responses", follows=self.segments)
+        self.reissues = self.lines("reissues")
         self.exports = self.lines("exports")
 
-    def table(self, name: str, schema: str) -> Table:
-        """A Parquet table."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str, schema: str, **traits: Any) -> Table:
+        """A Parquet table, with any further ``traits`` of :class:`Table`."""
+        return Table(self.spark, f"{self.root}/{name}", schema, **traits)
 
-    def lines(self, name: str) -> Table:
+    def lines(self, name: str, **traits: Any) -> Table:
         """A table of UTF-8 text files, with one line per row in the column ``value``."""
-        return Table(self.spark, f"{self.root}/{name}", "value STRING", "text")
+        return self.table(name, "value STRING", file_format="text", **traits)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
         """A table that takes upserts."""
