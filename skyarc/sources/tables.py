@@ -1,38 +1,72 @@
-"""Read the input tables of a data folder, each from ``<name>.parquet``."""
+"""Read input tables with their declared schemas, from Spark's catalog or from Parquet files.
+
+A job's *data* is a folder that holds each table as ``<name>.parquet``, or ``catalog:<namespace>`` for existing tables
+of those names. With nothing after the colon, they are the session's own tables and views.
+"""
 
 from __future__ import annotations
 
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from skyarc.schemas import TABLES
 from skyarc.sources import filesystem
 
+CATALOG = "catalog:"
+
 
 class MissingInputError(LookupError):
     """An input table, or one of its declared columns, does not exist."""
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
-    path = f"{folder}/{name}.parquet"
-    _check_columns(spark, path, name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+def locate(data: str, name: str) -> str:
+    """The catalog name or the path of one table of a job's data."""
+    if data.startswith(CATALOG):
+        return f"{data.removeprefix(CATALOG)}.{name}".lstrip(".")
+    return f"{data}/{name}.parquet"
+
+
+def read_existing(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """A table of any name, such as ``geo.airport``, as the declared table ``kind``. A name with a slash is a path.
+
+    A catalog table may have further columns, and its own order and spelling of them. Its types are cast, so that
+    coordinates may be decimals and ids may have 32 bits.
+    """
+    if "/" in table:
+        _check_files(spark, table, kind)
+        return spark.read.schema(TABLES[kind]).parquet(table)
+    if not spark.catalog.tableExists(table):
+        raise MissingInputError(f"Table {kind} was not found in the catalog as {table}.")
+    rows, declared = spark.table(table), StructType.fromDDL(TABLES[kind])
+    _check_columns(rows, table, kind)
+    # A cast would match the fields of a struct by position, so nested columns are left to be matched by name.
+    plain = [column for column in declared if isinstance(column.dataType, AtomicType)]
+    return rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in plain}).to(declared)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
+    """One table of a job's data."""
+    return read_existing(spark, locate(data, name), name)
+
+
+def read_tables(spark: SparkSession, data: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order given."""
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, data, name) for name in names]
 
 
 @lru_cache(maxsize=256)
-def _check_columns(spark: SparkSession, path: str, name: str) -> None:
+def _check_files(spark: SparkSession, path: str, kind: str) -> None:
     """Fail on a missing column, which a read with a declared schema would silently fill with nulls."""
     if not filesystem.exists(spark, path):
-        raise MissingInputError(f"Table {name} was not found at {path}.")
-    present = set(spark.read.parquet(path).columns)
-    missing = [column for column in StructType.fromDDL(TABLES[name]).names if column not in present]
+        raise MissingInputError(f"Table {kind} was not found at {path}.")
+    _check_columns(spark.read.parquet(path), path, kind)
+
+
+def _check_columns(rows: DataFrame, table: str, kind: str) -> None:
+    present = {column.lower() for column in rows.columns}
+    missing = [column for column in StructType.fromDDL(TABLES[kind]).names if column not in present]
     if missing:
-        raise MissingInputError(f"Table {name} at {path} lacks the columns: {', '.join(missing)}.")
+        raise MissingInputError(f"Table {kind} at {table} lacks the columns: {', '.join(missing)}.")

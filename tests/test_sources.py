@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from skyarc.ingest.jobs import validate_legs
 from skyarc.sources.line_files import read_lines, write_request_files
-from skyarc.sources.store import KeyedTable
 from skyarc.sources.tables import MissingInputError, read_table
-from tests.support.data import settings
+from tests.support.compare import assert_same_rows
+from tests.support.data import rows_of, settings
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
@@ -19,6 +20,25 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "corridor_probes")
 
 
+def test_a_job_gives_the_same_rows_from_catalog_tables_as_from_a_folder(awkward, spark, tmp_path):
+    spark.sql(f"CREATE DATABASE filed LOCATION '{tmp_path}'")
+    stop = "named_struct('landing_time', s.landing_time, 'takeoff_time', s.takeoff_time, 'airport', s.airport)"
+    own_shapes = {
+        "airports": ["1 AS elevation", "CAST(latitude AS STRING) AS LATITUDE", "* EXCEPT (latitude)"],
+        "itineraries": [f"transform(stops, s -> {stop}) AS stops", "flight_id", "int(seq) AS seq"],
+        "cities": ["name", "country", "latitude", "longitude"],
+    }
+    for name, columns in own_shapes.items():
+        awkward.frame(name).selectExpr(*columns).write.saveAsTable(f"filed.{name}")
+
+    assert_same_rows(rows_of(validate_legs(spark, "catalog:filed")), awkward.run(validate_legs))
+    assert read_table(spark, "catalog:filed", "airports").dtypes == awkward.frame("airports").dtypes
+    with pytest.raises(MissingInputError, match="filed.cities lacks the columns: province"):
+        read_table(spark, "catalog:filed", "cities")
+    with pytest.raises(MissingInputError, match="not found in the catalog as filed.segments"):
+        read_table(spark, "catalog:filed", "segments")
+
+
 def test_lines_are_numbered_across_the_splits_of_plain_files(spark, tmp_path):
     files = {"a b+c%.jsonl": ["é", "", "last"], "big.jsonl": [str(number) * (number % 5) for number in range(3000)]}
     for name, lines in files.items():
@@ -78,8 +98,8 @@ def test_publishing_again_replaces_rows_and_deletes_no_file(spark, store):
     assert files <= set(Path(store.root).rglob("*"))
 
 
-def test_upserts_and_removals_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "BATCHES_PER_COMPACTION", 2)
+def test_upserts_and_removals_survive_merging(spark, store, monkeypatch):
+    monkeypatch.setattr("skyarc.sources.store.MERGE_FACTOR", 1)
     table = store.keyed_table("values", "key STRING, value INT", ["key"])
     changes = [
         ("one", [("a", 1, False), ("b", 1, False), (None, 1, False)]),
@@ -90,4 +110,6 @@ def test_upserts_and_removals_survive_compaction(spark, store, monkeypatch):
     ]
     for tag, rows in changes:
         table.upsert(spark.createDataFrame(rows, "key STRING, value INT, removed BOOLEAN"), tag)
+        table.changes.merge()
+    assert len(table.changes.batches()) == 1
     assert dict(table.read().collect()) == {"a": 1, None: 2, "c": 4}
