@@ -6,6 +6,8 @@ without passing it through a single task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyarc.operators.ordered import Running, window, with_preceding
@@ -17,6 +19,8 @@ from skyarc.sources.tables import MissingInputError
 
 _PART = r"\A(|.*/)file_name=([^/]+)/[^/]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
+_LINE_END_SUFFIX = ".line-end"
+_FILES_AT_ONCE = 16
 
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -29,6 +33,21 @@ def write_request_files(log: DataFrame, folder: str) -> None:
     in_file_order(log, "file_name", "seq").select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
+def end_last_lines(spark: SparkSession, own_folder: str) -> None:
+    """Add a line feed to every part with any content that the caller has just written to a folder.
+
+    Where files cannot be appended to, as on S3, it becomes a file of its own that sorts right after its part. The
+    files in name order are then still the same bytes.
+    """
+
+    def end(part: str) -> None:
+        if not filesystem.extend(spark, part, b"\n"):
+            filesystem.create(spark, part + _LINE_END_SUFFIX, b"\n")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        list(pool.map(end, filesystem.find_files(spark, own_folder, "part-*")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or a folder of files, blank ones included, as ``file_name, line_no, request_no, line``.
 
@@ -44,6 +63,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = stage(
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
+        .where(f"_metadata.file_size > 1 OR NOT endswith(_metadata.file_name, '{_LINE_END_SUFFIX}')")
         .selectExpr(
             "value AS line",
             "_metadata.file_path AS path",
