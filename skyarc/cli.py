@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from skyarc import catalog, schemas
 from skyarc.ingest import loading, maintenance
-from skyarc.requests import replay
+from skyarc.ingest.routes import stored_routes
+from skyarc.requests import replay, stale
 from skyarc.requests.parsing import check_requests
 from skyarc.session import build_session
+from skyarc.sources.line_files import read_lines
 from skyarc.sources.store import Store
-from skyarc.sources.tables import MissingInputError, read_table
-from skyarc.streaming.requests import serve_requests
+from skyarc.sources.tables import MissingInputError, read_existing, read_table
+from skyarc.streaming.requests import ingest_requests, serve_requests
 from skyarc.streaming.runner import StreamRunner, arriving
 
 
@@ -30,34 +32,55 @@ def init(args: argparse.Namespace) -> None:
 
 def ingest(args: argparse.Namespace) -> None:
     """Store the flights of request files, without answering their reads."""
-    store, airports, _ = _open(args.store)
+    store, airports, _ = _open(args)
     replay.load_request_files(store, args.requests, airports, args.tag)
+    _merge_batches(store)
+
+
+def append(args: argparse.Namespace) -> None:
+    """Store a table of itineraries, and keep the tables of flown and of touching routes current."""
+    store = Store(build_session(), args.store)
+    loading.append_flights(store, read_existing(store.spark, args.itineraries, "itineraries"), args.airports)
+    _merge_batches(store)
 
 
 def answer(args: argparse.Namespace) -> None:
     """Run request files against the store, and print the folder of their response lines."""
-    store, airports, cities = _open(args.store)
+    store, airports, cities = _open(args)
     if not store.segments.find(args.tag):
         requests = check_requests(replay.read_request_files(store, args.requests, args.tag), airports, cities)
         run_all = replay.run_files_strictly if args.stop_on_error else replay.run_requests
         run_all(store, requests, airports, cities, args.tag)
+        _merge_batches(store)
     written = store.responses.find(args.tag) if args.tag else store.responses.batches()[-1]
     if not written:
         raise MissingInputError(f"The tag {args.tag} belongs to a load, which has no responses.")
     print(written.path)
 
 
+def reissue(args: argparse.Namespace) -> None:
+    """Answer again the reads of request files that their later flights have changed, and print the lines' folder."""
+    store = Store(build_session(), args.store)
+    log = read_lines(store.spark, args.requests).withColumnRenamed("request_no", "seq")
+    store.publish("changed_answers", stale.reissue(store, log, args.airports, args.cities))
+    print(store.reissues.batches()[-1].path)
+
+
 def serve(args: argparse.Namespace) -> None:
     """Answer the request log that arrives in a folder as Parquet files, one after another in seq order."""
-    store, airports, cities = _open(args.store)
-    lines = arriving(store.spark, schemas.REQUEST_LOG, args.inbox)
-    serve_requests(StreamRunner(store, args.interval), lines, airports, cities).awaitTermination()
+    store, airports, cities = _open(args)
+    runner, lines = StreamRunner(store, args.interval), arriving(store.spark, schemas.REQUEST_LOG, args.inbox)
+    if args.flights_only:
+        ingest_requests(runner, lines, airports).awaitTermination()
+    else:
+        serve_requests(runner, lines, airports, cities).awaitTermination()
 
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the store's segments as one batch, without the legs that were stored twice."""
     store = Store(build_session(), args.store)
-    store.segments.replace(maintenance.without_copies(store.segments.read()))
+    maintenance.compact(store)
+    stored_routes(store)
 
 
 def export(args: argparse.Namespace) -> None:
@@ -74,7 +97,7 @@ def jobs(_args: argparse.Namespace) -> None:
 
 
 def run(args: argparse.Namespace) -> None:
-    """Run a ready-made job over a data folder, and write its result to a new folder as Parquet."""
+    """Run a ready-made job over some tables, and write its result to a new folder as Parquet."""
     job = catalog.jobs()[args.job]
     options = {"store_dir": args.store} if "store_dir" in inspect.signature(job).parameters else {}
     job(build_session(), args.data, **options).write.parquet(args.output)
@@ -91,11 +114,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _open(root: str) -> tuple[Store, DataFrame, DataFrame]:
-    store = Store(build_session(), root)
-    if not store.airports.batches():
-        raise MissingInputError(f"The store at {root} has no airports. Load them with: init --places FOLDER")
-    return store, store.airports.read(), store.cities.read()
+def _open(args: argparse.Namespace) -> tuple[Store, DataFrame, DataFrame]:
+    """The store, with the airports and cities that the options name, or else with its own."""
+    store = Store(build_session(), args.store)
+    if not (args.airports or store.airports.batches()):
+        raise MissingInputError(f"The store at {args.store} has no airports. Use --airports, or init --places.")
+    airports = read_existing(store.spark, args.airports, "airports") if args.airports else store.airports.read()
+    cities = read_existing(store.spark, args.cities, "cities") if args.cities else store.cities.read()
+    return store, airports, cities
+
+
+def _merge_batches(store: Store) -> None:
+    for table in (store.segments, store.touches, store.quarantine, store.outcomes):
+        table.merge()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,20 +141,27 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     store, requests = "the store's folder", "a JSON-lines file, or a folder of them that is taken in name order"
-    add(init, store=store).add_argument("--places", help="a folder with airports.parquet and cities.parquet")
-    add(ingest, store=store, requests=requests).add_argument("--tag", help="a name under which a repeat loads nothing")
+    places = {kind: f"the catalog name or the path of the {kind}' table" for kind in ("airports", "cities")}
+    add(init, store=store).add_argument("--places", help="a folder or catalog:NAMESPACE with airports and cities")
+    loader = add(ingest, store=store, requests=requests)
+    loader.add_argument("--tag", help="a name under which a repeat loads nothing")
+    add(append, store=store, itineraries="the catalog name or the path of their table", airports=places["airports"])
     answering = add(answer, store=store, requests=requests)
     answering.add_argument("--stop-on-error", action="store_true", help="stop each file at its first faulty line")
     answering.add_argument("--tag", help="a name under which a repeat writes only what an earlier try did not")
-    add(serve, store=store, inbox="the folder to watch").add_argument(
-        "--interval", help="keep running and look this often, such as '1 minute'; by default stop when done"
-    )
+    add(reissue, store=store, requests=requests, **places)
+    server = add(serve, store=store, inbox="the folder to watch")
+    server.add_argument("--interval", help="keep running and look this often, such as '1 minute'; else stop when done")
+    server.add_argument("--flights-only", action="store_true", help="store the flights and answer no reads")
+    for options in (loader, answering, server):
+        for kind, meaning in places.items():
+            options.add_argument(f"--{kind}", help=f"{meaning}; by default the store's own")
     add(compact, store=store)
     add(export, store=store)
     add(jobs)
     runner = add(run)
     runner.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from the 'jobs' command")
-    runner.add_argument("data", help="the folder of input tables")
+    runner.add_argument("data", help="the folder of input tables, or catalog:NAMESPACE")
     runner.add_argument("output", help="the folder to create")
     runner.add_argument("--store", help="the store for a job that keeps tables; by default a throwaway one")
     return parser

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyarc.ingest import itineraries, loading, maintenance
+from skyarc.ingest import itineraries, loading, maintenance, routes
 from skyarc.operators.relational import stack
 from skyarc.plans.branches import concurrently
 from skyarc.sources.store import Store, Table
-from skyarc.sources.tables import read_table, read_tables
+from skyarc.sources.tables import locate, read_table, read_tables
 
 
 def reset_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -36,17 +36,31 @@ def append_segments(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     ``old_segment_id`` marks the rows that the store started with.
     """
-    segments, waiting, airports = read_tables(spark, data_dir, "segments", "itineraries", "airports")
-    store = Store(spark, store_dir)
-    if all(batch.kind == "empty" for batch in store.segments.batches()):
-        store.segments.replace(segments)
-    loading.load_itineraries(store, waiting, airports)
+    store = _filled(Store(spark, store_dir), data_dir)
+    loading.load_itineraries(store, *read_tables(spark, data_dir, "itineraries", "airports"))
     copy, *added = store.segments.batches()
     old = store.segments.read([copy]).selectExpr("*", "segment_id AS old_segment_id")
     merged = stack([old, store.segments.read(added)])
     return merged.selectExpr("seq", "leg_no", "old_segment_id", "* EXCEPT (seq, leg_no, old_segment_id)")
 
 
+def maintain_route_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None, runs: int = 3) -> DataFrame:
+    """Append the waiting itineraries while keeping the route tables current, and show how each route has grown.
+
+    An empty store starts as a copy of the segment table. The requests are dealt at random to several ``runs`` that
+    share nothing but the store's folder. Growth is counted from the first time that this job met the store.
+    """
+    store = _filled(Store(spark, store_dir), data_dir)
+    at_start = store.table("routes_at_start", store.routes.schema, follows=store.segments)
+    at_start.replace(routes.stored_routes(store), tag="start")
+
+    waiting, airports = read_tables(spark, data_dir, "itineraries", "airports")
+    for run in range(runs):
+        share = waiting.where(F.pmod(F.xxhash64("seq"), F.lit(runs)) == run)
+        loading.append_flights(Store(spark, store.root), share, locate(data_dir, "airports"))
+    return routes.route_growth(at_start.read(), store.routes.read(), store.touches.read())
+
+
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a load: show which itineraries are stored whole, in part or differently, and which are still to load."""
     return maintenance.reconcile(*read_tables(spark, data_dir, "itineraries", "segments", "airports"))
@@ -70,9 +84,12 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_segments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rewrite the segment table without the legs that were stored twice, and read it back."""
-    compacted = maintenance.without_copies(read_table(spark, data_dir, "segments"))
-    return Store(spark, store_dir).publish("segments", compacted)
+    """Rewrite the store's segments without the legs that were stored twice, and read them back.
+
+    An empty store is given the segment table, compacted on the way.
+    """
+    store = Store(spark, store_dir)
+    return maintenance.compact(store, read_table(spark, data_dir, "segments") if _is_empty(store) else None)
 
 
 def export_flight_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -80,6 +97,16 @@ def export_flight_requests(spark: SparkSession, data_dir: str, store_dir: str |
     return maintenance.export_requests(read_table(spark, data_dir, "segments"), Store(spark, store_dir).exports)
 
 
+def _is_empty(store: Store) -> bool:
+    return all(batch.kind == "empty" for batch in store.segments.batches())
+
+
+def _filled(store: Store, data_dir: str) -> Store:
+    if _is_empty(store):
+        store.segments.replace(read_table(store.spark, data_dir, "segments"))
+    return store
+
+
 def _census(name: str, before: DataFrame, table: Table) -> DataFrame:
     # Without a declared schema, the columns reported are those that the files really have.
     after = table.spark.read.parquet(*(batch.path for batch in table.batches()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from skyarc.operators.relational import stack, summarise
 from skyarc.plans.staging import stage
 from skyarc.schemas import CITY, LEG, LINK
 from skyarc.sources.line_files import in_file_order
-from skyarc.sources.store import Table
+from skyarc.sources.store import Store, Table
 
 
 def audit_tables(segments: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
@@ -117,6 +119,13 @@ def without_copies(segments: DataFrame) -> DataFrame:
     return sets.select("kept.segment_id", "flight_id", *LEG, "kept.seq", "kept.leg_no", "copies")
 
 
+def compact(store: Store, segments: DataFrame | None = None) -> DataFrame:
+    """Rewrite the store's segments, or store the given ones, :func:`without_copies`. Returns the rows as read back."""
+    counted = replace(store.segments, schema=f"{store.segments.schema}, copies BIGINT")
+    counted.replace(without_copies(store.segments.read() if segments is None else segments))
+    return counted.read()
+
+
 def flight_requests(segments: DataFrame) -> DataFrame:
     """One ``flight`` request line per chain of legs, such that loading all lines gives the segments back.
 

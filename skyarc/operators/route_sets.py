@@ -18,7 +18,12 @@ def numbered_routes(segments: DataFrame, airports: DataFrame) -> Staged:
 
     They are spread over all cores, ready for a geodesic join. The sum of their ``segments`` is observed.
     """
-    paths = with_airport_path(spread(flown_routes(segments), *ROUTE), airports)
+    return with_numbered_paths(flown_routes(segments), airports)
+
+
+def with_numbered_paths(routes: DataFrame, airports: DataFrame) -> Staged:
+    """Like :func:`numbered_routes` for routes whose ``segments`` have been counted already."""
+    paths = with_airport_path(spread(routes, *ROUTE), airports)
     return stage(paths.selectExpr("*", "monotonically_increasing_id() AS route"), segments="coalesce(sum(segments), 0)")
 
 

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyarc.ingest.loading import load_requests
+from skyarc.ingest.routes import update_route_tables
 from skyarc.requests.parsing import check_requests
 from skyarc.requests.replay import run_requests
 from skyarc.streaming.runner import StreamRunner
 
-# Every served batch scans the segments, so merging them this rarely adds little and keeps their files few.
-BATCHES_PER_MERGE = 64
-
 
 def ingest_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame) -> StreamingQuery:
     """Store the flights of arriving lines and quarantine the faulty ones. Reads are passed over."""
 
     def write(batch: DataFrame, tag: str) -> None:
-        load_requests(runner.store, check_requests(batch, airports), tag)
+        load_requests(runner.store, check_requests(batch, airports), airports, tag)
 
     return runner.start("ingest", lines, write, staged=False)
 
@@ -27,9 +25,9 @@ def serve_requests(runner: StreamRunner, lines: DataFrame, airports: DataFrame,
     """Store flights and answer reads as lines arrive, which they must do in ``seq`` order from batch to batch."""
 
     def write(batch: DataFrame, tag: str) -> None:
-        if not runner.store.segments.find(tag):
+        if runner.store.segments.find(tag):
+            update_route_tables(runner.store, airports)
+        else:
             run_requests(runner.store, check_requests(batch, airports, cities), airports, cities, tag)
-        if len(runner.store.segments.batches()) > BATCHES_PER_MERGE:
-            runner.store.segments.replace(runner.store.segments.read())
 
     return runner.start("serve", lines, write, staged=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
@@ -39,6 +39,7 @@ class Outcome:
     row: dict
     function: str | None = None
     reason: str | None = None
+    arguments: list = field(default_factory=list)
     legs: list[dict] = field(default_factory=list)
     items: list[dict] = field(default_factory=list)
 
@@ -172,7 +173,11 @@ class World:
 
         for leg in legs:
             self.legs_by_link[leg["takeoff_location"], leg["landing_location"]].append(leg)
-        return Outcome(row, function, None, legs, getattr(self, function)(*values) if function in READS else [])
+        return self.answered(Outcome(row, function, None, values, legs))
+
+    def answered(self, call: Outcome) -> Outcome:
+        """A faultless call with the answer that it gets now."""
+        return replace(call, items=getattr(self, call.function)(*call.arguments) if call.function in READS else [])
 
     def list_flights(self, flight_id: int | None) -> list[dict]:
         links, starts, ends = self._paths()

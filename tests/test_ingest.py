@@ -3,6 +3,7 @@
 import pytest
 
 from skyarc.ingest import jobs, loading, maintenance
+from skyarc.schemas import LEG
 from skyarc.sources.line_files import read_lines
 from tests.support.compare import assert_same_rows, without
 from tests.support.data import rows_of
@@ -64,6 +65,14 @@ def test_a_second_merge_into_a_named_store_changes_nothing(awkward, store):
     assert store.segments.read().count() == len(first)
 
 
+def test_compacting_a_named_store_keeps_what_was_appended(awkward, store):
+    def legs(job) -> list[tuple]:
+        return job(store.spark, str(awkward.folder), store.root).select("flight_id", *LEG).collect()
+
+    merged, compacted = legs(jobs.append_segments), legs(jobs.compact_segments)
+    assert set(compacted) == set(merged) and store.segments.read().count() == len(compacted) == len(set(merged))
+
+
 def test_reconciling_finds_each_kind_of_damage(awkward, store):
     itineraries, airports = awkward.frame("itineraries"), awkward.frame("airports")
     loading.load_itineraries(store, itineraries, airports)
