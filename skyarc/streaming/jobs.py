@@ -1,7 +1,7 @@
 """Backfill each stream from a table of a data folder into a store, and read the table that it keeps.
 
 The input arrives in several deliveries, and the stream is stopped and resumed between them. The store is a new one
-or that at ``store_dir``, where a job that has run before takes up only the rows with a later ``seq``.
+or that at ``store_dir``, where a job that has run before takes up only the rows that it has not had yet, however late.
 """
 
 from __future__ import annotations
@@ -11,27 +11,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyarc.schemas import TABLES
-from skyarc.sources.store import Store, Table
+from skyarc.sources.store import Store
 from skyarc.sources.tables import read_table, read_tables
+from skyarc.streaming.deliveries import Deliveries
 from skyarc.streaming.itineraries import CrossingAlerts, DistinctLegs, LatestItineraries
 from skyarc.streaming.requests import ingest_requests, serve_requests
-from skyarc.streaming.runner import LiveTable, StreamRunner, backfill
+from skyarc.streaming.runner import LiveTable, StreamRunner
 from skyarc.streaming.segments import CityOverflights, DepartureBoard, FlightTrips, HourlyMovements, Stopovers
 
+_KEYS = {"segments": "segment_id", "itineraries": "seq", "request_log": "seq"}
+
 
 def stream_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply flight requests to the segment table as they arrive."""
     log, airports = read_tables(spark, data_dir, "request_log", "airports")
-    runner = StreamRunner(Store(spark, store_dir))
-    backfill(log, _inbox(runner, "ingest", "request_log"), lambda lines: ingest_requests(runner, lines, airports))
+    runner = _request_runner(Store(spark, store_dir))
+    _inbox(runner, "ingest", "request_log").backfill(log, lambda lines: ingest_requests(runner, lines, airports))
     return runner.store.segments.read().selectExpr("seq", "leg_no", "* EXCEPT (seq, leg_no)")
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Serve the request log live, and list each line's status, answer size and stored segments."""
     log, airports, cities = read_tables(spark, data_dir, "request_log", "airports", "cities")
-    runner = StreamRunner(Store(spark, store_dir))
-    backfill(log, _inbox(runner, "serve", "request_log"), lambda lines: serve_requests(runner, lines, airports, cities))
+    runner = _request_runner(Store(spark, store_dir))
+    _inbox(runner, "serve", "request_log").backfill(log, lambda lines: serve_requests(runner, lines, airports, cities))
     return runner.store.outcomes.read()
 
 
@@ -80,9 +83,14 @@ def _backfilled(kind: Callable[..., LiveTable], store: Store, data_dir: str, sou
     """Feed the table ``source`` to a live table that is built from the ``still`` ones."""
     runner = StreamRunner(store)
     live = kind(runner, *read_tables(store.spark, data_dir, *still))
-    backfill(read_table(store.spark, data_dir, source), _inbox(runner, kind.__name__, source), live.start)
+    _inbox(runner, kind.__name__, source).backfill(read_table(store.spark, data_dir, source), live.start)
     return live.table.read()
 
 
-def _inbox(runner: StreamRunner, stream: str, source: str) -> Table:
-    return runner.store.table(f"deliveries/{stream}", TABLES[source])
+def _request_runner(store: Store) -> StreamRunner:
+    """Progress starts afresh whenever the store is initialised, so that no earlier load blocks a new one."""
+    return StreamRunner(store, progress=f"progress/since-{store.segments.generation()}")
+
+
+def _inbox(runner: StreamRunner, stream: str, source: str) -> Deliveries:
+    return Deliveries(runner, stream, TABLES[source], _KEYS[source])

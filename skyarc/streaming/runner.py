@@ -1,20 +1,18 @@
-"""Start streams that write to a store, and feed stored tables to them."""
+"""Start streams that write to a store."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyarc.plans.limits import batch_bytes
 from skyarc.plans.staging import stage, staging_scope
-from skyarc.sources import filesystem
-from skyarc.sources.line_files import in_file_order
 from skyarc.sources.store import KeyedTable, Store, Table
+from skyarc.streaming.upkeep import Upkeep
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 # Streams accept rows however late, so their state outgrows the heap. A session's own choices come first.
@@ -40,11 +38,17 @@ class StreamRunner:
     """Where streams keep their tables and progress, and how often they look for input.
 
     With an ``interval`` such as ``"1 minute"`` a stream runs until it is stopped. Without one, :meth:`start` works
-    off what has arrived and returns when that is done.
+    off what has arrived and returns when that is done. ``progress`` is the store's folder for the saved progress.
+
+    A stream merges the small batches that it writes, and removes those of its own that merging has superseded. With
+    an ``interval`` it first leaves them for ``retention_s`` seconds, which should exceed the longest query on them.
     """
 
     store: Store
     interval: str | None = None
+    progress: str = "progress"
+    retention_s: float = 3600
+    _upkeep: dict[str, Upkeep] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def start(
         self,
@@ -62,10 +66,11 @@ class StreamRunner:
         """
         for setting, value in _STATE_SETTINGS.items():
             rows.sparkSession.conf.set(setting, rows.sparkSession.conf.get(setting, value))
+        upkeep = self._upkeep.setdefault(name, Upkeep(self.retention_s if self.interval else 0))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            with staging_scope(batch.sparkSession):
+            with upkeep.step(), staging_scope(batch.sparkSession):
                 # Staging runs the batch exactly once, as stateful operators need, however often it is read or skipped.
                 write(stage(batch).frame if staged else batch, f"{query_id}-{batch_id}")
 
@@ -85,40 +90,3 @@ class StreamRunner:
 def arriving(spark: SparkSession, schema: str, folder: str) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream of batches of bounded size."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
-
-
-def backfill(table: DataFrame, inbox: Table, consume: Callable[[DataFrame], object], deliveries: int = 3) -> None:
-    """Send a whole table through a stream, in consecutive ranges of ``seq``: ``deliveries``, or more to bound each.
-
-    ``consume`` is called with the stream after each delivery. It should work off what has arrived and return, so
-    that every delivery after the first resumes from saved progress. The ``inbox`` keeps a record of each delivery
-    but not its rows, and a later call sends only the rows beyond the last one.
-    """
-    spark = table.sparkSession
-    stream = spark.readStream.schema(inbox.schema).parquet(f"{inbox.folder}/*/*.parquet")
-    if earlier := inbox.batches():
-        consume(stream)
-        table = table.where(F.col("seq") > int(earlier[-1].tag))
-
-    with staging_scope(spark):
-        needed = -(-_estimated_bytes(table) // batch_bytes(spark))
-        if needed > deliveries:
-            # In seq order, each of many deliveries reads only its own row groups.
-            table = stage(in_file_order(table, "seq"), as_table=True).frame
-        for first, last in _seq_ranges(table, max(deliveries, needed)):
-            inbox.append(table.where(F.col("seq").between(first, last)), tag=str(last))
-            consume(stream)
-            for written in filesystem.find_names(spark, inbox.find(str(last)).path, "*.parquet"):
-                filesystem.discard(spark, written)
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _seq_ranges(table: DataFrame, count: int) -> list[tuple[int, int]]:
-    """Up to ``count`` adjacent ranges with about equally many rows, which together hold every row."""
-    shares = F.array(*(F.lit(k / count) for k in range(1, count + 1)))
-    ends, first = table.select(F.percentile_approx("seq", shares, max(10_000, 10 * count)), F.min("seq")).first()
-    ends = sorted(set(ends or []))
-    return list(zip([first, *(end + 1 for end in ends)], ends))

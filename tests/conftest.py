@@ -95,7 +95,7 @@ def running_jobs(request: pytest.FixtureRequest, dataset: Callable[[str], Datase
 
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     yield {
-        test.nodeid: pool.submit(run, mark.kwargs["run"], test.callspec.params["data"])
+        test.nodeid: pool.submit(run, mark.kwargs["run"], test.callspec.params.get("data", AWKWARD))
         for test in request.session.items
         if (mark := test.get_closest_marker("job"))
     }

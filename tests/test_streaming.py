@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from skyarc import schemas
 from skyarc.definitions import definition
+from skyarc.ingest import loading
 from skyarc.plans import limits
 from skyarc.plans.staging import scratch_folder
 from skyarc.sources import filesystem
 from skyarc.sources.line_files import read_lines
+from skyarc.sources.store import Store
+from skyarc.sources.tables import read_table
 from skyarc.streaming import itineraries, jobs, segments
+from skyarc.streaming.deliveries import Deliveries
 from skyarc.streaming.requests import ingest_requests, serve_requests
-from skyarc.streaming.runner import StreamRunner, arriving, backfill
+from skyarc.streaming.runner import StreamRunner, arriving
 from tests.support.compare import assert_same_rows, without
 from tests.support.data import rows_of, settings
 from tests.support.line_by_line import replay
@@ -72,7 +77,7 @@ def test_order_of_arrival_and_a_replayed_batch_change_nothing(awkward, store, tm
 
 
 def test_served_requests_get_one_response_each_in_order(awkward, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("skyarc.streaming.requests.BATCHES_PER_MERGE", 0)
+    monkeypatch.setattr("skyarc.sources.store.MERGE_FACTOR", 1)
     runner, places = CrashingRunner(store), [awkward.frame("airports"), awkward.frame("cities")]
 
     halves = ["seq < 800", "seq >= 800"]
@@ -107,7 +112,8 @@ def test_ingested_requests_are_stored_or_quarantined_once(awkward, store, tmp_pa
 
 def test_many_bounded_batches_bring_every_row_and_leave_no_scratch(awkward, store, undisturbed):
     spark, source = store.spark, awkward.frame("segments")
-    live, inbox = segments.FlightTrips(StreamRunner(store)), store.table("inbox", schemas.SEGMENTS)
+    runner = StreamRunner(store)
+    live, deliveries = segments.FlightTrips(runner), Deliveries(runner, "trips", schemas.SEGMENTS, "segment_id")
     scratch = scratch_folder(spark, "unused").rpartition("/")[0]
     before, left_over = set(filesystem.list_names(spark, scratch)), []
 
@@ -116,11 +122,12 @@ def test_many_bounded_batches_bring_every_row_and_leave_no_scratch(awkward, stor
         left_over.append(len(set(filesystem.list_names(spark, scratch)) - before))
 
     with settings(spark, {limits.BATCH_BYTES: str((awkward.folder / "segments.parquet").stat().st_size // 23)}):
-        backfill(source, inbox, consume)
+        deliveries.backfill(source, consume)
 
     # The one folder is the sorted copy of the table, which goes when the last delivery is done.
     assert len(left_over) >= 20 and set(left_over) == {1}
-    assert set(filesystem.list_names(spark, scratch)) <= before and not list(Path(inbox.folder).rglob("*.parquet"))
+    assert set(filesystem.list_names(spark, scratch)) <= before and not filesystem.list_names(spark, deliveries.inbox)
+    assert all(len(list(Path(table.folder).iterdir())) <= 8 for table in (live.table.changes, deliveries.record))
     assert_same_rows(rows_of(live.table.read()), awkward.sql(definition(jobs.stream_flight_trips)).to_pylist())
 
 
@@ -133,11 +140,62 @@ def test_waiting_files_are_taken_in_bounded_batches_with_state_on_disk(awkward,
     assert any(metric.startswith("rocksdb") for metric in batches[0].stateOperators[0].customMetrics)
 
 
-def test_a_second_run_on_a_named_store_takes_up_only_the_later_rows(awkward, store, tmp_path):
-    awkward.frame("segments").where("seq < 2000").write.parquet(str(tmp_path / "segments.parquet"))
-    for folder in (tmp_path, awkward.folder, awkward.folder):
-        result = jobs.stream_hourly_movements(store.spark, str(folder), store.root)
-    assert_same_rows(rows_of(result), awkward.sql(definition(jobs.stream_hourly_movements)).to_pylist())
+def resumed(job, source: str, spark, data_dir: str):
+    """Run a job on one store twice: on the rows of its source with the highest seq, and then on all of them."""
+    store = Store(spark)
+    for name in schemas.TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    whole = read_table(spark, data_dir, source)
+    whole.where(whole.seq == whole.selectExpr("max(seq)").first()[0]).createOrReplaceTempView(source)
+    job(spark, "catalog:", store.root)
+    return job(spark, data_dir, store.root)
+
+
+def resuming(job, source: str):
+    return pytest.param(job, id=job.__name__, marks=pytest.mark.job(run=partial(resumed, job, source)))
+
+
+def replayed_legs(data) -> list[dict]:
+    return [{"seq": outcome.row["seq"], **leg} for outcome in replay(data) for leg in outcome.legs]
+
+
+@pytest.mark.parametrize(
+    "job", [resuming(jobs.stream_ingest, "request_log"), *(resuming(*live[:2]) for live in LIVE_TABLES.values())]
+)
+def test_a_second_run_takes_up_rows_with_a_lower_seq_once(awkward, job, found):
+    if job is jobs.stream_ingest:
+        assert_same_rows(without(found, "segment_id"), replayed_legs(awkward))
+    else:
+        assert_same_rows(found, awkward.sql(definition(job)).to_pylist())
+
+
+@pytest.mark.parametrize("undone", ["consuming", "recording"])
+def test_a_stopped_delivery_is_finished_and_no_key_comes_twice(spark, store, undone):
+    runner, table = StreamRunner(store), store.table("received", "seq BIGINT")
+    keys = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+
+    def send(keys: list[int], stopping: str | None = None) -> None:
+        deliveries = Deliveries(runner, "keys", table.schema, "seq")
+        consume = None if stopping == "consuming" else partial(runner.start, "keys", write=table.append)
+        if stopping == "recording":
+            deliveries._note = lambda: None
+        deliveries.backfill(spark.createDataFrame(zip(keys), table.schema), lambda rows: consume(rows), deliveries=1)
+
+    with settings(spark, {limits.BATCH_BYTES: str(2**63)}):
+        with pytest.raises(TypeError):
+            send(keys[::2], stopping=undone)
+        send(keys)
+        send(keys)
+    assert sorted(row.seq for row in table.read().collect()) == keys
+
+
+def test_after_init_the_same_log_is_ingested_again(awkward, store, tmp_path):
+    first = replayed_legs(awkward)[0]["seq"]
+    awkward.frame("request_log").where(f"seq = {first}").write.parquet(str(tmp_path / "request_log.parquet"))
+    awkward.frame("airports").write.parquet(str(tmp_path / "airports.parquet"))
+    stored = jobs.stream_ingest(store.spark, str(tmp_path), store.root).count()
+    loading.initialise(store)
+    assert jobs.stream_ingest(store.spark, str(tmp_path), store.root).count() == stored > 0
 
 
 def test_a_stream_with_an_interval_keeps_running(awkward, store, tmp_path):
