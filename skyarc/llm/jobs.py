@@ -19,7 +19,7 @@ from skyarc.llm.impact_search import to_fixed_point, top_matches
 from skyarc.llm.language import identify_languages, train_language_model
 from skyarc.llm.licenses import find_licenses, license_templates
 from skyarc.llm.manifest import siblings, verify_copy
-from skyarc.llm.mixing import balanced_mixture, mix_sources
+from skyarc.llm.mixing import Mixture, mix_sources
 from skyarc.llm.near_copies import Likeness, find_near_copies
 from skyarc.llm.personal_data import BASE_PATTERNS, find_personal_data, train_span_model
 from skyarc.llm.toxicity import score_toxicity, train_toxicity_model
@@ -33,6 +33,8 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+# Three sources are brought up to fixed shares, and the others keep their proportions within the rest.
+SOURCE_MIX = Mixture({"src1": 0.10, "src2": 0.08, "src3": 0.06}, others=0.76)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +107,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
-def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mix that evens out the sources, and whether the mix reaches it."""
-    documents = read_documents(spark, data_dir).select("doc_id", "source")
-    return mix_sources(documents, balanced_mixture(documents))
+def source_schedule(spark: SparkSession, data_dir: str, mixture: Mixture = SOURCE_MIX) -> DataFrame:
+    """Every document's places in the shortest mix that meets the target shares and leaves no document out."""
+    return mix_sources(read_documents(spark, data_dir).select("doc_id", "source"), mixture)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,132 +5,161 @@ Each source is shuffled and cut into blocks. Block ``j`` (from 0) of a source wi
 deadline, so after any ``t`` slots each source has had ``w * t`` of them, give or take less than one (Baruah et al.,
 "Proportionate Progress", 1996).
 
-With the weights as whole numbers, the order repeats after ``sum(weights)`` slots. One such period is worked out from
-the weights alone, and every document finds its slot from it by arithmetic, without a global sort.
+Shares are exact fractions. Sources and blocks stay on the cluster, so there may be any number of either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from enum import Enum, auto
 from fractions import Fraction
-from heapq import heappop, heappush
 from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyarc.llm.deadlines import earliest_deadline_first
 from skyarc.llm.frames import literal_table, unpacked
 from skyarc.operators.relational import join_nulls_equal, summarise
-from skyarc.plans.limits import parallelism
-from skyarc.plans.staging import lookup
+from skyarc.plans.limits import parallelism, spread
+from skyarc.plans.staging import lookup, stage
 
-MAX_PERIOD = 100_000
 _RANGES_PER_PARTITION = 8
+_BLOCKS_AT_ONCE = 1024
+_WHOLE = "decimal(38, 0)"
+
+
+class Length(Enum):
+    """How the length of a mix follows from weights and supply. Both give the input's if that meets the targets."""
+
+    # The shortest mix with every document. Sources with less than their share are gone through again.
+    COMPLETE = auto()
+    # The longest mix with no document twice. Sources with more than their share leave a surplus.
+    WITHOUT_REPEATS = auto()
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of ``slots`` blocks of ``block_size``, shared by the sources in proportion to their ``weights``.
+    """Target ``weights`` of sources, and the weight that all ``others`` share in proportion to their sizes.
 
-    The null source is the key ``None``. Weights are met exactly, a float as the decimal that it prints as. As whole
-    numbers in lowest terms they may add up to ``MAX_PERIOD``, which allows shares with five decimal places. A source
-    that has been gone through ``max_epochs`` times leaves its remaining slots empty.
+    The null source is the key ``None``. Weights are met exactly, a float as the decimal that it prints as. That of a
+    source without documents goes to the rest, so no slot stays empty. ``length`` is a rule or a number of blocks.
     """
 
     weights: Mapping[str | None, float | Fraction]
-    slots: int
+    others: float | Fraction = 0
+    length: Length | int = Length.COMPLETE
     block_size: int = 1
-    max_epochs: int | None = None
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture, *, size: Column | None = None, seed: int = 0) -> DataFrame:
-    """Schedule documents (``doc_id, source``), adding where each one goes in the mix.
+    """Schedule documents (``doc_id, source``), with a row for each document and each ``epoch`` that it is used in.
 
-    The added columns are the source's ``target_share``, the ``epoch``, the ``block`` with its ``release``, ``deadline``
-    and ``slot``, the document's ``position`` in the mix, and whether it is ``selected``. A source with more than its
-    share keeps its surplus rows, unselected and scheduled beyond the end. A source with less is gone through again,
-    with one row per document and epoch.
+    The other added columns are the source's ``target_share``, the ``block`` with its ``release``, ``deadline`` and
+    ``slot``, the document's ``position`` in the mix, and whether it is ``selected``. A document that the mix does not
+    reach, or whose source has no positive weight, keeps one unselected row without a slot.
 
     Blocks and positions count documents, or the units of ``size`` (such as tokens). A document is never cut: it
     belongs to the block in which it starts. A null size or one below 1 counts as 1.
 
-    A source without a positive weight is unselected and has no schedule, and a weighted source without documents
-    leaves its slots empty. Equal deadlines go to the source named first. Rows with a null or repeated id are
-    documents like any other and take neighbouring places. Texts are not read. Other columns pass through unless
+    Equal deadlines go to the source that sorts first, null before all. Rows with a null or repeated id are documents
+    like any other and take neighbouring places in their source. Texts are not read. Other columns pass through unless
     named like an added one, and an empty table stays empty.
     """
-    weights = _lowest_terms(mixture.weights)
-    period, block_size = sum(weights.values()), mixture.block_size
-    timetable = literal_table(
-        documents.sparkSession,
-        (
-            {
-                "source": source,
-                "weight": len(slots),
-                "slots": slots,
-                "blocks": mixture.slots // period * len(slots) + sum(slot < mixture.slots % period for slot in slots),
-            }
-            for source, slots in zip(weights, _one_period(list(weights.values())))
-        ),
-        "source string, weight bigint, slots array<int>, blocks bigint",
-    )
-    # The timetable holds MAX_PERIOD slots at most.
-    queued = join_nulls_equal(_queued(documents, size, seed), F.broadcast(timetable), ["source"], "left")
-    last_epoch = f"greatest(0, (blocks * {block_size} - 1 - offset) DIV total)"
-    if mixture.max_epochs:
-        last_epoch = f"least({last_epoch}, {mixture.max_epochs - 1})"
-    scheduled = (
-        queued.selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
-        .withColumn("offset", F.expr("offset + epoch * total"))
-        .selectExpr("*", f"offset DIV {block_size} AS block")
-        .selectExpr(
-            "*",
-            f"block * {period} DIV weight AS release",
-            f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
-            f"block DIV weight * {period} + slots[int(block % weight)] AS slot",
-        )
-        .selectExpr(
-            "*",
-            f"slot * {block_size} + offset % {block_size} AS position",
-            f"coalesce(weight / {period}, 0) AS target_share",
-            "coalesce(block < blocks, false) AS selected",
-        )
-    )
+    scheduled, _ = _schedule(documents, mixture, size, seed)
     return unpacked(scheduled, "target_share", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture, *, size: Column | None = None, seed: int = 0) -> DataFrame:
-    """The selected rows of :func:`mix_sources` in the order of the mix, with the columns of ``documents``."""
-    packed = documents.select("doc_id", "source", _units(size), F.struct("*").alias("document"))
-    scheduled = mix_sources(packed, mixture, size=F.col("units"), seed=seed)
-    return scheduled.where("selected").orderBy("position").select("document.*")
+    """The selected rows of :func:`mix_sources` in the order of the mix, with the columns of ``documents``.
 
+    Only keys are scheduled, and the texts then go straight to their stretch of the mix.
+    """
+    rows = _with_key(documents.select("doc_id", "source", _units(size), F.struct("*").alias("document")))
+    scheduled, length = _schedule(rows.drop("document"), mixture, F.col("units"), seed)
+    places = lookup(scheduled.where("selected").select("original.key", "position"))
+    stretches = parallelism(documents.sparkSession)
+    stretch = F.expr(f"int(position DIV {length * mixture.block_size // stretches + 1})")
+    placed = rows.select("key", "document").join(places, "key").repartitionById(stretches, stretch)
+    return placed.sortWithinPartitions("position").select("document.*")
+
+
+def _schedule(documents: DataFrame, mixture: Mixture, size: Column | None, seed: int) -> tuple[DataFrame, int]:
+    """The rows of :func:`mix_sources` with each document as the struct ``original``, and the number of slots."""
+    queued, parts = _queued(documents, size, seed)
+    sources, length = _with_shares(summarise(parts, ["source"], total="sum(units)"), mixture)
+    sources = stage(sources, blocks="coalesce(sum(blocks), 0)")
+    timetable = earliest_deadline_first(_blocks(sources.frame), sources.observed["blocks"], ties=["source"])
+
+    starts = parts.selectExpr("*", "sum(units) OVER (PARTITION BY source ORDER BY part) - units AS earlier")
+    last_epoch = f"greatest(0, (blocks * {mixture.block_size} - 1 - earlier - offset) DIV total)"
+    uses = (
+        join_nulls_equal(queued, lookup(join_nulls_equal(starts, sources.frame, ["source"], "left")), ["source", "part"])
+        .selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
+        .withColumn("offset", F.expr("earlier + offset + coalesce(epoch * total, 0)"))
+        .selectExpr("*", f"offset DIV {mixture.block_size} AS block")
+    )
+    scheduled = join_nulls_equal(uses, timetable.where(F.col("slot") < length), ["source", "block"], "left").selectExpr(
+        "*",
+        f"slot * {mixture.block_size} + offset % {mixture.block_size} AS position",
+        "coalesce(double(share) / double(whole), 0) AS target_share",
+        "slot IS NOT NULL AS selected",
+    )
+    return scheduled, length
+
+
+def _with_shares(sources: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
+    """The sources that take part, with their ``share`` of a ``whole`` and their released ``blocks``, and the length."""
+    exact = [max(Fraction(str(weight)), 0) for weight in (mixture.others, *mixture.weights.values())]
+    unit = lcm(*(weight.denominator for weight in exact))
+    others, *weights = (int(weight * unit) for weight in exact)
+    named = ({"source": source, "weight": weight} for source, weight in zip(mixture.weights, weights))
+    named = literal_table(sources.sparkSession, named, f"source string, weight {_WHOLE}")
+
+    # A last, partial block can be filled only with repeats.
+    rounding = 0 if mixture.length is Length.WITHOUT_REPEATS else mixture.block_size - 1
+    supplied = sources.selectExpr("*", f"(total + {rounding}) DIV {mixture.block_size} AS supply").where("supply > 0")
+    present = stage(
+        join_nulls_equal(supplied, named, ["source"], "left"),
+        weights="coalesce(sum(weight), 0)",
+        unnamed="sum(IF(weight IS NULL, supply, NULL))",
+    )
+    others, unnamed = (others, present.observed["unnamed"]) if present.observed["unnamed"] else (0, 1)
+    shares = present.frame.selectExpr(
+        "*",
+        f"coalesce(weight * {unnamed}, CAST({others} AS {_WHOLE}) * supply) AS share",
+        f"CAST({(int(present.observed['weights']) + others) * unnamed} AS {_WHOLE}) AS whole",
+    ).where("share > 0")
+
+    rules = {
+        Length.COMPLETE: "max((supply * whole + share - 1) DIV share)",
+        Length.WITHOUT_REPEATS: "min(supply * whole DIV share)",
+    }
+    length = (shares.selectExpr(rules[mixture.length]).first()[0] or 0) if mixture.length in rules else mixture.length
+    blocks = f"({length} * share + whole - 1) DIV whole AS blocks"
+    return shares.selectExpr("source", "total", "share", "whole", blocks), length
+
+
+def _blocks(sources: DataFrame) -> DataFrame:
+    """A row per block. Even one source's blocks are made by many tasks."""
+    runs = sources.where("blocks > 0").selectExpr("*", f"explode(sequence(0, blocks - 1, {_BLOCKS_AT_ONCE})) AS first")
+    return (
+        spread(runs, "source", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCKS_AT_ONCE}, blocks) - 1)) AS block")
+        .selectExpr(
+            "source",
+            "block",
+            "block * whole DIV share AS release",
+            "((block + 1) * whole + share - 1) DIV share AS deadline",
+        )
+    )
 
-def balanced_mixture(documents: DataFrame, *, fraction: float = 0.8, resolution: int = 10_000) -> Mixture:
-    """The most even mix of about ``fraction`` of the documents that needs no document twice.
 
-    Small sources give all they have and the others give equal numbers (Chung et al., "UniMax", 2023). Shares are
-    rounded down to about ``1 / resolution``; a source smaller than that gets this share and runs out early.
-    """
-    sizes = documents.groupBy("source").count().orderBy("count", "source").take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"A mix takes at most {MAX_PERIOD} sources.")
-    budget = round(fraction * sum(count for _, count in sizes))
-    unit = max(1, -(-budget // resolution))
-    weights = {}
-    for place, (source, count) in enumerate(sizes):
-        quota = min(count, budget // (len(sizes) - place))
-        weights[source] = max(1, quota // unit)
-        budget -= quota
-    return Mixture(weights, slots=unit * sum(weights.values()), max_epochs=1)
-
-
-def _queued(documents: DataFrame, size: Column | None, seed: int) -> DataFrame:
-    """Shuffle each source and give every row its ``offset`` in the source's ``total`` units.
+def _queued(documents: DataFrame, size: Column | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Shuffle each source: every row with its ``offset`` in its ``part`` of it, and the ``units`` of every part.
 
     The shuffled order is that of a hash, so equal ranges of the hash cut even the largest source into equal parts.
-    Each part is sorted on its own and starts where the parts before it end.
     """
     bits = (parallelism(documents.sparkSession) * _RANGES_PER_PARTITION).bit_length()
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -141,42 +170,17 @@ def _queued(documents: DataFrame, size: Column | None, seed: int) -> DataFrame:
         F.shiftright(draw, 64 - bits).alias("part"),
         F.struct("*").alias("original"),
     )
-    parts = summarise(rows, ["source", "part"], units="sum(units)").selectExpr(
-        "source",
-        "part",
-        "sum(units) OVER (PARTITION BY source ORDER BY part) - units AS earlier",
-        "sum(units) OVER (PARTITION BY source) AS total",
-    )
     within = "PARTITION BY source, part ORDER BY draw, original.doc_id, units ROWS UNBOUNDED PRECEDING"
     ordered = rows.selectExpr("original", "source", "part", f"sum(units) OVER ({within}) - units AS offset")
-    placed = join_nulls_equal(ordered, lookup(parts), ["source", "part"])
-    return placed.selectExpr("original", "source", "total", "earlier + offset AS offset")
+    return ordered, stage(summarise(rows, ["source", "part"], units="sum(units)")).frame
 
 
-def _units(size: Column | None) -> Column:
-    return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("bigint").alias("units")
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Add a ``key`` that tells all rows apart: the id if that does, or else a number that is written down with them."""
+    if rows.selectExpr("count(1) = count(DISTINCT doc_id)").first()[0]:
+        return rows.withColumn("key", F.col("doc_id"))
+    return stage(rows.withColumn("key", F.monotonically_increasing_id()), as_table=True).frame
 
 
-def _lowest_terms(weights: Mapping[str | None, float | Fraction]) -> dict[str | None, int]:
-    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
-    total = sum(exact.values())
-    period = lcm(*((weight / total).denominator for weight in exact.values()))
-    if period > MAX_PERIOD:
-        raise ValueError(f"In lowest terms the weights must add up to {MAX_PERIOD} at most. Round them.")
-    return {source: int(weight / total * period) for source, weight in exact.items()}
-
-
-def _one_period(weights: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks within a period, by earliest deadline first among the released blocks."""
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    waiting = [(0, source) for source in range(len(weights))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heappop(waiting)
-            heappush(released, (-(-(len(slots[source]) + 1) * period // weights[source]), source))
-        _, source = heappop(released)
-        slots[source].append(slot)
-        heappush(waiting, (len(slots[source]) * period // weights[source], source))
-    return slots
+def _units(size: Column | None) -> Column:
+    return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("bigint").alias("units")

@@ -4,6 +4,7 @@ import hashlib
 import struct
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import duckdb
 import pyarrow.parquet as pq
@@ -67,10 +68,19 @@ def test_the_url_model_agrees_with_the_rules_that_taught_it(spark):
     assert sum((row.acceptance >= 0.5) == (row.verdict == "allow") for row in ruled) >= 0.9 * len(ruled)
 
 
-def test_every_document_is_scheduled_once(spark, documents):
-    found = jobs.source_schedule(spark, data_folder()).collect()
-    assert sorted(row.doc_id for row in found) == sorted(documents)
-    assert sorted(row.position for row in found if row.selected) == list(range(round(0.8 * len(documents))))
+def test_the_schedule_holds_every_document_and_equals_scheduling_slot_by_slot(spark, documents):
+    found = jobs.source_schedule(spark, data_folder()).orderBy("position").collect()
+    assert sorted(row.doc_id for row in found if row.selected and row.epoch == 0) == sorted(documents)
+
+    named = {source: Fraction(str(weight)) for source, weight in jobs.SOURCE_MIX.weights.items()}
+    others = Counter(row["source"] for row in documents.values() if row["source"] not in named)
+    shares = named | {source: (1 - sum(named.values())) * size / others.total() for source, size in others.items()}
+    given = Counter()
+    for slot, row in enumerate(found):
+        released = [source for source, share in shares.items() if given[source] // share <= slot]
+        due = min(released, key=lambda source: (-(-(given[source] + 1) // shares[source]), source))
+        assert (row.position, row.source, row.target_share) == (slot, due, pytest.approx(shares[due]))
+        given[due] += 1
 
 
 def test_license_lines_are_found(spark, documents):

@@ -3,16 +3,20 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from heapq import heappop, heappush
+from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyarc.llm.mixing import Mixture, balanced_mixture, mix_sources, mixed_documents
+from skyarc.llm.deadlines import earliest_deadline_first
+from skyarc.llm.mixing import Length, Mixture, mix_sources, mixed_documents
 from tests.llm.support import assert_runs_no_python, table
 
 SCHEMA = "doc_id bigint, source string, text string, slot string, units int"
 SIZES = {"web": 400, "books": 60, None: 25, "code": 3, "spam": 10}
-WEIGHTS = {"web": 22, "books": 14, None: 6, "code": 2, "spam": 0}
+WEIGHTS = {None: 6, "books": 14, "code": 2, "spam": 0, "web": 22}
 
 
 @pytest.fixture
@@ -34,9 +38,23 @@ def slot_by_slot(slots: int) -> list:
     return order
 
 
-@pytest.mark.parametrize("block_size", [1, 4])
+def test_slots_equal_those_of_a_priority_queue(spark):
+    random, count = Random(1), 6000
+    releases = [max(0, slot - int(random.paretovariate(0.5))) for slot in range(count)]
+    jobs = [(job, release, release + int(random.paretovariate(0.5)) % 9000) for job, release in enumerate(releases)]
+    arrivals, queue, expected = sorted(jobs, key=lambda job: -job[1]), [], {}
+    for slot in range(count):
+        while arrivals and arrivals[-1][1] <= slot:
+            job, _, deadline = arrivals.pop()
+            heappush(queue, (deadline, job))
+        expected[heappop(queue)[1]] = slot
+    found = earliest_deadline_first(table(spark, jobs, "job int, release bigint, deadline bigint"), count, ["job"])
+    assert dict(found.select("job", "slot").collect()) == expected
+
+
+@pytest.mark.parametrize("block_size, any_limits", [(1, "roomy"), (4, "cramped")], indirect=["any_limits"])
 def test_the_mix_is_the_pfair_schedule(documents, block_size, any_limits, capsys):
-    scheduled = mix_sources(documents, Mixture(WEIGHTS, slots=101, block_size=block_size))
+    scheduled = mix_sources(documents, Mixture(WEIGHTS, length=101, block_size=block_size))
     rows = scheduled.drop("text").collect()
     mix = sorted((row for row in rows if row.selected), key=lambda row: row.position)
 
@@ -53,18 +71,18 @@ def test_the_mix_is_the_pfair_schedule(documents, block_size, any_limits, capsys
 @pytest.mark.parametrize("unit", [100, Fraction(44)])
 def test_decimal_and_fractional_weights_give_the_same_mix(documents, unit):
     shares = {source: weight / unit for source, weight in WEIGHTS.items()}
-    assert [row.source for row in mixed_documents(documents, Mixture(shares, slots=60)).collect()] == slot_by_slot(60)
+    assert [row.source for row in mixed_documents(documents, Mixture(shares, length=60)).collect()] == slot_by_slot(60)
 
 
 def test_sizes_are_mixed_to_within_a_document(documents):
-    mixture = Mixture({"web": 1, "books": 3}, slots=40, block_size=20)
+    mixture = Mixture({"web": 1, "books": 3}, length=40, block_size=20)
     mix = mix_sources(documents, mixture, size=F.col("units")).where("selected")
     totals = dict(mix.groupBy("source").agg(F.sum(F.coalesce("units", F.lit(1)))).collect())
     assert 200 <= totals["web"] < 208 and 600 <= totals["books"] < 608
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(documents):
-    mixture = Mixture(WEIGHTS, slots=60)
+    mixture = Mixture(WEIGHTS, length=60)
     first, spread, reseeded = (
         mixed_documents(rows, mixture, seed=seed).collect()
         for rows, seed in ((documents, 0), (documents.repartition(9), 0), (documents, 1))
@@ -73,27 +91,40 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(documents):
     assert [row.source for row in first] == slot_by_slot(60) and set(first) <= set(documents.collect())
 
 
-def test_a_balanced_mix_takes_small_sources_whole(documents):
-    expected = Mixture({"code": 3, "spam": 10, None: 25, "books": 55, "web": 56}, slots=149, max_epochs=1)
-    assert balanced_mixture(documents, fraction=0.3) == expected
+@pytest.mark.parametrize(
+    "weights, length, web, books",
+    [
+        ((20, 3), Length.COMPLETE, 400, 60),
+        ((20, 3), Length.WITHOUT_REPEATS, 400, 60),
+        ((2, 1), Length.COMPLETE, 400, 200),
+        ((2, 1), Length.WITHOUT_REPEATS, 120, 60),
+    ],
+)
+def test_the_length_follows_from_weights_and_supply(documents, weights, length, web, books):
+    mix = mix_sources(documents.drop("text"), Mixture(dict(zip(("web", "books"), weights)), length=length))
+    rows = mix.where("selected").collect()
+    assert Counter(row.source for row in rows) == {"web": web, "books": books}
+    assert len({row.doc_id for row in rows}) == web + SIZES["books"]
+
 
+def test_thousands_of_tiny_sources_beside_large_ones_stay_within_a_block(spark):
+    source = "CASE WHEN id < 2000 THEN string(id) WHEN id % 3 = 0 THEN 'hot' ELSE 'large' || bit_count(id) END"
+    documents = spark.range(200_000).selectExpr("id AS doc_id", f"{source} AS source")
+    mix = mix_sources(documents, Mixture({}, others=1)).toArrow().to_pandas().sort_values("position")
 
-def test_a_source_below_the_resolution_is_neither_lost_nor_repeated(documents):
-    mix = mixed_documents(documents, balanced_mixture(documents, resolution=20)).collect()
-    assert len({row.doc_id for row in mix}) == len(mix) and sum(row.source == "code" for row in mix) == SIZES["code"]
+    assert np.array_equal(mix.position, np.arange(200_000)) and mix.doc_id.is_unique
+    own = mix.groupby("source").position
+    had, size = own.cumcount(), own.transform("size")
+    # A source is furthest behind just before its turn, and furthest ahead just after it.
+    assert (size * mix.position - had * len(mix) < len(mix)).all()
+    assert ((had + 1) * len(mix) - size * (mix.position + 1) < len(mix)).all()
 
 
 def test_null_and_repeated_ids_and_a_missing_source(spark):
-    rows = table(spark, [(None, "a"), (None, "a"), (1, "a"), (1, "a")], "doc_id bigint, source string")
-    scheduled = mix_sources(rows, Mixture({"a": 1, "absent": 1}, slots=8))
-    assert sorted(row.position for row in scheduled.where("selected").collect()) == [0, 2, 4, 6]
+    rows = [(None, "a", "one"), (None, "a", "two"), (1, "a", "twice"), (1, "a", "twice")]
+    documents = table(spark, rows, "doc_id bigint, source string, key string")
+    assert Counter(mixed_documents(documents, Mixture({"a": 1, "absent": 10**9})).collect()) == Counter(rows)
 
 
 def test_an_empty_table_stays_empty(spark):
-    nothing = table(spark, [], SCHEMA)
-    assert mixed_documents(nothing, balanced_mixture(nothing)).collect() == []
-
-
-def test_too_fine_weights_are_refused(documents):
-    with pytest.raises(ValueError, match="lowest terms"):
-        mix_sources(documents, Mixture({"web": 10**6, "books": 1}, slots=1))
+    assert mixed_documents(table(spark, [], SCHEMA), Mixture(WEIGHTS, others=1)).collect() == []

@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, SYLLABLES, prose, table
 
@@ -18,7 +20,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         120: (clean[1][0] + " la", "south"),
     }
     rows = [
-        (number, text, name, ["web", "web", "web", "books", None][number % 5], None, "clash", "clash")
+        (number, text, name, "src1" if number < 3 else ["web", "books", None][number % 3], None, "clash", "clash")
         for number, (text, name) in [*enumerate(clean), *planted.items(), (2, clean[2])]
     ]
     docs = table(spark, rows, f"{DOCUMENTS}, score string, position string")
@@ -33,12 +35,31 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert kept["language_id"] == sorted([*range(60), 2, 110, 120])
     assert kept["exact_dedup"] == [*range(60), 120]
     assert kept["near_dedup"] == list(range(60))
-    assert kept["bpe"] == kept["mix_sources"] == sorted(set(kept["bpe"]))
+    assert kept["bpe"] == kept["mix_sources"] and set(kept["bpe"]) == set(range(60))
     final = docs.collect()
-    assert Counter(row.source for row in final) == {"web": 24, "books": 12, None: 12}
+    assert Counter(row.source for row in final) == {"src1": 8, "web": 19, "books": 19, None: 19}
     assert all(row.lang == languages[row.doc_id] and row.n_tokens == len(row.ids) > 0 for row in final)
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [3, 4, 4, 5, None, None]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None, None]),
+        ("mix_sources", [1, 2, 3, 4, 4, 5, None, None]),
+        ("bpe", [1, 2, 3, 4, 4, 5, None, None]),
+    ],
+)
+def test_each_stage_by_itself_takes_odd_rows(spark, tmp_path, name, expected):
+    tied, long, own = (prose(Random(size), size) for size in (30, 100_000, 40))
+    texts = [(1, None), (2, ""), (3, long), (4, tied), (4, tied), (5, tied), (None, tied), (None, own)]
+    rows = [(key, text, "north" if key else None, key and "web", None, 0, 0, 0) for key, text in texts]
+    docs = table(spark, rows, f"{DOCUMENTS}, row int, key int, ids int")
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in found.collect()) == Counter(expected)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
