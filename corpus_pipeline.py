@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyarc.llm import bpe
 from skyarc.llm.exact_copies import drop_copies
-from skyarc.llm.jobs import default_tokenizer_file, read_documents
+from skyarc.llm.jobs import SOURCE_MIX, default_tokenizer_file, read_documents
 from skyarc.llm.language import keep_identified, train_language_model
-from skyarc.llm.mixing import balanced_mixture, mixed_documents
+from skyarc.llm.mixing import mixed_documents
 from skyarc.llm.near_copies import drop_near_copies
 from skyarc.plans.staging import stage
 
@@ -37,11 +37,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as four fifths of the documents allow, and drop the surplus.
+    """Interleave the sources to their target shares. No document is lost, and scarce sources are repeated.
 
     Every file written from the result is a stretch of the mix, and so has the target shares by itself.
     """
-    return mixed_documents(docs, balanced_mixture(docs))
+    return mixed_documents(docs, SOURCE_MIX)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
