@@ -32,12 +32,12 @@ class Forest:
 
     ``involved`` has the ``doc_id`` of every document in the other two. ``candidates`` pairs a ``doc_id`` with a more
     typical ``partner``; ``best`` marks each document's longest common prefixes over all trees, and ``certain`` the
-    pairs that met in a root without crowding. ``crowds`` lists the ``doc_id`` of the members under each ``pivot``.
+    pairs that met in a root without crowding. ``crowded`` has the ``pivot, root, tree, doc_id`` of the other leaves.
     """
 
     involved: DataFrame
     candidates: DataFrame
-    crowds: DataFrame
+    crowded: DataFrame
 
 
 def grow_forest(signatures: DataFrame, region_size: int) -> Forest:
@@ -53,20 +53,20 @@ def grow_forest(signatures: DataFrame, region_size: int) -> Forest:
 
     crowded = leaves.where(F.col("size") > region_size).where(F.col("member.crowded") >= SHARED_ROOTS)
     pivots = stage(summarise(crowded, ["root"], other="max(struct(member, branch))"))
-    led = stage(join_salted(crowded, pivots, "root").select("size", "member", "branch", "other"), as_table=True).frame
+    led = stage(join_salted(crowded, pivots, "root").drop("doc_id"), as_table=True).frame
 
-    meetings = _neighbours(leaves, region_size).unionByName(led).where("member != other.member")
+    meetings = _neighbours(leaves, region_size).unionByName(led.drop("root", "tree")).where("member != other.member")
     return Forest(
         involved=members.lookup.select("doc_id"),
         candidates=stage(_candidates(meetings, region_size), as_table=True).frame,
-        crowds=led.selectExpr("other.member.doc_id AS pivot", "member.doc_id").distinct(),
+        crowded=led.selectExpr("other.member.doc_id AS pivot", "root", "tree", "member.doc_id"),
     )
 
 
 def _shared_leaves(signatures: DataFrame) -> DataFrame:
-    """A row ``doc_id, root, branch`` for each tree in which the document is not alone, with the root's ``size``."""
+    """A row ``doc_id, root, branch`` for each ``tree`` where the document is not alone, with the root's ``size``."""
     leaves = signatures.selectExpr("doc_id", "signature", "posexplode(signature) AS (tree, labels)").selectExpr(
-        "doc_id", "xxhash64(tree, labels) AS root", "signature[(tree + 1) % size(signature)] AS branch"
+        "doc_id", "tree", "xxhash64(tree, labels) AS root", "signature[(tree + 1) % size(signature)] AS branch"
     )
     sizes = stage(summarise(leaves, ["root"], size="count(1)").where("size > 1"))
     return stage(join_salted(leaves, sizes, "root"), as_table=True).frame

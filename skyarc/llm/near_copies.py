@@ -3,7 +3,7 @@ are closed into components.
 
 A link inside a component changes nothing. Each document is therefore compared with its best candidate first, which
 connects even a huge group with one comparison per member. After that, only pairs that would join two components are
-compared: the other candidates, and whatever a crowded part of the forest may have kept apart.
+compared: the other candidates, and the neighbours that are found by descending the crowded roots.
 """
 
 from __future__ import annotations
@@ -13,30 +13,36 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyarc.llm.crowds import close_pairs, crowd_regions
 from skyarc.llm.frames import derived, join_salted, one_document_per_group, row_key, text_of
 from skyarc.llm.lsh_forest import grow_forest
 from skyarc.llm.shingles import shingle_set, sketch
 from skyarc.operators.components import connected_components, with_component
 from skyarc.operators.relational import summarise
-from skyarc.plans.limits import spread
 from skyarc.plans.staging import Staged, stage
 
 _TILE_DOCUMENTS = 256
+_CLOSEST_FEW = 2
 
 
 @dataclass(frozen=True)
 class Likeness:
     """Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``percent`` or more.
 
-    A link can be missed only if its documents share a root in fewer than two of the ``trees``. With the defaults
-    that is one link in a million at 80%, and one in 500 million at 85%; lower thresholds need more trees.
-    ``region_size`` changes the work and not the result.
+    A link can be missed if its documents share a root in fewer than two of the ``trees``. With the defaults that is
+    one link in a million at 80%, and one in 500 million at 85%; lower thresholds need more trees. ``region_size``
+    changes the work and not the result.
+
+    Where more than ``region_strays`` unconnected documents crowd under a root, as pages from one template do, a link
+    must share a longer prefix in some tree. At a depth of ``d`` labels, one of similarity ``s`` is missed with a
+    probability of about ``(1 - s**d) ** trees``. The depth grows with the logarithm of the crowd.
     """
 
     shingle_words: int = 5
     percent: int = 80
     trees: int = 32
     region_size: int = 8
+    region_strays: int = 256
     seed: int = 0
 
     def holds(self, shared: str) -> str:
@@ -87,9 +93,22 @@ def _components(documents: DataFrame, sketches: DataFrame, likeness: Likeness) -
     components = connected_components(copies.union(_confirmed(forest.candidates.where("best"), sets, likeness)))
 
     others = _with_components(forest.candidates.where("NOT best"), components, "partner")
-    links = _confirmed(others.where("component != other_component"), sets, likeness)
-    links = stage(links.union(_links_within_crowds(forest.crowds, sets, components, likeness)))
-    return connected_components(components.frame.union(links.frame)) if links.rows else components
+    others = others.where("component != other_component").select("doc_id", "partner")
+    members = _with_components(forest.crowded.select("pivot", "doc_id").distinct(), components, "pivot")
+    members = members.selectExpr("pivot", "doc_id", "component", "component != other_component AS stray")
+    leaves = forest.crowded.join(distinct.select("doc_id", "signature"), "doc_id")
+    regions = crowd_regions(members, leaves, sets, likeness.percent, likeness.region_strays)
+
+    # A stray's closest few mostly connect it. All its other pairs follow only if they still join two components.
+    for quota, further in ((_CLOSEST_FEW, others), (None, others.limit(0))):
+        labelled = replace(regions, frame=with_component(regions.frame, components, "doc_id"))
+        pairs = stage(close_pairs(labelled, likeness.percent, quota), cut="count_if(cut)")
+        links = stage(_confirmed(pairs.frame.drop("cut").union(further).distinct(), sets, likeness))
+        if links.rows:
+            components = connected_components(components.frame.union(links.frame))
+        if not pairs.observed["cut"]:
+            break
+    return components
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -98,7 +117,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     The pairs of one partner are dealt into tiles, and only the sets that a tile needs are sent to it, once each.
     """
     pairs = stage(pairs.select("doc_id", "partner"))
-    tilings = derived(pairs, summarise(pairs.frame, ["partner"], tiles=_tiles_for("count(1)")))
+    tilings = derived(pairs, summarise(pairs.frame, ["partner"], tiles=f"ceil(count(1) / {_TILE_DOCUMENTS})"))
     tiled = join_salted(pairs.frame, tilings, "partner").selectExpr(
         "doc_id", "partner", "pmod(xxhash64(doc_id), tiles) AS tile"
     )
@@ -109,71 +128,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     return sized.where(likeness.holds("size(array_intersect(shingles, other_shingles))")).select("doc_id", "partner")
 
 
-def _tiles_for(documents: str) -> str:
-    return f"ceil({documents} / {_TILE_DOCUMENTS})"
-
-
 def _with_components(rows: DataFrame, components: Staged, other: str) -> DataFrame:
     """Add the ``component`` of ``doc_id`` and the ``other_component`` of the column ``other``."""
     labels = replace(components, frame=components.frame.toDF(other, "other_component"))
     rows = join_salted(rows, labels, other, "left").withColumn("other_component", F.coalesce("other_component", other))
     return with_component(rows, components, "doc_id")
-
-
-def _links_within_crowds(crowds: DataFrame, sets: DataFrame, components: Staged, likeness: Likeness) -> DataFrame:
-    """Every pair of components that a link between two members of one crowd joins. This step is exact.
-
-    Such a link has an end outside the pivot's component, a *stray*. Strays that could still reach the threshold are
-    compared with their crowd, in tiles that are bounded on both sides.
-    """
-    placed = _with_components(crowds, components, "pivot")
-    placed = stage(placed.selectExpr("pivot", "doc_id", "component", "component != other_component AS stray"))
-    with_strays = derived(placed, placed.frame.where("stray").select("pivot").distinct())
-    divided = join_salted(placed.frame, with_strays, "pivot")
-    unsettled = sets.join(placed.lookup_of(divided.select("doc_id", "component").distinct()), "doc_id")
-    members = stage(_bridging_sets(unsettled).join(placed.lookup_of(divided.drop("component")), "doc_id")).frame
-
-    # At best, all bridging shingles of a member are in the smallest set of its crowd.
-    smallest = derived(placed, summarise(members, ["pivot"], smallest="min(size)"))
-    members = (
-        join_salted(members, smallest, "pivot")
-        .selectExpr("*", "greatest(smallest, size(shingles)) AS other_size")
-        .where(likeness.holds("size(shingles)"))
-    )
-
-    tilings = summarise(members, ["pivot"], rows=_tiles_for("count_if(stray)"), columns=_tiles_for("count(1)"))
-    members = join_salted(members, derived(placed, tilings.where("rows > 0")), "pivot")
-    tile, compared = ["pivot", "row", "column"], ["component", "size", "shingles"]
-    strays = members.where("stray").selectExpr(
-        "pivot", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column", *compared
-    )
-    everyone = members.selectExpr(
-        "pivot",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(doc_id), columns) AS column",
-        "stray",
-        *(f"{name} AS other_{name}" for name in compared),
-    )
-    linked = (
-        spread(strays, *tile)
-        .join(spread(everyone, *tile), tile)
-        .where("NOT stray OR component < other_component")
-        .where(likeness.holds("least(size(shingles), size(other_shingles))"))
-        .where(likeness.holds("size(array_intersect(shingles, other_shingles))"))
-    )
-    return linked.select("component", "other_component").distinct()
-
-
-def _bridging_sets(sets: DataFrame) -> DataFrame:
-    """Reduce each set to the shingles that another component has too, keeping its full ``size``.
-
-    Too few of these settle, in linear time, the many documents that merely share a passage or are edited too much.
-    """
-    tokens = sets.selectExpr(
-        "doc_id", "component", "size(shingles) AS size", "xxhash64(shingles) AS version", "shingles"
-    ).dropDuplicates(["doc_id", "version"])
-    tokens = tokens.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
-    owners = summarise(tokens, ["shingle"], bridging="min(component) != max(component)")
-    bridging = join_salted(tokens, stage(owners.where("bridging").select("shingle")), "shingle")
-    reduced = summarise(bridging, ["doc_id", "version", "component", "size"], shingles="collect_list(shingle)")
-    return reduced.drop("version")

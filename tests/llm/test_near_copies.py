@@ -77,10 +77,30 @@ def test_components_of_crowds_and_chains(spark, any_limits):
 
 def test_tiny_regions_lose_no_link(spark):
     rows = hard_corpus(seed=2)
-    found = find_near_copies(table(spark, rows), Likeness(shingle_words=4, region_size=1))
+    found = find_near_copies(table(spark, rows), Likeness(shingle_words=4, region_size=1, region_strays=32))
     assert_same_rows(rows_of(found), all_pairs(rows, width=4))
 
 
+def form_letters(count: int, planted: int) -> list[tuple]:
+    """Letters of 240 words with 20 fields of ten values each. The last ones differ from another in a few fields."""
+    random = Random(4)
+    body = words(random, 240)
+    forms = [[random.randrange(10) for _ in range(20)] for _ in range(count)]
+    for original in random.sample(forms, planted):
+        changed = random.sample(range(20), random.randint(2, 7))
+        forms.append([(value + (field in changed)) % 10 for field, value in enumerate(original)])
+    texts = ([f"f{at}v{form[at // 12]}" if at % 12 == 6 else word for at, word in enumerate(body)] for form in forms)
+    return [(number, " ".join(text)) for number, text in enumerate(texts)]
+
+
+def test_links_among_form_letters_are_found_by_descending_the_trees(spark):
+    rows = form_letters(600, planted=200)
+    expected = all_pairs(rows, width=4)
+    assert sum(not row["kept"] for row in expected) > 150
+    found = find_near_copies(table(spark, rows), Likeness(shingle_words=4, region_strays=8))
+    assert_same_rows(rows_of(found), expected)
+
+
 @pytest.fixture
 def odd_documents(spark):
     return table(spark, [(*row, 0, 0, 0) for row in ODD_ROWS], f"{TEXTS}, sketch int, row int, component int")
