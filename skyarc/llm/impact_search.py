@@ -6,19 +6,23 @@ segments in descending order of their impact on its scores. What is unread, and
 every score from both sides. Reading stops once these bounds prove that all but a few vectors are outside the top k,
 and those few are rescored exactly.
 
-Vectors are dealt into shards and queries into blocks. A task searches one shard for one block.
+Vectors are dealt into shards of a bounded size. A task indexes one shard, once, and all queries stream past it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from skyarc.llm.batches import limit_batches
 from skyarc.operators.ordered import top_rows
-from skyarc.plans.limits import spread
-from skyarc.plans.staging import stage
 
 _LEVELS = 64
 # Shares of the postings after which a proof is tried, and the share of the vectors that it may leave to rescoring.
@@ -26,50 +30,54 @@ _PROOF_POINTS = np.array([0.125, 0.25, 0.5, 0.625, 0.75, 0.875, 1])
 _RESCORED_SHARE = 1 / 8
 # Bounds are floating-point sums. Widening them by this share of the largest possible score covers their rounding.
 _ROUNDING = 1e-9
-_MAX_SQUARED_NORM = 9.2e18
+# Shards are made smaller to keep all cores busy, but not smaller than this.
+_FEWEST_COMPONENTS = 1 << 16
+# Vectors share a shard only if their lengths have as many binary digits, so padding at most doubles them.
+_WIDTH_CLASS = "length(bin(size(vector)))"
+_MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "overflow": pa.int32(), "score": pa.int64()})
 
 
 def to_fixed_point(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, as a 64-bit integer; null where ``x`` is null, not finite or too big."""
+    """``floor(scale * x)`` for each component, as a double, which holds it exactly; null unless that is finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(vector, component)
 
 
-def top_matches(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, *, shard_rows: int = 8192, block_rows: int = 1024
-) -> DataFrame:
+def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10, *, shard_components: int = 1 << 21) -> DataFrame:
     """Each query's ``k`` highest inner products with vectors of other ids, as ``query_id, rank, vec_id, score``.
 
-    Both inputs have an integer ``vec_id`` and a ``vector`` of integers. Ranks count from 1 and ties go to the smaller
-    id. ``shard_rows`` and ``block_rows`` bound a task's memory and do not change the result.
+    Both inputs have an integer ``vec_id`` and a ``vector`` of whole numbers of any size, both as integers or both as
+    doubles. Ranks count from 1 and ties go to the smaller id. Scores are exact, and it is an error if one that is
+    returned does not fit 64 bits. ``shard_components`` bounds a task's memory and does not change the result.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long (beyond 3e9) that a
-    score might not fit 64 bits. Missing trailing components are zero, so an empty vector scores 0. Repeated rows
-    count once; different vectors under one id are separate candidates, and as queries share one ranking. Other
-    columns are ignored. Without queries or candidates there are no rows.
+    A row takes no part if its id or its vector is null, or a component is null or not finite. Missing trailing
+    components are zero, so an empty vector scores 0, and a very long one costs only itself. Repeated rows count once;
+    different vectors under one id are separate candidates, and as queries share one ranking. Other columns are
+    ignored. Without queries or candidates there are no rows.
     """
-    asked, stored = stage(_usable(queries)), stage(_usable(vectors))
-    blocks, shards = max(1, -(-asked.rows // block_rows)), max(1, -(-stored.rows // shard_rows))
-
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        dealt = rows.selectExpr(
-            "*", f"pmod(xxhash64(vec_id, vector), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"
-        )
-        return spread(dealt, "shard", "block").groupBy("shard", "block")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, k)
 
-    tiles = tiled(asked.frame, "block", blocks, "shard", shards).cogroup(
-        tiled(stored.frame, "shard", shards, "block", blocks)
-    )
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_rows(found, ["query_id"], ["score DESC", "vec_id"], k)
-    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = (batch.filter(pc.equal(batch["is_query"], flag)) for batch in batches for flag in (False, True))
+        shard = None
+        for is_query, blocks in groupby(filter(len, sides), lambda block: block["is_query"][0].as_py()):
+            if not is_query:
+                shard = _Shard(pa.Table.from_batches(blocks))
+            elif shard:
+                yield from (shard.search(block, k) for block in blocks)
+
+    limit_batches(vectors.sparkSession)
+    stored, shards = _with_shard(_usable(vectors), shard_components)
+    asked = _usable(queries).selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "true AS is_query")
+    dealt = asked.unionByName(stored.selectExpr("*", "false AS is_query")).repartitionById(shards, "shard")
+    found = dealt.distinct().sortWithinPartitions("is_query")
+    found = found.mapInArrow(search, "query_id bigint, vec_id bigint, overflow int, score bigint")
+    ranked = top_rows(found, ["query_id"], ["overflow DESC", "score DESC", "vec_id"], k)
+    too_large = "raise_error('The score of ' || query_id || ' with ' || vec_id || ' does not fit 64 bits.')"
+    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", f"IF(overflow = 0, score, {too_large}) AS score")
 
 
 class ImpactIndex:
@@ -78,12 +86,13 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray) -> None:
         self.size, dimensions = vectors.shape
         rows, dimension = np.nonzero(vectors)
-        values = vectors[rows, dimension]
+        values = vectors[rows, dimension].astype(float)
         step = np.abs(values).max(initial=0) // _LEVELS + 1
-        segment = (2 * dimension + (values < 0)) * _LEVELS + (_LEVELS - 1 - np.abs(values) // step)
+        level = np.minimum(np.abs(values) // step, _LEVELS - 1).astype(int)
+        segment = (2 * dimension + (values < 0)) * _LEVELS + (_LEVELS - 1 - level)
         order = np.argsort(segment, kind="stable")
         segments, self._starts, self._lengths = np.unique(segment[order], return_index=True, return_counts=True)
-        magnitudes = np.abs(values[order]).astype(float)
+        magnitudes = np.abs(values[order])
         self._postings = rows[order]
         self._list = segments // _LEVELS
         self._lists = 2 * dimensions
@@ -117,7 +126,7 @@ class ImpactIndex:
             loss = np.maximum(-outstanding.min(axis=1), hidden).sum()
 
             scores = partial[members]
-            members = members[scores + gain + rounding >= np.partition(scores, -k)[-k] - loss]
+            members = members[~(scores + gain + rounding < np.partition(scores, -k)[-k] - loss)]
             if len(members) <= max(k, _RESCORED_SHARE * self.size):
                 break
         return members, int(read[done - 1])
@@ -129,32 +138,62 @@ class ImpactIndex:
         return np.bincount(self._postings[places], np.repeat(contribution[segments], lengths), self.size)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    squared_norm = F.expr("aggregate(vector, 0D, (total, value) -> total + double(value) * value)")
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM)).distinct()
+class _Shard:
+    """Some vectors and their index."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+        self._index = ImpactIndex(self._vectors)
+
+    def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each query's best matches here. A score beyond 64 bits is null, and its sign is the ``overflow``."""
+        found, width = [], self._vectors.shape[1]
+        for query_id, vector in zip(queries["vec_id"].to_pylist(), queries["vector"]):
+            query = np.pad(vector.values.to_numpy()[:width], (0, max(0, width - len(vector))))
+            members, _ = self._index.possible_members(query, k, self._ids != query_id)
+            for score, vec_id in self._best(members, query, k):
+                overflow = (score >= 2**63) - (score < -(2**63))
+                found.append((query_id, vec_id, overflow, None if overflow else score))
+        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_MATCH)))
+
+    def _best(self, members: np.ndarray, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """Rescore in 64-bit integers where those cannot overflow, and elsewhere in unbounded ones."""
+        ids, vectors = self._ids[members], self._vectors[members]
+        safe = np.abs(vectors, dtype=float) @ np.abs(query, dtype=float) < 2.0**62
+        # A safe pair may have a component beyond 64 bits, but only opposite a zero.
+        with np.errstate(invalid="ignore"):
+            scores = vectors[safe].astype(np.int64) @ query.astype(np.int64)
+        best = np.lexsort((ids[safe], -scores))[:k]
+        matches = list(zip(scores[best].tolist(), ids[safe][best].tolist()))
+        for vec_id, vector in zip(ids[~safe].tolist(), vectors[~safe]):
+            matches.append((sum(int(own) * int(other) for own, other in zip(query, vector)), vec_id))
+        return sorted(matches, key=lambda match: (-match[0], match[1]))[:k]
+
 
+def _usable(rows: DataFrame) -> DataFrame:
+    kind = "bigint" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(vector AS array<{kind}>) AS vector")
+    return typed.where("vec_id IS NOT NULL AND forall(vector, value -> abs(double(value)) < double('inf'))")
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
-    queries = _matrix(block["vector"])
-    width = min(queries.shape[1], vectors.shape[1])
-    queries, vectors = queries[:, :width], vectors[:, :width]
-    index = ImpactIndex(vectors)
 
-    found = [np.zeros((3, 0), np.int64)]
-    for query_id, query in zip(block["vec_id"].to_numpy(), queries):
-        members, _ = index.possible_members(query, k, ids != query_id)
-        scores = vectors[members] @ query
-        best = np.lexsort((ids[members], -scores))[:k]
-        found.append(np.stack([np.full(len(best), query_id), ids[members[best]], scores[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
+def _with_shard(vectors: DataFrame, shard_components: int) -> tuple[DataFrame, int]:
+    """Add each vector's ``shard``, numbered from 0, and say how many there are."""
+    sizes = dict(vectors.groupBy(F.expr(_WIDTH_CLASS)).agg(F.sum(F.size("vector") + 1)).collect())
+    per_core = -(-sum(sizes.values()) // vectors.sparkSession.sparkContext.defaultParallelism)
+    capacity = min(shard_components, max(per_core, _FEWEST_COMPONENTS))
+    shard, first = F.lit(0), 0
+    for width_class, components in sorted(sizes.items()):
+        count = -(-components // capacity)
+        among_them = first + F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))
+        shard, first = F.when(F.expr(_WIDTH_CLASS) == width_class, among_them).otherwise(shard), first + count
+    return vectors.withColumn("shard", shard.cast("int")), max(first, 1)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    components = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=0)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyarc.llm.impact_search import ImpactIndex, to_fixed_point, top_matches
@@ -21,19 +22,36 @@ def exhaustive(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple
     return sorted(found)
 
 
-@pytest.mark.parametrize("tiling", [{}, {"shard_rows": 70, "block_rows": 9}])
+@pytest.mark.parametrize("tiling", [{}, {"shard_components": 600}])
 def test_results_are_exact_with_ties_and_odd_vectors(spark, tiling):
     random = Random(1)
     vectors = [[random.randint(-900, 900) for _ in range(8)] for _ in range(200)] + [[500] * 8] * 100
-    vectors += [[], [0] * 8, [7], [1] * 3000, [2**30, -(2**30), 1], [2**30, -(2**30), 2]]
+    vectors += [[], [0] * 8, [7], [1] * 3000, [2**30, -(2**30), 1], [2**30, -(2**30), 2], [2**32]]
     usable = list(enumerate(vectors))
-    unusable = [(900, None), (901, [1, None]), (None, [900] * 8), (902, [2**40])]
-    queries = usable[:-6:15] + usable[-6:]
+    unusable = [(900, None), (901, [1, None]), (None, [900] * 8)]
+    queries = usable[:-7:15] + usable[-7:]
     asked, stored = (table(spark, rows + rows[:2] + unusable, VECTORS) for rows in (queries, usable))
     found = top_matches(asked, stored.withColumn("score", F.lit("clash")), k=5, **tiling)
     assert sorted(found.collect()) == exhaustive(queries, usable, 5)
 
 
+def test_huge_components_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    vectors = list(enumerate([[1024, 1024], [4_096_000_000, 0], [2**100, -(2**100), 5], [-(2**90), 0], [1, 1, 2**80]]))
+    stored = table(spark, [(key, list(map(float, vector))) for key, vector in vectors], "vec_id int, vector array<double>")
+    assert sorted(top_matches(stored.where("vec_id = 0"), stored, k=3).collect()) == exhaustive(vectors[:1], vectors, 3)
+    with pytest.raises(PySparkException, match="score of 0 with 3 does not fit"):
+        top_matches(stored.where("vec_id = 0"), stored, k=4).collect()
+
+
+def test_each_vector_is_shuffled_once_and_a_wide_one_widens_no_other(spark, capsys):
+    narrow = spark.range(9000).selectExpr("id AS vec_id", "array(id % 97, id % 89) AS vector")
+    wide = spark.range(9000, 9001).selectExpr("id", "sequence(id, id + 1000000)")
+    found = top_matches(narrow.where("vec_id IN (1, 2)"), narrow.union(wide), k=1)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert sorted(found.collect()) == [(1, 1, 9000, 18_001), (2, 1, 9000, 36_002)]
+
+
 def test_fewer_candidates_than_k_and_none(spark):
     pair, nothing = table(spark, [(1, [2]), (2, [-3])], VECTORS), table(spark, [], VECTORS)
     assert sorted(top_matches(pair, pair).collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
@@ -54,5 +72,5 @@ def test_reading_stops_early_and_never_loses_a_member(tail):
 
 
 def test_fixed_point_rounds_down_and_refuses_what_is_not_finite(spark):
-    rows = table(spark, [([0.5, -0.0001, float("nan"), float("-inf"), None, 1e30],)], "embedding array<float>")
-    assert rows.select(to_fixed_point(F.col("embedding"), 1024)).first()[0] == [512, -1, None, None, None, None]
+    rows = table(spark, [([0.5, -0.0001, float("nan"), float("-inf"), None, 2.0**100],)], "embedding array<float>")
+    assert rows.select(to_fixed_point(F.col("embedding"), 1024)).first()[0] == [512, -1, None, None, None, 2.0**110]
