@@ -1,14 +1,16 @@
-"""Bound what a model is fitted on and what it keeps, without sending a share of every partition to one place."""
+"""Bound what a model is fitted on, without sending a share of every partition to one place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyarc.operators.ordered import top_rows
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import lookup
+from skyarc.plans.staging import stage
 
 _DRAWS = 2**53
+_SPARE_DRAWS = 32
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
@@ -17,12 +19,17 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     return rows.where(draw < 2 * limit / max(1, rows.count())).distinct().orderBy(draw).limit(limit)
 
 
-def most_frequent(counts: DataFrame, group: str, limit: int) -> DataFrame:
-    """In each ``group``, the rows whose count ``n`` reaches the lowest cutoff that leaves at most ``limit`` of them.
+def sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows with their repeats, in equal shares for the values of ``group``.
 
-    Only the distinct counts are sorted. ``counts`` is read twice, so stage it first.
+    Rows are chosen by a hash of their content. Only those hashes are shuffled.
     """
-    spectrum = summarise(counts, [group, "n"], size="count(1)")
-    fitting = spectrum.selectExpr("*", f"sum(size) OVER (PARTITION BY {group} ORDER BY n DESC) AS total")
-    cutoffs = summarise(fitting.where(F.col("total") <= limit), [group], cutoff="min(n)")
-    return counts.join(lookup(cutoffs), group).where("n >= cutoff").drop("cutoff")
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
+    draws = stage(rows.select(group, draw.alias("draw")).distinct()).frame
+    sizes = stage(summarise(draws, [group], size="count(1)"))
+    if sizes.rows > limit:
+        raise ValueError(f"A sample of {limit} rows cannot cover {sizes.rows} values of {group}.")
+    share = limit // max(1, sizes.rows)
+    thinned = draws.join(sizes.lookup, group).where(F.col("draw") * F.col("size") < 2 * share + _SPARE_DRAWS)
+    cutoffs = summarise(top_rows(thinned, [group], ["draw"], share), [group], cutoff="max(draw)")
+    return rows.join(sizes.lookup_of(cutoffs), group).where(draw <= F.col("cutoff")).select(rows.columns)

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.llm.batches import SLICE_SIZE, joined_bytes, limit_batches, sliced_udf, slices
-from skyarc.llm.bounds import most_frequent
+from skyarc.llm.bounds import sample_per_group
 from skyarc.llm.frames import keyed_rows, text_of, unpacked
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import stage
 
 UNDETERMINED = "und"
 
@@ -112,12 +111,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
 
-def train_language_model(labelled: DataFrame, *, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
-    """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang``.
+def train_language_model(labelled: DataFrame, *, order: int = 4, max_examples: int = 20_000) -> LanguageModel:
+    """Count the contexts of up to ``order`` bytes in the whole ``text`` of rows that have a ``lang``.
 
-    ``max_nodes`` bounds the model that is sent to the tasks. The languages share it equally and each keeps its most
-    frequent nodes; what is pruned is coded through an escape. Rows with a null or empty text or a null language
-    teach nothing, and a repeated row counts each time. Without any labelled text, no language is learned.
+    It is fitted on a random sample of at most ``max_examples`` distinct labelled texts, which the languages share
+    equally. A language with less than its share gives all it has. Every count from the sample is kept.
+
+    Rows with a null or empty text or a null language teach nothing. A sampled text counts once for each row
+    that has it. Without any labelled text, no language is learned.
     """
     if not 0 <= order < _LEAD:
         raise ValueError(f"The order must be from 0 to {_LEAD - 1}.")
@@ -130,14 +131,12 @@ def train_language_model(labelled: DataFrame, *, order: int = 4, max_nodes: int
 
     limit_batches(labelled.sparkSession)
     texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_of().alias("text"))
-    grams = summarise(texts.mapInArrow(count_grams, "gram long, n long, lang string"), ["lang", "gram"], n="sum(n)")
+    sample = sample_per_group(texts.where("text != ''"), "lang", max_examples)
+    grams = summarise(sample.mapInArrow(count_grams, "gram long, n long, lang string"), ["lang", "gram"], n="sum(n)")
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = ", ".join(f"gram & {marker - 1}L | {marker}L" for marker in markers)
     nodes = grams.selectExpr("lang", "n", f"explode(array({suffixes})) AS node")
-    counts = stage(summarise(nodes, ["lang", "node"], n="sum(n)")).frame
-    share = max_nodes // max(1, counts.select("lang").distinct().count())
-    # A suffix is at least as frequent as its node, so pruning by count leaves whole trees.
-    table = most_frequent(counts, "lang", share).toArrow().sort_by("node")
+    table = summarise(nodes, ["lang", "node"], n="sum(n)").toArrow().sort_by("node")
 
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):

@@ -7,6 +7,7 @@ log-likelihoods per character, and a fit on held-out URLs turns the ratio into a
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -16,10 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyarc.llm.bounds import most_frequent
 from skyarc.llm.frames import keyed_rows, row_key, text_of, unpacked
 from skyarc.operators.relational import summarise
-from skyarc.plans.staging import Staged, stage
+from skyarc.plans.staging import Staged, lookup, stage
+
+log = logging.getLogger(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,13 +80,12 @@ def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _with_rule(pages.select("url"), rules).where("rule IS NOT NULL").select("url", "verdict")
 
 
-def train_url_model(examples: DataFrame, *, order: int = 4, max_grams: int = 500_000) -> UrlModel:
+def train_url_model(examples: DataFrame, *, order: int = 4) -> UrlModel:
     """Learn from every distinct ``url`` with the ``verdict`` allow or block, holding out a fifth for calibration.
 
-    Contexts have up to ``order`` characters. ``max_grams`` bounds the model: the most frequent grams of each length
-    stay, and a rarer one is predicted from a shorter context. Rows with a null URL or another verdict are ignored.
-    Unless both verdicts are learned, every acceptance is one half; unless both are held out too, the ratio is the
-    log-odds.
+    Contexts have up to ``order`` characters, and all their counts are kept in tables on the cluster. Rows with a null
+    URL or another verdict are ignored. Unless both verdicts are learned, every acceptance is one half. Unless the
+    held-out URLs show higher ratios for allow than for block, the ratio is the log-odds, and a warning says so.
     """
     known = examples.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     known = stage(known.distinct().withColumn("example", F.xxhash64("url"))).frame
@@ -97,9 +98,7 @@ def train_url_model(examples: DataFrame, *, order: int = 4, max_grams: int = 500
     )
     suffixes = F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2)))
     sums = {verdict: f"sum({verdict})" for verdict in (ALLOW, BLOCK)}
-    counts = summarise(longest.withColumn("gram", F.explode(suffixes)), ["gram"], **sums)
-    counts = stage(counts.selectExpr("*", f"{ALLOW} + {BLOCK} AS n", "length(gram) AS length")).frame
-    grams = stage(most_frequent(counts, "length", max_grams // (order + 1)).select("gram", *sums), **sums)
+    grams = stage(summarise(longest.withColumn("gram", F.explode(suffixes)), ["gram"], **sums), **sums)
     contexts = summarise(
         grams.frame,
         ["left(gram, length(gram) - 1) AS context"],
@@ -116,6 +115,7 @@ def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
     moments = summarise(ratios, ["verdict"], n="count(1)", mean="avg(ratio)", variance="var_pop(ratio)")
     classes = moments.orderBy("verdict").take(2)
     if len(classes) < 2 or classes[0].mean <= classes[1].mean:
+        log.warning("The held-out URLs do not tell the verdicts apart, so the URL model stays uncalibrated.")
         return model
     allowed, blocked = classes
     variance = (allowed.n * allowed.variance + blocked.n * blocked.variance) / (allowed.n + blocked.n)
@@ -137,13 +137,18 @@ def _ratios(urls: DataFrame, keys: Sequence[str], model: UrlModel) -> DataFrame:
             rows.selectExpr(
                 "*", f"right(longest, {length + 1}) AS gram", f"substr(longest, {-length - 1}, {length}) AS context"
             )
-            .join(model.grams.lookup, "gram", "left")
-            .join(model.contexts.lookup, "context", "left")
+            .join(_of_length(model.grams, "gram", length + 1), "gram", "left")
+            .join(_of_length(model.contexts, "context", length), "context", "left")
             .selectExpr(*keys, "longest", *smoothed)
         )
     return summarise(rows, keys, ratio=f"avg(ln({ALLOW}_p / {BLOCK}_p))")
 
 
+def _of_length(counts: Staged, key: str, length: int) -> DataFrame:
+    """A join side for keys of one length. The short keys are the hot ones, and few enough to broadcast in any model."""
+    return counts.lookup if counts.is_small else lookup(counts.frame.where(F.length(key) == length))
+
+
 def _grams(urls: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """A ``gram`` for each character of a URL and for its end: that symbol after the ``order`` symbols before it."""
     symbols = F.split(F.concat(F.lit(_START * order), _ascii_lower(text_of("url")), F.lit(_END)), "")

@@ -56,13 +56,19 @@ def test_code_lengths_are_exact_across_windows(model, monkeypatch):
     assert np.allclose(bits, [[textbook_bits(text, name) for name in model.trees] for text in texts])
 
 
-def test_a_pruned_model_is_bounded_and_still_a_code(spark):
-    pruned = train_language_model(table(spark, TRAINING, LABELLED), max_nodes=600)
-    assert 300 < sum(len(tree.nodes) for tree in pruned.trees.values()) <= 600
-    for tree in pruned.trees.values():
-        for context in (b"thin", b"zzzz", b" sch"):
+def test_the_languages_share_the_sample_and_all_its_counts_are_kept(spark):
+    rows = [(None, chr(0x4E00 + number) * 3, "common") for number in range(500)] + [(None, "rare", "rare")]
+    sampled = train_language_model(table(spark, rows, LABELLED), order=ORDER, max_examples=40)
+    # Each text has one node of its own that holds a start byte and its first three bytes.
+    openings = [(tree.nodes >> 24 == 0x1FF) & (tree.nodes >> 16 != 0x1FFFF) for tree in sampled.trees.values()]
+    assert list(map(sum, openings)) == [20, 1]
+
+
+def test_the_probabilities_after_any_context_add_up_to_one(model):
+    for tree in model.trees.values():
+        for context in (b"thi", b"zzz", b"sch"):
             grams = int.from_bytes(context) << 8 | np.arange(256)
-            assert np.exp2(-tree.code_lengths(grams, pruned.order)).sum() == pytest.approx(1)
+            assert np.exp2(-tree.code_lengths(grams, model.order)).sum() == pytest.approx(1)
 
 
 def test_held_out_texts_are_recognised(spark, model):
