@@ -4,6 +4,9 @@ Documents are cut into windows of five words that overlap by two, so any three w
 template has a window at every word, including shorter ones at its ends. A window is the set of its word pairs.
 Wherever a document quotes five words of a template, or all of a shorter one, two such sets are at least half alike,
 and the number of bands follows from that. Everything runs in built-in functions.
+
+A *tag* names a licence by its identifier, as in ``SPDX-License-Identifier: MIT OR Apache-2.0`` or ``License: MIT``.
+Each identifier is restated in a fixed form at the end of its text, and that form is one of the licence's templates.
 """
 
 from __future__ import annotations
@@ -26,6 +29,13 @@ _SHINGLE_WORDS = 3
 _STRIDE = _WINDOW_WORDS - _SHINGLE_WORDS + 1
 _LEAST_SIMILARITY = (_SHINGLE_WORDS - 1) / (_WINDOW_WORDS - 1)
 _SECTIONS = 63
+# In a template with fewer shingles, a single word may be all that tells it from a relative.
+_SHORT_TEMPLATE = 12
+_TAG = (
+    r"""(?:licen[cs]e(?:-identifier)?["']?[ \t]*+[:=]|\G[ \t)]++(?:or|and)\b)[ \t("']*+"""
+    r"([a-z0-9][a-z0-9.-]*?)(?:-only|-or-later|\+)?(?![\w+-]|\.\w)"
+)
+_TAG_FORM = " spdx %s spdx"
 
 
 @dataclass(frozen=True)
@@ -43,19 +53,27 @@ class Banding:
 
 
 def license_templates(spark: SparkSession, texts: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
-    """The table ``license, text`` of some wordings, by default those of the common licences."""
-    rows = ({"license": name, "text": text} for name, wordings in texts.items() for text in wordings)
+    """The table ``license, text`` of some wordings, by default those of the common licences, and of their tags."""
+    rows = ({"license": name, "text": text} for name, own in texts.items() for text in [*own, _TAG_FORM % name])
     return literal_table(spark, rows, "license string, text string")
 
 
+def read_license_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`license_templates` for a folder with each licence's full text as ``<identifier>.txt``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    named = files.selectExpr(r"regexp_replace(_metadata.file_name, r'\.txt\z', '') AS license", "value")
+    return named.select("license", F.explode(F.array("value", F.format_string(_TAG_FORM, "license"))).alias("text"))
+
+
 def find_licenses(
     documents: DataFrame, templates: DataFrame, *, min_containment: float = 0.8, banding: Banding = Banding()
 ) -> DataFrame:
     """One row ``doc_id, license, containment, shared_shingles`` per document and licence found in its whole text.
 
     ``containment`` is the share of a template's three-word shingles that the document has; words are runs of letters
-    and digits in any case. Of a licence's templates the best counts. A match is dropped if a better one explains all
-    its shingles, so that similar licences are told apart; exact ties are all reported.
+    and digits in any case. A template of under twelve shingles must be there whole. Of a licence's templates the best
+    counts. A match is dropped if a better one explains all its shingles, so that similar licences are told apart;
+    exact ties are all reported.
 
     A null text, or one under three words, matches nothing, be it a document or a template. A null id is reported as
     it is, and repeated rows are reported once. Other columns are ignored, and an empty table gives no rows.
@@ -63,21 +81,26 @@ def find_licenses(
     known = _with_words(templates.select("license", "text").distinct())
     known = stage(known.select(F.monotonically_increasing_id().alias("template"), "license", "words", _shingles()))
     texts = documents.select(row_key(), "text")
-    retrieved = _retrieve(_with_words(texts), known.frame, min_containment / 2, banding)
-    return _best_matches(_verify(texts.join(lookup(retrieved), "row"), known, min_containment))
+    retrieved = _retrieve(_with_words(_with_tags(texts)), known.frame, min_containment / 2, banding)
+    return _best_matches(_verify(_with_tags(texts.join(lookup(retrieved), "row")), known, min_containment))
 
 
 def _retrieve(texts: DataFrame, templates: DataFrame, min_share: float, banding: Banding) -> DataFrame:
-    """For each text, the ``templates`` that it collides with in at least ``min_share`` of their sections."""
+    """For each text, the ``templates`` that it collides with in ``min_share`` of the sections that their shingles fill.
+
+    The shingles of a true match lie in twice as many sections. It is lost only if over half of those go without a
+    collision, which by Markov's inequality is at most twice as likely as that one of them does.
+    """
     sectioned = _windows(templates, first=1 - _STRIDE, stride=1).selectExpr(
         "*",
         f"least(size(words), {_SECTIONS}) AS sections",
+        "size(shingles) / ceil(size(words) / sections) AS filled",
         f"shiftleft(1L, int((start + {_STRIDE - 1}L) * sections DIV size(words))) AS section",
     )
-    index = summarise(_with_band_keys(sectioned, banding), ["key", "template", "sections"], hit="bit_or(section)")
+    index = summarise(_with_band_keys(sectioned, banding), ["key", "template", "filled"], hit="bit_or(section)")
     collisions = _with_band_keys(_windows(texts, first=0, stride=_STRIDE), banding).join(lookup(index), "key")
-    hits = summarise(collisions, ["row", "template", "sections"], hit="bit_count(bit_or(hit))")
-    promising = hits.where(F.col("hit") >= min_share * F.col("sections"))
+    hits = summarise(collisions, ["row", "template", "filled"], hit="bit_count(bit_or(hit))")
+    promising = hits.where(F.col("hit") >= min_share * F.col("filled"))
     return summarise(promising, ["row"], templates="collect_list(template)")
 
 
@@ -88,8 +111,9 @@ def _verify(texts: DataFrame, known: Staged, min_containment: float) -> DataFram
         .join(known.lookup, "template")
         .withColumn("shared", computed_once(F.array_intersect("own", "shingles")))
     )
-    measured = shared.selectExpr("row", "license", "shared", "size(shared) / size(shingles) AS containment")
-    return measured.where(F.col("containment") >= min_containment)
+    needed = F.when(F.size("shingles") < _SHORT_TEMPLATE, 1).otherwise(min_containment)
+    measured = shared.withColumn("containment", F.size("shared") / F.size("shingles"))
+    return measured.where(F.col("containment") >= needed).select("row", "license", "shared", "containment")
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
@@ -101,6 +125,14 @@ def _best_matches(verified: DataFrame) -> DataFrame:
     return best.selectExpr("row.id AS doc_id", "license", "best.*")
 
 
+def _with_tags(texts: DataFrame) -> DataFrame:
+    """Restate the tags of each text at its end."""
+    lowered = F.lower(text_of())
+    tags = F.transform(F.regexp_extract_all(lowered, F.lit(_TAG)), lambda name: F.format_string(_TAG_FORM, name))
+    restated = F.when(F.col("text").contains("icen") | F.col("text").contains("ICEN"), F.array_join(tags, ""))
+    return texts.withColumn("text", F.concat_ws("", "text", restated))
+
+
 def _with_words(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``words``, for texts of one shingle or more."""
     words = F.regexp_extract_all(F.lower(text_of()), F.lit(r"[\p{L}\p{N}]+"), 0)

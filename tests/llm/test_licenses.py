@@ -4,7 +4,7 @@ import re
 from random import Random
 
 from skyarc.llm.license_texts import TEMPLATES
-from skyarc.llm.licenses import Banding, find_licenses, license_templates
+from skyarc.llm.licenses import Banding, find_licenses, license_templates, read_license_templates
 from tests.llm.support import TEXTS, assert_runs_no_python, prose, table, words
 from tests.support.compare import assert_same_rows
 from tests.support.data import rows_of
@@ -30,6 +30,7 @@ def test_damaged_quotations_match_as_by_brute_force(spark, any_limits, capsys):
         for name, wording in wordings.items()
         for number, text in rows
         if (shared := len(shingles(text) & (wanted := shingles(" ".join(wording))))) / len(wanted) >= 0.8
+        if len(wanted) >= 12 or shared == len(wanted)
     ]
     templates = license_templates(spark, {name: [" ".join(wording)] for name, wording in wordings.items()})
     found = find_licenses(table(spark, rows), templates)
@@ -68,6 +69,30 @@ def test_empty_tables_give_no_rows(spark):
 
 def test_a_tag_names_its_own_licence_and_no_similar_one(spark):
     names = sorted(TEMPLATES)
-    tagged = [f"// SPDX-License-Identifier: {name}\nint main();" for name in [*names, "LGPL-2.0", "BSD-4-Clause"]]
+    tagged = [f"// SPDX-License-Identifier: {name}\nint main();" for name in [*names, "MIT-CMU", "BSD-4-Clause"]]
     found = find_licenses(table(spark, enumerate(tagged)), license_templates(spark))
     assert sorted(found.select("doc_id", "license").collect()) == list(enumerate(names))
+
+
+def test_everyday_notices(spark):
+    cases = {
+        "under the GNU Library General Public License, version 2": ["LGPL-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later AND MIT-0) OR LGPL-2.1+": ["GPL-2.0", "LGPL-2.1", "MIT-0"],
+        "License: MIT.": ["MIT"],
+        '{"license": "ISC"}': ["ISC"],
+        "License: CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Eclipse Public License - v 2.0": ["EPL-2.0"],
+        "Driving licence: required. She studied at MIT or Zlib.": [],
+    }
+    found = find_licenses(table(spark, enumerate(cases)), license_templates(spark)).select("doc_id", "license")
+    assert sorted(found.collect()) == [(number, name) for number, names in enumerate(cases.values()) for name in names]
+
+
+def test_full_texts_are_read_from_a_folder(spark, tmp_path):
+    # The licence is made up for the test.
+    terms = words(Random(3), 3000, "east")
+    (tmp_path / "Invented-1.0.txt").write_text("\n".join(terms), encoding="utf-8")
+    texts = [" ".join(terms[200:]), " ".join(terms[1500:]), "License: Invented-1.0"]
+    found = find_licenses(table(spark, enumerate(texts)), read_license_templates(spark, str(tmp_path)))
+    assert sorted(found.select("doc_id", "license").collect()) == [(0, "Invented-1.0"), (2, "Invented-1.0")]
