@@ -1,8 +1,9 @@
 """Scan texts for secrets, with a random forest that removes false positives. The scan is built-in functions only.
 
-A loose pattern proposes every long opaque token, assigned value, password in a URL and private key block as a
-*candidate*. The forest judges each by its length, character transitions, dictionary coverage, its document's path and
-the neighbouring words. It is trained by Spark ML from labelled candidates and then applied as a SQL expression.
+A loose pattern proposes the *candidates*: every value of any length that is introduced as a secret, other assigned
+values of six characters or more, opaque tokens of twenty or more, passwords in URLs and private key blocks. The forest
+judges each by its length, character transitions, dictionary coverage, its document's path and the neighbouring words.
+It is trained by Spark ML from labelled candidates and then applied as a SQL expression.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,20 @@ _ASSIGNED = rf"""{_LEAD}[^\s"'=:,;&/][^\s"',;&]{{5,}}+"""
 _NO_PLAIN_WORD = r"(?![A-Z]?[a-z]++(?![\w+/-]))"
 _PADDING = r"""(?:={1,2}+(?!["']?[\w+/]))?"""
 _OPAQUE = rf"(?<![\w+/-])(?=[\w+/-]{{20}}){_NO_PLAIN_WORD}[\w+/-]++(?:\.[\w-]{{8,}}+)*+{_PADDING}"
-_CANDIDATE = f"(?=[=:-])(?:{_KEY_BLOCK}|{_IN_URL}|{_ASSIGNED})|{_OPAQUE}"
+_PASSWORD_NAMES = "password|passwd|passphrase|pass|pwd"
+_NAME = f"(?i:{_PASSWORD_NAMES}|secret|token|key|pin)"
+# A secret's name, as a command-line option or in a sentence.
+_SPOKEN_LEAD = rf"""(?:--[\w-]{{0,24}}{_NAME}|(?i:password|passphrase) is:?)[ \t]++["']?"""
+# A separator belongs to the value unless it ends it or starts the next setting.
+_WHOLE_VALUE = r"""(?![=:-])(?:[^\s"',;&]++|[,;&](?![\s"']|\z|\w++=))++"""
+_INTRODUCED = rf"""(?:(?=[=:])(?<={_NAME}["']?[ \t]{{0,8}}){_LEAD}|{_SPOKEN_LEAD}){_WHOLE_VALUE}"""
+_IN_ELEMENT = rf">(?<={_NAME}>)[^\s<]++(?=</)"
+_CANDIDATE = f"(?=[=:>pP-])(?:{_KEY_BLOCK}|{_IN_URL}|{_INTRODUCED}|{_IN_ELEMENT}|{_ASSIGNED})|{_OPAQUE}"
 _NEIGHBOURHOOD = 48
 
 _SECRET_WORDS = "secret|passw|pwd|token|key|credential|bearer|auth"
 _HARMLESS_WORDS = r"sha\d*\b|md5|hash|checksum|digest|commit|revision|etag|id\b|version|public|integrity|example"
+_PLACEHOLDERS = r"(?i)\A[$<%{]|(.)\1{3}|\.\.\.|change|your|example|redacted|todo"
 _SAMPLE_PATHS = "test|spec|example|sample|fixture|mock|docs?/|readme|[.]lock"
 _SETTINGS_PATHS = "[.](env|ya?ml|ini|properties|toml|tf|pem)|config|setting|secret|credential"
 
@@ -75,7 +85,8 @@ def scan_for_secrets(
 ) -> DataFrame:
     """The rows of :func:`find_candidates` that at least ``min_probability`` of the trees take for secrets.
 
-    Adds that share as ``probability``, and the ``kind``: a known format, or else ``generic``.
+    A share that ties with the threshold is reported. Adds that share as ``probability``, and the ``kind``: a known
+    format, or else ``generic``.
     """
     candidates = find_candidates(documents, path=path)
     votes = F.aggregate(F.array(*map(F.expr, model.trees)), F.lit(0.0), lambda total, vote: total + vote)
@@ -101,7 +112,7 @@ def find_candidates(documents: DataFrame, *, path: str = "path") -> DataFrame:
     )
     matches = (
         pieces.selectExpr("*", "posexplode_outer(matches) AS (place, match)")
-        .withColumn("lead", F.regexp_extract("match", f"^(?:{_URL_USER}|{_LEAD})", 0))
+        .withColumn("lead", F.regexp_extract("match", f"^(?:{_URL_USER}|{_LEAD}|{_SPOKEN_LEAD}|>)", 0))
         .selectExpr(
             "row",
             "path",
@@ -123,7 +134,7 @@ def train_secret_model(
     *,
     max_examples: int = 20_000,
     trees: int = 25,
-    depth: int = 8,
+    depth: int = 10,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretModel:
@@ -141,8 +152,13 @@ def train_secret_model(
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.frame)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=seed).fit(vectors)
+    return SecretModel(trees_as_sql(forest, list(features)), dictionary)
+
+
+def trees_as_sql(forest: RandomForestClassificationModel, features: Sequence[str]) -> list[str]:
+    """Each tree's vote as a SQL expression over the columns of the ``features``."""
     nodes = (re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", tree.toDebugString) for tree in forest.trees)
-    return SecretModel([_tree_sql(preorder, list(features)) for preorder in nodes], dictionary)
+    return [_tree_sql(preorder, features) for preorder in nodes]
 
 
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
@@ -168,9 +184,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "vowel_transitions": rate("(?i)[aeiou][a-z&&[^aeiou]]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){words}", "")) / length,
         "known_format": _known_format().isNotNull(),
+        "placeholder": value.rlike(_PLACEHOLDERS),
+        "expression": value.rlike(r"\A[\w.]+[(\[]"),
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "assigned": before.rlike(rf"{_LEAD}\z"),
+        "quoted": before.rlike(r"""["']\z"""),
+        "in_sentence": before.rlike(r" is\W+\z"),
+        "named_password": named_by(_PASSWORD_NAMES),
         "follows_url_user": before.rlike(rf"{_URL_USER}\z"),
         "named_secret": named_by(_SECRET_WORDS),
         "named_harmless": named_by(_HARMLESS_WORDS),

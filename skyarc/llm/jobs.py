@@ -1,7 +1,7 @@
 """Ready-made corpus jobs.
 
-Most read a folder with ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. The two reports need
-labelled examples as well, and so take DataFrames.
+Most read a folder with ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``. The reports
+need labelled examples or a second copy of the corpus as well, and so take DataFrames.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from skyarc.llm.manifest import siblings, verify_copy
 from skyarc.llm.mixing import Mixture, mix_sources
 from skyarc.llm.near_copies import Likeness, find_near_copies
 from skyarc.llm.personal_data import BASE_PATTERNS, find_personal_data, train_span_model
+from skyarc.llm.starter_examples import StarterExamples
 from skyarc.llm.toxicity import score_toxicity, train_toxicity_model
 from skyarc.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_rules, train_url_model
 from skyarc.operators.relational import summarise
@@ -82,6 +83,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def personal_data(spark: SparkSession, data_dir: str, examples: StarterExamples = StarterExamples()) -> DataFrame:
+    """The :func:`personal_data_report` of a corpus without labelled spans, from the starter examples."""
+    documents = read_documents(spark, data_dir)
+    return personal_data_report(documents, examples.passages(documents))
+
+
 def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Learn from ``labelled`` passages, then count and list the personal data of every document.
 
@@ -117,6 +124,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_documents(spark, data_dir), Likeness(shingle_words=4))
 
 
+def secret_findings(spark: SparkSession, data_dir: str, examples: StarterExamples = StarterExamples()) -> DataFrame:
+    """The :func:`secret_report` of a corpus without labelled findings, from the starter examples."""
+    documents = read_documents(spark, data_dir)
+    return secret_report(documents, examples.findings(documents))
+
+
 def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Learn from labelled ``findings``, then locate every secret without repeating it. The source is the path."""
     secrets = scan_for_secrets(documents, train_secret_model(findings), path="source")

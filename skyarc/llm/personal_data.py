@@ -90,18 +90,39 @@ def redacted(text: str = "text", spans: str = "spans") -> Column:
 def train_span_model(
     labelled: DataFrame, *, max_examples: int = 5_000, max_length: int = 1_000, epochs: int = 4, seed: int = 0
 ) -> SpanModel:
-    """Fit the model to passages (``text``) whose ``spans`` (``kind, start, end``) are all labelled.
+    """Fit the model to texts (``text``) whose ``spans`` (``kind, start, end``) are all labelled.
 
-    It is fitted on a random sample of at most ``max_examples`` passages of at most ``max_length`` characters. Rows
-    with a null anywhere are ignored, and repeated ones count once. Without usable examples the model finds nothing.
+    A long text is cut into passages of about ``max_length`` characters, between words and never inside a span. The
+    model is fitted on a random sample of at most ``max_examples`` passages. Rows with a null anywhere are ignored, and
+    repeated passages count once. Without usable examples the model finds nothing.
     """
-    complete = "forall(spans, span -> span.kind IS NOT NULL AND span.start < span.end)"
-    usable = labelled.select("text", "spans").where(F.length("text") <= max_length).where(complete)
-    sample = bounded_sample(usable, max_examples, seed).take(max_examples)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = [piece for row in batch.to_pylist() for piece in _passages(row["text"], row["spans"], max_length)]
+            yield pa.RecordBatch.from_pylist(pieces, batch.schema)
+
+    complete = "text IS NOT NULL AND forall(spans, span -> span.kind IS NOT NULL AND span.start < span.end)"
+    usable = labelled.where(complete).select(text_of().alias("text"), "spans")
+    sample = bounded_sample(usable.mapInArrow(cut, usable.schema), max_examples, seed).take(max_examples)
     passages = [(text, [Span(span.kind, span.start, span.end) for span in spans]) for text, spans in sample]
     return fit_span_model(passages, epochs, seed)
 
 
+def _passages(text: str, spans: list[dict], length: int) -> Iterator[dict]:
+    waiting, start = sorted(spans, key=lambda span: -span["start"]), 0
+    while start < len(text):
+        end, own = start + length, []
+        if end < len(text):
+            end = max(text.rfind(" ", start, end), text.rfind("\n", start, end)) + 1 or end
+        while waiting and waiting[-1]["start"] < end:
+            span = waiting.pop()
+            end = max(end, span["end"])
+            own.append({**span, "start": span["start"] - start, "end": span["end"] - start})
+        yield {"text": text[start:end], "spans": own}
+        start = end
+
+
 def _base_spans(texts: pa.Array) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, pattern in BASE_PATTERNS.items():

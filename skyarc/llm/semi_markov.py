@@ -7,6 +7,7 @@ score zero, so the dynamic programs visit only the points at which some candidat
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -71,9 +72,16 @@ class _Example(NamedTuple):
 
 
 def fit_span_model(labelled: Sequence[tuple[str, Sequence[Span]]], epochs: int, seed: int) -> SpanModel:
-    """Maximise the conditional likelihood by AdaGrad. Texts with a span that is no candidate are passed over."""
+    """Maximise the conditional likelihood by AdaGrad.
+
+    A span that is no candidate, or that overlaps an earlier one, cannot be learned. The rest of its text still is,
+    and a warning says how many such spans there were.
+    """
     kinds = sorted({span.kind for _, spans in labelled for span in spans})
     examples = [example for text, spans in labelled if (example := _example(text, spans, kinds))]
+    unlearned = sum(len(spans) for _, spans in labelled) - sum(np.count_nonzero(each.labels) for each in examples)
+    if unlearned:
+        logging.getLogger(__name__).warning("%d labelled spans overlap or are no candidates.", unlearned)
     if not examples:
         return SpanModel([], np.zeros(0, np.uint64), np.zeros((1, 1)), np.zeros((1, 1)))
     features = np.unique(np.concatenate([example.features for example in examples]))
@@ -94,12 +102,17 @@ def fit_span_model(labelled: Sequence[tuple[str, Sequence[Span]]], epochs: int,
 
 def _example(text: str, spans: Sequence[Span], kinds: list[str]) -> _Example | None:
     found = find_candidates(text)
-    wanted = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans}
-    labels = np.array([wanted.get(place, _OUTSIDE) for place in zip(found.start, found.end)], int)
-    overlap = (found.start[labels > 0][1:] < found.end[labels > 0][:-1]).any()
-    if not len(labels) or np.count_nonzero(labels) < len(wanted) or overlap:
+    labels, judged, done = np.full(len(found.start), _OUTSIDE), np.ones(len(found.start), bool), 0
+    for span in sorted(spans, key=lambda span: span.start):
+        exact = (found.start == span.start) & (found.end == span.end)
+        if exact.any() and span.start >= done:
+            labels[exact], done = kinds.index(span.kind) + 1, span.end
+        else:
+            judged &= (found.end <= span.start) | (found.start >= span.end)
+    judged |= labels != _OUTSIDE
+    if not judged.any():
         return None
-    return _Example(*_lattice_points(found.start, found.follower), found.features, labels)
+    return _Example(*_lattice_points(found.start[judged], found.follower[judged]), found.features[judged], labels[judged])
 
 
 def _gradients(batch: list[_Example], weights: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:

@@ -2,7 +2,8 @@
 
 A token is a run of letters and digits with any connectors inside it, or one other visible character, or a line
 break. A candidate lies on one line, is bounded in tokens and characters, and starts and ends on a token that stands
-out by a capital, a digit or an ``@``. It may also start on the ``+`` or ``(`` of a number.
+out: by a capital, a digit or an ``@``, or by closely following a word that announces a name. It may also start on
+the ``+`` or ``(`` of a number.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ MAX_CHARACTERS = 160
 # Features look this many tokens back at most, so texts joined by as many line breaks do not affect each other.
 SEPARATOR = "\n" * 3
 
+# Words after which a name may follow in lower case, and within how many tokens.
+_NAME_CUES = "ask author contact dear dr frau herr miss mme mr mrs ms name named patient prof regards signed".split()
+_CUE_REACH = 4
+
 _CONNECTORS = [ord(character) for character in ".-_@/+%'"]
 _BASE = 0x9E3779B97F4A7C15
 _DOUBLED_DIGIT_SUM = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -49,17 +54,20 @@ def find_candidates(text: str) -> Candidates:
     capital, digit = shape == ord("A"), shape == ord("9")
     starts, ends = _tokens(shape, capital | digit | (shape == ord("a")))
 
+    hasher = _hasher(len(codes))
+    changes = shape != np.roll(shape, 1)
+    spelling, outline, layout = hasher(codes | 32), hasher(shape, changes), hasher(shape, changes | digit)
+
+    cues = np.flatnonzero(np.isin(spelling(starts, ends), _spellings(_NAME_CUES)))
+    announced = np.minimum(cues[:, None] + np.arange(1, _CUE_REACH + 1), len(starts) - 1)
     stands_out = np.logical_or.reduceat(capital | digit | (shape == ord("@")), starts)
+    stands_out[announced] |= shape[starts[announced]] == ord("a")
     opens_number = np.isin(shape[starts], [ord("+"), ord("(")]) & np.roll(digit, -1)[starts]
     first, last = _segments(stands_out | opens_number, stands_out, np.cumsum(shape[starts] == ord("\n")))
     short = ends[last] - starts[first] <= MAX_CHARACTERS
     first, last = first[short], last[short]
     start, end = starts[first], ends[last]
 
-    hasher = _hasher(len(codes))
-    changes = shape != np.roll(shape, 1)
-    spelling, outline, layout = hasher(codes | 32), hasher(shape, changes), hasher(shape, changes | digit)
-
     def word(token: np.ndarray) -> np.ndarray:
         return spelling(starts[token], ends[token])
 
@@ -126,6 +134,12 @@ def _hasher(size: int) -> Callable[..., Callable[[np.ndarray, np.ndarray], np.nd
     return prepare
 
 
+def _spellings(words: list[str]) -> np.ndarray:
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    bounds = np.cumsum([0, *map(len, words)])
+    return _hasher(len(codes))(codes)(bounds[:-1], bounds[1:])
+
+
 def _digit_checks(codes: np.ndarray, digit: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """How many digits each segment has, and whether they pass the Luhn check."""
     places = np.flatnonzero(digit)

@@ -1,6 +1,7 @@
 """The ready-made corpus jobs on the given tables."""
 
 import hashlib
+import re
 import struct
 import zlib
 from collections import Counter
@@ -22,6 +23,12 @@ def documents() -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{data_folder()}/documents.parquet").to_pylist()}
 
 
+@pytest.fixture(scope="module")
+def texts() -> dict[int, str]:
+    rows = pq.read_table(f"{data_folder('sf0.01')}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row["text"] for row in rows}
+
+
 @pytest.mark.parametrize(
     "job", [jobs.exact_duplicates, jobs.near_duplicates, jobs.nearest_embeddings, jobs.filter_interactions]
 )
@@ -45,6 +52,45 @@ def test_token_digests(spark, documents):
     assert sorted(jobs.token_digests(spark, data_folder()).collect()) == sorted(expected)
 
 
+def digits(match: str) -> list[int]:
+    return [int(digit) for digit in re.findall("[0-9]", match)]
+
+
+def passes_luhn(match: str) -> bool:
+    doubled = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(match))))
+    return sum(value // 10 + value % 10 for value in doubled) % 10 == 0
+
+
+def test_personal_data_equals_searching_each_text(spark, texts):
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and passes_luhn(match)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
+    }
+    found = jobs.personal_data(spark, data_folder("sf0.01")).collect()
+    assert sorted(row.doc_id for row in found) == sorted(texts) and any(row.spans for row in found)
+    for row in found:
+        matches = sorted(
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+            for place, (kind, (pattern, is_valid)) in enumerate(kinds.items())
+            for match in re.finditer(pattern, texts[row.doc_id])
+            if is_valid(match[0])
+        )
+        base = [span for *_, span in matches]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(span.startswith(kind) for span in base) for kind in kinds]
+        assert set(base) <= set(row.spans.split(","))
+        assert not row.spans or re.search(r"@|\+1 |\b[0-9]{16}\b|[0-9]\.[0-9]+\.[0-9]", texts[row.doc_id])
+
+
+def test_the_secrets_of_the_documents_are_found_and_nothing_else(spark, texts):
+    secret = re.compile(r'(?i)AKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+')
+    expected = sorted((doc_id, *match.span()) for doc_id, text in texts.items() for match in secret.finditer(text))
+    found = jobs.secret_findings(spark, data_folder("sf0.01")).select("doc_id", "start", "end").collect()
+    assert expected and sorted(found) == expected
+
+
 def test_held_out_languages_are_predicted(spark, documents):
     found = jobs.language_predictions(spark, data_folder()).collect()
     assert {row.doc_id: row.held_out for row in found} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in documents}

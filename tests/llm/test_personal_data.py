@@ -1,5 +1,6 @@
 """Base patterns, the semi-Markov model and redaction. All personal data here is made up for the tests."""
 
+import hashlib
 import re
 from random import Random
 
@@ -72,6 +73,15 @@ def test_held_out_spans_are_found_with_their_exact_boundaries(spark, model):
     assert sum([span[:3] for span in row.spans] == held_out[row.doc_id][1] for row in found) >= 0.95 * len(held_out)
 
 
+def test_one_very_long_labelled_text_teaches_as_much_despite_an_unlearnable_span(spark, caplog):
+    whole, spans = "lower case\n", [Span("name", 0, 5)]
+    for text, own in passages(1, 1000):
+        spans += [Span(kind, len(whole) + start, len(whole) + end) for kind, start, end in own]
+        whole += text + "\n"
+    model, held_out = train_span_model(table(spark, [(whole, spans)], LABELLED), max_length=150), passages(2, 100)
+    assert sum(model.spans(text) == own for text, own in held_out) >= 95 and "1 labelled spans" in caplog.text
+
+
 def test_plain_prose_is_left_alone(model):
     assert model.spans(prose(Random(3), 5000)) == []
 
@@ -115,8 +125,9 @@ def test_the_dynamic_programs_equal_listing_all_segmentations():
 
 def test_the_report_counts_base_spans_and_lists_added_ones(spark, labelled):
     documents = table(spark, [(7, "thing Dr. Anth Ering wh a@b.example or +1 (555) 010-0199")])
-    report = personal_data_report(documents, labelled).drop("base_sha256")
-    assert report.collect() == [(7, 1, 0, 0, 1, "name:10:20,email:24:35,phone:39:56")]
+    report = personal_data_report(documents, labelled)
+    digest = hashlib.sha256(b"email:24:35,phone:39:56").hexdigest()
+    assert report.collect() == [(7, 1, 0, 0, 1, digest, "name:10:20,email:24:35,phone:39:56")]
 
 
 def test_redaction(spark, model):
