@@ -94,8 +94,9 @@ def _schedule(documents: DataFrame, mixture: Mixture, size: Column | None, seed:
 
     starts = parts.selectExpr("*", "sum(units) OVER (PARTITION BY source ORDER BY part) - units AS earlier")
     last_epoch = f"greatest(0, (blocks * {mixture.block_size} - 1 - earlier - offset) DIV total)"
+    described = lookup(join_nulls_equal(starts, sources.frame, ["source"], "left"))
     uses = (
-        join_nulls_equal(queued, lookup(join_nulls_equal(starts, sources.frame, ["source"], "left")), ["source", "part"])
+        join_nulls_equal(queued, described, ["source", "part"])
         .selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
         .withColumn("offset", F.expr("earlier + offset + coalesce(epoch * total, 0)"))
         .selectExpr("*", f"offset DIV {mixture.block_size} AS block")
@@ -106,7 +107,7 @@ def _schedule(documents: DataFrame, mixture: Mixture, size: Column | None, seed:
         "coalesce(double(share) / double(whole), 0) AS target_share",
         "slot IS NOT NULL AS selected",
     )
-    return scheduled, length
+    return scheduled.where("selected OR epoch = 0"), length
 
 
 def _with_shares(sources: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:

@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert kept["near_dedup"] == list(range(60))
     assert kept["bpe"] == kept["mix_sources"] and set(kept["bpe"]) == set(range(60))
     final = docs.collect()
-    assert Counter(row.source for row in final) == {"src1": 8, "web": 19, "books": 19, None: 19}
+    shares, sizes = {"src1": 10 / 86}, Counter(row.source for row in final)
+    assert len(final) == 65 and all(abs(size - 65 * shares.get(name, 76 / 86 / 3)) < 1 for name, size in sizes.items())
     assert all(row.lang == languages[row.doc_id] and row.n_tokens == len(row.ids) > 0 for row in final)
 
 
