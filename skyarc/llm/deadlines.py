@@ -2,7 +2,7 @@
 
 Jobs are numbered by *urgency*, the order of their deadlines. Which slots the most urgent jobs take between them
 depends neither on the other jobs nor on their own order: they form a queue, and leave a slot to the others exactly if
-that queue is empty. Counting a release as +1 and a slot as -1, those are the slots where the running sum sets a new low.
+that queue is empty. With a release as +1 and a slot as -1, that is where the running sum sets a new low.
 
 One such pass, with seven limits side by side, splits the jobs and the slots alike into eight *cohorts*, and so gives
 every slot the first octal digit of its job's urgency. The same pass within each cohort gives the next digit. A large

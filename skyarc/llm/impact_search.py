@@ -77,7 +77,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10, *, shard_co
     found = found.mapInArrow(search, "query_id bigint, vec_id bigint, overflow int, score bigint")
     ranked = top_rows(found, ["query_id"], ["overflow DESC", "score DESC", "vec_id"], k)
     too_large = "raise_error('The score of ' || query_id || ' with ' || vec_id || ' does not fit 64 bits.')"
-    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", f"IF(overflow = 0, score, {too_large}) AS score")
+    score = f"IF(overflow = 0, score, {too_large}) AS score"
+    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", score)
 
 
 class ImpactIndex:

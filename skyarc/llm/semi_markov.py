@@ -112,7 +112,8 @@ def _example(text: str, spans: Sequence[Span], kinds: list[str]) -> _Example | N
     judged |= labels != _OUTSIDE
     if not judged.any():
         return None
-    return _Example(*_lattice_points(found.start[judged], found.follower[judged]), found.features[judged], labels[judged])
+    points = _lattice_points(found.start[judged], found.follower[judged])
+    return _Example(*points, found.features[judged], labels[judged])
 
 
 def _gradients(batch: list[_Example], weights: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:

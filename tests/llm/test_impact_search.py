@@ -37,7 +37,8 @@ def test_results_are_exact_with_ties_and_odd_vectors(spark, tiling):
 
 def test_huge_components_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
     vectors = list(enumerate([[1024, 1024], [4_096_000_000, 0], [2**100, -(2**100), 5], [-(2**90), 0], [1, 1, 2**80]]))
-    stored = table(spark, [(key, list(map(float, vector))) for key, vector in vectors], "vec_id int, vector array<double>")
+    doubles = [(key, list(map(float, vector))) for key, vector in vectors]
+    stored = table(spark, doubles, "vec_id int, vector array<double>")
     assert sorted(top_matches(stored.where("vec_id = 0"), stored, k=3).collect()) == exhaustive(vectors[:1], vectors, 3)
     with pytest.raises(PySparkException, match="score of 0 with 3 does not fit"):
         top_matches(stored.where("vec_id = 0"), stored, k=4).collect()
