@@ -83,7 +83,7 @@ def realistic(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset])
     return dataset(request.config.getoption("--model-tables"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def running_jobs(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Iterator[dict[str, Future]]:
     """Starts the job of every marked test. On the awkward data, limits are so tight that every fallback is taken."""
 
