@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyarc.operators.ordered import top_rows
+from skyarc.operators.ordered import with_rank_by_ranges
 from skyarc.operators.relational import summarise
 from skyarc.plans.staging import stage
 
@@ -31,5 +31,6 @@ def sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:
         raise ValueError(f"A sample of {limit} rows cannot cover {sizes.rows} values of {group}.")
     share = limit // max(1, sizes.rows)
     thinned = draws.join(sizes.lookup, group).where(F.col("draw") * F.col("size") < 2 * share + _SPARE_DRAWS)
-    cutoffs = summarise(top_rows(thinned, [group], ["draw"], share), [group], cutoff="max(draw)")
+    chosen = with_rank_by_ranges(thinned, [group], ["draw"]).where(F.col("rank") <= share)
+    cutoffs = summarise(chosen, [group], cutoff="max(draw)")
     return rows.join(sizes.lookup_of(cutoffs), group).where(draw <= F.col("cutoff")).select(rows.columns)
