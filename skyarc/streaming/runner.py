@@ -77,7 +77,7 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.store.root}/progress/{name}")
+            .option("checkpointLocation", f"{self.store.root}/{self.progress}/{name}")
             .foreachBatch(write_batch)
             .trigger(**trigger)
             .start()

@@ -198,6 +198,24 @@ def test_after_init_the_same_log_is_ingested_again(awkward, store, tmp_path):
     assert jobs.stream_ingest(store.spark, str(tmp_path), store.root).count() == stored > 0
 
 
+def test_a_batch_that_crashed_before_init_is_not_replayed_after_it(awkward, store, tmp_path):
+    legs = replayed_legs(awkward)
+    log = awkward.frame("request_log").where(f"seq = {legs[0]['seq']}")
+    log.write.parquet(str(tmp_path / "request_log.parquet"))
+    awkward.frame("airports").write.parquet(str(tmp_path / "airports.parquet"))
+
+    def crash(batch, tag):
+        raise RuntimeError("crash made up for the test")
+
+    runner = jobs._request_runner(store)
+    with pytest.raises(StreamingQueryException):
+        jobs._inbox(runner, "ingest", "request_log").backfill(log, partial(runner.start, "ingest", write=crash))
+    loading.initialise(store)
+
+    found = rows_of(jobs.stream_ingest(store.spark, str(tmp_path), store.root))
+    assert_same_rows(without(found, "segment_id"), [leg for leg in legs if leg["seq"] == legs[0]["seq"]])
+
+
 def test_a_stream_with_an_interval_keeps_running(awkward, store, tmp_path):
     source, inbox = awkward.frame("segments"), str(tmp_path / "inbox")
     live = segments.HourlyMovements(StreamRunner(store, interval="100 milliseconds"))
