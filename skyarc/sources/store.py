@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -29,6 +30,9 @@ from skyarc.sources import filesystem, parquet
 # Batches are merged this many at a time or more.
 MERGE_FACTOR = 4
 
+# Makes a written batch count.
+Commit = Callable[[], None]
+
 _BATCH_NAME = re.compile(r"(\d{10})\.(added|merged|full|empty)\.(.+)")
 _written_in_scope: ContextVar[dict[Batch, Table]] = ContextVar("written_in_scope")
 
@@ -136,16 +140,28 @@ class Table:
         The writer takes ``options``. ``finish`` is called with the written folder before the batch counts.
         """
         if not self.find(tag):
-            self._write(rows, "added", self._tag_name(tag), finish, **options)
+            batch = self._write(rows, "added", self._tag_name(tag), **options)
+            if finish:
+                finish(batch.path)
+            self._commit(batch)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         if not self.find(tag):
-            self._write(rows, "full", self._tag_name(tag))
+            self._commit(self._write(rows, "full", self._tag_name(tag)))
+
+    def prepare(self, rows: DataFrame, tag: str | None = None, *, replacing: bool = False) -> Commit:
+        """Do the work of :meth:`append` or :meth:`replace`, which no reader sees until the result is called.
+
+        Nothing else may be written to the table in between.
+        """
+        if self.find(tag):
+            return lambda: None
+        return partial(self._commit, self._write(rows, "full" if replacing else "added", self._tag_name(tag)))
 
     def clear(self) -> None:
         """Empty the table, so that any earlier piece of work can be done again."""
-        self._write(self.read(batches=[]), "empty", self._tag_name(None))
+        self._commit(self._write(self.read(batches=[]), "empty", self._tag_name(None)))
 
     def merge(self) -> None:
         """Rewrite the newest batches as one, if that is :func:`worth_merging`. Their tags still count."""
@@ -154,23 +170,23 @@ class Table:
         if count := worth_merging(sizes):
             rows = self.read(live[-count:])
             merged = self.condense(rows, count == len(live)) if self.condense else rows
-            self._write(merged, "merged", f"{live[-count].first}-{live[-1].last}")
+            self._commit(self._write(merged, "merged", f"{live[-count].first}-{live[-1].last}"))
 
     def next_number(self) -> int:
         """The number that the next write will take."""
         return max((batch.number for batch in self._attempts()), default=0) + 1
 
-    def _write(
-        self, rows: DataFrame, kind: str, name: str, finish: Callable[[str], None] | None = None, **options: str
-    ) -> None:
+    def _write(self, rows: DataFrame, kind: str, name: str, **options: str) -> Batch:
         number = self.next_number()
         batch = Batch(f"{self.folder}/{number:010d}.{kind}.{name}", number, kind, name)
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)))
-        writer = self.layout.writer(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not finish)
+        writer = self.layout.writer(typed).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.save(batch.path, self.file_format, **options)
-        if finish:
-            finish(batch.path)
-            filesystem.create(self.spark, f"{batch.path}/_SUCCESS")
+        return batch
+
+    def _commit(self, batch: Batch) -> None:
+        filesystem.create(self.spark, f"{batch.path}/_SUCCESS")
+        self._finished.add(batch.path)
         _written_in_scope.get({})[batch] = self
 
     def _tag_name(self, tag: str | None) -> str:
