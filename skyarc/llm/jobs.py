@@ -24,7 +24,8 @@ from skyarc.llm.near_copies import Likeness, find_near_copies
 from skyarc.llm.personal_data import BASE_PATTERNS, find_personal_data, train_span_model
 from skyarc.llm.starter_examples import StarterExamples
 from skyarc.llm.toxicity import score_toxicity, train_toxicity_model
-from skyarc.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_rules, train_url_model
+from skyarc.llm.url_rules import ALLOW, BLOCK, Rule, index_rules, rule_table
+from skyarc.llm.urls import filter_urls, label_by_rules, train_url_model
 from skyarc.operators.relational import summarise
 
 URL_RULES = (
@@ -75,7 +76,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by a rule if one fits, else by a model of the pages that the rules decide."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    return filter_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES))).drop("url")
+    rules = index_rules(rule_table(spark, URL_RULES))
+    return filter_urls(pages, rules, train_url_model(label_by_rules(pages, rules))).drop("url")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,35 +11,23 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.llm.frames import keyed_rows, row_key, text_of, unpacked
+from skyarc.llm.url_rules import ALLOW, BLOCK, RuleIndex, ascii_lower, host_and_path
 from skyarc.operators.relational import summarise
 from skyarc.plans.staging import Staged, lookup, stage
 
 log = logging.getLogger(__name__)
 
-ALLOW, BLOCK = "allow", "block"
-
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
 _FOLDS = 5
 _MIN_VARIANCE = 1e-4
 
 
-class Rule(NamedTuple):
-    """A verdict for the URLs of a host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Both Markov models, and the line that turns a ratio into the log-odds of acceptance.
@@ -55,11 +43,11 @@ class UrlModel:
     intercept: float = 0.0
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, *, min_acceptance: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: RuleIndex, model: UrlModel, *, min_acceptance: float = 0.5) -> DataFrame:
     """Judge the ``url`` of pages (``page_id, url``), adding ``host, path, rule, verdict, ratio, acceptance``.
 
     The host follows the first ``://`` and has A-Z lower-cased. ``rule`` is the longest rule that fits, as host and
-    path; of equally long ones, the first given. The verdict is that rule's. Without one, it is ``allow`` if the
+    path; of equally long ones, one that blocks. The verdict is that rule's. Without one, it is ``allow`` if the
     model's ``acceptance`` reaches ``min_acceptance``, else ``block``.
 
     A URL that is null or lacks ``://`` has an empty host and path and is judged by the model, null as the empty
@@ -67,17 +55,18 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, *, min
     pass through unless named like an added one, and an empty table stays empty.
     """
     key = row_key("page_id", "url")
-    ratios = _ratios(pages.select(key, "url"), ["row"], model)
-    rows = _with_rule(keyed_rows(pages, key).withColumn("url", F.col("original.url")), rules).join(ratios, "row")
+    urls = pages.select(key, "url")
+    findings = _ratios(urls, ["row"], model).join(rules.longest(urls, "row"), "row", "left")
+    rows = keyed_rows(pages, key).join(findings, "row").withColumns(host_and_path("original.url"))
     acceptance = 1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.intercept)))
     by_model = F.when(acceptance >= min_acceptance, ALLOW).otherwise(BLOCK)
     judged = rows.withColumns({"acceptance": acceptance, "verdict": F.coalesce("verdict", by_model)})
     return unpacked(judged, "host", "path", "rule", "verdict", "ratio", "acceptance")
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``url`` and ``verdict`` of the pages that a rule fits, as examples to learn from."""
-    return _with_rule(pages.select("url"), rules).where("rule IS NOT NULL").select("url", "verdict")
+def label_by_rules(pages: DataFrame, rules: RuleIndex) -> DataFrame:
+    """Each distinct ``url`` that a rule fits, with its ``verdict``, as examples to learn from."""
+    return rules.longest(pages, "url").drop("rule")
 
 
 def train_url_model(examples: DataFrame, *, order: int = 4) -> UrlModel:
@@ -151,29 +140,9 @@ def _of_length(counts: Staged, key: str, length: int) -> DataFrame:
 
 def _grams(urls: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """A ``gram`` for each character of a URL and for its end: that symbol after the ``order`` symbols before it."""
-    symbols = F.split(F.concat(F.lit(_START * order), _ascii_lower(text_of("url")), F.lit(_END)), "")
+    symbols = F.split(F.concat(F.lit(_START * order), ascii_lower(text_of("url")), F.lit(_END)), "")
     return (
         urls.select(*keys, symbols.alias("symbols"))
         .selectExpr("*", f"explode(sequence({order}, size(symbols) - 1)) AS place")
         .selectExpr(*keys, f"concat({', '.join(f'symbols[place - {back}]' for back in range(order, -1, -1))}) AS gram")
     )
-
-
-def _with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``host``, ``path``, and the ``rule`` and ``verdict`` of the longest rule that fits."""
-    host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    dotted_host = F.concat(F.lit("."), "host")
-    fitting = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    longest = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    parsed = pages.withColumns({"host": _ascii_lower(host), "path": path})
-    return parsed.withColumns({"rule": longest[0], "verdict": longest[1]})
-
-
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)

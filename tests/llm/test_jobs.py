@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 from skyarc.definitions import definition
 from skyarc.llm import jobs
+from tests.llm.by_hand import PartialMatching, WittenBell, judged_by_rules
 from tests.llm.support import data_folder
+from tests.llm.test_licenses import shingles
 from tests.support.compare import assert_same_rows
 
 
@@ -91,12 +93,20 @@ def test_the_secrets_of_the_documents_are_found_and_nothing_else(spark, texts):
     assert expected and sorted(found) == expected
 
 
-def test_held_out_languages_are_predicted(spark, documents):
+def test_held_out_languages_are_predicted_as_by_a_textbook_coder(spark, documents):
     found = jobs.language_predictions(spark, data_folder()).collect()
     assert {row.doc_id: row.held_out for row in found} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in documents}
     right = [row.lang_pred == documents[row.doc_id]["lang"] for row in found if row.held_out]
     assert sum(right) >= 0.95 * len(right)
 
+    learned = [documents[row.doc_id] for row in found if not row.held_out]
+    languages = {row["lang"] for row in learned}
+    coders = {lang: PartialMatching((row["text"] for row in learned if row["lang"] == lang), 4) for lang in languages}
+    for row in (row for row in found if row.held_out):
+        text = documents[row.doc_id]["text"]
+        bits, lang = min((coder.bits(text), lang) for lang, coder in coders.items())
+        assert (row.lang_pred, row.bits_per_byte) == (lang, pytest.approx(bits / len(coders[lang].events(text))))
+
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     folder = data_folder("sf0.1")
@@ -109,6 +119,21 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     assert outcomes[1, 1] > 5 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
 
 
+def test_url_verdicts_equal_trying_every_rule_and_counting_by_hand(spark):
+    pages = spark.read.parquet(f"{data_folder('sf0.01')}/pages.parquet")
+    pages = pages.selectExpr("page_id", "url", "pmod(xxhash64(url), 5) != 0 AS learned").orderBy("page_id").collect()
+    ruled = {page.url: judged_by_rules(page.url, jobs.URL_RULES) for page in pages}
+    allowed, blocked = (
+        WittenBell({page.url for page in pages if page.learned and ruled[page.url][3] == verdict}, 4)
+        for verdict in ("allow", "block")
+    )
+    found = jobs.url_verdicts(spark, data_folder("sf0.01")).orderBy("page_id").collect()
+    for page, row in zip(pages, found, strict=True):
+        *parts, verdict = ruled[page.url]
+        assert row[:5] == (page.page_id, *parts, verdict or ("allow" if row.acceptance >= 0.5 else "block"))
+        assert row.ratio == pytest.approx(allowed.mean_log_likelihood(page.url) - blocked.mean_log_likelihood(page.url))
+
+
 def test_the_url_model_agrees_with_the_rules_that_taught_it(spark):
     ruled = jobs.url_verdicts(spark, data_folder("sf0.1")).where("rule IS NOT NULL").collect()
     assert sum((row.acceptance >= 0.5) == (row.verdict == "allow") for row in ruled) >= 0.9 * len(ruled)
@@ -129,6 +154,23 @@ def test_the_schedule_holds_every_document_and_equals_scheduling_slot_by_slot(sp
         given[due] += 1
 
 
+def test_license_findings_equal_comparing_every_document_with_every_template(spark, texts):
+    templates = [(name, shingles(text)) for name, text in jobs.license_templates(spark).collect()]
+    expected = {}
+    for doc_id, text in texts.items():
+        own = shingles(" ".join([text, *(f"spdx {tag} spdx" for tag in re.findall(r"Identifier: (\S+)", text))]))
+        matches = [
+            (len(shared) / len(wanted), len(shared), name, shared)
+            for name, wanted in templates
+            if len(shared := own & wanted) / len(wanted) >= (0.8 if len(wanted) >= 12 else 1)
+        ]
+        for share, size, name, shared in sorted(matches):
+            if not any(shared < other or shared == other and share < rival for rival, _, _, other in matches):
+                expected[doc_id, name] = (doc_id, name, share, size)
+    found = jobs.license_findings(spark, data_folder("sf0.01")).collect()
+    assert expected and sorted(found) == sorted(expected.values())
+
+
 def test_license_lines_are_found(spark, documents):
     found = jobs.license_findings(spark, data_folder()).collect()
     marked = {key for key, row in documents.items() if "icense" in row["text"] or "rights reserved" in row["text"]}

@@ -1,8 +1,5 @@
 """Code lengths equal those of a textbook PPM coder, and held-out texts are recognised."""
 
-import math
-import re
-from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -11,6 +8,7 @@ import pytest
 
 from skyarc.llm import language
 from skyarc.llm.language import identify_languages, keep_identified, train_language_model
+from tests.llm.by_hand import PartialMatching
 from tests.llm.support import SYLLABLES, TEXTS, prose, table
 
 LABELLED = f"{TEXTS}, lang string"
@@ -24,36 +22,13 @@ def model(spark):
     return train_language_model(table(spark, TRAINING + UNINSTRUCTIVE, LABELLED), order=ORDER)
 
 
-def events(text: str) -> list[tuple[bytes, int]]:
-    folded = b"\xff" * ORDER + re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
-    return [(folded[place - ORDER : place], folded[place]) for place in range(ORDER, len(folded))]
-
-
-def textbook_bits(text: str, name: str) -> float:
-    followers = defaultdict(Counter)
-    for history, symbol in (event for _, example, label in TRAINING if label == name for event in events(example)):
-        for dropped in range(ORDER + 1):
-            followers[history[dropped:]][symbol] += 1
-    bits = 0.0
-    for history, symbol in events(text):
-        excluded = set()
-        for seen in filter(None, (followers[history[dropped:]] for dropped in range(ORDER + 1))):
-            total = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
-            bits += math.log2(total / seen.get(symbol, len(seen)))
-            if symbol in seen:
-                break
-            excluded |= seen.keys()
-        else:
-            bits += math.log2(256 - len(excluded))
-    return bits
-
-
 def test_code_lengths_are_exact_across_windows(model, monkeypatch):
     monkeypatch.setattr(language, "SLICE_SIZE", 13)
     texts = [prose(Random(50), 30, "south"), "x", "", "Zzz, 123 quiz! 日本語", prose(Random(51), 30, "east")]
     bits, _ = model.code_lengths(pa.array(texts))
     assert list(model.trees) == sorted(SYLLABLES)
-    assert np.allclose(bits, [[textbook_bits(text, name) for name in model.trees] for text in texts])
+    coders = [PartialMatching((text for _, text, lang in TRAINING if lang == name), ORDER) for name in model.trees]
+    assert np.allclose(bits, [[coder.bits(text) for coder in coders] for text in texts])
 
 
 def test_the_languages_share_the_sample_and_all_its_counts_are_kept(spark):

@@ -1,18 +1,19 @@
 """Rules, the likelihood ratio and its calibration. All URLs are made up for the tests."""
 
-import math
-from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyarc.llm.jobs import URL_RULES
-from skyarc.llm.urls import ALLOW, BLOCK, filter_urls, train_url_model
+from skyarc.llm.url_rules import ALLOW, BLOCK, index_rules, rule_table
+from skyarc.llm.urls import filter_urls, train_url_model
+from tests.llm.by_hand import WittenBell, judged_by_rules
 from tests.llm.support import assert_runs_no_python, table, words
 
 PAGES = "page_id bigint, url string"
 EXAMPLES = "url string, verdict string"
+RULES = "verdict string, host string, path string"
 ORDER = 2
 
 
@@ -28,7 +29,17 @@ def model(spark):
     return train_url_model(table(spark, examples(1, 150) + ignored, EXAMPLES), order=ORDER)
 
 
-def test_the_longest_fitting_rule_decides(spark, model):
+@pytest.fixture(scope="module")
+def rules(spark):
+    return index_rules(rule_table(spark, URL_RULES))
+
+
+@pytest.fixture(scope="module")
+def no_rules(spark):
+    return index_rules(rule_table(spark, []))
+
+
+def test_the_longest_fitting_rule_decides(spark, model, rules):
     cases = {
         "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", BLOCK),
@@ -43,41 +54,55 @@ def test_the_longest_fitting_rule_decides(spark, model):
         "": ("", "", None),
         None: ("", "", None),
     }
-    found = filter_urls(table(spark, enumerate(cases), PAGES), URL_RULES, model).collect()
+    found = filter_urls(table(spark, enumerate(cases), PAGES), rules, model).collect()
     assert len(found) == len(cases)
     for row in found:
         by_model = ALLOW if row.acceptance >= 0.5 else BLOCK
         assert (row.host, row.path, row.rule, row.verdict) == (*cases[row.url], by_model)[:4]
 
 
-def test_ratios_equal_witten_bell_by_hand(spark, model):
-    followers = {verdict: defaultdict(Counter) for verdict in (ALLOW, BLOCK)}
-    learned = table(spark, set(examples(1, 150)), EXAMPLES).where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0)
+def test_a_long_list_decides_as_trying_every_rule_does(spark, any_limits, capsys):
+    random = Random(3)
+
+    def place() -> tuple[str, str]:
+        labels = random.choices(["a", "b", "ab", "é", ""], k=random.randint(0, 4))
+        host = "hot.example" if random.random() < 0.4 else ".".join([*labels, random.choice(["example", "test"])])
+        return host, "/" + "".join(random.choices("xyZ/🙂", k=random.randint(1, 7)))
+
+    rules = [(random.choice([ALLOW, BLOCK]), *place()) for _ in range(5000)]
+    urls = {"http://{}{}".format(*place()) for _ in range(600)} | {f"http://{'a.' * 50_000}hot.example/{'x' * 50_000}"}
+    found = index_rules(table(spark, rules, RULES)).longest(table(spark, enumerate(urls), PAGES), "url")
+    expected = [(url, *judged[2:]) for url in urls if (judged := judged_by_rules(url, rules))[2]]
+    assert len(expected) > 400 and sorted(found.collect()) == sorted(expected)
+    assert_runs_no_python(found, capsys)
+
 
-    def events(url: str) -> list[tuple[str, str]]:
-        padded = "^" * ORDER + url + "$"
-        return [(padded[place - ORDER : place], padded[place]) for place in range(ORDER, len(padded))]
+def test_odd_rules(spark):
+    ignored = [(None, "a.test", "/"), ("maybe", "a.test", "/"), (BLOCK, None, "")]
+    tied = [(ALLOW, "c.test", "/"), (BLOCK, "c.test", "/"), (ALLOW, "x.d.test", "/"), (BLOCK, "d.test", "/ab")]
+    rules = [(*rule, "clash") for rule in [*ignored, *tied, *[(ALLOW, "B.Test", None)] * 2]]
+    urls = [None, "", "http://a.test/", "http://b.test", "http://c.test/", "http://x.d.test/abc"]
+    pages = table(spark, [(None, url, "clash") for url in urls * 2], f"{PAGES}, domain string")
+    assert sorted(index_rules(table(spark, rules, f"{RULES}, target string")).longest(pages, "url").collect()) == [
+        ("http://b.test", "b.test", ALLOW),
+        ("http://c.test/", "c.test/", BLOCK),
+        ("http://x.d.test/abc", "d.test/ab", BLOCK),
+    ]
 
-    def probability(verdict: str, history: str, symbol: str) -> float:
-        shorter = probability(verdict, history[1:], symbol) if history else 1 / 256
-        seen = followers[verdict][history]
-        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
 
-    for url, verdict in learned.collect():
-        for history, symbol in events(url):
-            for dropped in range(ORDER + 1):
-                followers[verdict][history[dropped:]][symbol] += 1
+def test_ratios_equal_witten_bell_by_hand(spark, model, no_rules):
+    learned = table(spark, set(examples(1, 150)), EXAMPLES).where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()
+    allowed, blocked = (WittenBell((url for url, own in learned if own == each), ORDER) for each in (ALLOW, BLOCK))
 
     urls = ["", "http://thing.example/ungein", "?🙂", "http://long.example/" + "thanä" * 4000]
-    for row in filter_urls(table(spark, enumerate(urls), PAGES), [], model).collect():
-        ratios = [math.log(probability(ALLOW, *event) / probability(BLOCK, *event)) for event in events(row.url)]
-        assert row.ratio == pytest.approx(sum(ratios) / len(ratios))
+    for row in filter_urls(table(spark, enumerate(urls), PAGES), no_rules, model).collect():
+        assert row.ratio == pytest.approx(allowed.mean_log_likelihood(row.url) - blocked.mean_log_likelihood(row.url))
 
 
-def test_unseen_urls_are_judged_well_and_with_fitting_confidence(spark, model, capsys):
+def test_unseen_urls_are_judged_well_and_with_fitting_confidence(spark, model, no_rules, capsys):
     # The same id throughout, repeated rows, and columns named like the added ones.
     rows = [(None, url, verdict, "clash", "clash") for url, verdict in examples(2, 100) * 2]
-    judged = filter_urls(table(spark, rows, f"{PAGES}, truth string, verdict string, row string"), [], model)
+    judged = filter_urls(table(spark, rows, f"{PAGES}, truth string, verdict string, row string"), no_rules, model)
     found = judged.collect()
     assert len(found) == len(rows) and {row.row for row in found} == {"clash"}
     assert sum(row.verdict == row.truth for row in found) > 0.97 * len(rows)
@@ -86,11 +111,11 @@ def test_unseen_urls_are_judged_well_and_with_fitting_confidence(spark, model, c
 
 
 @pytest.mark.parametrize("rows", [[], [(f"http://{number}.example/", BLOCK) for number in range(9)]])
-def test_without_both_verdicts_nothing_is_blocked(spark, rows):
+def test_without_both_verdicts_nothing_is_blocked(spark, no_rules, rows):
     undecided = train_url_model(table(spark, rows, EXAMPLES))
-    judged = filter_urls(table(spark, [(1, "http://1.example/")], PAGES), [], undecided)
+    judged = filter_urls(table(spark, [(1, "http://1.example/")], PAGES), no_rules, undecided)
     assert judged.select("verdict", "acceptance").collect() == [(ALLOW, 0.5)]
 
 
-def test_an_empty_table_stays_empty(spark, model):
-    assert filter_urls(table(spark, [], PAGES), URL_RULES, model).collect() == []
+def test_an_empty_table_stays_empty(spark, model, rules):
+    assert filter_urls(table(spark, [], PAGES), rules, model).collect() == []
