@@ -67,7 +67,9 @@ _NEIGHBOURHOOD = 48
 
 _SECRET_WORDS = "secret|passw|pwd|token|key|credential|bearer|auth"
 _HARMLESS_WORDS = r"sha\d*\b|md5|hash|checksum|digest|commit|revision|etag|id\b|version|public|integrity|example"
-_PLACEHOLDERS = r"(?i)\A[$<%{]|(.)\1{3}|\.\.\.|change|your|example|redacted|todo"
+# Four equal digits in a row are common in random hexadecimal keys, so those take eight to be filler.
+_FILLER = r"([^0-9a-f])\1{3}|(.)\2{7}|\A(.)\3{3,}+\z"
+_PLACEHOLDERS = rf"(?i){_FILLER}|\A[$<%{{]|\.\.\.|change|your|example|redacted|todo"
 _SAMPLE_PATHS = "test|spec|example|sample|fixture|mock|docs?/|readme|[.]lock"
 _SETTINGS_PATHS = "[.](env|ya?ml|ini|properties|toml|tf|pem)|config|setting|secret|credential"
 

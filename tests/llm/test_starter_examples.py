@@ -106,3 +106,9 @@ def test_secrets_in_unseen_patterns(secrets_in, record_property):
     precision, recall = precision_and_recall(found, {(number, at[0]) for number, at in enumerate(places) if at})
     record_property("precision, recall", (precision, recall))
     assert precision >= 0.7 and recall >= 0.7
+
+
+def test_a_chance_run_of_digits_does_not_make_a_key_a_placeholder(secrets_in):
+    keys = ["7d41eeee09ab35c6f2", "a90c52222f7be18d4c3a", "5b8f1c0000d9e67a24bc83f1"]
+    found = secrets_in(f"password={value}" for value in [*keys, "x" * 16, "*" * 8])
+    assert [row.value for row in found] == keys
