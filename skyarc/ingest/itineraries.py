@@ -6,9 +6,13 @@ one row per ``seq``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from skyarc.operators.relational import summarise
+from skyarc.plans.limits import listed_codes
+from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import LEG, LINK
 
 # What can be wrong with a leg, in order of precedence.
@@ -67,6 +71,38 @@ def rejections(itineraries: DataFrame, airports: DataFrame) -> DataFrame:
     return summarise(faulty, ["seq"], reason=f"get({_FAULT_NAMES}, min(fault))").unionByName(without_stops)
 
 
+def with_rejection(requests: DataFrame, airports: DataFrame, among: str = "true") -> DataFrame:
+    """Add the ``rejection`` of each itinerary ``among`` the requests: its reason in :func:`rejections`, or null.
+
+    Unless there are too many airports to list their codes, each request is judged within its own row, and nothing is
+    shuffled. Otherwise the requests are staged and their legs joined.
+    """
+    most = listed_codes(requests.sparkSession)
+    # In hexadecimal, any code is a plain literal.
+    codes = [f"'{code}'" for (code,) in airports.selectExpr("hex(iatacode) AS code").dropna().take(most + 1)]
+    if len(codes) > most:
+        requests = stage(requests, as_table=True).frame
+        rejected = rejections(requests.where(among), airports).withColumnRenamed("reason", "rejection")
+        return requests.join(lookup(rejected), "seq", "left")
+
+    is_known = f"hex(stop.airport) IN ({', '.join(codes)})" if codes else "false"
+    too_early = "(stop, i) -> stop.takeoff_time >= get(stops, i + 1).landing_time"
+    rejection = f"""CASE
+        WHEN stops IS NULL THEN 'missing_field'
+        WHEN array_size(stops) < 2 THEN NULL
+        WHEN {any_leg_field("stops", lambda value: f"{value} IS NULL")} THEN 'missing_field'
+        WHEN NOT forall(stops, stop -> {is_known}) THEN 'unknown_airport'
+        WHEN array_size(filter(stops, {too_early})) > 0 THEN 'time_order' END"""
+    return requests.selectExpr("*", f"IF({among}, {rejection}, NULL) AS rejection")
+
+
+def any_leg_field(stops: str, test: Callable[[str], str]) -> str:
+    """Whether ``test`` holds for a field that some leg uses. No leg uses the first landing or the last takeoff."""
+    airport, takeoff, landing = (test(f"stop.{field}") for field in ("airport", "takeoff_time", "landing_time"))
+    applies = f"{airport} OR (i < array_size({stops}) - 1 AND {takeoff}) OR (i > 0 AND {landing})"
+    return f"array_size(filter({stops}, (stop, i) -> {applies})) > 0"
+
+
 def unknown_codes(itineraries: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes that legs use but ``airports`` lacks, with how many legs and requests each one blocks."""
     ends = split_legs(itineraries).selectExpr(

@@ -9,6 +9,7 @@ TASK_ROWS = "spark.skyarc.taskRows"
 BATCH_BYTES = "spark.skyarc.batchBytes"
 ROW_GROUP_ROWS = "spark.skyarc.rowGroupRows"
 PUSHED_KEYS = "spark.skyarc.pushedKeys"
+LISTED_CODES = "spark.skyarc.listedCodes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -37,6 +38,11 @@ def pushed_keys(spark: SparkSession) -> int:
     return int(spark.conf.get(PUSHED_KEYS, "256"))
 
 
+def listed_codes(spark: SparkSession) -> int:
+    """The most airport codes that are listed in a plan rather than joined."""
+    return int(spark.conf.get(LISTED_CODES, "20000"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in this machine's own JVM."""
     master = spark.sparkContext.master

@@ -22,6 +22,7 @@ from skyarc.sources.tables import read_table
 CRAMPED = {
     limits.TASK_ROWS: "25",
     limits.BROADCAST_BYTES: "-1",
+    limits.LISTED_CODES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
