@@ -42,11 +42,14 @@ class Layout:
         return writer
 
 
-def narrowed(rows: DataFrame, column: str, keys: Staged) -> DataFrame:
-    """Prepare a scan for its join with ``keys``: if they are few, list them in a filter that reaches the files."""
+def narrowed(rows: DataFrame, column: str, keys: Staged, among: Sequence[str] = ()) -> DataFrame:
+    """Prepare a scan for its join with ``keys``: if they are few, list them in a filter that reaches the files.
+
+    The values of ``column`` that can match are ``among`` some columns of the keys, by default that of the same name.
+    """
     if keys.rows > pushed_keys(rows.sparkSession):
         return rows
-    values = {value for (value,) in keys.compact.select(column).collect() if value is not None}
+    values = {value for key in keys.compact.select(*among or [column]).collect() for value in key} - {None}
     return rows.where(F.col(column).isin(sorted(values)))
 
 
