@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,3 +18,14 @@ def concurrently(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]
     with ThreadPoolExecutor(len(branches)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(branch)) for branch in branches]
         return [future.result() for future in futures]
+
+
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that branches share: the first to need it runs it, and only those that need it too wait for it."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def shared() -> Any:
+        with lock:
+            return remembered()
+
+    return shared
