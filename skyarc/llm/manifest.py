@@ -27,10 +27,11 @@ from skyarc.llm.frames import join_salted
 from skyarc.operators.ordered import with_rank_by_ranges
 from skyarc.operators.relational import stack, summarise
 from skyarc.plans.limits import spread
-from skyarc.plans.staging import stage
+from skyarc.plans.staging import Staged, stage
 
 OWN_PLACE = "*"
 
+_DIGEST_LENGTH = 64
 _NODES = "tree string, position bigint, digest string, label string, presented string"
 _PROVEN = f"{_NODES}, proof array<string>, subroot string, root string, folded_root string"
 
@@ -90,9 +91,53 @@ def verify_copy(documents: DataFrame, copy: DataFrame, layout: Layout = Layout()
     return _manifest(presented, layout).selectExpr("*", "folded_root <=> root AS verified")
 
 
+def root_of(documents: DataFrame, layout: Layout = Layout()) -> str | None:
+    """The root that :func:`build_manifest` gives, without the cost of the proofs; none for an empty table."""
+    trees = _Trees(layout.fanout, layout.superblock_levels)
+    subroots = trees.tops(_in_order(_leaves(documents, layout), "doc_id", "digest"))
+    top = trees.tops(_in_order(subroots.selectExpr("'' AS tree", "digest", "tree AS label"), "label")).first()
+    return top.digest if top else None
+
+
+def audit_copy(copy: DataFrame, manifest: DataFrame, root: str | None, layout: Layout = Layout()) -> DataFrame:
+    """Find what is wrong with a received ``copy`` from its stored ``manifest``, trusting nothing but the ``root``.
+
+    Returns each distinct ``doc_id`` and ``leaf`` of either table, how often it is ``listed`` with a sound proof and
+    ``held`` by the copy, and a ``status``: ``intact``, ``missing``, ``repeated``, ``unlisted``, or ``forged`` if a
+    proof of it does not lead to the root. An altered row is thus missing in its old form and unlisted in its new one.
+    A row taken from both tables, or repeated in both, shows only in the copy's :func:`root_of`.
+
+    Odd rows are treated as in :func:`build_manifest`, and two empty tables give no rows.
+    """
+    sound = fold_proof(F.col("leaf"), F.col("proof")) == F.lit(root)
+    entries = manifest.select("doc_id", "leaf", F.coalesce(sound, F.lit(False)).alias("sound"))
+    versions = summarise(
+        stack([entries, copy.select("doc_id", layout.leaf.alias("leaf"))]),
+        ["doc_id", "leaf"],
+        listed="count_if(sound)",
+        held="count_if(sound IS NULL)",
+        forged="count_if(NOT sound)",
+    )
+    status = """CASE
+        WHEN forged > 0 THEN 'forged'
+        WHEN listed = 0 THEN 'unlisted'
+        WHEN held < listed THEN 'missing'
+        WHEN held > listed THEN 'repeated'
+        ELSE 'intact' END"""
+    return versions.selectExpr("* EXCEPT (forged)", f"{status} AS status")
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
-    """The root that a leaf and a stored proof lead to, which checks single rows without the rest of the data set."""
-    return F.aggregate(proof, leaf, lambda node, run: F.sha2(F.replace(run, F.lit(OWN_PLACE), node), 256))
+    """The root that a leaf and a stored proof lead to, which checks single rows without the rest of the data set.
+
+    It is null if a run of the proof leaves no digest's place open, since such a proof would fit any leaf.
+    """
+
+    def parent(node: Column, run: Column) -> Column:
+        has_place = F.instr(run, OWN_PLACE) % _DIGEST_LENGTH == 1
+        return F.when(has_place, F.sha2(F.replace(run, F.lit(OWN_PLACE), node), 256))
+
+    return F.aggregate(proof, leaf, parent)
 
 
 def siblings(proof: Column) -> Column:
@@ -136,10 +181,7 @@ class _Trees:
 
     def proven(self, nodes: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give every node its proof. ``above`` does the same for the trees' tops, once each tree is down to one."""
-        tops = self._superblocks(nodes.select("tree", "position", "digest")).applyInPandas(
-            lambda block: self._top(block), _NODES
-        )
-        tier = stage(tops, last="max(position)")
+        tier = self._next_tier(nodes)
         outer = self.proven(tier.frame, above) if tier.observed["last"] else above(tier.frame)
         outer = outer.selectExpr("tree", "position AS superblock", "proof", "subroot", "root")
         return (
@@ -148,6 +190,17 @@ class _Trees:
             .applyInPandas(lambda block, top: self._finish(block, top.iloc[0]), _PROVEN)
         )
 
+    def tops(self, nodes: DataFrame) -> DataFrame:
+        """The one node that each tree comes down to."""
+        tier = self._next_tier(nodes)
+        return self.tops(tier.frame) if tier.observed["last"] else tier.frame
+
+    def _next_tier(self, nodes: DataFrame) -> Staged:
+        tops = self._superblocks(nodes.select("tree", "position", "digest")).applyInPandas(
+            lambda block: self._top(block), _NODES
+        )
+        return stage(tops, last="max(position)")
+
     def _superblocks(self, nodes: DataFrame) -> GroupedData:
         placed = nodes.selectExpr("*", f"position DIV {self.fanout**self.superblock_levels} AS superblock")
         return spread(placed, "tree", "superblock").groupBy("tree", "superblock")

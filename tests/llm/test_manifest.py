@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyarc.llm.jobs import integrity_report
-from skyarc.llm.manifest import Layout, build_manifest, fold_proof, siblings, verify_copy
+from skyarc.llm.manifest import OWN_PLACE, Layout, audit_copy, build_manifest, fold_proof, root_of, siblings, verify_copy
 from tests.llm import whole_tree
 from tests.llm.support import DOCUMENTS, table
 
@@ -61,6 +61,39 @@ def test_a_stored_proof_checks_a_row_by_itself(spark, tmp_path):
     assert sorted(checked.select("doc_id", intact).collect()) == [(7, True), (8, False)]
 
 
+def test_a_proof_without_an_open_place_fits_no_leaf(spark):
+    entry = build_manifest(table(spark, [(key, "text", "en", "web", 4) for key in range(2)], DOCUMENTS)).first()
+    filled = [run.replace(OWN_PLACE, entry.leaf) for run in entry.proof]
+    folded = [fold_proof(F.lit(leaf), F.lit(proof)) for leaf, proof in [(entry.leaf, entry.proof), ("0" * 64, filled)]]
+    assert spark.range(1).select(*folded).first() == (entry.root, None)
+
+
+def test_the_root_alone_equals_that_of_the_whole_tree(spark):
+    rows = [*ODD_ROWS, *((key, "text", "en" if key > 20 else f"lang{key}", "web", 4) for key in range(10, 110))]
+    root = whole_tree.report(rows, lower_cased)[0][3]
+    assert root_of(table(spark, rows, DOCUMENTS), Layout(superblock_levels=1)) == root
+    assert root_of(table(spark, [], DOCUMENTS)) is None
+
+
+def test_an_audit_needs_only_the_manifest_and_the_root(spark):
+    lost, altered, doubled, swapped = ((key, "Text", "en", "web", 4) for key in range(10, 14))
+    manifest = build_manifest(table(spark, [*ODD_ROWS, lost, altered, doubled, swapped], DOCUMENTS))
+    doctored = manifest.replace(whole_tree.leaf(swapped), whole_tree.leaf(lower_cased(swapped)), "leaf")
+    received = [*ODD_ROWS, lower_cased(altered), doubled, doubled, lower_cased(swapped)]
+    copy = table(spark, [(*row, "clash", "clash") for row in received], f"{DOCUMENTS}, leaf string, sound string")
+    expected = {
+        **{row: (times, times, "intact") for row, times in Counter(ODD_ROWS).items()},
+        lost: (1, 0, "missing"),
+        altered: (1, 0, "missing"),
+        lower_cased(altered): (0, 1, "unlisted"),
+        doubled: (1, 2, "repeated"),
+        lower_cased(swapped): (0, 1, "forged"),
+    }
+    found = audit_copy(copy, doctored, manifest.first().root).collect()
+    assert Counter(found) == Counter((row[0], whole_tree.leaf(row), *outcome) for row, outcome in expected.items())
+    assert audit_copy(copy.limit(0), manifest.limit(0), None).collect() == []
+
+
 def test_one_row_is_its_own_root_and_none_give_no_rows(spark):
     row = (1, "text", None, "web", 4)
     assert build_manifest(table(spark, [row], DOCUMENTS)).collect() == [(1, *[whole_tree.leaf(row)] * 3, [])]
