@@ -29,13 +29,18 @@ _AMPLE_EMPHASIS = 4.0
 
 @dataclass(frozen=True)
 class Training:
-    """The number of ``factors`` per feature, of ``rounds`` and of examples in a shard, and AdaGrad's settings."""
+    """The number of ``factors`` per feature, of ``rounds`` and of examples in a shard, and AdaGrad's settings.
+
+    An example whose probability is within ``tolerance`` of its label teaches nothing more. Otherwise the many easy
+    ones would keep lowering the bias, until no rare feature could outweigh it.
+    """
 
     factors: int = 8
     rounds: int = 4
     shard_examples: int = 8192
     step: float = 0.5
     penalty: float = 1e-4
+    tolerance: float = 0.02
     seed: int = 0
 
 
@@ -69,7 +74,7 @@ class Machine:
             log_odds += (total(pull) ** 2 - total(pull**2)) / 2
         return _logistic(log_odds)
 
-    def gradient(self, sets: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradient(self, sets: pa.ListArray, labels: np.ndarray, tolerance: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``parameters`` that a few examples touch, and the slope of their summed log loss there."""
         owner, feature, value = self.values(sets)
         rows, column = np.unique(feature, return_inverse=True)
@@ -79,6 +84,7 @@ class Machine:
         pulls = x @ factors
         pairs = ((pulls**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
         errors = _logistic(self.parameters[-1, 0] + x @ weights + pairs) - labels
+        errors -= errors.clip(-tolerance, tolerance)
 
         slopes = np.zeros((len(rows) + 1, self.parameters.shape[1]))
         slopes[:, 0] = np.append(errors @ x, errors.sum())
@@ -86,16 +92,17 @@ class Machine:
         return np.append(rows, len(self.emphasis)), slopes
 
 
-def fit_machine(examples: DataFrame, count: int, emphasis: np.ndarray, prior: float, training: Training) -> Machine:
+def fit_machine(examples: DataFrame, count: int, leanings: np.ndarray, prior: float, training: Training) -> Machine:
     """Fit to ``count`` rows of ``features`` (distinct numbers from 0) and ``label``, starting from log-odds ``prior``.
 
+    The size of a feature's leaning is its emphasis, and half the leaning is the weight that it starts with.
     Shards and the order in them follow from the examples' content, so the outcome does not depend on their layout.
     """
-    shape = (len(emphasis) + 1, training.factors + 1)
+    shape = (len(leanings) + 1, training.factors + 1)
     parameters = np.random.default_rng(training.seed).normal(0, _INITIAL_SPREAD, shape)
-    parameters[:, 0] = parameters[-1] = 0
-    parameters[-1, 0] = prior
-    machine = Machine(emphasis, parameters)
+    parameters[-1] = 0
+    parameters[:, 0] = np.append(leanings / 2, prior)
+    machine = Machine(np.abs(leanings), parameters)
     if not count:
         return machine
 
@@ -123,7 +130,7 @@ def _improve(
         seen += len(examples)
         for first in range(0, len(examples), batch_size):
             sets, labels = examples.slice(first, batch_size).columns
-            rows, slopes = machine.gradient(sets, labels.to_numpy())
+            rows, slopes = machine.gradient(sets, labels.to_numpy(), training.tolerance)
             slopes[:-1] += training.penalty * parameters[rows[:-1]]
             history[rows] += slopes**2
             parameters[rows] -= training.step * slopes / np.sqrt(history[rows])

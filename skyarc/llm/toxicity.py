@@ -5,7 +5,8 @@ characters, which inflected and respelled forms have in common. The machine weig
 so it can learn that an insult is toxic beside the name of a group and harmless elsewhere.
 
 Terms are first counted under each label. Those that are common take part, since they may matter in a pair. So do
-those that are rare but lean clearly to one label, and the clearer the leaning, the more *emphasis* a term has.
+those that are rare but have a clear *leaning* to one label. That is a term's emphasis and its first weight, so an
+insult counts by itself even if the few examples that have it are all explained by other insults.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _STEM_LENGTHS = range(3, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 # A term is common in this share of the examples, and in no fewer than this many.
 _COMMON_SHARE, _COMMON_EXAMPLES = 0.01, 5
-# The likelihood-ratio statistic that one in ten thousand unrelated terms reaches by chance.
-_BY_CHANCE = 15.1
+# The likelihood-ratio statistic that one in a thousand unrelated terms reaches by chance.
+_BY_CHANCE = 10.8
 # Every example is counted under this term as well.
 _ANY_TERM = -1
 
@@ -70,13 +71,13 @@ def train_toxicity_model(
     totals = {label: f"coalesce(max(IF(term = {_ANY_TERM}, {label}, NULL)), 0)" for label in ("clean", "toxic")}
     counts = stage(_term_counts(examples), **totals)
     clean, toxic = counts.observed["clean"], counts.observed["toxic"]
-    chosen = _with_emphasis(counts.frame.where(F.col("term") != _ANY_TERM), clean, toxic).toArrow().sort_by("term")
+    chosen = _with_leaning(counts.frame.where(F.col("term") != _ANY_TERM), clean, toxic).toArrow().sort_by("term")
     terms = chosen["term"].to_numpy()
 
     features = sliced_udf(lambda texts: _term_sets(texts, terms), "array<int>")(F.col("text"))
     prior = math.log((toxic + 1) / (clean + 2))
     described = examples.select(features.alias("features"), "label")
-    return ToxicityModel(terms, fit_machine(described, clean + toxic, chosen["emphasis"].to_numpy(), prior, training))
+    return ToxicityModel(terms, fit_machine(described, clean + toxic, chosen["leaning"].to_numpy(), prior, training))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -106,8 +107,11 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     return summarise(counted, ["term"], clean="sum(clean)", toxic="sum(toxic)")
 
 
-def _with_emphasis(counts: DataFrame, clean: int, toxic: int) -> DataFrame:
-    """The terms that take part. The emphasis is a term's log odds ratio, shrunk by how well chance explains it."""
+def _with_leaning(counts: DataFrame, clean: int, toxic: int) -> DataFrame:
+    """The terms that take part. A term's leaning is its log odds ratio, positive towards the toxic examples.
+
+    It is shrunk by how well chance explains it, and by the share of the term's examples that have the other label.
+    """
 
     def cost(some: str, others: str) -> str:
         """The nats that it takes to tell some examples from the others, knowing only how many each are."""
@@ -116,10 +120,11 @@ def _with_emphasis(counts: DataFrame, clean: int, toxic: int) -> DataFrame:
     without = f"({clean}L - clean)", f"({toxic}L - toxic)"
     gain = f"{cost(f'{clean}L', f'{toxic}L')} - ({cost('clean', 'toxic')}) - ({cost(*without)})"
     odds_ratio = f"(toxic + 0.5D) * ({without[0]} + 0.5D) / ((clean + 0.5D) * ({without[1]} + 0.5D))"
-    emphasis = f"abs(ln({odds_ratio})) * (1 - {_BY_CHANCE}D / greatest(2 * ({gain}), {_BY_CHANCE}D))"
+    certainty = f"sqrt(1 - {_BY_CHANCE}D / greatest(2 * ({gain}), {_BY_CHANCE}D))"
+    purity = f"(IF({odds_ratio} > 1, toxic, clean) + 0.5D) / (clean + toxic + 1)"
     common = f"clean + toxic >= {max(_COMMON_SHARE * (clean + toxic), _COMMON_EXAMPLES)}"
-    weighed = counts.selectExpr("*", f"{emphasis} AS emphasis")
-    return weighed.where(f"emphasis > 0 OR {common}").select("term", "emphasis")
+    weighed = counts.selectExpr("*", f"ln({odds_ratio}) * {certainty} * pow({purity}, 2) AS leaning")
+    return weighed.where(f"leaning != 0 OR {common}").select("term", "leaning")
 
 
 def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> pa.ListArray:
