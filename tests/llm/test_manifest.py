@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyarc.llm.jobs import integrity_report
-from skyarc.llm.manifest import OWN_PLACE, Layout, audit_copy, build_manifest, fold_proof, root_of, siblings, verify_copy
+from skyarc.llm.manifest import (
+    OWN_PLACE,
+    Layout,
+    audit_copy,
+    build_manifest,
+    fold_proof,
+    root_of,
+    siblings,
+    verify_copy,
+)
 from tests.llm import whole_tree
 from tests.llm.support import DOCUMENTS, table
 
