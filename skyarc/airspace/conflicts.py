@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, GroupedData
 
 from skyarc.airspace.crossings import crossing_route_pairs
+from skyarc.airspace.passing import CLOSE_PASSAGES, close_passages
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import END, HERE, PATH, POINT, START
-from skyarc.operators.ordered import Running, with_preceding
 from skyarc.operators.relational import summarise
 from skyarc.operators.route_sets import numbered_routes, with_route_number
 from skyarc.plans.branches import concurrently
-from skyarc.plans.limits import spread
+from skyarc.plans.limits import parallelism, task_rows
 from skyarc.plans.staging import Staged, lookup, stage
 from skyarc.schemas import ROUTE
 
-_STRETCHES = 4
+_TASKS_PER_CORE = 8
 
 
 def conflicts_at_crossings(
@@ -23,8 +27,8 @@ def conflicts_at_crossings(
 ) -> DataFrame:
     """Per crossing further than the clearance from its four airports: the pairs of segments passing under the gap.
 
-    The pairs are counted by one sweep over each crossing's passages and never listed, so a busy crossing costs as
-    much as its traffic and not the square of it.
+    Runs and crossings meet in tiles of bounded size. The times of passage exist only there and the pairs are only
+    counted, so what is shuffled follows the number of segments, however many crossings each of them passes.
     """
     routes = numbered_routes(segments, airports)
     runs, crossings = concurrently(
@@ -32,30 +36,9 @@ def conflicts_at_crossings(
         lambda: stage(_runs(with_route_number(segments, routes))),
         lambda: stage(_open_crossings(routes, clearance_km)),
     )
-    passages = stage(_passages(runs.frame, crossings.frame, gap_micros))
-
-    # A passage on the quieter route opens and closes a window; those on the busier are counted while it is open.
-    marks = passages.frame.selectExpr("*", "explode(IF(quieter, array(-1, 0, 1), array(0))) AS edge").selectExpr(
-        "crossing", "quieter", "copies", "edge", f"at + edge * {gap_micros}L AS at"
-    )
-    swept = with_preceding(
-        marks,
-        ["crossing"],
-        ["at", "edge DESC"],
-        at_most=3 * passages.rows,
-        passed=Running("sum", "IF(quieter, 0, copies)"),
-        last_on_quieter=Running("max", "IF(quieter AND edge = 0, at, NULL)"),
-        last_on_busier=Running("max", "IF(quieter, NULL, at)"),
-    )
-    least_gap = "min(IF(edge = 0, at - IF(quieter, last_on_busier, last_on_quieter), NULL))"
-    conflicts = summarise(
-        swept,
-        ["crossing"],
-        conflicts="sum(edge * copies * passed)",
-        least_gap_s=sphere.rounded(f"{least_gap} / {times.SECOND}"),
-    )
-    named = conflicts.where("conflicts > 0").join(crossings.frame, "crossing")
-    return named.select(*ROUTE, "other_a", "other_b", "conflicts", "least_gap_s")
+    conflicts = _passages(runs.frame, crossings.frame, gap_micros).join(crossings.frame, "crossing")
+    least_gap_s = sphere.rounded(f"least_gap / {times.SECOND}")
+    return conflicts.selectExpr(*ROUTE, "other_a", "other_b", "conflicts", f"{least_gap_s} AS least_gap_s")
 
 
 def _runs(segments: DataFrame) -> DataFrame:
@@ -65,7 +48,7 @@ def _runs(segments: DataFrame) -> DataFrame:
         f"unix_micros(IF({from_a}, takeoff_time, landing_time)) AS at_a",
         f"unix_micros(IF({from_a}, landing_time, takeoff_time)) AS at_b",
     ]
-    return spread(summarise(segments, ["route", *ends], copies="count(1)"), "route", "at_a", "at_b")
+    return summarise(segments, ["route", *ends], copies="count(1)").dropna()
 
 
 def _open_crossings(routes: Staged, clearance_km: float) -> DataFrame:
@@ -82,66 +65,62 @@ def _open_crossings(routes: Staged, clearance_km: float) -> DataFrame:
 
 
 def _passages(runs: DataFrame, crossings: DataFrame, gap_micros: int) -> DataFrame:
-    """When each run passes each crossing of its route, except when nothing is near on the other route."""
-    sides = crossings.selectExpr(
-        "crossing",
-        """stack(2,
-            route, share, other_route, other_share, segments <= other_segments,
-            other_route, other_share, route, share, other_segments < segments
-        ) AS (route, share, crossed, crossed_share, quieter)""",
-    )
-    sides, busy = concurrently(runs.sparkSession, lambda: lookup(sides), lambda: stage(_occupancy(runs, gap_micros)))
-    slot = _slot(_time_at("share"), gap_micros)
-    if busy.is_small:
-        passages = (
-            runs.join(sides, "route")
-            .selectExpr("*", f"{_word(slot)} AS word")
-            .join(busy.lookup, ["crossed", "word"])
-            .selectExpr("*", f"{_slots_at('crossed_share')} AS slots")
-        )
-    else:
-        first, last = (_word(_slot(f"{end}(at_a, at_b)", gap_micros)) for end in ("least", "greatest"))
-        passages = runs.selectExpr("*", f"explode(sequence({first}, {last})) AS word")
-        passages = passages.join(_shared_slots(sides, busy.frame), ["route", "word"]).where(f"word = {_word(slot)}")
-    near = passages.where(f"getbit(slots, int({slot} & 63)) = 1")
-    return near.selectExpr("crossing", "quieter", f"{_time_at('share')} AS at", "copies")
-
+    """The passages under the gap apart, as the ``conflicts`` and ``least_gap`` of each crossing that has any.
 
-def _shared_slots(sides: DataFrame, busy: DataFrame) -> DataFrame:
-    """Each side of a crossing with the ``slots`` of each ``word`` in which both routes are occupied there.
-
-    These rows are bounded by the network and the calendar, so runs can be pruned without shuffling their passages.
+    A tile is one period of time and one sector of the network: the crossings between two groups of routes.
     """
-    crossed = sides.join(busy, "crossed").selectExpr(*sides.columns, "word", f"{_slots_at('crossed_share')} AS slots")
-    both = crossed.join(busy.withColumnRenamed("crossed", "route"), ["route", "word"])
-    return both.selectExpr(*sides.columns, "word", f"slots & {_slots_at('share')} AS slots").where("slots != 0")
-
-
-def _occupancy(runs: DataFrame, gap_micros: int) -> DataFrame:
-    """One bit per route, stretch and time slot, set if an aircraft is on that stretch within the gap of that slot."""
-    enters, leaves = _time_at(f"stretch / {_STRETCHES}"), _time_at(f"(stretch + 1) / {_STRETCHES}")
-    first = _slot(f"least(enters, leaves) - {gap_micros}", gap_micros)
-    last = _slot(f"greatest(enters, leaves) + {gap_micros}", gap_micros)
-    slots = (
-        runs.selectExpr("*", f"explode(sequence(0, {_STRETCHES - 1})) AS stretch")
-        .selectExpr("*", f"{enters} AS enters", f"{leaves} AS leaves")
-        .selectExpr("route", "stretch", f"explode(sequence({first}, {last})) AS slot")
+    spark = runs.sparkSession
+    crossings = crossings.where(f"{gap_micros} > 0")
+    groups = max(math.ceil(math.sqrt(crossings.count() / task_rows(spark))), 1)
+    sectors = groups * groups
+    cuts = _period_cuts(runs, max(runs.count() / task_rows(spark), spark.sparkContext.defaultParallelism / sectors))
+    bounds = [-(2**63), *(cut * times.SECOND for cut in cuts), 2**63]
+
+    sides = _by_traffic(crossings).selectExpr(
+        "*", f"pmod(hash(busy), {groups}) * {groups} + pmod(hash(quiet), {groups}) AS sector"
     )
-    words = {f"slots_{k}": f"bit_or(IF(stretch = {k}, shiftleft(1L, int(slot & 63)), 0))" for k in range(_STRETCHES)}
-    return summarise(slots, ["route AS crossed", f"{_word('slot')} AS word"], **words)
+    needed = lookup(sides.selectExpr("explode(array(busy, quiet)) AS route", "sector").distinct())
+    tasks = min(sectors * (len(cuts) + 1), _TASKS_PER_CORE * parallelism(spark))
 
+    def tiled(rows: DataFrame) -> GroupedData:
+        placed = rows.selectExpr("* EXCEPT (period, sector)", f"period * {sectors} + sector AS tile")
+        return placed.repartitionById(tasks, "tile").groupBy("tile")
 
-def _slots_at(share: str) -> str:
-    return f"CASE {' '.join(f'WHEN {share} < {(k + 1) / _STRETCHES}D THEN slots_{k}' for k in range(_STRETCHES))} END"
+    def count(tile: tuple[pa.Scalar, ...], own_runs: pa.Table, own_crossings: pa.Table) -> pa.Table:
+        period = tile[0].as_py() // sectors
+        return close_passages(own_runs, own_crossings, bounds[period], bounds[period + 1] - 1, gap_micros)
 
+    flying = tiled(_with_periods(runs, cuts, gap_micros).join(needed, "route"))
+    crossed = tiled(sides.selectExpr("*", f"explode(sequence(0, {len(cuts)})) AS period"))
+    counted = flying.cogroup(crossed).applyInArrow(count, CLOSE_PASSAGES)
+    return summarise(counted, ["crossing"], conflicts="sum(conflicts)", least_gap="min(least_gap)")
 
-def _word(slot: str) -> str:
-    return f"shiftright({slot}, 6)"
+
+def _by_traffic(crossings: DataFrame) -> DataFrame:
+    """Each crossing's ``busy`` and ``quiet`` route, with their shares."""
+    sides = {"busy": "segments > other_segments", "quiet": "segments <= other_segments"}
+    return crossings.selectExpr(
+        "crossing",
+        *(f"IF({is_first}, route, other_route) AS {side}" for side, is_first in sides.items()),
+        *(f"IF({is_first}, share, other_share) AS {side}_share" for side, is_first in sides.items()),
+    )
 
 
-def _time_at(share: str) -> str:
-    return f"(at_a + {sphere.rounded(f'{share} * (at_b - at_a)')})"
+def _period_cuts(runs: DataFrame, at_least: float) -> list[int]:
+    """The epoch seconds that cut time into periods with about equally many runs."""
+    periods = math.ceil(at_least)
+    seconds = runs.selectExpr(f"at_a div {times.SECOND} AS second")
+    cuts = seconds.approxQuantile("second", [k / periods for k in range(periods)], 0.05 / periods)[1:]
+    return sorted(set(map(int, cuts)))
 
 
-def _slot(micros: str, gap_micros: int) -> str:
-    return f"shiftright({micros}, {gap_micros.bit_length()})"
+def _with_periods(runs: DataFrame, cuts: list[int], gap_micros: int) -> DataFrame:
+    """Each run once for every ``period`` that it is airborne in or comes within the gap of."""
+    if not cuts:
+        return runs.selectExpr("*", "0 AS period")
+    ends = {"since": f"least(at_a, at_b) - {gap_micros}", "until": f"greatest(at_a, at_b) + {gap_micros}"}
+    timed = runs.selectExpr("*", *(f"{times.floor_div(at, times.SECOND)} AS {name}" for name, at in ends.items()))
+    periods = Bucketizer(
+        splitsArray=[[-math.inf, *cuts, math.inf]] * 2, inputCols=list(ends), outputCols=["first", "last"]
+    )
+    return periods.transform(timed).selectExpr(*runs.columns, "explode(sequence(int(first), int(last))) AS period")

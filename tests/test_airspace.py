@@ -12,6 +12,7 @@ from tests.support import geometry
 from tests.support.compare import assert_same_rows, without
 from tests.support.data import CRAMPED, settings
 from tests.support.graphs import smallest_connected
+from tests.support.work import staged_rows
 
 
 @pytest.mark.job(run=jobs.route_crossings)
@@ -132,3 +133,33 @@ def test_discovered_corridors_are_long_and_shared(realistic):
     corridors = realistic.run(jobs.air_corridor_discovery)
     assert len({row["corridor_id"] for row in corridors}) == len(corridors) > 0
     assert all(row["segments"] >= row["routes"] >= 6 and row["length_km"] >= 300 for row in corridors)
+
+
+def flights_through_one_point(spark, routes: int, flights: int, every_s: int, flying_s: int):
+    """Segments and airports of routes that all have their middle at 0 N, 0 E. Route k runs k seconds late."""
+    places = [
+        (f"{end}{k}", None, None, sign * (2.0 * k - 5), sign * 10.0)
+        for k in range(routes)
+        for end, sign in (("A", -1), ("B", 1))
+    ]
+    takeoff = f"id div {routes} * {every_s} + id % {routes}"
+    segments = spark.range(routes * flights).selectExpr(
+        "id AS segment_id",
+        "id AS flight_id",
+        f"'A' || (id % {routes}) AS takeoff_location",
+        f"'B' || (id % {routes}) AS landing_location",
+        f"timestamp_seconds({takeoff}) AS takeoff_time",
+        f"timestamp_seconds({takeoff} + {flying_s}) AS landing_time",
+    )
+    return segments, spark.createDataFrame(places, schemas.AIRPORTS)
+
+
+def test_dense_traffic_is_counted_without_storing_its_passages(spark, any_limits, monkeypatch):
+    sizes = staged_rows(monkeypatch, conflicts)
+    segments, airports = flights_through_one_point(spark, routes=6, flights=30, every_s=600, flying_s=7200)
+
+    found = conflicts.conflicts_at_crossings(segments.union(segments), airports).collect()
+
+    pairs = [(k, other) for k in range(6) for other in range(k + 1, 6)]
+    assert sorted(found) == [(f"A{k}", f"B{k}", f"A{j}", f"B{j}", 4 * (30 + 2 * 29), j - k) for k, j in pairs]
+    assert max(sizes) <= 6 * 30
