@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import PATH
 from skyarc.operators.distance_join import PointIndex
-from skyarc.operators.ordered import window
+from skyarc.operators.ordered import numbered, window
 from skyarc.operators.places import cities_near, index_cities, positioned, with_airport_path, with_route
 from skyarc.operators.relational import join_nulls_equal, stack, summarise
 from skyarc.operators.route_sets import ROUTE_SET, distinct_route_sets, members, numbered_routes, with_route_number
+from skyarc.plans.branches import concurrently
 from skyarc.plans.limits import spread
 from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import CITY, ROUTE
 from skyarc.search.flybys import EQUALLY_CLOSE_M, FlybySearch
 from skyarc.traffic.estimates import FLIGHT_SKETCH, MERGED_FLIGHTS
 
+# With 128 groups or more in a task, Spark sorts the rows, each with its sketch, before it merges them.
+_CITIES_PER_TASK = 120
+
 
 def close_passes(segments: DataFrame, airports: DataFrame, cities: DataFrame, radius_km: float = 10) -> DataFrame:
     """For every flight and city under the radius, the least distance and the earliest segment that came that close."""
@@ -57,13 +61,30 @@ def overflight_totals(segments: DataFrame, airports: DataFrame, cities: DataFram
 
 
 def estimated_flights(segments: DataFrame, airports: DataFrame, cities: DataFrame, radius_km: float = 500) -> DataFrame:
-    """For every city, about how many distinct flights pass under the radius, from one sketch per route."""
+    """For every city, about how many distinct flights pass under the radius, from one sketch per route.
+
+    A sketch has a fixed greatest size. It travels once to each block of cities that its route passes, and is merged
+    into theirs there. The order of merging moves an estimate slightly, so it is fixed.
+    """
     identified = with_route(segments.where("flight_id IS NOT NULL"))
-    sketches = stage(summarise(identified, ROUTE, sketch=FLIGHT_SKETCH))
-    near = _cities_by_route(sketches.frame, airports, index_cities(cities), radius_km * 1000)
-    passing = spread(near, *CITY).sortWithinPartitions(*CITY).join(sketches.lookup, ROUTE)
-    estimates = summarise(passing, CITY, flights=MERGED_FLIGHTS)
-    return summarise(stack([cities.select(*CITY), estimates]), CITY, flights="coalesce(max(flights), 0)")
+    sketches, (names, count) = concurrently(
+        segments.sparkSession,
+        lambda: stage(summarise(identified, ROUTE, sketch=FLIGHT_SKETCH)),
+        lambda: numbered(cities.select(*CITY).distinct().orderBy(*reversed(CITY))),
+    )
+    names = stage(names)
+    index = PointIndex(positioned(join_nulls_equal(cities, names.lookup, CITY), ["number"]).distinct())
+    paths = with_airport_path(sketches.frame.select(*ROUTE), airports)
+    near = index.near_paths(spread(paths, *ROUTE), radius_km * 1000)
+    passing = (
+        summarise(near, [*ROUTE, f"int(number div {_CITIES_PER_TASK}) AS block"], passed="collect_set(number)")
+        .join(sketches.lookup, ROUTE)
+        .repartitionById(count // _CITIES_PER_TASK + 1, "block")
+        .sortWithinPartitions(*ROUTE)
+        .selectExpr("block", "sketch", "explode(passed) AS number")
+    )
+    estimates = summarise(passing, ["block", "number"], flights=MERGED_FLIGHTS)
+    return names.frame.join(estimates, "number", "left").selectExpr(*CITY, "coalesce(flights, 0) AS flights")
 
 
 def latest_flights(

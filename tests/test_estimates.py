@@ -5,8 +5,11 @@ from datetime import timedelta
 
 import pytest
 
+from skyarc import schemas
+from skyarc.cities.exposure import estimated_flights
 from skyarc.cities.jobs import approx_city_flights
 from skyarc.traffic import jobs
+from tests.support.work import plan_metrics
 
 
 def assert_close_counts(estimated: list[dict], exact: list[dict]) -> None:
@@ -69,3 +72,17 @@ def test_frequent_itineraries(data, found):
     slack = 0.001 * counts.total()
     assert {codes for codes, count in counts.items() if count >= 2 * slack} <= found.keys()
     assert all(counts[codes] >= slack and abs(estimate - counts[codes]) <= slack for codes, estimate in found.items())
+
+
+def test_a_sketch_is_neither_shuffled_nor_sorted_once_per_city(spark, any_limits):
+    airports = spark.createDataFrame([("A", None, None, 0.0, 0.0), ("B", None, None, 0.0, 10.0)], schemas.AIRPORTS)
+    segments = spark.range(20_000).selectExpr("id AS flight_id", "'A' AS takeoff_location", "'B' AS landing_location")
+    cities = spark.range(1000).selectExpr(
+        "string(id) AS name", "string(NULL) AS province", "'X' AS country", "1D AS latitude", "id / 100 AS longitude"
+    )
+
+    estimates = estimated_flights(segments, airports, cities)
+
+    assert [row.flights for row in estimates.collect()] == pytest.approx([20_000] * 1000, rel=0.05)
+    assert set(plan_metrics(estimates, "ObjectHashAggregate", "numTasksFallBacked")) == {0}
+    assert sum(plan_metrics(estimates, "Exchange", "dataSize")) < 1 << 20
