@@ -6,14 +6,17 @@ from statistics import median
 
 import pytest
 
+from skyarc.operators import latest
 from skyarc.operators.components import connected_components
 from skyarc.operators.intervals import overlap_totals
 from skyarc.operators.latest import UNLIMITED, latest_items_as_of
 from skyarc.operators.ordered import Running, medians, with_preceding, with_rank
 from skyarc.operators.pattern_join import pattern_join
+from skyarc.plans import limits
 from tests.support.data import settings
 from tests.support.graphs import smallest_connected
 from tests.support.line_by_line import matches
+from tests.support.work import staged_rows
 
 
 @pytest.fixture
@@ -113,3 +116,22 @@ def test_pattern_join_agrees_with_trying_every_pair(spark):
     )
     # The last pattern matches nothing, and would keep a backtracking matcher busy for years.
     assert sorted(found.collect()) == sorted(pair for pair in product(patterns[:-1], texts) if matches(*pair))
+
+
+@pytest.mark.parametrize("task_rows, in_cells", [("1000", True), ("50", True), ("10", False)])
+def test_items_are_filed_by_epoch_only_if_cells_would_copy_them_too_often(spark, monkeypatch, task_rows, in_cells):
+    sizes = staged_rows(monkeypatch, latest)
+    items = spark.range(140).selectExpr(
+        "'hub' AS key", "id AS seq", "timestamp_seconds(id * 37 % 50) AS takeoff_time", "nullif(id % 7, 3) AS flight_id"
+    )
+    asked = spark.range(0, 140, 2).selectExpr("'hub' AS key", "id AS seq", "id AS question", "id % 9 + 1 AS depth")
+
+    with settings(spark, {limits.TASK_ROWS: task_rows}):
+        found = latest_items_as_of(items, asked, ["key"], first_seq=0).orderBy("question", "rank").collect()
+
+    ordered, expected = items.orderBy(items.takeoff_time.desc(), items.flight_id.asc_nulls_last()).collect(), []
+    for seq in range(0, 140, 2):
+        seen = [item for item in ordered if item.seq < seq][: seq % 9 + 1]
+        expected += [(seq, rank, item.takeoff_time, item.flight_id) for rank, item in enumerate(seen, start=1)]
+    assert found == expected
+    assert (max(sizes) < 140) == in_cells
