@@ -1,5 +1,8 @@
 """Each aircraft's nearest neighbour in a daily picture of the sky.
 
+A day's aircraft are shuffled once, and one task sweeps them. Days with too many aircraft for a task, or on which a
+sweep would compare too many pairs, are searched across the cluster instead.
+
 The sky gets denser as traffic grows, so no fixed search radius stays cheap. Each aircraft first takes a radius of
 its own from its neighbours along a space-filling curve, and looks at the grid cells of that size around it. While those
 hold too many aircraft it descends level by level: one aircraft of each cell tightens its best distance so far, and a
@@ -10,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyarc.airspace.positions import positions_at_ticks, with_ticks
+from skyarc.airspace.sweep import SHORTLISTS, shortlists
 from skyarc.functions import sphere, times
 from skyarc.functions.sphere import HERE, POINT, Vector
 from skyarc.operators.ordered import top_rows, window
@@ -23,6 +28,9 @@ from skyarc.plans.staging import Staged, lookup, stage
 
 # Aircraft of one owner ignore each other. A segment without a flight id is an owner of its own.
 _OWNER = "struct(flight_id IS NULL AS anonymous, coalesce(flight_id, segment_id) AS id)"
+# A chord is widened for the spheroid, and for candidates that round to the same metre.
+_STRETCH = sphere.MAX_METRES_PER_RADIAN / sphere.MIN_METRES_PER_RADIAN
+_SLACK = 2 / sphere.MIN_METRES_PER_RADIAN
 _CURVE_BITS = 21
 # Each level cuts a cell's side in four. The cells of the last are a fraction of a micrometre wide.
 _LAST_LEVEL = 24
@@ -40,8 +48,38 @@ def nearest_neighbours(segments: DataFrame, airports: DataFrame, time_of_day: in
     """
     day = times.utc_day("timestamp_micros(unix_micros(takeoff_time) + elapsed)")
     airborne = positions_at_ticks(with_ticks(segments, times.DAY, time_of_day), airports, times.DAY)
-    sky = stage(airborne.selectExpr(f"{day} AS day", "segment_id", f"{_OWNER} AS owner", *POINT)).frame
+    sky = stage(airborne.selectExpr(f"{day} AS day", "segment_id", f"{_OWNER} AS owner", *POINT))
+    swept = stage(_swept(sky))
+    if swept.rows == sky.rows:
+        return swept.frame
+    other_days = sky.frame.join(lookup(swept.frame.select("day").distinct()), "day", "left_anti")
+    return swept.frame.unionByName(_searched(other_days))
+
+
+def _swept(sky: Staged) -> DataFrame:
+    """All the answers of the days that one task can sweep."""
+    spark, aircraft = sky.frame.sparkSession, sky.frame.select("day", "segment_id", "owner.*", *POINT)
+    limit = task_rows(spark)
+    if sky.rows > limit:
+        crowded = summarise(aircraft, ["day"], size="count(1)").where(f"size > {limit}")
+        aircraft = aircraft.join(lookup(crowded), "day", "left_anti")
+
+    def sweep(day: pa.Table) -> pa.Table:
+        return shortlists(day, _STRETCH, _SLACK)
+
+    days = aircraft.repartition(max(parallelism(spark), sky.rows // limit), "day").groupBy("day")
+    sighting = f"struct({HERE.angle_to(Vector.at('other.'))} AS angle, other.z AS z, other.segment_id AS id)"
+    candidate = f"struct({sphere.rounded(sphere.metres('seen.angle', 'z', 'seen.z'))}, seen.id)"
+    best = f"array_min(transform(transform(shortlist, other -> {sighting}), seen -> {candidate}))"
+    return (
+        days.applyInArrow(sweep, SHORTLISTS)
+        .selectExpr("day", "segment_id", f"inline(array({best})) AS (distance_m, nearest_segment_id)")
+        .select("day", "segment_id", "nearest_segment_id", "distance_m")
+    )
+
 
+def _searched(sky: DataFrame) -> DataFrame:
+    """The answers for skies of any size and shape."""
     # Aircraft of one owner on one spot share their answer, and only the first of them can be anyone else's.
     alike = [*POINT, "day", "owner"]
     firsts = summarise(sky, alike, segment_id="min(segment_id)")
@@ -167,9 +205,7 @@ def _with_search_radius(sky: DataFrame) -> DataFrame:
             "*", f"IF(lag(owner) OVER ({along}) != owner, lag(struct(x, y, z)) OVER ({along}), NULL) AS change"
         ).selectExpr("* EXCEPT (change)", f"last(change, true) OVER ({along} ROWS UNBOUNDED PRECEDING) AS {name}")
         chords.append(HERE.minus(Vector.at(f"{name}.")).length())
-    # Widened for the spheroid, and for candidates that round to the same metre.
-    stretch = sphere.MAX_METRES_PER_RADIAN / sphere.MIN_METRES_PER_RADIAN
-    reach = f"least({', '.join(chords)}, 2) * {stretch}D + {2 / sphere.MIN_METRES_PER_RADIAN}"
+    reach = f"least({', '.join(chords)}, 2) * {_STRETCH}D + {_SLACK}"
     return rows.selectExpr(*sky.columns, f"{reach} AS reach").selectExpr("*", "int(floor(-log(4, reach))) AS level")
 
 

@@ -163,3 +163,26 @@ def test_dense_traffic_is_counted_without_storing_its_passages(spark, any_limits
     pairs = [(k, other) for k in range(6) for other in range(k + 1, 6)]
     assert sorted(found) == [(f"A{k}", f"B{k}", f"A{j}", f"B{j}", 4 * (30 + 2 * 29), j - k) for k, j in pairs]
     assert max(sizes) <= 6 * 30
+
+
+def test_a_sky_that_fits_a_task_is_swept_without_filing_it_under_cells(spark, monkeypatch):
+    # Aircraft of a few flights stand on shared spots.
+    random = np.random.default_rng(1)
+    places = random.uniform(-40, 40, (300, 2)).tolist()
+    spots, flights = random.integers(300, size=900), random.integers(4, size=900)
+    airports = spark.createDataFrame([(str(k), None, None, *at) for k, at in enumerate(places)], schemas.AIRPORTS)
+    segments = spark.createDataFrame(zip(range(900), flights.tolist(), spots.tolist())).selectExpr(
+        "_1 AS segment_id",
+        "_2 AS flight_id",
+        *(f"string(_3) AS {end}" for end in schemas.LINK),
+        "timestamp_seconds(0) AS takeoff_time",
+        "timestamp_seconds(50000) AS landing_time",
+    )
+    sizes = staged_rows(monkeypatch, neighbours)
+
+    found = neighbours.nearest_neighbours(segments, airports).collect()
+
+    points = np.array([geometry.point(*places[spot]) for spot in spots])
+    metres = np.where(flights[:, None] != flights, np.rint(geometry.metres(points[:, None], points)), np.inf)
+    assert sorted(row[1:] for row in found) == list(zip(range(900), metres.argmin(1), metres.min(1)))
+    assert sum(sizes) <= 2 * 900
