@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyarc.functions import sphere, times
-from skyarc.functions.sphere import HERE
+from skyarc.functions.sphere import HEADING, START, Vector
 from skyarc.operators.places import with_airport_path
 from skyarc.operators.relational import summarise
 from skyarc.plans.limits import spread
@@ -34,15 +34,33 @@ def density_grid(segments: DataFrame, airports: DataFrame, every: int = 15 * tim
     """Per one-degree cell, the aircraft ``positions`` seen in it at the clock's ticks, and their distinct ``segments``.
 
     Segments with the same airports, flying time and wait for the first tick leave the same track, which is traced
-    only once.
+    only once. A track's distinct cells are found within its row, so a task keeps totals for the grid's cells alone.
     """
     track = [*LINK, "micros", "wait"]
     tracks = spread(summarise(with_ticks(segments, every), track, copies="count(1)"), *track)
-    latitude, longitude = (
-        f"int(floor(rint({degrees} * 1e6) / 1e6))" for degrees in (HERE.latitude(), HERE.longitude())
+    visits = (
+        with_airport_path(tracks, airports, LINK)
+        .selectExpr("copies", f"{_cells_at_ticks(every)} AS cells")
+        .selectExpr("*", "array_distinct(cells) AS visited")
+        .selectExpr("copies", "cells", "visited", "array_size(cells) AS ticks")
+        .selectExpr("copies", "ticks", "posexplode(concat(cells, visited)) AS (place, cell)")
+    )
+    totals = summarise(
+        visits, ["cell"], positions="sum(IF(place < ticks, copies, 0))", segments="sum(IF(place < ticks, 0, copies))"
+    )
+    return totals.selectExpr(
+        "int(cell div 360) - 90 AS cell_latitude", "cell % 360 - 180 AS cell_longitude", "positions", "segments"
     )
-    cell = [f"least({latitude}, 89) AS cell_latitude", f"pmod({longitude} + 180, 360) - 180 AS cell_longitude"]
-    visits = summarise(positions_at_ticks(tracks, airports, every), [*track, "copies", *cell], ticks="count(1)")
-    return summarise(
-        visits, ["cell_latitude", "cell_longitude"], positions="sum(ticks * copies)", segments="sum(copies)"
+
+
+def _cells_at_ticks(every: int) -> str:
+    """The cell of the row's track at each tick. Cells are numbered eastwards from 180 W, row by row from 90 S."""
+    point = Vector.at("point.")
+    latitude, longitude = (
+        f"int(floor(rint({degrees} * 1e6) / 1e6))" for degrees in (point.latitude(), point.longitude())
     )
+    angles = f"transform(sequence(wait, micros - 1, {every}), elapsed -> coalesce(arc * (elapsed / micros), 0))"
+    turns = f"transform({angles}, flown -> struct(cos(flown) AS cosine, sin(flown) AS sine))"
+    position = START.times("turn.cosine").plus(HEADING.times("turn.sine"))
+    points = f"transform({turns}, turn -> struct({', '.join(position.named())}))"
+    return f"transform({points}, point -> (least({latitude}, 89) + 90) * 360 + pmod({longitude} + 180, 360))"

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from skyarc import schemas
-from skyarc.airspace import conflicts, jobs, neighbours
+from skyarc.airspace import conflicts, jobs, neighbours, positions
 from skyarc.airspace.corridors import discover_corridors
 from tests.support import geometry
 from tests.support.compare import assert_same_rows, without
 from tests.support.data import CRAMPED, settings
 from tests.support.graphs import smallest_connected
-from tests.support.work import staged_rows
+from tests.support.work import plan_metrics, staged_rows
 
 
 @pytest.mark.job(run=jobs.route_crossings)
@@ -186,3 +186,13 @@ def test_a_sky_that_fits_a_task_is_swept_without_filing_it_under_cells(spark, mo
     metres = np.where(flights[:, None] != flights, np.rint(geometry.metres(points[:, None], points)), np.inf)
     assert sorted(row[1:] for row in found) == list(zip(range(900), metres.argmin(1), metres.min(1)))
     assert sum(sizes) <= 2 * 900
+
+
+def test_the_density_grid_keeps_no_total_per_track_and_cell(spark):
+    grid = positions.density_grid(*flights_through_one_point(spark, routes=1, flights=900, every_s=1, flying_s=36_000))
+
+    cells = grid.collect()
+
+    assert sum(cell.positions for cell in cells) == 900 * 40
+    assert max(cell.segments for cell in cells) == 900 < max(cell.positions for cell in cells)
+    assert max(plan_metrics(grid, "HashAggregate", "numOutputRows")) <= 900
