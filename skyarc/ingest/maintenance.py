@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from skyarc.functions import json_values, sphere, times
 from skyarc.ingest.itineraries import distinct_requests, rejections, split_legs
-from skyarc.operators.latest import NEWEST_FIRST
-from skyarc.operators.ordered import Running, top_rows, with_preceding
+from skyarc.operators.ordered import Running, with_preceding
 from skyarc.operators.places import with_length
-from skyarc.operators.relational import stack, summarise
+from skyarc.operators.relational import join_nulls_equal, stack, summarise
 from skyarc.plans.staging import stage
 from skyarc.schemas import CITY, LEG, LINK
 from skyarc.sources.line_files import in_file_order
@@ -65,20 +64,25 @@ def audit_tables(segments: DataFrame, airports: DataFrame, cities: DataFrame) ->
 
 def airport_census(segments: DataFrame, airports: DataFrame) -> DataFrame:
     """Every airport's ``departures`` and ``arrivals``, and its ``last_takeoff`` with that ``last_flight_id``."""
-    ends = summarise(segments, LINK, size="count(1)").selectExpr(
-        "stack(2, takeoff_location, size, 0L, landing_location, 0L, size) AS (iatacode, departures, arrivals)"
+    ends = summarise(segments, LINK, size="count(1)", last="max(takeoff_time)").selectExpr(
+        "stack(2, takeoff_location, size, 0L, last, landing_location, 0L, size, NULL)"
+        " AS (iatacode, departures, arrivals, last)"
     )
-    totals = summarise(ends, ["iatacode"], departures="sum(departures)", arrivals="sum(arrivals)")
-    takeoffs = segments.selectExpr("takeoff_location AS iatacode", "takeoff_time", "flight_id")
+    totals = stage(
+        summarise(ends, ["iatacode"], departures="sum(departures)", arrivals="sum(arrivals)", last_takeoff="max(last)")
+    )
+    # Looking each airport's last takeoff up again spares sorting all its departures.
+    takeoffs = segments.selectExpr("takeoff_location AS iatacode", "takeoff_time AS last_takeoff", "flight_id")
+    latest = join_nulls_equal(takeoffs, totals.lookup, ["iatacode", "last_takeoff"], "left_semi")
     return (
-        airports.join(totals, "iatacode", "left")
-        .join(top_rows(takeoffs, ["iatacode"], NEWEST_FIRST, 1), "iatacode", "left")
+        airports.join(totals.lookup, "iatacode", "left")
+        .join(summarise(latest, ["iatacode"], last_flight_id="min(flight_id)"), "iatacode", "left")
         .selectExpr(
             "iatacode",
             "coalesce(departures, 0) AS departures",
             "coalesce(arrivals, 0) AS arrivals",
-            "takeoff_time AS last_takeoff",
-            "flight_id AS last_flight_id",
+            "last_takeoff",
+            "last_flight_id",
         )
     )
 

@@ -8,6 +8,7 @@ from skyarc.sources.line_files import read_lines
 from tests.support.compare import assert_same_rows, without
 from tests.support.data import rows_of
 from tests.support.line_by_line import World
+from tests.support.work import plan_metrics
 
 
 @pytest.mark.job(run=jobs.ingest_flights)
@@ -115,3 +116,16 @@ def test_exported_files_are_in_request_order(awkward, store):
     written = read_lines(store.spark, store.exports.batches()[0].path).orderBy("request_no")
     in_order = sorted(chains, key=lambda chain: (chain["seq"], chain["first_segment_id"]))
     assert [row.line for row in written.collect()] == [chain["line"] for chain in in_order]
+
+
+def test_the_census_finds_the_last_departures_without_ranking_all(spark):
+    legs = [("A", "B", 1, 1), ("A", "B", 2, None), ("A", "C", 2, 7), ("A", "B", 2, 5), ("B", "A", 3, None)]
+    segments = spark.createDataFrame(legs, ["takeoff_location", "landing_location", "at", "flight_id"])
+    airports = spark.createDataFrame([(code,) for code in "ABCD"], ["iatacode"])
+
+    census = maintenance.airport_census(segments.selectExpr("*", "timestamp_seconds(at) AS takeoff_time"), airports)
+    census = census.selectExpr("iatacode", "departures", "arrivals", "unix_seconds(last_takeoff)", "last_flight_id")
+
+    expected = [("A", 4, 1, 2, 5), ("B", 1, 3, 3, None), ("C", 0, 1, None, None), ("D", 0, 0, None, None)]
+    assert sorted(census.collect()) == expected
+    assert not plan_metrics(census, "WindowGroupLimit", "numOutputRows")
