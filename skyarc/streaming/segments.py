@@ -14,8 +14,10 @@ from skyarc.operators.latest import NEWEST_FIRST
 from skyarc.operators.ordered import Running, top_rows, with_preceding
 from skyarc.operators.places import index_cities
 from skyarc.operators.relational import stack, summarise
-from skyarc.plans.staging import stage
+from skyarc.plans.limits import task_rows
+from skyarc.plans.staging import lookup, stage
 from skyarc.schemas import CITY
+from skyarc.sources.store import Batch
 from skyarc.streaming.runner import StreamRunner
 from skyarc.traffic.movements import hourly_counts
 
@@ -150,32 +152,72 @@ class Stopovers:
 
     An outer join would hold a landing back until a watermark had passed. Here it is written at once as unmatched,
     and that row is removed when a takeoff turns up.
+
+    Rows may be any amount late, so none can ever be forgotten. They are kept in a table rather than one by one in a
+    state store, and each batch is joined to the stored movements of its own requests.
     """
 
     _SCHEMA = (
         "segment_id BIGINT, next_segment_id BIGINT, iatacode STRING, landing_time TIMESTAMP, next_takeoff TIMESTAMP"
     )
+    _MOVEMENTS = "seq BIGINT, next_leg BIGINT, iatacode STRING, lands BOOLEAN, segment_id BIGINT, at BIGINT"
+    _STOP = ["seq", "next_leg", "iatacode"]
 
     def __init__(self, runner: StreamRunner, longest_micros: int = 6 * times.HOUR):
         self._runner, self._longest_micros = runner, longest_micros
         self.table = runner.store.keyed_table("stopovers", self._SCHEMA, ["segment_id", "next_segment_id"])
+        self._movements = runner.store.table("stopover_movements", self._MOVEMENTS)
 
     def start(self, segments: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
         landings = segments.selectExpr(
-            "seq", "leg_no + 1L AS next_leg", "landing_location AS iatacode", "segment_id", "landing_time"
+            "seq",
+            "leg_no + 1L AS next_leg",
+            "landing_location AS iatacode",
+            "true AS lands",
+            "segment_id",
+            "unix_micros(landing_time) AS at",
         )
         takeoffs = segments.selectExpr(
             "seq",
             "bigint(leg_no) AS next_leg",
             "takeoff_location AS iatacode",
-            "segment_id AS next_segment_id",
-            "takeoff_time AS next_takeoff",
+            "false AS lands",
+            "segment_id",
+            "unix_micros(takeoff_time) AS at",
         )
-        in_time = F.expr(times.micros_between("landing_time", "next_takeoff")).between(0, self._longest_micros)
-        matches = landings.join(takeoffs, ["seq", "next_leg", "iatacode"]).where(in_time)
-        return self._runner.start("stopovers", stack([matches, landings]).drop("seq", "next_leg"), self._write)
+        return self._runner.start("stopovers", stack([landings, takeoffs]), self._write, staged=False)
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        no_longer_unmatched = batch.where("next_segment_id IS NOT NULL").selectExpr("segment_id", "true AS removed")
-        self.table.upsert(stack([batch.selectExpr("*", "false AS removed"), no_longer_unmatched]), tag)
+        if self.table.changes.find(tag):
+            return
+        self._movements.append(batch, tag)
+        movements = self._with_earlier(self._movements.find(tag))
+        landings, takeoffs = movements.where("lands").alias("landing"), movements.where("NOT lands").alias("takeoff")
+        same_stop = " AND ".join(f"landing.{key} = takeoff.{key}" for key in self._STOP)
+        continues = F.expr(f"{same_stop} AND takeoff.at - landing.at BETWEEN 0 AND {self._longest_micros}")
+        # An earlier landing may stand in the table as unmatched.
+        changes = (
+            landings.join(takeoffs, continues, "left")
+            .where("landing.is_new OR takeoff.is_new")
+            .selectExpr(
+                "landing.segment_id",
+                "takeoff.segment_id AS next_segment_id",
+                "landing.iatacode",
+                "timestamp_micros(landing.at) AS landing_time",
+                "timestamp_micros(takeoff.at) AS next_takeoff",
+                "explode(IF(landing.is_new, array(false), array(false, true))) AS removed",
+            )
+        )
+        self.table.upsert(changes.withColumn("next_segment_id", F.expr("IF(removed, NULL, next_segment_id)")), tag)
+
+    def _with_earlier(self, newest: Batch) -> DataFrame:
+        """The newest movements, marked by ``is_new``, and at least the earlier ones of the same requests."""
+        new = self._movements.read([newest])
+        first, last, count = new.selectExpr("min(seq)", "max(seq)", "count(1)").first()
+        # The range lets the scan skip the row groups of other requests.
+        earlier = self._movements.read([batch for batch in self._movements.batches() if batch != newest])
+        earlier = earlier.where(F.col("seq").between(first, last))
+        if count <= task_rows(new.sparkSession):
+            earlier = earlier.join(lookup(new.select("seq").distinct()), "seq", "left_semi")
+        return stack([new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new")])

@@ -228,3 +228,18 @@ def test_a_stream_with_an_interval_keeps_running(awkward, store, tmp_path):
     finally:
         query.stop()
     assert live.table.read().groupBy().sum("departures").first()[0] == source.count()
+
+
+def test_stopovers_match_late_legs_without_a_state_store(awkward, store, tmp_path):
+    live, batches = segments.Stopovers(StreamRunner(store)), []
+
+    halves = ["leg_no % 2 != 0", "leg_no % 2 = 0"]
+    deliver(
+        awkward.frame("segments"),
+        halves,
+        tmp_path / "inbox",
+        lambda stream: batches.extend(live.start(stream).recentProgress),
+    )
+
+    assert batches and not any(batch.stateOperators for batch in batches)
+    assert_same_rows(rows_of(live.table.read()), awkward.sql(definition(jobs.stream_stopovers)).to_pylist())
