@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from contextlib import closing
+from fnmatch import fnmatchcase
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``; none if only Spark's file systems can reach it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath() if filesystem.getUri().getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -25,6 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths at any depth under ``folder`` whose last name matches a glob ``pattern``."""
+    if mounted := mounted_path(spark, folder):
+        # One walk takes the place of several listings per level. Hadoop keeps its checksum files to itself.
+        return [
+            os.path.join(parent, name)
+            for parent, folders, files in os.walk(mounted, followlinks=True)
+            for name in folders + files
+            if fnmatchcase(name, pattern) and not fnmatchcase(name, ".*.crc")
+        ]
     level, found = _literally(folder), []
     while len(_matching(spark, f"{level}/*")):
         found += (status.getPath().toString() for status in _matching(spark, f"{level}/{pattern}"))

@@ -6,7 +6,10 @@ without passing it through a single task.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +24,8 @@ _PART = r"\A(|.*/)file_name=([^/]+)/[^/]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END_SUFFIX = ".line-end"
 _FILES_AT_ONCE = 16
+_OPEN_COST_BYTES = 32 << 10
+_setting_lock = threading.Lock()
 
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -60,18 +65,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     _check_readable(spark, path)
     split = ["path", "offset"]
-    lines = stage(
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .where(f"_metadata.file_size > 1 OR NOT endswith(_metadata.file_name, '{_LINE_END_SUFFIX}')")
-        .selectExpr(
-            "value AS line",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS offset",
-            "_metadata.file_size",
-            "monotonically_increasing_id() AS position",
-        )
-    ).frame
+    with _small_files_together(spark):
+        lines = stage(
+            spark.read.option("recursiveFileLookup", "true")
+            .text(path)
+            .where(f"_metadata.file_size > 1 OR NOT endswith(_metadata.file_name, '{_LINE_END_SUFFIX}')")
+            .selectExpr(
+                "value AS line",
+                "_metadata.file_path AS path",
+                "_metadata.file_block_start AS offset",
+                "_metadata.file_size",
+                "monotonically_increasing_id() AS position",
+            )
+        ).frame
 
     above = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{filesystem.folder_depth(spark, path)}}}/"
     folder, name = (_unescaped(f"regexp_extract(relative, r'{_PART}', {group})") for group in (1, 2))
@@ -103,6 +109,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _small_files_together(spark: SparkSession) -> Iterator[None]:
+    """Left alone, Spark lists each folder in a task of its own and reads only a few files per task, however small.
+
+    Every later step would inherit those tasks.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    with _setting_lock:
+        # A session's own choices come first.
+        unset = [setting for setting in wanted if spark.conf.get(setting, None) is None]
+        for setting in unset:
+            spark.conf.set(setting, wanted[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
+
+
 def _check_readable(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"There is no file or folder at {path}.")

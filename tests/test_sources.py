@@ -113,3 +113,14 @@ def test_upserts_and_removals_survive_merging(spark, store, monkeypatch):
         table.changes.merge()
     assert len(table.changes.batches()) == 1
     assert dict(table.read().collect()) == {"a": 1, None: 2, "c": 4}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number:03d}.jsonl").write_text(f"{number}\n")
+
+    lines = read_lines(spark, str(tmp_path))
+
+    assert sorted(lines.collect()) == [(f"{number:03d}.jsonl", 1, number + 1, str(number)) for number in range(600)]
+    assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
