@@ -10,6 +10,7 @@ import threading
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from skyarc.operators.relational import summarise
 from skyarc.plans.limits import parallelism
 from skyarc.plans.staging import lookup, stage
 from skyarc.sources import filesystem
+from skyarc.sources.mounted import write_parts
 from skyarc.sources.tables import MissingInputError
 
 _PART = r"\A(|.*/)file_name=([^/]+)/[^/]+\z"
@@ -35,7 +37,17 @@ def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
 
 def write_request_files(log: DataFrame, folder: str) -> None:
     """Write a request log to a new folder as its files: bare lines, in ``seq`` order."""
-    in_file_order(log, "file_name", "seq").select("file_name", "line").write.partitionBy("file_name").text(folder)
+    spark, lines = log.sparkSession, in_file_order(log, "file_name", "seq")
+    mounted = filesystem.mounted_path(spark, folder)
+    # Spark's writer is also the one to refuse a folder that is not new, and to honour a limit on a part's lines.
+    if not mounted or filesystem.exists(spark, folder) or int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) > 0:
+        lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+        return
+    ended = lines.sortWithinPartitions("file_name", "seq", "line").selectExpr(
+        "file_name", r"binary(coalesce(line, '') || '\n') AS line"
+    )
+    ended.mapInArrow(partial(write_parts, mounted), ended.schema).write.format("noop").mode("append").save()
+    filesystem.create(spark, f"{folder}/_SUCCESS")
 
 
 def end_last_lines(spark: SparkSession, own_folder: str) -> None:

@@ -124,3 +124,14 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
     assert sorted(lines.collect()) == [(f"{number:03d}.jsonl", 1, number + 1, str(number)) for number in range(600)]
     assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_request_files_keep_odd_names_and_have_no_checksum_files(spark, tmp_path):
+    names = ["a b+c%20", "x=y:z", "d/e", "zażółć", "q?[1]{2}*#"]
+    rows = [(seq, names[seq % 5], ["", "é", "{}"][seq % 3]) for seq in range(30)]
+
+    write_request_files(spark.createDataFrame(rows, ["seq", "file_name", "line"]), str(tmp_path / "files"))
+
+    found = read_lines(spark, str(tmp_path / "files")).select("file_name", "line_no", "line").collect()
+    assert sorted(found) == sorted((name, seq // 5 + 1, line) for seq, name, line in rows)
+    assert not list((tmp_path / "files").glob("*/.*.crc"))
