@@ -16,7 +16,7 @@ from skyarc.plans import limits
 from tests.support.data import settings
 from tests.support.graphs import smallest_connected
 from tests.support.line_by_line import matches
-from tests.support.work import staged_rows
+from tests.support.work import plan_metrics, staged_rows
 
 
 @pytest.fixture
@@ -135,3 +135,22 @@ def test_items_are_filed_by_epoch_only_if_cells_would_copy_them_too_often(spark,
         expected += [(seq, rank, item.takeoff_time, item.flight_id) for rank, item in enumerate(seen, start=1)]
     assert found == expected
     assert (max(sizes) < 140) == in_cells
+
+
+@pytest.mark.parametrize("keys_asked, readings", [(1, 1), (20, 2)])
+def test_items_are_shuffled_once_and_read_twice_only_for_wide_questions(spark, keys_asked, readings):
+    items = spark.range(5000).selectExpr(
+        "id % 20 AS key", "id AS seq", "timestamp_seconds(id * 37 % 5000) AS takeoff_time", "id AS flight_id"
+    )
+    asked = spark.range(0, 5000, 250).selectExpr(
+        f"explode(sequence(0L, {keys_asked - 1}L)) AS key", "id AS seq", "id AS question", "20L AS depth"
+    )
+    found = latest_items_as_of(items, asked, ["key"], first_seq=0).select("question", "rank", "flight_id")
+
+    ordered, expected = sorted(range(5000), key=lambda item: -(item * 37 % 5000)), []
+    for seq in range(0, 5000, 250):
+        seen = [item for item in ordered if item < seq and item % 20 < keys_asked][:20]
+        expected += [(seq, rank, item) for rank, item in enumerate(seen, start=1)]
+    assert sorted(found.collect()) == expected
+    assert plan_metrics(found, "Exchange", "shuffleRecordsWritten").count(250 * keys_asked) == 1
+    assert len(plan_metrics(found, "FlatMapCoGroupsInArrow", "pythonNumRowsReceived")) == readings

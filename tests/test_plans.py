@@ -1,5 +1,7 @@
 """The plans have the shapes that large inputs need."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -61,3 +63,12 @@ def test_only_hot_groups_are_cut_into_ranges(awkward, capsys):
     assert "_range" not in plan_of(traffic.leg_continuity_breaks(awkward.spark, str(awkward.folder)), capsys)
     with settings(awkward.spark, CRAMPED):
         assert "_range" in plan_of(traffic.leg_continuity_breaks(awkward.spark, str(awkward.folder)), capsys)
+
+
+def test_a_row_group_is_spread_although_its_file_has_a_split_for_every_core(spark, tmp_path):
+    session, cores, file = spark.newSession(), spark.sparkContext.defaultParallelism, tmp_path / "log.parquet"
+    pq.write_table(pa.table({"seq": range(10_000)}), file)
+    with settings(session, {"spark.sql.files.maxPartitionBytes": str(file.stat().st_size // cores)}):
+        scan = session.read.parquet(str(file))
+        assert scan.rdd.getNumPartitions() >= cores
+        assert limits.spread_narrow_scan(scan, "seq").select(F.spark_partition_id()).distinct().count() == cores
